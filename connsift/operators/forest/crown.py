@@ -1,0 +1,97 @@
+"""The top of the trees, where a node has too many rows for one task.
+
+Each level is one aggregation: tasks count their rows per node, tried feature and bin, and only these
+counts are shuffled. The trees of a bag share its crown. A level is stored as a table of splits, and
+rows find their node by looking up one level after the other.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from connsift.functions.impurity import gini_decrease, weighted
+from connsift.operators.forest.binning import Binning
+from connsift.operators.forest.settings import ForestSettings
+from connsift.operators.joins import join_lookup
+from connsift.sources.storage import store
+
+_LEVEL = "bag int, node bigint, decrease double, feature int, cut int, left_rows bigint, right_rows bigint"
+_CODE = "IF(feature < size(bins), bins[feature], int(array_contains(positions, feature - size(bins))))"
+
+
+def grow_crown(
+    bagged: DataFrame,
+    binning: Binning,
+    weights: Sequence[float],
+    settings: ForestSettings,
+    folder: str,
+) -> list[DataFrame]:
+    """Split nodes until each has at most ``settings.task_rows`` rows or cannot be split.
+
+    ``bagged`` has one row per bag and row in it, with ``node`` 1 and a bound on the bag's size in
+    ``node_rows``.
+    """
+    levels = []
+    for depth in range(settings.max_depth):
+        large = descend(bagged, levels).where(f"node >= {2**depth}L AND node_rows > {settings.task_rows}")
+        level = store(_best_splits(large, binning, weights, settings), f"{folder}/level_{depth}")
+        (largest,) = level.selectExpr("max(greatest(left_rows, right_rows))").first()
+        if largest is None:
+            break
+        levels.append(level)
+        if largest <= settings.task_rows:
+            break
+    return levels
+
+
+def read_crown(spark: SparkSession, folder: str, depth: int) -> list[DataFrame]:
+    """The levels that :func:`grow_crown` stored."""
+    return [spark.read.schema(_LEVEL).parquet(f"{folder}/level_{level}") for level in range(depth)]
+
+
+def descend(bagged: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """Move every row's ``node`` and ``node_rows`` as far down its bag's crown as it goes."""
+    steady = [name for name in bagged.columns if name not in ("node", "node_rows")]
+    for level in levels:
+        sided = join_lookup(bagged, level, ["bag", "node"]).selectExpr("*", f"{_CODE} > cut AS goes_right")
+        bagged = sided.selectExpr(
+            *steady,
+            "coalesce(2 * node + int(goes_right), node) AS node",
+            "coalesce(IF(goes_right, right_rows, left_rows), node_rows) AS node_rows",
+        )
+    return bagged
+
+
+def _best_splits(
+    rows: DataFrame, binning: Binning, weights: Sequence[float], settings: ForestSettings
+) -> DataFrame:
+    # Every third try is a numeric feature, so that a huge vocabulary of rare categories cannot
+    # leave a large node with nothing to split on.
+    choices = f"IF(attempt % 3 = 1, {len(binning.features)}, {binning.width})"
+    drawn = [f"drawn_{class_no}" for class_no in range(len(weights))]
+    histogram = (
+        rows.selectExpr("*", f"explode(sequence(1, {math.isqrt(binning.width)})) AS attempt")
+        .selectExpr("*", f"int(pmod(xxhash64({settings.seed}, bag, node, attempt), {choices})) AS feature")
+        .groupBy("bag", "node", "attempt", "feature", F.expr(f"{_CODE} AS cut"))
+        .agg(
+            F.expr("count(*) AS size"),
+            *(F.expr(f"sum(IF(class_no = {no}, draws, 0L)) AS {name}") for no, name in enumerate(drawn)),
+        )
+    )
+    one_try = "PARTITION BY bag, node, attempt"
+    candidates = histogram.selectExpr(
+        "*",
+        *(f"sum({name}) OVER ({one_try} ORDER BY cut) AS left_{name}" for name in ("size", *drawn)),
+        *(f"sum({name}) OVER ({one_try}) AS all_{name}" for name in ("size", *drawn)),
+    )
+    left, whole = ([f"{side}_{name}" for name in drawn] for side in ("left", "all"))
+    allowed = candidates.selectExpr("*", f"{gini_decrease(left, whole, weights)} AS decrease").where(
+        f"""least(left_size, all_size - left_size) >= {settings.min_leaf_rows}
+            AND all_size >= {settings.min_split_rows}
+            AND decrease > 1e-12 * ({" + ".join(weighted(whole, weights))})"""
+    )
+    split = "struct(decrease, feature, cut, left_size AS left_rows, all_size - left_size AS right_rows)"
+    best = allowed.groupBy("bag", "node").agg(F.expr(f"max({split}) AS split"))
+    return best.select("bag", "node", "split.*")

@@ -1,0 +1,193 @@
+"""The NumPy steps that run inside tasks, on a batch of rows or on one node of bounded size.
+
+Features are *codes* here: the bin of a number, or the 0 or 1 of an indicator. A node sends a row
+to its right child when the code of its ``feature`` is above its ``cut``.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Sent along with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BINS = 128
+LEAF = -1
+# A leaf divides this many votes among the classes. Whole numbers add up the same in any order.
+LEAF_VOTES = 1 << 20
+
+_PAIRS_PER_WALK = 1 << 14
+_STEPS_PER_CHECK = 5
+
+
+def as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """A column of equally long lists as a matrix; null becomes NaN."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def to_bins(values: np.ndarray, medians: list[float], edges: list[np.ndarray]) -> np.ndarray:
+    """The bin of every value; a missing or non-finite one takes that of its feature's median."""
+    complete = np.where(np.isfinite(values), values, medians)
+    bins = np.empty(values.shape, np.int8)
+    for feature, limits in enumerate(edges):
+        bins[:, feature] = limits.searchsorted(complete[:, feature])
+    return bins
+
+
+def to_codes(bins: np.ndarray, positions: pa.ListArray, width: int) -> np.ndarray:
+    """The bins followed by the indicators, which are 1 at the given positions."""
+    codes = np.zeros((len(bins), width), np.int8)
+    codes[:, : bins.shape[1]] = bins
+    rows = np.repeat(np.arange(len(bins)), positions.value_lengths().to_numpy())
+    codes[rows, bins.shape[1] + positions.flatten().to_numpy()] = 1
+    return codes
+
+
+def grow(codes, class_no, draws, weights, root, usable, limits, rng) -> dict[str, np.ndarray]:
+    """Grow the subtree under node ``root``, all nodes of a level at once.
+
+    ``draws`` is how often the bag holds each row and ``weights`` what one draw of each class weighs.
+    Every node tries ``limits["tries"]`` of the ``usable`` features.
+    """
+    classes = len(weights)
+    rows = np.arange(len(codes))
+    place = np.zeros(len(codes), np.intp)
+    nodes = np.array([root])
+    levels = []
+    while len(nodes):
+        totals = np.bincount(place * classes + class_no[rows], draws[rows], len(nodes) * classes)
+        totals = totals.reshape(-1, classes)
+        sizes = np.bincount(place, minlength=len(nodes))
+        feature = np.full(len(nodes), LEAF, np.int32)
+        cut = np.zeros(len(nodes), np.int8)
+        decrease = np.zeros(len(nodes))
+
+        mixed = (sizes >= limits["min_split_rows"]) & (np.count_nonzero(totals, axis=1) > 1)
+        if mixed.any() and len(usable) and not nodes[0] >> limits["max_depth"]:
+            rows, place = _within(mixed, rows, place)
+            tried = usable[rng.random((len(nodes), len(usable))).argsort()[:, : limits["tries"]]]
+            seen = codes.ravel().take(tried.take(place, axis=0) + (rows * codes.shape[1])[:, None])
+            split, attempt, best_cut, best_decrease = _best_splits(
+                seen, place, class_no[rows], draws[rows], totals, sizes, weights, limits["min_leaf_rows"]
+            )
+            feature[split], cut[split], decrease[split] = tried[split, attempt], best_cut, best_decrease
+
+        inner = feature != LEAF
+        shares = totals * weights / (totals @ weights)[:, None]
+        votes = np.where(inner[:, None], 0, np.rint(shares * LEAF_VOTES)).astype(np.int32)
+        levels.append({"node": nodes, "feature": feature, "cut": cut, "decrease": decrease, "votes": votes})
+
+        rows, place = _within(inner, rows, place)
+        right = codes.ravel().take(rows * codes.shape[1] + feature[place]) > cut[place]
+        place = (2 * inner.cumsum() - 2)[place] + right
+        nodes = (2 * nodes[inner, None] + (0, 1)).ravel()
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+
+
+def _within(chosen, rows, place):
+    if chosen.all():
+        return rows, place
+    kept = np.flatnonzero(chosen[place])
+    return rows[kept], place[kept]
+
+
+def _best_splits(seen, place, class_no, draws, totals, sizes, weights, min_leaf_rows):
+    """For each node that can be split: its place, the best of its tries, the cut and the decrease.
+
+    ``seen`` holds each row's codes for the features that its node tries. Most are 0 and go left
+    under any cut, so only the others are counted, and the left side follows from the node's totals.
+    """
+    tries, classes = seen.shape[1], len(weights)
+    hits = np.flatnonzero(seen != 0)
+    row = hits // tries
+    slots = (hits + (place[row] - row) * tries) * BINS + seen.ravel()[hits]
+    slot_rows = np.bincount(slots, minlength=len(sizes) * tries * BINS)
+    filled = np.flatnonzero(slot_rows != 0)
+    rank = np.empty(len(slot_rows), np.intp)
+    rank[filled] = np.arange(len(filled))
+    drawn = np.bincount(rank[slots] + (class_no * len(filled))[row], draws[row], len(filled) * classes)
+
+    trial, code = np.divmod(filled, BINS)
+    node = trial // tries
+    last = np.bincount(trial).cumsum()[trial] - 1
+    counts = np.vstack([drawn.reshape(classes, -1), slot_rows[filled]])
+    summed = counts.cumsum(axis=1)
+    from_here = summed.take(last, axis=1) - summed + counts
+    allowed = np.flatnonzero(np.minimum(from_here[-1], sizes[node] - from_here[-1]) >= min_leaf_rows)
+    right, node = from_here[:-1].take(allowed, axis=1), node[allowed]
+    parent = _purity(totals.T, weights)[node]
+    decrease = _purity(right, weights) + _purity(totals.T.take(node, axis=1) - right, weights) - parent
+
+    highest = np.zeros(len(sizes))
+    np.maximum.at(highest, node, decrease)
+    winners = np.flatnonzero((decrease == highest[node]) & (decrease > 1e-12 * parent))
+    split, first = np.unique(node[winners], return_index=True)
+    best = allowed[winners[first]]
+    below = np.where((best > 0) & (trial[best - 1] == trial[best]), code[best - 1], 0)
+    return split, trial[best] % tries, (below + code[best] - 1) // 2, decrease[winners[first]]
+
+
+def _purity(counts, weights):
+    """The weight of each column of class counts, times one minus its Gini impurity."""
+    weighted = counts * weights[:, None]
+    return (weighted * weighted).sum(axis=0) / weighted.sum(axis=0)
+
+
+def pack(nodes: pa.Table, vote_columns: list[str]) -> dict[str, np.ndarray]:
+    """Lay out the rows of whole trees, or of whole subtrees, for :func:`tally`.
+
+    Sorted by number, a tree's nodes are in level order: after the root come the two children of
+    each inner node in turn. A leaf points to itself.
+    """
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    tree, feature, cut = (nodes[name].to_numpy() for name in ("tree", "feature", "cut"))
+    inner, root = feature != LEAF, np.diff(tree, prepend=-1) != 0
+    return {
+        "trees": tree[root],
+        "roots": np.flatnonzero(root),
+        "feature": np.where(inner, feature, 0),
+        "cut": np.where(inner, cut, BINS - 1),
+        "left": np.where(inner, root.cumsum() + 2 * inner.cumsum() - 2, np.arange(len(tree))),
+        "votes": np.column_stack([nodes[name].to_numpy() for name in vote_columns]),
+    }
+
+
+def tally(packed: dict, codes: np.ndarray, tree_counts: list[int], voting_bags=None) -> np.ndarray:
+    """Each row's votes per class from the first n trees, for each n of ``tree_counts`` in turn.
+
+    ``voting_bags``, if given, marks for each row the bags whose trees may vote on it.
+    """
+    votes = np.zeros((len(tree_counts) + 1, len(codes), packed["votes"].shape[1]), np.int64)
+    stage = np.searchsorted(tree_counts, packed["trees"], side="right")
+    at_once = max(1, _PAIRS_PER_WALK // max(1, len(codes)))
+    for first in range(0, len(stage), at_once):
+        leaves = _walk(packed, codes, packed["roots"][first : first + at_once])
+        for tree_no, cast in enumerate(packed["votes"].take(leaves, axis=0), start=first):
+            if voting_bags is not None:
+                cast *= voting_bags[:, packed["trees"][tree_no] % voting_bags.shape[1], None]
+            votes[stage[tree_no]] += cast
+    return np.hstack(votes[:-1].cumsum(axis=0))
+
+
+def _walk(packed: dict, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches from each root."""
+    feature, cut, left, flat = packed["feature"], packed["cut"], packed["left"], codes.ravel()
+    node = roots.repeat(len(codes))
+    start = np.tile(np.arange(len(codes)) * codes.shape[1], len(roots))
+    pending = np.arange(len(node))
+    leaves = np.empty_like(node)
+    while len(node):
+        for _ in range(_STEPS_PER_CHECK):
+            node = left.take(node) + (flat.take(start + feature.take(node)) > cut.take(node))
+        leaves[pending] = node
+        moving = np.flatnonzero(left.take(node) != node)
+        node, start, pending = node[moving], start[moving], pending[moving]
+    return leaves.reshape(len(roots), len(codes))
