@@ -42,8 +42,15 @@ class Workspace:
     def prepared(self) -> PreparedData:
         return PreparedData(self.spark, self.output("prepare").current().folder)
 
+    def selected_features(self) -> list[str]:
+        return self.output("select").current().manifest["selected_features"]
+
     def model_folder(self) -> str:
-        return f"{self.output('train').current().folder}/model"
+        """Where the model lies. It only fits the scaling and the categories that it learned from."""
+        trained = self.output("train").current()
+        if trained.manifest["prepared_version"] != self.output("prepare").current().number:
+            raise RuntimeError("the data was prepared again after the model was trained; train again")
+        return f"{trained.folder}/model"
 
     def detector(self, thresholds: Thresholds = Thresholds()) -> Detector:
         forest = Forest.load(self.spark, self.model_folder())

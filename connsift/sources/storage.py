@@ -83,10 +83,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names in ``folder`` that start with ``prefix``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -10,22 +10,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from connsift.sources.storage import exists, matching_paths, read_json, write_json
+from connsift.sources.storage import children, exists, read_json, write_json
 
-MANIFEST = "_manifest.json"
+_MANIFEST = "_manifest.json"
+# Spark reads folders that are named like this as a column ``version``.
+_PREFIX = "version="
 
 
 @dataclass(frozen=True)
 class Version:
     """A finished output and what its writer recorded about it."""
 
+    number: int
     folder: str
     manifest: dict
 
-    @property
-    def number(self) -> int:
-        return _number(self.folder)
-
 
 @dataclass(frozen=True)
 class Versions:
@@ -36,9 +35,10 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is any."""
-        for folder in reversed(self._attempts()):
-            if exists(self.spark, f"{folder}/{MANIFEST}"):
-                return Version(folder, read_json(self.spark, f"{folder}/{MANIFEST}"))
+        for number in sorted(self._attempts(), reverse=True):
+            manifest = f"{self.folder(number)}/{_MANIFEST}"
+            if exists(self.spark, manifest):
+                return Version(number, self.folder(number), read_json(self.spark, manifest))
         return None
 
     def current(self) -> Version:
@@ -50,20 +50,14 @@ class Versions:
 
     def publish(self, write: Callable[[str], dict | None]) -> Version:
         """Let ``write`` fill a new folder, then finish it with the manifest that it returns."""
-        attempts = self._attempts()
-        attempt_no = _number(attempts[-1]) + 1 if attempts else 1
-        folder = self.folder(attempt_no)
+        number = max(self._attempts(), default=0) + 1
+        folder = self.folder(number)
         manifest = write(folder) or {}
-        write_json(self.spark, f"{folder}/{MANIFEST}", manifest)
-        return Version(folder, manifest)
+        write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+        return Version(number, folder, manifest)
 
     def folder(self, number: int) -> str:
-        """Where the version of that number lies. Spark reads its name as a column ``version``."""
-        return f"{self.root}/version={number:08d}"
-
-    def _attempts(self) -> list[str]:
-        return matching_paths(self.spark, f"{self.root}/version=*")
-
+        return f"{self.root}/{_PREFIX}{number:08d}"
 
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    def _attempts(self) -> list[int]:
+        return [int(name.removeprefix(_PREFIX)) for name in children(self.spark, self.root, _PREFIX)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from connsift.session import session_settings
 from connsift.sources.raw_files import stream_lines, write_lines
-from connsift.sources.storage import make_folder, matching_paths, move, stored_bytes
+from connsift.sources.storage import children, make_folder, move, stored_bytes
 from connsift.streaming.jobs import StreamingJob
 
 DELIVERIES = 3
@@ -40,9 +40,9 @@ class Inbox:
     def deliver(self) -> bool:
         """Let the next delivery land; returns whether there was one."""
         make_folder(self.spark, self.landed)
-        deliveries = matching_paths(self.spark, f"{self.waiting}/delivery=*")
+        deliveries = children(self.spark, self.waiting, "delivery=")
         if deliveries:
-            move(self.spark, deliveries[0], f"{self.landed}/{deliveries[0].rpartition('/')[2]}")
+            move(self.spark, f"{self.waiting}/{deliveries[0]}", f"{self.landed}/{deliveries[0]}")
         return bool(deliveries)
 
 
