@@ -4,6 +4,8 @@ Projections over dozens of features are written as SQL text: Spark parses a frag
 where the same expression built from Column objects costs a call to the JVM for every operator.
 """
 
+from collections.abc import Iterable, Mapping
+
 
 def quoted(name: str) -> str:
     """A column name that is safe in SQL whatever dots, spaces or back-ticks it holds."""
@@ -20,7 +22,7 @@ def number(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def array_of(expressions) -> str:
+def array_of(expressions: Iterable[str]) -> str:
     """An array of the given fragments."""
     return f"array({', '.join(expressions)})"
 
@@ -33,3 +35,15 @@ def finite(expression: str) -> str:
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double, and 0 where the denominator is 0 or null."""
     return f"coalesce(try_divide(double({numerator}), {denominator}), 0D)"
+
+
+def wide_projection(columns: Mapping[str, str]) -> list[str]:
+    """Named expressions for a projection that computes something for each of dozens of columns.
+
+    Whole-stage code generation would make one method of them, too long for the JVM to compile, and
+    about three times slower for it. A lambda that changes nothing, around the last column, has
+    Spark generate this projection as many short methods instead.
+    """
+    *first, (last_name, last) = columns.items()
+    wrapped = [*first, (last_name, f"transform(array({last}), same -> same)[0]")]
+    return [f"{expression} AS {quoted(name)}" for name, expression in wrapped]

@@ -100,7 +100,13 @@ def estimate_distinct_values(rows: DataFrame, features: Sequence[str]) -> DataFr
 
     It shuffles one HyperLogLog sketch per task and feature, however many values there are.
     """
-    sketch = f"hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {_SKETCH_BITS})"
-    return aggregate_features(
-        rows, features, "count(value) AS value_count", f"hll_sketch_estimate({sketch}) AS distinct_estimate"
-    )
+    doubles = {name for name, kind in rows.dtypes if kind == "double"}
+
+    def entry(name: str) -> str:
+        column = quoted(name)
+        present = f"abs({column}) < double('inf')" if name in doubles else f"{column} IS NOT NULL"
+        sketch = f"hll_sketch_agg(IF({present}, xxhash64({column}), NULL), {_SKETCH_BITS})"
+        return f"""struct({text(name)} AS feature, count_if({present}) AS value_count,
+                          hll_sketch_estimate({sketch}) AS distinct_estimate)"""
+
+    return rows.selectExpr(f"{array_of(map(entry, features))} AS entries").selectExpr("inline(entries)")

@@ -13,7 +13,8 @@ from pyspark import cloudpickle
 # Sent along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINS = 128
+_BIN_BITS = 7
+BINS = 1 << _BIN_BITS
 LEAF = -1
 # A leaf divides this many votes among the classes. Whole numbers add up the same in any order.
 LEAF_VOTES = 1 << 20
@@ -145,17 +146,18 @@ def pack(nodes: pa.Table, vote_columns: list[str]) -> dict[str, np.ndarray]:
     """Lay out the rows of whole trees, or of whole subtrees, for :func:`tally`.
 
     Sorted by number, a tree's nodes are in level order: after the root come the two children of
-    each inner node in turn. A leaf points to itself.
+    each inner node in turn. A node becomes one number, a ``step``: its low half is the feature, and
+    its high half plus a row's code, divided by ``BINS``, is the next node. A leaf leads to itself.
     """
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
     tree, feature, cut = (nodes[name].to_numpy() for name in ("tree", "feature", "cut"))
     inner, root = feature != LEAF, np.diff(tree, prepend=-1) != 0
+    left = root.cumsum() + 2 * inner.cumsum() - 2
+    onward = np.where(inner, left * BINS + (BINS - 1 - cut), np.arange(len(tree)) * BINS)
     return {
         "trees": tree[root],
         "roots": np.flatnonzero(root),
-        "feature": np.where(inner, feature, 0),
-        "cut": np.where(inner, cut, BINS - 1),
-        "left": np.where(inner, root.cumsum() + 2 * inner.cumsum() - 2, np.arange(len(tree))),
+        "steps": onward << 32 | np.maximum(feature, 0),
         "votes": np.column_stack([nodes[name].to_numpy() for name in vote_columns]),
     }
 
@@ -169,7 +171,7 @@ def tally(packed: dict, codes: np.ndarray, tree_counts: list[int], voting_bags=N
     stage = np.searchsorted(tree_counts, packed["trees"], side="right")
     at_once = max(1, _PAIRS_PER_WALK // max(1, len(codes)))
     for first in range(0, len(stage), at_once):
-        leaves = _walk(packed, codes, packed["roots"][first : first + at_once])
+        leaves = _walk(packed["steps"], codes, packed["roots"][first : first + at_once])
         for tree_no, cast in enumerate(packed["votes"].take(leaves, axis=0), start=first):
             if voting_bags is not None:
                 cast *= voting_bags[:, packed["trees"][tree_no] % voting_bags.shape[1], None]
@@ -177,17 +179,18 @@ def tally(packed: dict, codes: np.ndarray, tree_counts: list[int], voting_bags=N
     return np.hstack(votes[:-1].cumsum(axis=0))
 
 
-def _walk(packed: dict, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+def _walk(steps: np.ndarray, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches from each root."""
-    feature, cut, left, flat = packed["feature"], packed["cut"], packed["left"], codes.ravel()
     node = roots.repeat(len(codes))
     start = np.tile(np.arange(len(codes)) * codes.shape[1], len(roots))
     pending = np.arange(len(node))
     leaves = np.empty_like(node)
     while len(node):
         for _ in range(_STEPS_PER_CHECK):
-            node = left.take(node) + (flat.take(start + feature.take(node)) > cut.take(node))
+            # No index is out of range; "wrap" is merely NumPy's fastest way to look them up.
+            before, step = node, steps.take(node, mode="wrap")
+            node = ((step >> 32) + codes.take(start + (step & 0xFFFFFFFF), mode="wrap")) >> _BIN_BITS
         leaves[pending] = node
-        moving = np.flatnonzero(left.take(node) != node)
-        node, start, pending = node[moving], start[moving], pending[moving]
+        moving = np.flatnonzero(node != before)
+        node, start, pending = node.take(moving), start.take(moving), pending.take(moving)
     return leaves.reshape(len(roots), len(codes))

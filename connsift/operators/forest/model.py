@@ -20,7 +20,7 @@ from connsift.operators.forest.settings import ForestSettings
 from connsift.operators.joins import join_lookup
 from connsift.sources.storage import read_json, snapshot, store, write_json
 
-# The largest forest that is sent to every Python worker, at about 35 bytes a node.
+# The largest forest that is sent to every Python worker, at 28 bytes a node.
 BROADCAST_NODES = 6_000_000
 # The most feature codes, at one byte each, that a task scores at a time.
 SCORING_CODES = 1 << 24
@@ -197,9 +197,8 @@ class Forest:
         crown = read_crown(self.spark, f"{self.folder}/crown", self.crown_depth)
         placed = descend(bagged, crown).withColumnRenamed("node", "subtree")
         place = ["bag", "subtree"]
-        copies = snapshot(
-            placed.groupBy(*place).agg(F.expr(f"ceil(count(*) * {width} / {SCORING_CODES}) AS copies"))
-        )
+        needed = F.expr(f"ceil(count(*) / {self.settings.task_rows}) AS copies")
+        copies = snapshot(placed.groupBy(*place).agg(needed))
         visitors = join_lookup(placed, copies, place).selectExpr(
             *place, "pmod(xxhash64(key), copies) AS copy", "key", "bins", "positions"
         )

@@ -24,6 +24,8 @@ from connsift.sources.storage import snapshot
 # The most feature codes, at one byte each, that a task holds. A very wide vocabulary lowers the
 # rows per task to stay within it.
 TASK_CODES = 1 << 28
+# Beyond this many tasks for a bag, each task finishes more nodes, one after the other.
+MAX_TASKS_PER_BAG = 4_096
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ def fit_forest(
         rows = _shrink_large_leaves(descend(rows, crown), len(binning.features), settings.task_rows)
 
     # Numbered tasks rather than hashed ones: with few nodes, collisions would leave cores idle.
-    tasks_per_bag = math.ceil(row_count / settings.task_rows)
+    tasks_per_bag = min(math.ceil(row_count / settings.task_rows), MAX_TASKS_PER_BAG)
     task = f"bag * {tasks_per_bag} + pmod(hash(node), {tasks_per_bag}) AS task"
     subtrees = (
         rows.selectExpr(task, "bag", "node", "class_no", "draws", "bins", "positions")

@@ -22,7 +22,7 @@ from connsift.operators.counting import (
     with_every_feature,
 )
 from connsift.operators.ordering import number_rows
-from connsift.operators.quantiles import collect_medians, equal_frequency_bins, fit_medians, impute
+from connsift.operators.quantiles import equal_frequency_bins, fit_medians
 from connsift.session import run_together
 from connsift.sources.storage import snapshot
 
@@ -77,17 +77,12 @@ def feature_gains(
 
 
 def imputed_counts(
-    rows: DataFrame, features: Sequence[str]
-) -> tuple[DataFrame, dict[str, float | None]]:
-    """The count table of ``rows`` after median imputation, and the medians.
-
-    The rows are scanned once: the counts of null are moved to the median afterwards.
-    """
-    counts = snapshot(class_value_counts(rows, features))
-    fill_values = collect_medians(counts, features)
+    counts: DataFrame, fill_values: Mapping[str, float | None], by: Sequence[str] = ()
+) -> DataFrame:
+    """The count table that imputed rows would give: the counts of null move to the fill value."""
     entries = ", ".join(f"{text(name)}, {number(value)}" for name, value in fill_values.items())
     value = F.expr(f"coalesce(value, map({entries})[feature]) AS value")
-    return counts.groupBy("feature", value).agg(*count_sums()), fill_values
+    return counts.groupBy(*by, "feature", value).agg(*count_sums())
 
 
 def gains_against_rest(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -117,8 +112,10 @@ def batched_gains(
         lambda: number_rows(rows.select(order, "attack", *features), order),
         lambda: fit_medians(rows, features),
     )
-    batches = impute(numbered, fill_values).selectExpr("*", f"(row_no - 1) div {batch_rows} AS batch")
-    return feature_gains(class_value_counts(batches, features, ["batch"]), features).selectExpr(
+    # With each batch in one task, its counts are complete there and are never shuffled.
+    batches = numbered.selectExpr("*", f"(row_no - 1) div {batch_rows} AS batch").repartition("batch")
+    counts = imputed_counts(class_value_counts(batches, features, ["batch"]), fill_values, ["batch"])
+    return feature_gains(counts, features).selectExpr(
         "feature",
         f"(row_count + {batch_rows - 1}) div {batch_rows} AS batch_count",
         "information_gain AS batched_gain",

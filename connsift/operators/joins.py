@@ -47,8 +47,8 @@ def stack(tables: Mapping[object, DataFrame], name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few files out to all cores before costly per-row work.
 
-    A gzip file or a Parquet row group is read by one task however slow its rows are to process.
-    Input that has enough files to occupy the cluster is not shuffled.
+    A gzip file or a Parquet row group is read by one task, even where Spark plans a split per core.
+    Input with enough splits to occupy the cluster twice over is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows

@@ -42,13 +42,16 @@ def class_shares(rows: DataFrame, by: str) -> DataFrame:
 
 
 def unknown_labels(rows: DataFrame, attack_classes: DataFrame, by: str) -> DataFrame:
-    """The labels that the lookup misses, with their rows, share of the group and first id."""
+    """The labels that the lookup misses, with their rows, share of the source and first id.
+
+    ``by`` names the source of a row, of which there are a few.
+    """
     labels = rows.groupBy(by, "label").agg(
         F.count("*").alias("row_count"), F.min("conn_id").alias("first_conn_id")
     )
     totals = rows.groupBy(by).agg(F.count("*").alias("table_rows"))
     return (
-        labels.join(totals, by)
+        labels.join(F.broadcast(totals), by)
         .join(attack_classes, "label", "left_anti")
         .selectExpr(by, "label", "row_count", "row_count / table_rows AS table_share", "first_conn_id")
     )

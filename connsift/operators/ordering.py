@@ -10,14 +10,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from connsift.operators.joins import join_lookup
+from connsift.operators.joins import estimated_bytes, join_lookup
 from connsift.sources.storage import snapshot
 
-# The number of rows that one task is given to sort.
-ROWS_PER_RANGE = 1_000_000
+# The part of a stored count table that one task is given to sort: about a million rows.
+BYTES_PER_RANGE = 4 << 20
 # Beyond this many ranges, ranges grow instead.
 MAX_RANGES = 100_000
 
+_BLOCK_BITS = 16
+
 
 def running_totals(
     table: DataFrame,
@@ -31,10 +33,10 @@ def running_totals(
 
     For a measure ``m`` this adds ``m_through``, the sum up to and including the row, and
     ``m_total``, the sum of the group. ``next_value`` is the following value of ``order``. The
-    table is read more than once, so it should be a stored one.
+    table should be a stored one, since its size decides how many tasks share the work.
     """
     direction = F.desc_nulls_last(order) if descending else F.asc_nulls_last(order)
-    ranges = min(math.ceil(table.count() / ROWS_PER_RANGE), MAX_RANGES)
+    ranges = min(math.ceil(estimated_bytes(table) / BYTES_PER_RANGE), MAX_RANGES)
     if ranges <= 1:
         group = Window.partitionBy(*by)
         totals = {f"{name}_total": F.sum(F.expr(sql)).over(group) for name, sql in measures.items()}
@@ -67,13 +69,26 @@ def running_totals(
     )
 
 
-def number_rows(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``row_no``, from 1 and without gaps, in the order of a unique column."""
-    ranged = rows.repartitionByRange(order).sortWithinPartitions(order)
-    return number_blocks(ranged, "spark_partition_id()")
+def overall_running_totals(table: DataFrame, order: str, measures: Mapping[str, str]) -> DataFrame:
+    """Store a table and take its :func:`running_totals` as a single group."""
+    return running_totals(snapshot(table.withColumn("_all", F.lit(0))), ["_all"], order, measures)
+
+
+def number_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``row_no``, from 1 and without gaps, in the order of a unique bigint ``key``.
+
+    Being unique, no more than 65,536 keys can agree in all but their last 16 bits. Such a block is
+    numbered by one task, and a scan of the keys alone tells how many rows precede it.
+    """
+    blocked = rows.withColumn("_block", F.shiftright(key, _BLOCK_BITS))
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias("size"))
+    starts = overall_running_totals(sizes, "_block", {"rows": "size"})
+    numbered = blocked.withColumn("_place", F.row_number().over(Window.partitionBy("_block").orderBy(key)))
+    joined = numbered.join(starts.selectExpr("_block", "rows_through - size AS _before"), "_block")
+    return joined.selectExpr("_before + _place AS row_no", "*").drop("_block", "_before", "_place")
 
 
-def number_blocks(rows: DataFrame, block: str, block_order: str = "_block") -> DataFrame:
+def number_blocks(rows: DataFrame, block: str, block_order: str) -> DataFrame:
     """Add ``row_no`` to rows that come in blocks, each of which one task reads from start to end.
 
     ``block`` is the expression that names a row's block, such as its file. ``block_order`` sorts
@@ -83,9 +98,8 @@ def number_blocks(rows: DataFrame, block: str, block_order: str = "_block") -> D
         rows.selectExpr("*", f"{block} AS _block", "monotonically_increasing_id() AS _mark")
     )
     blocks = marked.groupBy("_block").agg(F.min("_mark").alias("first"), F.count("*").alias("size"))
-    shifts = blocks.selectExpr(
-        "_block", f"sum(size) OVER (ORDER BY {block_order}) - size - first + 1 AS _shift"
-    )
+    ends = overall_running_totals(blocks.withColumn("place", F.expr(block_order)), "place", {"rows": "size"})
+    shifts = ends.selectExpr("_block", "rows_through - size - first + 1 AS _shift")
     shifted = join_lookup(marked, snapshot(shifts), ["_block"])
     return shifted.selectExpr("_mark + _shift AS row_no", "*").drop("_block", "_mark", "_shift")
 

@@ -56,7 +56,7 @@ def traffic_profile(rows: DataFrame, by: str, sizes: Sequence[str] = ("src_bytes
     typical = (
         medians(snapshot(value_counts(rows, sizes, [by])), [by])
         .groupBy(F.col(by).alias("_group"))
-        .agg(*(F.expr(f"max(IF(feature = {text(name)}, median_value, NULL)) AS median_{name}") for name in sizes))
+        .agg(*(F.expr(f"max(median_value) FILTER (WHERE feature = {text(n)}) AS median_{n}") for n in sizes))
     )
     return mix.join(typical, F.col(by).eqNullSafe(F.col("_group")), "left").drop("_group")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connsift.functions.expressions import finite, number, quoted
+from connsift.functions.expressions import finite, number, quoted, wide_projection
 from connsift.operators.counting import aggregate_features, value_counts
 from connsift.operators.ordering import running_totals
 from connsift.sources.storage import snapshot
@@ -59,19 +59,14 @@ def equal_frequency_bins(counts: DataFrame, bins: int) -> DataFrame:
     return present.unionByName(counts.where("value IS NULL").withColumn("bin", F.lit(bins)))
 
 
-def filled(name: str, fill_value: float | None) -> str:
-    """SQL for a feature with ``fill_value`` in place of a missing or non-finite value."""
-    return f"coalesce({finite(quoted(name))}, {number(fill_value)})"
-
-
-def impute(rows: DataFrame, fill_values: Mapping[str, float | None], count_as: str | None = None) -> DataFrame:
-    """Fill the missing values of some features; ``count_as`` names a column for how many were."""
-    columns = [
-        f"{filled(name, fill_values[name])} AS {quoted(name)}" if name in fill_values else quoted(name)
-        for name in rows.columns
-    ]
+def impute(
+    rows: DataFrame, fill_values: Mapping[str, float | None], count_as: str | None = None
+) -> DataFrame:
+    """Fill the missing and non-finite values of some features; ``count_as`` adds how many were."""
+    columns = {name: quoted(name) for name in rows.columns}
+    for name, value in fill_values.items():
+        columns[name] = f"coalesce({finite(quoted(name))}, {number(value)})"
     if count_as:
         fillable = (name for name, value in fill_values.items() if value is not None)
-        replaced = " + ".join(f"int({finite(quoted(name))} IS NULL)" for name in fillable)
-        columns.append(f"{replaced or 0} AS {quoted(count_as)}")
-    return rows.selectExpr(*columns)
+        columns[count_as] = " + ".join(f"int({finite(quoted(name))} IS NULL)" for name in fillable) or "0"
+    return rows.selectExpr(*wide_projection(columns))

@@ -4,14 +4,14 @@ MLlib's scalers are not used: they take the sample deviation, map a constant fea
 not pass missing values through.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connsift.functions.expressions import finite, number, quoted
+from connsift.functions.expressions import finite, number, quoted, wide_projection
 from connsift.operators.counting import aggregate_features
 from connsift.sources.storage import read_json, write_json
 
@@ -90,18 +90,20 @@ class Scaler:
 
     def zscores(self) -> list[str]:
         """SQL for each ``z_<feature>``. A feature that was constant is only shifted."""
-        return [
-            f"({finite(quoted(name))} - {number(found.mean_value)}) / {number(found.std_value or 1)}"
-            f" AS {quoted(ZSCORE_PREFIX + name)}"
-            for name, found in self.summaries.items()
-        ]
+        return self._columns(ZSCORE_PREFIX, _zscore)
 
     def minmax_scores(self) -> list[str]:
         """SQL for each ``mm_<feature>``. A feature that was constant gives 0."""
-        return [
-            f"{_minmax(finite(quoted(name)), found)} AS {quoted(MINMAX_PREFIX + name)}"
-            for name, found in self.summaries.items()
-        ]
+        return self._columns(MINMAX_PREFIX, _minmax)
+
+    def _columns(self, prefix: str, scale: Callable[[str, Summary], str]) -> list[str]:
+        return wide_projection(
+            {prefix + name: scale(finite(quoted(name)), found) for name, found in self.summaries.items()}
+        )
+
+
+def _zscore(value: str, found: Summary) -> str:
+    return f"({value} - {number(found.mean_value)}) / {number(found.std_value or 1)}"
 
 
 def _minmax(value: str, found: Summary) -> str:

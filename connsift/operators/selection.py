@@ -1,24 +1,16 @@
-"""Choosing features by information gain."""
+"""Choosing the features with the highest information gain."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from connsift.functions.entropy import RANK_DECIMALS, entropy, entropy_mass
-from connsift.functions.expressions import array_of, finite, number, quoted
+from connsift.functions.entropy import RANK_DECIMALS
+from connsift.functions.expressions import quoted
 from connsift.operators.cleaning import require_columns
-from connsift.operators.counting import (
-    class_columns,
-    class_counters,
-    count_sums,
-    value_counts,
-    with_class_no,
-)
+from connsift.operators.counting import class_value_counts
 from connsift.operators.gain import feature_gains, imputed_counts
-from connsift.operators.quantiles import equal_frequency_bins, impute
+from connsift.operators.quantiles import collect_medians, impute
 from connsift.sources.storage import read_json, snapshot, write_json
 from connsift.sources.tables import small_table
 
@@ -28,10 +20,6 @@ FOCUS_GAINS = {"dos_importance": "DoS", "probe_importance": "Probe"}
 # The offsets keep a feature that says nothing about one of the two attacks from scoring 0.
 COMBINED_SCORE = "sqrt(information_gain * (dos_importance + 1e-3) * (probe_importance + 1e-3))"
 
-_GREEDY_BINS = 4
-_BIN_BITS = 3
-_BINS_PER_WORD = 21
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -66,12 +54,11 @@ def rank_features(scores: DataFrame, score: str) -> DataFrame:
     return ranked.selectExpr("entry.scores.*", "ahead + 1 AS feature_rank")
 
 
-def focus_gains(
-    rows: DataFrame, features: Sequence[str]
-) -> tuple[DataFrame, dict[str, float | None]]:
+def focus_gains(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
     """The overall, DoS and Probe gain of each feature after median imputation, and the medians."""
-    counts, fill_values = imputed_counts(rows, features)
-    gains = feature_gains(counts, features, FOCUS_GAINS)
+    counts = snapshot(class_value_counts(rows, features))
+    fill_values = collect_medians(counts, features)
+    gains = feature_gains(imputed_counts(counts, fill_values), features, FOCUS_GAINS)
     return gains.select("feature", "information_gain", *FOCUS_GAINS), fill_values
 
 
@@ -94,72 +81,3 @@ def fit_selector(
         f"{ranking.schema.toDDL()}, fill_value double",
     )
     return Selector({entry.feature: fill_values[entry.feature] for entry in best}), report
-
-
-def select_greedily(
-    rows: DataFrame, features: Sequence[str], count: int = SELECTED_FEATURES, min_gain: float = 0.001
-) -> DataFrame:
-    """Add, one at a time, the feature whose quartile adds most to the joint gain of those chosen.
-
-    Stops after ``count`` features, or when the best one would add less than ``min_gain``.
-    """
-    patterns = _bin_patterns(rows, features)
-    chosen, steps, joint_gain = [], [], 0.0
-    while len(chosen) < min(count, len(features)):
-        gains = _joint_gains(patterns, features, chosen)
-        best = min(gains, key=lambda name: (-round(gains[name], RANK_DECIMALS), name), default=None)
-        if best is None or gains[best] - joint_gain < min_gain:
-            break
-        chosen.append(best)
-        steps.append((len(chosen), best, gains[best], gains[best] - joint_gain))
-        joint_gain = gains[best]
-    schema = "round_no int, feature string, joint_gain double, added_gain double"
-    return small_table(rows.sparkSession, steps, schema)
-
-
-def _bin_patterns(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Class counts for each combination of bins that occurs, with the bins packed into bigints."""
-    binned = equal_frequency_bins(snapshot(value_counts(rows, features)), _GREEDY_BINS)
-    tops = {name: [] for name in features}
-    for name, _, top in binned.dropna().groupBy("feature", "bin").max("value").collect():
-        tops[name].append(top)
-
-    def bin_of(name: str) -> str:
-        value = finite(quoted(name))
-        within = (f"WHEN {value} <= {number(top)} THEN {no}L" for no, top in enumerate(sorted(tops[name])))
-        return f"CASE WHEN {value} IS NULL THEN {_GREEDY_BINS}L {' '.join(within)} END"
-
-    words = (
-        " | ".join(f"shiftleft({bin_of(name)}, {_BIN_BITS * place})" for place, name in enumerate(names))
-        for names in batched(features, _BINS_PER_WORD)
-    )
-    keys = (F.expr(f"{word} AS word_{word_no}") for word_no, word in enumerate(words))
-    return snapshot(with_class_no(rows).groupBy(*keys).agg(*class_counters()))
-
-
-def _joint_gains(patterns: DataFrame, features: Sequence[str], chosen: Sequence[str]) -> dict[str, float]:
-    """The joint gain of the chosen features together with each other one, in one job.
-
-    Masking a pattern leaves the bins of just those features, which is the key of its group.
-    """
-    words = list(batched(features, _BINS_PER_WORD))
-
-    def masks(candidate: str) -> str:
-        visible = {candidate, *chosen}
-        bits = (
-            sum((2**_BIN_BITS - 1) << _BIN_BITS * place for place, name in enumerate(names) if name in visible)
-            for names in words
-        )
-        return ", ".join(f"{mask}L AS mask_{word_no}" for word_no, mask in enumerate(bits))
-
-    candidates = array_of(
-        f"struct({feature_no} AS feature_no, {masks(name)})"
-        for feature_no, name in enumerate(features)
-        if name not in chosen
-    )
-    keys = (F.expr(f"word_{word_no} & mask_{word_no}") for word_no in range(len(words)))
-    groups = patterns.selectExpr("*", f"inline({candidates})").groupBy("feature_no", *keys)
-    mass = F.expr(f"sum({entropy_mass(class_columns(), 'row_count')}) AS mass")
-    totals = groups.agg(*count_sums()).groupBy("feature_no").agg(mass, *count_sums())
-    gains = totals.selectExpr("feature_no", f"{entropy(class_columns(), 'row_count')} - mass / row_count")
-    return {features[feature_no]: joint_gain for feature_no, joint_gain in gains.collect()}

@@ -17,7 +17,7 @@ def ingest_stage(lines: DataFrame, folder: str) -> dict:
     read, invalid, kept = Observation(), Observation(), Observation()
     rows = F.count("*").alias("rows")
     quarantine = invalid_lines(lines.observe(read, rows)).observe(invalid, rows)
-    records = usable_records(spread(lines)).withColumn("conn_id", F.monotonically_increasing_id())
+    records = usable_records(spread(lines.withColumn("conn_id", F.monotonically_increasing_id())))
     run_together(
         lines.sparkSession,
         lambda: quarantine.write.parquet(f"{folder}/quarantine"),

@@ -10,12 +10,12 @@ from connsift.operators.cleaning import missing_cells
 from connsift.operators.forest import Forest, ForestSettings, TrainingSet, fit_forest
 from connsift.operators.joins import spread, stack
 from connsift.operators.labels import balanced_weights
-from connsift.operators.ordering import running_totals
+from connsift.operators.ordering import overall_running_totals
 from connsift.operators.preparation import SCALED_FEATURES
 from connsift.plans.prepare import PreparedData
 from connsift.plans.reports import write_class_weights, write_quality_reports
 from connsift.session import run_together
-from connsift.sources.storage import snapshot, store, write_report
+from connsift.sources.storage import store, write_report
 from connsift.sources.tables import small_table
 
 REPORTED_FEATURES = 20
@@ -53,8 +53,8 @@ def ranked_importances(forest: Forest, prepared: PreparedData) -> DataFrame:
         features = features.union(indicators.selectExpr(f"position + {len(scaled) + 1}", "indicator_name"))
     scored = features.join(forest.importances(), "ordinal", "left").fillna({"importance": 0.0})
     # There is an indicator per category, so even this list may be too long for one task.
-    placed = snapshot(scored.selectExpr("*", "0 AS forest", "struct(-importance, ordinal) AS place"))
-    return running_totals(placed, ["forest"], "place", {"features": "1"}).selectExpr(
+    placed = scored.selectExpr("*", "struct(-importance, ordinal) AS place")
+    return overall_running_totals(placed, "place", {"features": "1"}).selectExpr(
         "ordinal", "feature", "importance", "int(features_through) AS importance_rank"
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from connsift.layout import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from connsift.layout import FEATURES, NUMERIC_FEATURES
 from connsift.operators import profiles
 from connsift.operators.cleaning import filter_outcomes, keep_usable, missing_cells
 from connsift.operators.counting import estimate_distinct_values
@@ -56,9 +56,7 @@ def feature_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distinct values, estimated, to foresee one-hot width and the cost of gains."""
-    rows = read_table(spark, data_dir, FULL)
-    numeric = estimate_distinct_values(rows, NUMERIC_FEATURES)
-    return numeric.unionByName(estimate_distinct_values(rows, CATEGORICAL_FEATURES))
+    return estimate_distinct_values(read_table(spark, data_dir, FULL), FEATURES)
 
 
 def flag_rates_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from connsift.queries.inputs_sql import DECISIONS, rate
 
 def _per_class(*columns: str) -> str:
     """Every decision once for each class (``focus``) that occurs in one of ``columns``."""
-    classes = f"SELECT list(DISTINCT name) FROM (SELECT unnest([{', '.join(columns)}]) AS name FROM {DECISIONS})"
-    return f"(SELECT *, unnest(classes) AS focus FROM (SELECT *, list_sort(({classes})) AS classes FROM {DECISIONS}))"
+    names = f"SELECT unnest([{', '.join(columns)}]) AS name FROM {DECISIONS}"
+    classes = f"SELECT list_sort(list(DISTINCT name)) FROM ({names})"
+    return f"(SELECT *, unnest(classes) AS focus FROM (SELECT *, ({classes}) AS classes FROM {DECISIONS}))"
 
 
 THRESHOLD_DECISIONS = f"""

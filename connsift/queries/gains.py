@@ -6,10 +6,11 @@ from connsift.functions.expressions import array_of, quoted
 from connsift.layout import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from connsift.operators import gain
 from connsift.operators.counting import class_value_counts
+from connsift.operators.greedy_selection import select_greedily
 from connsift.operators.joins import stack
 from connsift.operators.labels import class_sizes
 from connsift.operators.sampling import bootstrap
-from connsift.operators.selection import SAMPLE_ROWS, Selector, fit_selector, focus_gains, select_greedily
+from connsift.operators.selection import SAMPLE_ROWS, Selector, fit_selector, focus_gains
 from connsift.queries.inputs import FULL, TRAINING, labelled, prepared_workspace, usable
 from connsift.sources.storage import new_folder, store
 

@@ -28,7 +28,8 @@ def _imputed(long_rows: str) -> str:
     return f"""(
         SELECT * REPLACE (coalesce(value, fill_value) AS value)
         FROM {long_rows}
-        JOIN (SELECT feature, median(value) AS fill_value FROM {long_rows} GROUP BY feature) USING (feature))"""
+        JOIN (SELECT feature, median(value) AS fill_value FROM {long_rows} GROUP BY feature)
+        USING (feature))"""
 
 
 _TARGETS = """unnest(['attack', 'DoS', 'Probe']) AS target,
@@ -46,7 +47,8 @@ SELECT feature, distinct_values, conditional_entropy, information_gain
 FROM ({gains(cells(_FULL, "attack"))} UNION ALL {gains(categories(_FULL, "attack"))})"""
 
 _BATCHES = f"(SELECT *, (row_number() OVER (ORDER BY conn_id) - 1) // 10000 AS batch FROM {_FULL})"
-_BATCH_VALUES = f"(SELECT feature, attack, [batch, value] AS value FROM {_imputed(cells(_BATCHES, 'attack, batch'))})"
+_BATCH_VALUES = f"""(
+    SELECT feature, attack, [batch, value] AS value FROM {_imputed(cells(_BATCHES, "attack, batch"))})"""
 
 BATCHED_INFORMATION_GAIN = f"""
 SELECT feature, ceil(row_count / 10000)::BIGINT AS batch_count, information_gain AS batched_gain
@@ -101,7 +103,8 @@ WITH filled AS {_imputed(cells(f"(SELECT *, {FLAGS} FROM {_TRAINING})", "attack"
 scores AS (
     SELECT unnest(['z_' || feature, 'mm_' || feature]) AS feature, whole.information_gain,
            dos.information_gain AS dos_importance, probe.information_gain AS probe_importance,
-           sqrt(whole.information_gain * (dos_importance + 1e-3) * (probe_importance + 1e-3)) AS combined_score
+           sqrt(whole.information_gain * (dos_importance + 1e-3) * (probe_importance + 1e-3))
+               AS combined_score
     FROM {gains("filled")} whole
     JOIN {gains("filled", target="attack = 'DoS'")} dos USING (feature)
     JOIN {gains("filled", target="attack = 'Probe'")} probe USING (feature))

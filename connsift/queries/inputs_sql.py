@@ -94,4 +94,5 @@ PARSED_LINES = f"""(
     FROM (SELECT *, len(fields)::INT AS field_count, {_FIELDS},
                  CASE WHEN len(fields) != 42 THEN NULL {_BAD_FIELD} END AS bad_field
           FROM (SELECT *, string_split(raw_line, ',') AS fields FROM connection_lines)))"""
-KEPT_LINES = f"(SELECT file_name, {FEATURE_LIST}, label FROM {PARSED_LINES} WHERE reason IS NULL AND {USABLE})"
+KEPT_LINES = f"""(
+    SELECT file_name, {FEATURE_LIST}, label FROM {PARSED_LINES} WHERE reason IS NULL AND {USABLE})"""

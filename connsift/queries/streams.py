@@ -5,63 +5,63 @@ from pyspark.sql import functions as F
 
 from connsift.queries.inputs import TRAINING, attack_classes, fitted_workspace
 from connsift.sources.storage import new_folder
-from connsift.sources.tables import read_table
+from connsift.sources.tables import SCHEMAS, read_table, table_path
 from connsift.streaming import jobs
-from connsift.streaming.replay import Inbox, line_stream, replay, table_stream
+from connsift.streaming.replay import Recording, line_recording, replay, table_recording
 
 
 def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest record files as they land, and count the stored records per file and class."""
     folder = new_folder(spark, "stream_raw_file_ingest")
-    lines, inbox = line_stream(read_table(spark, data_dir, "connection_lines"), f"{folder}/raw")
-    records = replay(jobs.ingest_lines(lines, attack_classes(spark, data_dir), folder), [inbox])
+    lines = line_recording(read_table(spark, data_dir, "connection_lines"), f"{folder}/raw")
+    records = replay(jobs.ingest_lines(lines.stream, attack_classes(spark, data_dir), folder), lines)
     return records.groupBy("file_name", "attack").agg(F.count("*").alias("row_count"))
 
 
 def stream_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter and flag the live feed, storing each connection once."""
     folder = new_folder(spark, "stream_rule_flags")
-    feed, inbox = _stream(spark, data_dir, "connection_feed", folder)
-    return replay(jobs.flag_connections(feed, folder), [inbox])
+    feed = _recording(spark, data_dir, "connection_feed", folder)
+    return replay(jobs.flag_connections(feed.stream, folder), feed)
 
 
 def stream_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the live feed with the saved forest and the threshold rule."""
     workspace, _ = fitted_workspace(spark, data_dir, "stream_forest_scoring")
     folder = f"{workspace.root}/stream"
-    feed, inbox = _stream(spark, data_dir, "connection_feed", folder)
-    return replay(jobs.classify_connections(feed, workspace.detector(), folder), [inbox])
+    feed = _recording(spark, data_dir, "connection_feed", folder)
+    return replay(jobs.classify_connections(feed.stream, workspace.detector(), folder), feed)
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live confusion matrix over the logged scores."""
     folder = new_folder(spark, "stream_confusion_counts")
-    scores, inbox = _stream(spark, data_dir, "score_log", folder)
-    return replay(jobs.count_confusion(scores, attack_classes(spark, data_dir), folder), [inbox])
+    scores = _recording(spark, data_dir, "score_log", folder)
+    return replay(jobs.count_confusion(scores.stream, attack_classes(spark, data_dir), folder), scores)
 
 
 def stream_hourly_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep DoS and Probe detection and false alarms per hour, corrected as late scores arrive."""
     folder = new_folder(spark, "stream_hourly_detection_rates")
-    scores, inbox = _stream(spark, data_dir, "score_log", folder)
-    return replay(jobs.monitor_hours(scores, attack_classes(spark, data_dir), folder), [inbox])
+    scores = _recording(spark, data_dir, "score_log", folder)
+    return replay(jobs.monitor_hours(scores.stream, attack_classes(spark, data_dir), folder), scores)
 
 
 def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed and the stream of verdicts into one current table of connections."""
     folder = new_folder(spark, "stream_label_upsert")
-    feed, feed_inbox = _stream(spark, data_dir, "connection_feed", folder)
-    verdicts, verdict_inbox = _stream(spark, data_dir, "feed_labels", folder)
-    job = jobs.merge_verdicts(feed, verdicts, attack_classes(spark, data_dir), folder)
-    return replay(job, [feed_inbox, verdict_inbox])
+    feed = _recording(spark, data_dir, "connection_feed", folder)
+    verdicts = _recording(spark, data_dir, "feed_labels", folder)
+    job = jobs.merge_verdicts(feed.stream, verdicts.stream, attack_classes(spark, data_dir), folder)
+    return replay(job, feed, verdicts)
 
 
 def stream_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the numeric features' gains current while labelled records arrive."""
     folder = new_folder(spark, "stream_information_gain")
-    records, inbox = _stream(spark, data_dir, TRAINING, folder)
-    return replay(jobs.track_gains(records, attack_classes(spark, data_dir), folder), [inbox])
+    records = _recording(spark, data_dir, TRAINING, folder)
+    return replay(jobs.track_gains(records.stream, attack_classes(spark, data_dir), folder), records)
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, folder: str) -> tuple[DataFrame, Inbox]:
-    return table_stream(read_table(spark, data_dir, name), f"{folder}/inbox_{name}")
+def _recording(spark: SparkSession, data_dir: str, name: str, folder: str) -> Recording:
+    return table_recording(spark, table_path(data_dir, name), SCHEMAS[name], f"{folder}/inbox_{name}")

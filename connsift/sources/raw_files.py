@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connsift.functions.expressions import array_of, finite, quoted, text
+from connsift.functions.expressions import array_of, finite, quoted, text, wide_projection
 from connsift.functions.rules import USABLE
 from connsift.layout import NUMERIC_FEATURES, RECORD_FIELDS
 
@@ -73,13 +73,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = lines.selectExpr(
         *kept, f"inline(array(struct({_VALID} AS valid, split(raw_line, ',') AS fields)))"
     )
-    fields = (
-        f"nanvl(try_cast(get(fields, {place}) AS DOUBLE), NULL) AS {quoted(name)}"
+    fields = {
+        name: f"nanvl(try_cast(get(fields, {place}) AS DOUBLE), NULL)"
         if name in NUMERIC_FEATURES
-        else f"nullif(get(fields, {place}), '') AS {quoted(name)}"
+        else f"nullif(get(fields, {place}), '')"
         for place, name in enumerate(RECORD_FIELDS)
-    )
-    return split.selectExpr(*kept, *fields, "valid")
+    }
+    return split.selectExpr(*kept, *wide_projection(fields), "valid")
 
 
 def usable_records(lines: DataFrame) -> DataFrame:

@@ -1,83 +1,90 @@
 """Feeding stored tables to a streaming job, to backfill it or to rehearse it."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from connsift.operators.joins import estimated_bytes
 from connsift.session import session_settings
 from connsift.sources.raw_files import stream_lines, write_lines
-from connsift.sources.storage import children, make_folder, move, stored_bytes
+from connsift.sources.storage import children, make_folder, move
 from connsift.streaming.jobs import StreamingJob
 
 DELIVERIES = 3
-# The input that one core is given per micro-batch, and that one state partition is sized for.
+# The input that one core is given per micro-batch.
 BYTES_PER_TASK = 64 << 20
+# The input, over all batches, whose state one partition keeps.
+BYTES_PER_STATE_PARTITION = 4 << 30
 # Below this much input per partition, opening and committing the state costs more than the work.
 MIN_BYTES_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
-class Inbox:
-    """A folder that a stream watches, and the deliveries of files that are still to land in it."""
-
-    spark: SparkSession
-    folder: str
-
-    @property
-    def waiting(self) -> str:
-        return f"{self.folder}/waiting"
-
-    @property
-    def landed(self) -> str:
-        return f"{self.folder}/landed"
-
-    @property
-    def batch_bytes(self) -> int:
-        return BYTES_PER_TASK * self.spark.sparkContext.defaultParallelism
-
-    def deliver(self) -> bool:
-        """Let the next delivery land; returns whether there was one."""
-        make_folder(self.spark, self.landed)
-        deliveries = children(self.spark, self.waiting, "delivery=")
-        if deliveries:
-            move(self.spark, f"{self.waiting}/{deliveries[0]}", f"{self.landed}/{deliveries[0]}")
-        return bool(deliveries)
-
-
-def table_stream(table: DataFrame, folder: str) -> tuple[DataFrame, Inbox]:
-    """A stream of all rows of a table, dealt out to deliveries of which the first has landed."""
-    inbox = Inbox(table.sparkSession, folder)
-    _with_delivery(table).write.partitionBy("delivery").parquet(inbox.waiting)
-    if not inbox.deliver():
+class Recording:
+    """Stored rows as a stream. Some may still wait in ``inbox`` for a later delivery."""
+
+    stream: DataFrame
+    size_bytes: int
+    inbox: str
+
+
+def table_recording(spark: SparkSession, path: str, schema: str, inbox: str) -> Recording:
+    """All rows of a Parquet table, in several batches.
+
+    A table of several files is streamed where it lies. A batch holds whole files, so any other
+    table is first dealt out to deliveries in ``inbox``, of which one lands at once.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    size = estimated_bytes(table)
+    reader = spark.readStream.schema(schema)
+    if len(table.inputFiles()) >= DELIVERIES:
+        batch_bytes = min(_batch_bytes(spark), math.ceil(size / DELIVERIES))
+        return Recording(reader.option("maxBytesPerTrigger", batch_bytes).parquet(path), size, inbox)
+
+    _with_delivery(table).write.partitionBy("delivery").parquet(f"{inbox}/waiting")
+    if not _deliver(spark, inbox):
         # An empty table still makes one batch, so that the job stores its empty result.
-        table.write.parquet(f"{inbox.landed}/empty")
-    reader = inbox.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", inbox.batch_bytes)
-    return reader.parquet(inbox.landed, recursiveFileLookup=True), inbox
+        table.write.parquet(f"{inbox}/landed/empty")
+    reader = reader.options(maxBytesPerTrigger=_batch_bytes(spark), recursiveFileLookup=True)
+    return Recording(reader.parquet(f"{inbox}/landed"), size, inbox)
 
 
-def line_stream(lines: DataFrame, folder: str) -> tuple[DataFrame, Inbox]:
-    """Like :func:`table_stream` for archived lines, which land as plain and gzip record files."""
-    inbox = Inbox(lines.sparkSession, folder)
-    write_lines(_with_delivery(lines), inbox.waiting, ["delivery"])
-    inbox.deliver()
-    return stream_lines(inbox.spark, inbox.landed, maxBytesPerTrigger=inbox.batch_bytes), inbox
+def line_recording(lines: DataFrame, inbox: str) -> Recording:
+    """Archived lines, which land in ``inbox`` as plain and gzip record files in several deliveries."""
+    spark = lines.sparkSession
+    write_lines(_with_delivery(lines), f"{inbox}/waiting", ["delivery"])
+    _deliver(spark, inbox)
+    stream = stream_lines(spark, f"{inbox}/landed", maxBytesPerTrigger=_batch_bytes(spark))
+    return Recording(stream, estimated_bytes(lines), inbox)
 
 
-def replay(job: StreamingJob, inboxes: Sequence[Inbox]) -> DataFrame:
-    """Run a job over all deliveries, stopping it and resuming it after each, and return its result."""
+def replay(job: StreamingJob, *recordings: Recording) -> DataFrame:
+    """Run a job on all that its recordings hold, resuming it for each delivery; return its result."""
     spark = job.spark
-    size = sum(stored_bytes(spark, inbox.folder) for inbox in inboxes)
+    size = sum(recording.size_bytes for recording in recordings)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BYTES_PER_TASK))
     # A stream cannot adapt its partitions later: the first run fixes them in the checkpoint.
-    partitions = max(1, busy_cores, math.ceil(size / BYTES_PER_TASK))
+    partitions = max(1, busy_cores, math.ceil(size / BYTES_PER_STATE_PARTITION))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         job.catch_up()
-        while sum(inbox.deliver() for inbox in inboxes):
+        while sum(_deliver(spark, recording.inbox) for recording in recordings):
             job.catch_up()
     return job.result()
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return BYTES_PER_TASK * spark.sparkContext.defaultParallelism
+
+
 def _with_delivery(table: DataFrame) -> DataFrame:
     return table.selectExpr("*", f"pmod(monotonically_increasing_id(), {DELIVERIES}) AS delivery")
+
+
+def _deliver(spark: SparkSession, inbox: str) -> bool:
+    """Let the next delivery land; returns whether there was one."""
+    make_folder(spark, f"{inbox}/landed")
+    waiting = children(spark, f"{inbox}/waiting", "delivery=")
+    if waiting:
+        move(spark, f"{inbox}/waiting/{waiting[0]}", f"{inbox}/landed/{waiting[0]}")
+    return bool(waiting)

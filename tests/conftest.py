@@ -52,5 +52,5 @@ def attack_classes(spark):
 def as_if_large(monkeypatch):
     """Make small tables take the ways that are meant for large ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 2)
+    monkeypatch.setattr(ordering, "BYTES_PER_RANGE", 2)
     monkeypatch.setattr(ordering, "MAX_RANGES", 5)

@@ -100,13 +100,14 @@ def write_awkward_tables(folder: Path) -> None:
         {"conn_id": 10**12 + 7 * rng.randint(5, 45), "labelled_at": at(rng.choice(times)), "label": label}
         for label in rng.choices(labels, k=90)
     ]
+    probabilities = [0, 0.15, 0.29, 0.3, 0.35, 0.57, 1]
     scores = [
         {
             "score_id": place,
             "seen_at": at(rng.choice(times)),
             "service": rng.choice(ODD_TEXTS[:5]),
             "label": rng.choice([label for label in labels if label != "perl."]),
-            **{name: rng.choice([0, 0.15, 0.29, 0.3, 0.35, 0.57, 1]) for name in PROBABILITY_COLUMNS.values()},
+            **{name: rng.choice(probabilities) for name in PROBABILITY_COLUMNS.values()},
         }
         for place in range(150)
     ]

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from connsift.layout import CLASS_WEIGHTS, FEATURES, KNOWN_CLASSES, NUMERIC_FEATURES, PROBABILITY_COLUMNS
+from connsift.operators import greedy_selection
 from connsift.queries import audits, decisions, features, gains, models
 
 
@@ -26,7 +27,10 @@ def assert_rows(result, expected):
     found = sorted(tuple(row) for row in result.collect())
     assert len(found) == len(expected)
     for row, wanted in zip(found, sorted(expected)):
-        assert row == pytest.approx(wanted, rel=1e-9, abs=1e-11)
+        assert row == tuple(
+            pytest.approx(value, rel=1e-9, abs=1e-11) if isinstance(value, float) else value
+            for value in wanted
+        )
 
 
 def entropy(classes) -> float:
@@ -84,7 +88,7 @@ def tree_nodes(rows):
     rows = rows[rows.attack != "other"]
     values = {name: rows[name].fillna(rows[name].dropna().median()).to_numpy() for name in NUMERIC_FEATURES}
     members = {name: (rows.attack == name).to_numpy() for name in KNOWN_CLASSES}
-    weights = np.column_stack([own * CLASS_WEIGHTS[name] / max(1, own.sum()) for name, own in members.items()])
+    weights = np.array([own * CLASS_WEIGHTS[name] / max(1, own.sum()) for name, own in members.items()]).T
 
     def impurity(inside):
         totals = weights[inside].sum(axis=0)
@@ -115,6 +119,12 @@ def test_greedy_selection(spark, data_dir):
     assert_rows(gains.greedy_gain_selection(spark, data_dir), expected)
 
 
+def test_greedy_selection_when_pure_groups_are_set_aside(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(greedy_selection, "FEW_GROUPS", 0)
+    expected = greedy_steps(load(tiny_dir, "training_connections"))
+    assert_rows(gains.greedy_gain_selection(spark, tiny_dir), expected)
+
+
 def test_threshold_tuning(spark, data_dir):
     assert_rows(decisions.tune_thresholds(spark, data_dir), tuning_steps(load(data_dir, "score_log")))
 

@@ -76,7 +76,7 @@ def test_one_hot_columns_for_odd_and_unseen_categories(spark, tmp_path, monkeypa
     Encoder.fit(services("a.b", "http", "HTTP", None, "nan", "http"), str(tmp_path), ["service"])
     encoder = Encoder.load(spark, str(tmp_path))
     wide = encoder.expand(encoder.transform(services("http", None, "unseen")))
-    assert wide.columns[1:] == ["service_HTTP", "service_a.b", "service_http#2", "service_nan", "service_nan#4"]
+    assert wide.columns[1:] == [f"service_{name}" for name in ("HTTP", "a.b", "http#2", "nan", "nan#4")]
     assert {row[0]: row[1:] for row in wide.collect()} == {
         "http": (0, 0, 1, 0, 0),
         None: (0, 0, 0, 0, 1),

@@ -21,7 +21,8 @@ def lowest_recall(result: pd.DataFrame) -> float:
 
 def assert_follows_the_rule(result: pd.DataFrame) -> None:
     probabilities = result[list(PROBABILITY_COLUMNS.values())].set_axis(list(PROBABILITY_COLUMNS), axis=1)
-    expected = probabilities.idxmax(axis=1).mask(result.p_probe >= 0.3, "Probe").mask(result.p_dos >= 0.3, "DoS")
+    most_probable = probabilities.idxmax(axis=1)
+    expected = most_probable.mask(result.p_probe >= 0.3, "Probe").mask(result.p_dos >= 0.3, "DoS")
     assert probabilities.sum(axis=1).tolist() == pytest.approx([1] * len(result))
     assert result.predicted.tolist() == expected.tolist()
     assert result.conn_id.is_unique
@@ -70,7 +71,8 @@ def test_raw_files_to_detection_rates(spark, small_dir):
 
 
 def test_restart_drill(spark, awkward_dir):
-    fitted, scored = (len(usable_classes(awkward_dir, name)) for name in ("training_connections", "connections"))
+    fitted = len(usable_classes(awkward_dir, "training_connections"))
+    scored = len(usable_classes(awkward_dir, "connections"))
     validated = -(-fitted // 5)
     assert list(map(tuple, models.resume_after_stop(spark, awkward_dir).collect())) == [
         (1, "prepare", "ran", fitted + scored),
@@ -94,8 +96,9 @@ def test_prepared_sets_hold_every_usable_row(spark, awkward_dir):
 def test_out_of_bag_estimate(spark, tiny_dir):
     result = models.forest_out_of_bag(spark, tiny_dir).toPandas()
     assert 150 <= result.oob_trees.mean() <= 220
-    assert result.oob_accuracy.unique().tolist() == [pytest.approx((result.attack == result.predicted).mean())]
-    assert 0.8 <= result.oob_accuracy[0] < 1
+    (accuracy,) = result.oob_accuracy.unique()
+    assert accuracy == pytest.approx((result.attack == result.predicted).mean())
+    assert 0.8 <= accuracy < 1
 
 
 def test_importances_cover_the_catalog(spark, tiny_dir):

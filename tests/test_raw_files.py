@@ -56,8 +56,8 @@ def test_ingest_of_plain_and_gzip_files_can_be_repeated(spark, tmp_path):
         ]
         assert len({row.conn_id for row in records}) == 3
 
-    quarantine = spark.read.parquet(f"{version.folder}/quarantine").collect()
-    assert sorted((row.file_name, row.raw_line) for row in quarantine) == [("day 1+2", ""), ("day3.gz", "junk")]
+    quarantine = spark.read.parquet(f"{version.folder}/quarantine").select("file_name", "raw_line")
+    assert sorted(quarantine.collect()) == [("day 1+2", ""), ("day3.gz", "junk")]
 
 
 def test_ingest_without_usable_lines_stores_an_empty_table(spark, tmp_path):

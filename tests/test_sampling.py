@@ -63,9 +63,9 @@ def test_bootstrap_draws_uniformly_with_replacement(rows):
 
 
 def test_jobs_agree_with_the_size_report(spark, tiny_dir):
-    report = {(row.split, row.attack): row.row_count for row in classes.split_size_report(spark, tiny_dir).collect()}
+    report = classes.split_size_report(spark, tiny_dir).where("split != 'test'").collect()
     split = Counter((row.split, row.attack) for row in classes.stratified_split(spark, tiny_dir).collect())
-    assert split == {key: size for key, size in report.items() if key[0] != "test"}
+    assert split == {(row.split, row.attack): row.row_count for row in report}
 
 
 def test_a_table_smaller_than_the_sample_is_kept_whole(spark, tiny_dir):

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from connsift.layout import CLASS_WEIGHTS, PROBABILITY_COLUMNS
 from connsift.operators.forest import ForestSettings, TrainingSet, fit_forest
@@ -14,6 +15,7 @@ from connsift.sources.raw_files import stream_lines
 from connsift.sources.tables import SCHEMAS, small_table
 from connsift.streaming import jobs, keyed_table
 from connsift.streaming.keyed_table import KeyedTable
+from connsift.streaming.replay import replay, table_recording
 from tests.records import arrow_table, at, connection, frame, line, traffic
 
 
@@ -38,8 +40,8 @@ def forget_last_commit(folder: Path) -> None:
 
 
 def score(label: str, minutes: float | None, p_dos: float) -> dict:
-    probabilities = {**dict.fromkeys(PROBABILITY_COLUMNS.values(), 0.0), "p_dos": p_dos, "p_normal": 1 - p_dos}
-    return {"label": label, "seen_at": at(minutes), **probabilities}
+    zeros = dict.fromkeys(PROBABILITY_COLUMNS.values(), 0.0)
+    return {"label": label, "seen_at": at(minutes), **zeros, "p_dos": p_dos, "p_normal": 1 - p_dos}
 
 
 def verdict(conn_id: int, minutes: float | None, label: str | None) -> dict:
@@ -113,6 +115,17 @@ def test_ordinary_files_are_ingested_once_with_their_invalid_lines_apart(spark,
     assert [row.raw_line for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == ["junk"]
 
 
+@pytest.mark.parametrize(("files", "rows_per_file", "batches"), [(1, 0, 1), (1, 6, 3), (3, 2, 3)])
+def test_a_table_is_replayed_whole(spark, attack_classes, tmp_path, files, rows_per_file, batches):
+    (tmp_path / "log").mkdir()
+    for file_no in range(files):
+        pq.write_table(arrow_table([score("smurf.", 0, 1)] * 6)[:rows_per_file], tmp_path / f"log/{file_no}")
+    scores = table_recording(spark, f"{tmp_path}/log", SCHEMAS["score_log"], f"{tmp_path}/inbox")
+    cells = replay(jobs.count_confusion(scores.stream, attack_classes, str(tmp_path)), scores).collect()
+    assert sum(cell.row_count for cell in cells) == files * rows_per_file
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == batches
+
+
 def test_a_stream_scores_like_a_batch(spark, attack_classes, tmp_path):
     records = with_attack(frame(spark, traffic(200, 1)), attack_classes)
     preprocessor = Preprocessor.fit(records, f"{tmp_path}/preprocessor")
@@ -127,4 +140,5 @@ def test_a_stream_scores_like_a_batch(spark, attack_classes, tmp_path):
     for delivery in (live[:25], live[20:] + live[30:]):
         feed.deliver(*delivery)
         job.catch_up()
-    assert sorted(job.result().drop("seen_at").collect()) == sorted(detector.classify(frame(spark, live)).collect())
+    in_one_batch = detector.classify(frame(spark, live))
+    assert sorted(job.result().drop("seen_at").collect()) == sorted(in_one_batch.collect())
