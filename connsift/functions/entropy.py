@@ -19,11 +19,8 @@ def surprise(share: str) -> str:
 
 def entropy_mass(counts: Sequence[str], total: str) -> str:
     """The entropy of a group times its rows; unlike entropy, it adds up over groups."""
-    terms = (
-        f"IF(({count}) > 0, ({count}) * {surprise(f'({count}) / ({total})')}, 0D)"
-        for count in counts
-    )
-    return f"({' + '.join(terms)})"
+    terms = (f"({count}) * {surprise(f'try_divide({count}, {total})')}" for count in counts)
+    return f"coalesce({' + '.join(terms)}, 0D)"
 
 
 def entropy(counts: Sequence[str], total: str) -> str:

@@ -12,7 +12,7 @@ from connsift.functions.expressions import array_of, quoted
 from connsift.operators.cleaning import require_columns
 from connsift.operators.counting import value_counts
 from connsift.operators.encoding import POSITIONS
-from connsift.operators.forest.kernels import BINS, as_lists, as_matrix, to_bins
+from connsift.operators.forest.codes import BINS, to_bins
 from connsift.operators.quantiles import MEDIAN, ranked_values
 from connsift.sources.storage import snapshot
 
@@ -52,25 +52,30 @@ class Binning:
         """The number of features, indicators included."""
         return len(self.features) + self.indicators
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The number of numeric features, and that of all."""
+        return len(self.features), self.width
+
     def inputs(self, rows: DataFrame) -> tuple[Column, Column]:
         """The numeric values, in the fitted order, and the indicator positions of ``rows``."""
         require_columns(rows, [*self.features, POSITIONS] if self.indicators else self.features)
         positions = POSITIONS if self.indicators else "CAST(array() AS array<int>)"
         return F.expr(array_of(f"double({quoted(name)})" for name in self.features)), F.expr(positions)
 
-    def binner(self) -> Callable[[pa.Array], np.ndarray]:
+    def binner(self) -> Callable[[pa.Array], pa.Array]:
         """The function that tasks use to turn a batch of numeric values into bins."""
         medians = [median or 0.0 for median in self.medians]
         edges = [np.array(limits, float) for limits in self.edges]
-        return lambda values: to_bins(as_matrix(values, len(edges)), medians, edges)
+        return lambda values: to_bins(values, medians, edges)
 
     def transform(self, rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
         """The columns in ``keep``, ``bins`` at one byte per number, and ``positions``."""
         binner = self.binner()
 
-        @F.arrow_udf("array<tinyint>")
+        @F.arrow_udf("binary")
         def bins(values: pa.Array) -> pa.Array:
-            return as_lists(binner(values))
+            return binner(values)
 
         values, positions = self.inputs(rows)
         return rows.select(*keep, bins(values).alias("bins"), positions.alias("positions"))

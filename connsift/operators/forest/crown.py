@@ -1,97 +1,141 @@
 """The top of the trees, where a node has too many rows for one task.
 
 Each level is one aggregation: tasks count their rows per node, tried feature and bin, and only these
-counts are shuffled. The trees of a bag share its crown. A level is stored as a table of splits, and
-rows find their node by looking up one level after the other.
+counts are shuffled. The trees of a bag share its crown, which is stored as a table of splits.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connsift.functions.impurity import gini_decrease, weighted
 from connsift.operators.forest.binning import Binning
+from connsift.operators.forest.codes import LEAF, as_lists, code_chunks
 from connsift.operators.forest.settings import ForestSettings
-from connsift.operators.joins import join_lookup
+from connsift.operators.forest.walking import BROADCAST_NODES, pack, walk
 from connsift.sources.storage import store
+from connsift.sources.tables import small_table
 
-_LEVEL = "bag int, node bigint, decrease double, feature int, cut int, left_rows bigint, right_rows bigint"
-_CODE = "IF(feature < size(bins), bins[feature], int(array_contains(positions, feature - size(bins))))"
-
-
-def grow_crown(
-    bagged: DataFrame,
-    binning: Binning,
-    weights: Sequence[float],
-    settings: ForestSettings,
-    folder: str,
-) -> list[DataFrame]:
-    """Split nodes until each has at most ``settings.task_rows`` rows or cannot be split.
-
-    ``bagged`` has one row per bag and row in it, with ``node`` 1 and a bound on the bag's size in
-    ``node_rows``.
-    """
-    levels = []
-    for depth in range(settings.max_depth):
-        large = descend(bagged, levels).where(f"node >= {2**depth}L AND node_rows > {settings.task_rows}")
-        level = store(_best_splits(large, binning, weights, settings), f"{folder}/level_{depth}")
-        (largest,) = level.selectExpr("max(greatest(left_rows, right_rows))").first()
-        if largest is None:
-            break
-        levels.append(level)
-        if largest <= settings.task_rows:
-            break
-    return levels
-
-
-def read_crown(spark: SparkSession, folder: str, depth: int) -> list[DataFrame]:
-    """The levels that :func:`grow_crown` stored."""
-    return [spark.read.schema(_LEVEL).parquet(f"{folder}/level_{level}") for level in range(depth)]
-
-
-def descend(bagged: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Move every row's ``node`` and ``node_rows`` as far down its bag's crown as it goes."""
-    steady = [name for name in bagged.columns if name not in ("node", "node_rows")]
-    for level in levels:
-        sided = join_lookup(bagged, level, ["bag", "node"]).selectExpr("*", f"{_CODE} > cut AS goes_right")
-        bagged = sided.selectExpr(
-            *steady,
-            "coalesce(2 * node + int(goes_right), node) AS node",
-            "coalesce(IF(goes_right, right_rows, left_rows), node_rows) AS node_rows",
+_SPLITS = "bag int, node bigint, decrease double, feature int, cut int, left_rows bigint, right_rows bigint"
+_CODE = """IF(feature < length(bins),
+              ascii(string(substring(bins, feature + 1, 1))),
+              int(array_contains(positions, feature - length(bins))))"""
+
+
+@dataclass(frozen=True)
+class Crown:
+    """The first ``depth`` levels of splits under ``folder``, of a forest on ``row_count`` rows."""
+
+    spark: SparkSession
+    folder: str
+    settings: ForestSettings
+    binning: Binning
+    row_count: int
+    depth: int = 0
+
+    @property
+    def splits(self) -> DataFrame:
+        if not self.depth:
+            return small_table(self.spark, [], _SPLITS)
+        return self.spark.read.schema(_SPLITS).parquet(*map(self._level_folder, range(self.depth)))
+
+    def grown(self, rows: DataFrame, weights: Sequence[float]) -> "Crown":
+        """Add levels until every node has at most ``task_rows`` rows or cannot be split."""
+        crown, largest, limit = self, self.row_count, self.settings.task_rows
+        while largest > limit and crown.depth < self.settings.max_depth:
+            large = crown.bagged(rows).where(f"node >= {2**crown.depth}L AND node_rows > {limit}")
+            level = store(self._best_splits(large, weights), self._level_folder(crown.depth))
+            (largest,) = level.selectExpr("max(greatest(left_rows, right_rows))").first()
+            if largest is None:
+                break
+            crown = replace(crown, depth=crown.depth + 1)
+        return crown
+
+    def bagged(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`place`, but only for the bags that hold a row, with how often they drew it."""
+        draws = self.settings.draws("key", "bag")
+        return self.place(rows).selectExpr("*", f"{draws} AS draws").where("draws > 0")
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Each binned row once per ``bag``, with the lowest ``node`` that it reaches in its crown.
+
+        ``node_rows`` is at least the number of training rows of that node. Crowns that are too large
+        to broadcast together are applied a few bags at a time.
+        """
+        if not self.depth:
+            bags = f"explode({self.settings.all_bags}) AS bag"
+            return rows.selectExpr("*", bags, "1L AS node", f"{self.row_count}L AS node_rows")
+        (most_nodes,) = self.splits.groupBy("bag").count().selectExpr("2 * max(`count`) + 1").first()
+        if most_nodes > BROADCAST_NODES:
+            raise ValueError(f"a bag's crown has {most_nodes} nodes; fit with a higher task_rows")
+        groups = batched(range(self.settings.bag_count), BROADCAST_NODES // most_nodes)
+        return reduce(DataFrame.union, (self._place_in(rows, bags) for bags in groups))
+
+    def _level_folder(self, depth: int) -> str:
+        return f"{self.folder}/level_{depth}"
+
+    def _nodes_of(self, bags: Sequence[int]) -> DataFrame:
+        """The nodes of some bags' crowns, the unsplit ones at the bottom included."""
+        splits = self.splits.where(F.col("bag").between(bags[0], bags[-1]))
+        children = splits.selectExpr(
+            "bag", "stack(2, 2 * node, left_rows, 2 * node + 1, right_rows) AS (node, node_rows)"
+        )
+        roots = small_table(self.spark, [(bag, 1, self.row_count) for bag in bags], children.schema)
+        nodes = roots.union(children).join(splits, ["bag", "node"], "left")
+        return nodes.fillna({"feature": LEAF, "cut": 0}).selectExpr(
+            "bag AS tree", "node", "node_rows", "feature", "cut"
+        )
+
+    def _place_in(self, rows: DataFrame, bags: Sequence[int]) -> DataFrame:
+        packed = pack(self._nodes_of(bags).toArrow(), ["node", "node_rows"])
+        crowns, shape = self.spark.sparkContext.broadcast(packed), self.binning.shape
+
+        @F.arrow_udf("array<bigint>")
+        def reached(bins: pa.Array, positions: pa.Array) -> pa.Array:
+            chunks = code_chunks(bins, positions, *shape)
+            return as_lists(np.vstack([np.hstack(walk(crowns.value, codes)) for _, codes in chunks]))
+
+        return (
+            rows.withColumn("reached", reached("bins", "positions"))
+            .selectExpr("*", f"posexplode(sequence({bags[0]}, {bags[-1]})) AS (nth, bag)")
+            .selectExpr(*rows.columns, "bag", "reached[2 * nth] AS node", "reached[2 * nth + 1] AS node_rows")
+        )
+
+    def _best_splits(self, rows: DataFrame, weights: Sequence[float]) -> DataFrame:
+        settings, (numbers, width) = self.settings, self.binning.shape
+        # Every third try is a numeric feature, so that a huge vocabulary of rare categories cannot
+        # leave a large node with nothing to split on.
+        choices = f"IF(attempt % 3 = 1, {numbers}, {width})"
+        choice = f"pmod(xxhash64({settings.seed}, bag, node, attempt), {choices})"
+        drawn = [f"drawn_{class_no}" for class_no in range(len(weights))]
+        histograms = (
+            rows.selectExpr("*", f"explode(sequence(1, {math.isqrt(width)})) AS attempt")
+            .selectExpr("*", f"int({choice}) AS feature")
+            .groupBy("bag", "node", "attempt", "feature", F.expr(f"{_CODE} AS cut"))
+            .agg(
+                F.expr("count(*) AS size"),
+                *(F.expr(f"sum(IF(class_no = {no}, draws, 0L)) AS {name}") for no, name in enumerate(drawn)),
+            )
+        )
+        one_try = "PARTITION BY bag, node, attempt"
+        candidates = histograms.selectExpr(
+            "*",
+            *(f"sum({name}) OVER ({one_try} ORDER BY cut) AS left_{name}" for name in ("size", *drawn)),
+            *(f"sum({name}) OVER ({one_try}) AS all_{name}" for name in ("size", *drawn)),
         )
-    return bagged
-
-
-def _best_splits(
-    rows: DataFrame, binning: Binning, weights: Sequence[float], settings: ForestSettings
-) -> DataFrame:
-    # Every third try is a numeric feature, so that a huge vocabulary of rare categories cannot
-    # leave a large node with nothing to split on.
-    choices = f"IF(attempt % 3 = 1, {len(binning.features)}, {binning.width})"
-    drawn = [f"drawn_{class_no}" for class_no in range(len(weights))]
-    histogram = (
-        rows.selectExpr("*", f"explode(sequence(1, {math.isqrt(binning.width)})) AS attempt")
-        .selectExpr("*", f"int(pmod(xxhash64({settings.seed}, bag, node, attempt), {choices})) AS feature")
-        .groupBy("bag", "node", "attempt", "feature", F.expr(f"{_CODE} AS cut"))
-        .agg(
-            F.expr("count(*) AS size"),
-            *(F.expr(f"sum(IF(class_no = {no}, draws, 0L)) AS {name}") for no, name in enumerate(drawn)),
+        left, whole = ([f"{side}_{name}" for name in drawn] for side in ("left", "all"))
+        allowed = candidates.selectExpr("*", f"{gini_decrease(left, whole, weights)} AS decrease").where(
+            f"""least(left_size, all_size - left_size) >= {settings.min_leaf_rows}
+                AND all_size >= {settings.min_split_rows}
+                AND decrease > 1e-12 * ({" + ".join(weighted(whole, weights))})"""
         )
-    )
-    one_try = "PARTITION BY bag, node, attempt"
-    candidates = histogram.selectExpr(
-        "*",
-        *(f"sum({name}) OVER ({one_try} ORDER BY cut) AS left_{name}" for name in ("size", *drawn)),
-        *(f"sum({name}) OVER ({one_try}) AS all_{name}" for name in ("size", *drawn)),
-    )
-    left, whole = ([f"{side}_{name}" for name in drawn] for side in ("left", "all"))
-    allowed = candidates.selectExpr("*", f"{gini_decrease(left, whole, weights)} AS decrease").where(
-        f"""least(left_size, all_size - left_size) >= {settings.min_leaf_rows}
-            AND all_size >= {settings.min_split_rows}
-            AND decrease > 1e-12 * ({" + ".join(weighted(whole, weights))})"""
-    )
-    split = "struct(decrease, feature, cut, left_size AS left_rows, all_size - left_size AS right_rows)"
-    best = allowed.groupBy("bag", "node").agg(F.expr(f"max({split}) AS split"))
-    return best.select("bag", "node", "split.*")
+        split = "struct(decrease, feature, cut, left_size AS left_rows, all_size - left_size AS right_rows)"
+        best = allowed.groupBy("bag", "node").agg(F.expr(f"max({split}) AS split"))
+        return best.select("bag", "node", "split.*")

@@ -14,17 +14,13 @@ from connsift.functions.decisions import top_class
 from connsift.functions.expressions import array_of, quoted
 from connsift.operators.counting import class_columns
 from connsift.operators.forest.binning import Binning
-from connsift.operators.forest.crown import descend, read_crown
-from connsift.operators.forest.kernels import LEAF, as_lists, as_matrix, pack, tally, to_codes
+from connsift.operators.forest.codes import LEAF, as_lists, as_matrix, code_chunks
+from connsift.operators.forest.crown import Crown
 from connsift.operators.forest.settings import ForestSettings
+from connsift.operators.forest.walking import BROADCAST_NODES, pack, tally
 from connsift.operators.joins import join_lookup
 from connsift.sources.storage import read_json, snapshot, store, write_json
 
-# The largest forest that is sent to every Python worker, at 28 bytes a node.
-BROADCAST_NODES = 6_000_000
-# The most feature codes, at one byte each, that a task scores at a time.
-SCORING_CODES = 1 << 24
-
 
 def node_schema(classes: Sequence[str]) -> str:
     """The columns of a forest's node table.
@@ -46,26 +42,20 @@ class Forest:
     settings: ForestSettings
     binning: Binning
     row_weights: dict[str, float]
+    row_count: int
     crown_depth: int
     node_count: int
 
     @classmethod
-    def save(
-        cls,
-        nodes: DataFrame,
-        folder: str,
-        settings: ForestSettings,
-        binning: Binning,
-        row_weights: dict[str, float],
-        crown_depth: int,
-    ) -> "Forest":
+    def save(cls, folder: str, nodes: DataFrame, crown: Crown, row_weights: dict[str, float]) -> "Forest":
         """Store the nodes, and last the description without which the forest cannot be loaded."""
         description = {
-            "settings": asdict(settings),
+            "settings": asdict(crown.settings),
             "row_weights": row_weights,
-            "crown_depth": crown_depth,
+            "row_count": crown.row_count,
+            "crown_depth": crown.depth,
             "node_count": store(nodes, f"{folder}/nodes").count(),
-            "binning": asdict(binning),
+            "binning": asdict(crown.binning),
         }
         write_json(nodes.sparkSession, f"{folder}/forest.json", description)
         return cls.load(nodes.sparkSession, folder)
@@ -84,6 +74,11 @@ class Forest:
     def nodes(self) -> DataFrame:
         return self.spark.read.schema(node_schema(self.classes)).parquet(f"{self.folder}/nodes")
 
+    @property
+    def crown(self) -> Crown:
+        folder = f"{self.folder}/crown"
+        return Crown(self.spark, folder, self.settings, self.binning, self.row_count, self.crown_depth)
+
     def with_probabilities(self, rows: DataFrame, key: str = "conn_id") -> DataFrame:
         """Add ``p_<class>`` for each class: its mean share of the leaves that the row reaches."""
         votes = self._class_votes(0)
@@ -156,16 +151,15 @@ class Forest:
     def _vote_in_place(
         self, rows: DataFrame, key: str, tree_counts: list[int], out_of_bag: bool
     ) -> DataFrame:
-        trees, binner, width = self._shared_trees, self.binning.binner(), self.binning.width
-        bags, step = self.settings.bag_count, max(1, SCORING_CODES // width)
+        trees, binner = self._shared_trees, self.binning.binner()
+        shape, bags = self.binning.shape, self.settings.bag_count
 
         @F.arrow_udf("array<bigint>")
         def votes(values: pa.Array, positions: pa.Array, voters: pa.Array) -> pa.Array:
-            counted = []
-            for start in range(0, max(1, len(values)), step):
-                codes = to_codes(binner(values.slice(start, step)), positions.slice(start, step), width)
-                voting = as_matrix(voters.slice(start, step), bags) if out_of_bag else None
-                counted.append(tally(trees.value, codes, tree_counts, voting))
+            counted = [
+                tally(trees.value, codes, tree_counts, as_matrix(voters[part], bags) if out_of_bag else None)
+                for part, codes in code_chunks(binner(values), positions, *shape)
+            ]
             return as_lists(np.vstack(counted))
 
         omitting = f"transform({self.settings.all_bags}, bag -> {self._omits(quoted(key))})"
@@ -179,23 +173,20 @@ class Forest:
 
         A node that many rows reach is served by several tasks, each with a copy of its subtrees.
         """
-        numeric_features, width = len(self.binning.features), self.binning.width
-        vote_columns = class_columns(self.classes)
+        shape, vote_columns = self.binning.shape, class_columns(self.classes)
         vote_count = len(vote_columns) * len(tree_counts)
 
         def vote(visitors, nodes):
-            bins = as_matrix(visitors["bins"].combine_chunks(), numeric_features)
-            codes = to_codes(bins, visitors["positions"].combine_chunks(), width)
-            counted = tally(pack(nodes, vote_columns), codes, tree_counts)
-            return pa.table({"key": visitors["key"], "votes": as_lists(counted)})
-
-        bagged = (
-            snapshot(self.binning.transform(rows, [F.col(key).alias("key")]))
-            .selectExpr("*", f"explode({self.settings.all_bags}) AS bag", "1L AS node", "0L AS node_rows")
+            bins, positions = (visitors[name].combine_chunks() for name in ("bins", "positions"))
+            packed = pack(nodes, vote_columns)
+            counted = [tally(packed, codes, tree_counts) for _, codes in code_chunks(bins, positions, *shape)]
+            return pa.table({"key": visitors["key"], "votes": as_lists(np.vstack(counted))})
+
+        placed = (
+            self.crown.place(snapshot(self.binning.transform(rows, [F.col(key).alias("key")])))
             .where(self._omits("key") if out_of_bag else "true")
+            .withColumnRenamed("node", "subtree")
         )
-        crown = read_crown(self.spark, f"{self.folder}/crown", self.crown_depth)
-        placed = descend(bagged, crown).withColumnRenamed("node", "subtree")
         place = ["bag", "subtree"]
         needed = F.expr(f"ceil(count(*) / {self.settings.task_rows}) AS copies")
         copies = snapshot(placed.groupBy(*place).agg(needed))

@@ -1,0 +1,132 @@
+"""Growing the subtree of one node inside a task, from that node's bounded number of rows."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from connsift.operators.forest.codes import BINS, LEAF
+
+# A leaf divides this many votes among the classes. Whole numbers add up the same in any order.
+LEAF_VOTES = 1 << 20
+
+
+class Sample(NamedTuple):
+    """Rows of a bag: their codes, their classes and how often the bag drew each."""
+
+    codes: np.ndarray
+    class_no: np.ndarray
+    draws: np.ndarray
+
+
+class Rules(NamedTuple):
+    """What one draw of each class weighs, how many features a node tries, and when growth ends."""
+
+    weights: np.ndarray
+    tries: int
+    max_depth: int
+    min_leaf_rows: int
+    min_split_rows: int
+
+
+def splittable_features(sample: Sample, rules: Rules) -> np.ndarray:
+    """The features on which enough rows differ from the lowest code to fill a leaf."""
+    varied = np.count_nonzero(sample.codes > sample.codes.min(axis=0), axis=0)
+    return np.flatnonzero(varied >= rules.min_leaf_rows)
+
+
+def grow(
+    sample: Sample, root: int, features: np.ndarray, rules: Rules, rng: np.random.Generator
+) -> dict[str, np.ndarray]:
+    """The columns of all nodes from ``root`` down, which split on random ones of ``features``.
+
+    All nodes of a level are handled at once: ``rows`` are the rows that have not reached a leaf,
+    and ``place`` is the index of each one's node within the level.
+    """
+    classes, width = len(rules.weights), sample.codes.shape[1]
+    rows = np.arange(len(sample.codes))
+    place = np.zeros_like(rows)
+    nodes = np.array([root])
+    levels = []
+    while len(nodes):
+        slots = place * classes + sample.class_no[rows]
+        totals = np.bincount(slots, sample.draws[rows], len(nodes) * classes).reshape(-1, classes)
+        sizes = np.bincount(place, minlength=len(nodes))
+        feature = np.full(len(nodes), LEAF, np.int32)
+        cut, decrease = np.zeros(len(nodes), np.int8), np.zeros(len(nodes))
+
+        mixed = (sizes >= rules.min_split_rows) & (np.count_nonzero(totals, axis=1) > 1)
+        if mixed.any() and len(features) and nodes[0] < 2**rules.max_depth:
+            rows, place = _rows_of(mixed, rows, place)
+            tried = features[rng.random((len(nodes), len(features))).argsort()[:, : rules.tries]]
+            seen = sample.codes.take(tried.take(place, axis=0) + (rows * width)[:, None], mode="wrap")
+            trial = Sample(seen, sample.class_no[rows], sample.draws[rows])
+            split, best_try, best_cut, best_decrease = _best_splits(trial, place, totals, sizes, rules)
+            feature[split], cut[split], decrease[split] = tried[split, best_try], best_cut, best_decrease
+
+        inner = feature != LEAF
+        shares = totals * rules.weights / (totals @ rules.weights)[:, None]
+        votes = np.where(inner[:, None], 0, np.rint(shares * LEAF_VOTES)).astype(np.int32)
+        levels.append({"node": nodes, "feature": feature, "cut": cut, "decrease": decrease, "votes": votes})
+
+        rows, place = _rows_of(inner, rows, place)
+        goes_right = sample.codes.take(rows * width + feature[place]) > cut[place]
+        place = (2 * inner.cumsum() - 2)[place] + goes_right
+        nodes = (2 * nodes[inner, None] + (0, 1)).ravel()
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+
+
+def _rows_of(chosen: np.ndarray, rows: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if chosen.all():
+        return rows, place
+    kept = np.flatnonzero(chosen[place])
+    return rows[kept], place[kept]
+
+
+def _histograms(trial: Sample, place: np.ndarray, nodes: int, classes: int) -> tuple[np.ndarray, ...]:
+    """Count rows by node, try and code. Most codes are 0, go left under any cut, and are skipped.
+
+    Returns, in ascending order, each occupied cell's histogram (``node * tries + try``) and code,
+    and a matrix with a column per cell: the draws of each class, then the rows.
+    """
+    tries = trial.codes.shape[1]
+    hits = np.flatnonzero(trial.codes != 0)
+    row = hits // tries
+    cells = (hits + (place[row] - row) * tries) * BINS + trial.codes.take(hits)
+    cell_rows = np.bincount(cells, minlength=nodes * tries * BINS)
+    occupied = np.flatnonzero(cell_rows != 0)
+    column = np.empty(len(cell_rows), np.intp)
+    column[occupied] = np.arange(len(occupied))
+    slots = (trial.class_no * len(occupied))[row] + column[cells]
+    drawn = np.bincount(slots, trial.draws[row], classes * len(occupied)).reshape(classes, -1)
+    return *np.divmod(occupied, BINS), np.vstack([drawn, cell_rows[occupied]])
+
+
+def _best_splits(
+    trial: Sample, place: np.ndarray, totals: np.ndarray, sizes: np.ndarray, rules: Rules
+) -> tuple[np.ndarray, ...]:
+    """For each node that can be split: its place, the best of its tries, the cut and the decrease."""
+    histogram, code, counts = _histograms(trial, place, *totals.shape)
+    node, attempt = np.divmod(histogram, trial.codes.shape[1])
+    # A cut just below a cell sends that cell and the rest of its histogram to the right.
+    summed = counts.cumsum(axis=1)
+    last = np.bincount(histogram).cumsum()[histogram] - 1
+    onward = summed.take(last, axis=1) - summed + counts
+    allowed = np.flatnonzero(np.minimum(onward[-1], sizes[node] - onward[-1]) >= rules.min_leaf_rows)
+    right, node = onward[:-1].take(allowed, axis=1), node[allowed]
+    left = totals.T.take(node, axis=1) - right
+    parent = _purity(totals.T, rules.weights)[node]
+    decrease = _purity(right, rules.weights) + _purity(left, rules.weights) - parent
+
+    highest = np.zeros(len(sizes))
+    np.maximum.at(highest, node, decrease)
+    winners = np.flatnonzero((decrease == highest[node]) & (decrease > 1e-12 * parent))
+    split, first = np.unique(node[winners], return_index=True)
+    best = allowed[winners[first]]
+    code_below = np.where((best > 0) & (histogram[best - 1] == histogram[best]), code[best - 1], 0)
+    return split, attempt[best], (code_below + code[best] - 1) // 2, highest[split]
+
+
+def _purity(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each column of class counts, times one minus its Gini impurity."""
+    weighted = counts * weights[:, None]
+    return (weighted * weighted).sum(axis=0) / weighted.sum(axis=0)

@@ -2,8 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +12,12 @@ from pyspark.sql import functions as F
 from connsift.layout import KNOWN_CLASSES
 from connsift.operators.counting import class_columns, with_class_no
 from connsift.operators.forest.binning import Binning
-from connsift.operators.forest.crown import descend, grow_crown
-from connsift.operators.forest.kernels import as_matrix, grow, to_codes
+from connsift.operators.forest.codes import to_codes
+from connsift.operators.forest.crown import Crown
 from connsift.operators.forest.model import Forest, node_schema
 from connsift.operators.forest.settings import ForestSettings
+from connsift.operators.forest.subtrees import Rules, Sample, grow, splittable_features
+from connsift.operators.joins import spread
 from connsift.operators.labels import class_sizes
 from connsift.session import run_together
 from connsift.sources.storage import snapshot
@@ -53,7 +54,8 @@ class TrainingSet:
         )
         if not sizes:
             raise ValueError(f"there are no rows of the classes {list(classes)} to fit on")
-        binned = binning.transform(with_class_no(known, classes), [F.col(key).alias("key"), "class_no"])
+        numbered = with_class_no(spread(known), classes)
+        binned = binning.transform(numbered, [F.col(key).alias("key"), "class_no"])
         return cls(snapshot(binned), binning, classes, sizes)
 
 
@@ -71,16 +73,11 @@ def fit_forest(
     settings = replace(settings, task_rows=min(settings.task_rows, TASK_CODES // binning.width))
     row_count = sum(training.class_sizes.values())
 
-    rows = (
-        training.rows.selectExpr("*", f"explode({settings.all_bags}) AS bag")
-        .selectExpr("*", f"{settings.draws('key', 'bag')} AS draws")
-        .where("draws > 0")
-        .selectExpr("*", "1L AS node", f"{row_count}L AS node_rows")
-    )
-    crown = []
+    crown = Crown(training.rows.sparkSession, f"{folder}/crown", settings, binning, row_count)
+    crown = crown.grown(training.rows, weights)
+    rows = crown.bagged(training.rows)
     if row_count > settings.task_rows:
-        crown = grow_crown(rows, binning, weights, settings, f"{folder}/crown")
-        rows = _shrink_large_leaves(descend(rows, crown), len(binning.features), settings.task_rows)
+        rows = _shrink_large_leaves(rows, len(binning.features), settings.task_rows)
 
     # Numbered tasks rather than hashed ones: with few nodes, collisions would leave cores idle.
     tasks_per_bag = min(math.ceil(row_count / settings.task_rows), MAX_TASKS_PER_BAG)
@@ -91,14 +88,13 @@ def fit_forest(
         .groupBy("task", "bag", "node")
         .applyInArrow(_subtree_grower(training, weights, settings), node_schema(training.classes))
     )
-    crown_nodes = (_crown_nodes(level, training.classes, settings) for level in crown)
-    nodes = reduce(DataFrame.unionByName, crown_nodes, subtrees)
-    return Forest.save(nodes, folder, settings, binning, dict(zip(training.classes, weights)), len(crown))
+    nodes = subtrees.unionByName(_crown_nodes(crown, training.classes))
+    return Forest.save(folder, nodes, crown, dict(zip(training.classes, weights)))
 
 
 def _shrink_large_leaves(rows: DataFrame, numeric_features: int, task_rows: int) -> DataFrame:
     """Replace a node that stayed large, being pure or all copies, by one blank row per class."""
-    blank = f"array_repeat(0Y, {numeric_features}) AS bins", "array_repeat(0, 0) AS positions"
+    blank = f"unhex(repeat('00', {numeric_features})) AS bins", "array_repeat(0, 0) AS positions"
     large = (
         rows.where(f"node_rows > {task_rows}")
         .groupBy("bag", "node", "class_no")
@@ -108,10 +104,10 @@ def _shrink_large_leaves(rows: DataFrame, numeric_features: int, task_rows: int)
     return rows.where(f"node_rows <= {task_rows}").select(*large.columns).union(large)
 
 
-def _crown_nodes(level: DataFrame, classes: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """The splits of a crown level as nodes of each tree of their bag."""
-    return level.selectExpr(
-        f"explode(sequence(bag, {settings.trees - 1}, {settings.bag_count})) AS tree",
+def _crown_nodes(crown: Crown, classes: Sequence[str]) -> DataFrame:
+    """The splits of the crown as nodes of each tree of their bag."""
+    return crown.splits.selectExpr(
+        f"explode(sequence(bag, {crown.settings.trees - 1}, {crown.settings.bag_count})) AS tree",
         "bigint(NULL) AS subtree",
         "node",
         "feature",
@@ -125,22 +121,27 @@ def _subtree_grower(
     training: TrainingSet, weights: Sequence[float], settings: ForestSettings
 ) -> Callable[[tuple, pa.Table], pa.Table]:
     """The task that grows, from the rows of one node of a bag, that node's subtree in each tree."""
-    numeric_features, width = len(training.binning.features), training.binning.width
-    vote_columns = class_columns(training.classes)
-    limits = {**asdict(settings), "bags": settings.bag_count, "tries": math.isqrt(width)}
+    shape, vote_columns = training.binning.shape, class_columns(training.classes)
+    seed, trees, bags = settings.seed, settings.trees, settings.bag_count
+    rules = Rules(
+        np.array(weights),
+        math.isqrt(training.binning.width),
+        settings.max_depth,
+        settings.min_leaf_rows,
+        settings.min_split_rows,
+    )
 
     def grow_subtrees(key, rows):
         _, bag, root = (part.as_py() for part in key)
-        bins = as_matrix(rows["bins"].combine_chunks(), numeric_features)
-        codes = to_codes(bins, rows["positions"].combine_chunks(), width)
-        class_no = rows["class_no"].to_numpy().astype(np.intp)
-        draws = rows["draws"].to_numpy().astype(float)
-        varied = np.count_nonzero(codes > codes.min(axis=0), axis=0)
-        usable = np.flatnonzero(varied >= limits["min_leaf_rows"])
+        sample = Sample(
+            to_codes(rows["bins"].combine_chunks(), rows["positions"].combine_chunks(), *shape),
+            rows["class_no"].to_numpy().astype(np.intp),
+            rows["draws"].to_numpy().astype(float),
+        )
+        features = splittable_features(sample, rules)
         tables = []
-        for tree in range(bag, limits["trees"], limits["bags"]):
-            rng = np.random.default_rng([limits["seed"], tree, root])
-            nodes = grow(codes, class_no, draws, np.array(weights), root, usable, limits, rng)
+        for tree in range(bag, trees, bags):
+            nodes = grow(sample, root, features, rules, np.random.default_rng([seed, tree, root]))
             votes = nodes.pop("votes")
             ids = {"tree": np.full(len(votes), tree, np.int32), "subtree": np.full(len(votes), root)}
             tables.append(pa.table({**ids, **nodes, **dict(zip(vote_columns, votes.T))}))

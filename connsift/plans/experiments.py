@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import cycle, islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,7 @@ from connsift.plans.train import fit_weighted
 from connsift.session import run_together
 from connsift.sources.tables import small_table
 
+_FIRST_STEP = 9.0
 _TRIAL_SCHEMA = (
     "trial_no int, dos_weight double, probe_weight double, dos_detection_rate double, "
     "probe_detection_rate double, dos_false_alarm_rate double, probe_false_alarm_rate double, "
@@ -23,6 +26,24 @@ _TRIAL_SCHEMA = (
 )
 
 
+class _Trial(NamedTuple):
+    """Class weights, the rates that they gave, and by how much these exceed the budget."""
+
+    weights: Mapping[str, float]
+    detected: Mapping[str, float]
+    false_alarms: Mapping[str, float]
+    excess: float
+
+    @property
+    def cost(self) -> tuple[float, float, float]:
+        return self.excess, -sum(self.detected.values()), sum(self.false_alarms.values())
+
+    @property
+    def figures(self) -> tuple:
+        measures = (self.weights, self.detected, self.false_alarms)
+        return *(values[name] for values in measures for name in FOCUS_CLASSES), self.excess == 0
+
+
 def size_curve(forest: Forest, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
     """For each ascending n, the accuracy of the first n trees and their agreement with the last n.
 
@@ -71,34 +92,34 @@ def search_class_weights(
 ) -> DataFrame:
     """Look for the DoS and Probe weights that detect most within a false-alarm rate per class.
 
-    A heavier class is both detected and falsely reported more often. So, starting from the standard
-    weights, each refit raises the weight of a class that kept the budget on ``val`` and lowers that
-    of one that broke it, by a factor of 16, then 4, 2 and so on. Returns one row per trial. The
-    ``chosen`` one exceeds the budget least, then detects most, then has the fewest false alarms;
-    its model is in ``<folder>/trial_<trial_no>``.
+    The search starts from the standard weights and changes one class at a time: its weight is
+    multiplied if the class keeps the budget on ``val``, else divided. A step that brings nothing is
+    followed by a shorter one the other way. Returns one row per trial. The ``chosen`` one exceeds
+    the budget least, then detects most, then has the fewest false alarms; its model is in
+    ``<folder>/trial_<trial_no>``.
     """
-    weights, factor = dict(CLASS_WEIGHTS), 16.0
-    results, merits = [], []
-    for trial_no in range(1, trials + 1):
-        forest = fit_weighted(training, f"{folder}/trial_{trial_no}", settings, weights)
-        detected, false_alarms = _focus_rates(forest, val, thresholds)
-        excess = sum(max(0.0, rate - false_alarm_budget) for rate in false_alarms.values())
-        tried = (weights[name] for name in FOCUS_CLASSES)
-        results.append((trial_no, *tried, *detected.values(), *false_alarms.values(), excess == 0))
-        merits.append((excess, -sum(detected.values()), sum(false_alarms.values()), trial_no))
-        for name, rate in false_alarms.items():
-            weights[name] *= factor if rate <= false_alarm_budget else 1 / factor
-        factor **= 0.5
-    report = [(*result, merit == min(merits)) for result, merit in zip(results, merits)]
-    return small_table(val.sparkSession, report, _TRIAL_SCHEMA)
+    tried = []
 
+    def attempt(weights: Mapping[str, float]) -> _Trial:
+        forest = fit_weighted(training, f"{folder}/trial_{len(tried) + 1}", settings, weights)
+        decisions = with_decisions(forest.with_probabilities(val), thresholds)
+        outcomes = class_outcomes(confusion_cells(decisions), classes=FOCUS_CLASSES).collect()
+        detected = {found.attack: found.detection_rate for found in outcomes}
+        false_alarms = {found.attack: found.false_alarm_rate for found in outcomes}
+        excess = sum(max(0.0, rate - false_alarm_budget) for rate in false_alarms.values())
+        tried.append(_Trial(weights, detected, false_alarms, excess))
+        return tried[-1]
 
-def _focus_rates(
-    forest: Forest, rows: DataFrame, thresholds: Thresholds
-) -> tuple[Mapping[str, float], Mapping[str, float]]:
-    decisions = with_decisions(forest.with_probabilities(rows), thresholds)
-    outcomes = class_outcomes(confusion_cells(decisions), classes=FOCUS_CLASSES).collect()
-    return (
-        {found.attack: found.detection_rate for found in outcomes},
-        {found.attack: found.false_alarm_rate for found in outcomes},
-    )
+    best = attempt(CLASS_WEIGHTS)
+    factors = {
+        name: _FIRST_STEP if rate <= false_alarm_budget else 1 / _FIRST_STEP
+        for name, rate in best.false_alarms.items()
+    }
+    for name in islice(cycle(FOCUS_CLASSES), trials - 1):
+        trial = attempt({**best.weights, name: best.weights[name] * factors[name]})
+        if trial.cost < best.cost:
+            best = trial
+        else:
+            factors[name] **= -0.5
+    report = [(no, *trial.figures, trial is best) for no, trial in enumerate(tried, start=1)]
+    return small_table(val.sparkSession, report, _TRIAL_SCHEMA)

@@ -8,8 +8,9 @@ import pytest
 
 from connsift.layout import CLASS_WEIGHTS, KNOWN_CLASSES, PROBABILITY_COLUMNS
 from connsift.operators.encoding import Encoder
-from connsift.operators.forest import Forest, ForestSettings, TrainingSet, fit_forest, model
-from connsift.operators.forest.kernels import LEAF, LEAF_VOTES
+from connsift.operators.forest import Forest, ForestSettings, TrainingSet, codes, crown, fit_forest, model
+from connsift.operators.forest.codes import LEAF
+from connsift.operators.forest.subtrees import LEAF_VOTES
 from connsift.operators.labels import with_attack
 from connsift.sources.storage import snapshot
 from tests.records import connection, frame, traffic
@@ -92,20 +93,21 @@ def test_every_node_describes_the_rows_of_its_bag(nodes, binned):
         if node.feature == LEAF:
             assert node[-5:] == pytest.approx(LEAF_VOTES * weights.sum(axis=0) / weights.sum(), abs=1)
             continue
-        codes = np.array([code(row, node.feature) for row in inside])
+        seen = np.array([code(row, node.feature) for row in inside])
         decreases = {
-            cut: impurity(weights) - impurity(weights[codes <= cut]) - impurity(weights[codes > cut])
-            for cut in {node.cut, *codes}
-            if min((codes <= cut).sum(), (codes > cut).sum()) >= SETTINGS.min_leaf_rows
+            cut: impurity(weights) - impurity(weights[seen <= cut]) - impurity(weights[seen > cut])
+            for cut in {node.cut, *seen}
+            if min((seen <= cut).sum(), (seen > cut).sum()) >= SETTINGS.min_leaf_rows
         }
         assert node.decrease == pytest.approx(decreases[node.cut]) == max(decreases.values())
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_votes_equal_a_plain_walk(forest, nodes, rows, binned, monkeypatch, broadcast):
-    monkeypatch.setattr(model, "SCORING_CODES", 1_000)
+    monkeypatch.setattr(codes, "CHUNK_CODES", 1_000)
     if not broadcast:
         monkeypatch.setattr(model, "BROADCAST_NODES", 0)
+        monkeypatch.setattr(crown, "BROADCAST_NODES", 50)
     reloaded = Forest.load(forest.spark, forest.folder)
     found = dict(reloaded.with_votes(rows, tree_counts=[3, 13]).select("conn_id", "votes").collect())
     unseen = {row.conn_id: row for row in reloaded.out_of_bag(rows).collect()}
