@@ -1,5 +1,6 @@
 """The threshold rule, and what other thresholds would have decided."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ def rule_effect(decisions: DataFrame) -> DataFrame:
 
 def sweep(scores: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
     """Accuracy and the DoS and Probe rates for every pair of thresholds, given in whole percent."""
-    outcomes = _outcomes_at(_percent_cells(scores), percents, percents)
+    outcomes = _outcomes_at(_percent_cells(scores, math.gcd(*percents)), percents, percents)
     rates = (
         F.expr(f"max(IF(attack = {text(name)}, {rate}, NULL)) AS {name.lower()}_{rate}")
         for name in FOCUS_CLASSES
@@ -139,15 +140,15 @@ def thresholds_within_budgets(
     )
 
 
-def _percent_cells(scores: DataFrame) -> DataFrame:
-    """Count rows by all that a whole-percent threshold can tell apart.
+def _percent_cells(scores: DataFrame, step: int = 1) -> DataFrame:
+    """Count rows by all that thresholds at multiples of ``step`` percent can tell apart.
 
     There are at most 101 * 101 cells per pair of classes, however many rows were scored. An empty
     cell is added so that every threshold is reported even without rows.
     """
     keys = (
-        f"{percent_reached('p_dos')} AS dos_reached",
-        f"{percent_reached('p_probe')} AS probe_reached",
+        f"({percent_reached('p_dos')}) div {step} * {step} AS dos_reached",
+        f"({percent_reached('p_probe')}) div {step} * {step} AS probe_reached",
         f"{top_class()} AS top_class",
         "attack AS actual",
     )

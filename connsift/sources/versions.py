@@ -26,16 +26,18 @@ class Version:
     manifest: dict
 
 
-@dataclass(frozen=True)
 class Versions:
     """The versions of one output under ``root``, written by one job at a time."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+        numbers = (int(name.removeprefix(_PREFIX)) for name in children(spark, root, _PREFIX))
+        self._highest_seen = max(numbers, default=0)
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is any."""
-        for number in sorted(self._attempts(), reverse=True):
+        for number in range(self._last_attempt(), 0, -1):
             manifest = f"{self.folder(number)}/{_MANIFEST}"
             if exists(self.spark, manifest):
                 return Version(number, self.folder(number), read_json(self.spark, manifest))
@@ -50,7 +52,7 @@ class Versions:
 
     def publish(self, write: Callable[[str], dict | None]) -> Version:
         """Let ``write`` fill a new folder, then finish it with the manifest that it returns."""
-        number = max(self._attempts(), default=0) + 1
+        number = self._last_attempt() + 1
         folder = self.folder(number)
         manifest = write(folder) or {}
         write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
@@ -59,5 +61,8 @@ class Versions:
     def folder(self, number: int) -> str:
         return f"{self.root}/{_PREFIX}{number:08d}"
 
-    def _attempts(self) -> list[int]:
-        return [int(name.removeprefix(_PREFIX)) for name in children(self.spark, self.root, _PREFIX)]
+    def _last_attempt(self) -> int:
+        """Looks only past the highest number seen, since a stream adds a version with every batch."""
+        while exists(self.spark, self.folder(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen

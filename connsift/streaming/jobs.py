@@ -50,8 +50,9 @@ class StreamingJob:
         """Start, or resume from the checkpoint; ``trigger`` is passed to the stream writers."""
         wanted = DISK_STATE if self.large_state else {}
         settings = {key: self.spark.conf.get(key, value) for key, value in wanted.items()}
+        trigger = trigger or {"processingTime": "0 seconds"}
         with session_settings(self.spark, settings):
-            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers]
+            return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> None:
         """Process all input that has arrived, then stop."""

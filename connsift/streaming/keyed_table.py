@@ -1,7 +1,6 @@
 """A Parquet table that micro-batches update by key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,16 +14,17 @@ MIN_PARTS = 8
 MAX_PARTS = 256
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """An upsert stores only its own rows; reading takes the newest row of each key.
 
-    Rows hold whole values, never increments, so a batch that is replayed changes nothing.
+    Rows hold whole values, never increments, so a batch that is replayed changes nothing. The
+    table consists of the newest version and those that its manifest lists; others may be expired.
     """
 
-    spark: SparkSession
-    root: str
-    keys: Sequence[str]
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]) -> None:
+        self.spark = spark
+        self.keys = keys
+        self._versions = Versions(spark, root)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows; ``changes`` has at most one row per key."""
@@ -36,14 +36,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         folders = [self._versions.folder(number) for number, _ in _parts(self._versions.current())]
-        rows = self.spark.read.option("basePath", self.root).parquet(*folders)
+        rows = self.spark.read.option("basePath", self._versions.root).parquet(*folders)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("version", "_age")
 
-    @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.root)
-
     def _publish(self, rows: DataFrame, earlier: list) -> Version:
         def write(folder: str) -> dict:
             rows.write.parquet(folder)

@@ -7,8 +7,6 @@ from connsift.session import build_session
 from connsift.sources.tables import default_attack_classes
 from tests.records import write_awkward_tables
 
-pytest.register_assert_rewrite("tests.comparison")
-
 
 @pytest.fixture(scope="session")
 def spark():
