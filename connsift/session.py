@@ -15,6 +15,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         # The JVM does not compile larger methods, which projections over all features can reach.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A run has more distinct stages than the 100 whose compiled code Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("connsift").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -131,5 +131,7 @@ def test_weight_search_chooses_its_best_trial(spark, tiny_dir):
     trials = models.tune_class_weights(spark, tiny_dir).toPandas()
     excess = (trials[["dos_false_alarm_rate", "probe_false_alarm_rate"]] - 0.02).clip(lower=0).sum(axis=1)
     assert (trials.dos_weight[0], trials.probe_weight[0]) == (25, 20)
-    assert trials.dos_weight.is_unique
+    assert not trials.duplicated(["dos_weight", "probe_weight"]).any()
+    assert (trials.dos_weight[1] < 25) == (trials.dos_false_alarm_rate[0] > 0.02)
+    assert (trials.probe_weight[2] < 20) == (trials.probe_false_alarm_rate[0] > 0.02)
     assert excess[trials.chosen].tolist() == [excess.min()]
