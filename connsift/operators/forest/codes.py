@@ -13,7 +13,9 @@ BIN_BITS = 7
 BINS = 1 << BIN_BITS
 # The ``feature`` of a node that is not split.
 LEAF = -1
-# The most codes that are spelled out at a time, however wide the vocabulary is.
+# The most rows that are scored at a time, which keeps their codes in the processor's cache, and the
+# most codes, however wide the vocabulary is.
+CHUNK_ROWS = 2_500
 CHUNK_CODES = 1 << 24
 
 
@@ -54,7 +56,7 @@ def code_chunks(
     bins: pa.BinaryArray, positions: pa.ListArray, numbers: int, width: int
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """Consecutive parts of a batch, each with its :func:`to_codes`."""
-    step = max(1, CHUNK_CODES // width)
+    step = max(1, min(CHUNK_ROWS, CHUNK_CODES // width))
     for start in range(0, max(1, len(bins)), step):
         part = slice(start, start + step)
         yield part, to_codes(bins[part], positions[part], numbers, width)

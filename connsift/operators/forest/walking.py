@@ -10,8 +10,8 @@ from connsift.operators.forest.codes import BIN_BITS, BINS, LEAF
 # The most nodes that are sent to every Python worker in one broadcast, at under 30 bytes each.
 BROADCAST_NODES = 6_000_000
 
-_PAIRS_PER_WALK = 1 << 14
-_STEPS_PER_CHECK = 5
+_PAIRS_PER_WALK = 10_000
+_STEPS_PER_CHECK = 8
 
 
 def pack(nodes: pa.Table, payload: Sequence[str]) -> dict[str, np.ndarray]:
@@ -43,9 +43,7 @@ def walk(packed: dict[str, np.ndarray], codes: np.ndarray, trees: slice = slice(
     leaves = np.empty_like(node)
     while len(node):
         for _ in range(_STEPS_PER_CHECK):
-            # No index is out of range; "wrap" is merely NumPy's fastest way to look them up.
-            before, step = node, packed["steps"].take(node, mode="wrap")
-            node = ((step >> 32) + codes.take(start + (step & 0xFFFFFFFF), mode="wrap")) >> BIN_BITS
+            before, node = node, _advance(packed["steps"], node, codes, start)
         leaves[pending] = node
         moving = np.flatnonzero(node != before)
         node, start, pending = node.take(moving), start.take(moving), pending.take(moving)
@@ -71,3 +69,15 @@ def tally(
                 cast *= voting_bags[:, tree % voting_bags.shape[1], None]
             votes[sum(tree >= count for count in tree_counts)] += cast
     return np.hstack(votes[:-1].cumsum(axis=0))
+
+
+def _advance(steps: np.ndarray, node: np.ndarray, codes: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The next node of each row, whose codes begin at ``start``. Most of scoring is spent here."""
+    # No index is out of range; "wrap" is merely NumPy's fastest way to look them up.
+    step = steps.take(node, mode="wrap")
+    code_at = step & 0xFFFFFFFF
+    code_at += start
+    step >>= 32
+    step += codes.take(code_at, mode="wrap")
+    step >>= BIN_BITS
+    return step

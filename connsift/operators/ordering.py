@@ -7,7 +7,7 @@ range, meet in one place to tell every range what lies before it.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from connsift.operators.joins import estimated_bytes, join_lookup
@@ -104,7 +104,7 @@ def number_blocks(rows: DataFrame, block: str, block_order: str) -> DataFrame:
     return shifted.selectExpr("_mark + _shift AS row_no", "*").drop("_block", "_mark", "_shift")
 
 
-def _running(window, order: str, measures: Mapping[str, str]) -> dict:
+def _running(window: WindowSpec, order: str, measures: Mapping[str, str]) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {f"{name}_through": F.sum(F.expr(sql)).over(so_far) for name, sql in measures.items()}
     return {**sums, "next_value": F.lead(order).over(window)}

@@ -92,6 +92,7 @@ def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder of that path is there."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -103,6 +104,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
