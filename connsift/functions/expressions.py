@@ -12,6 +12,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs from all of ``taken``, in any letter case."""
+    used = {other.lower() for other in taken}
+    name = f"_{name}"
+    while name.lower() in used:
+        name = f"_{name}"
+    return name
+
+
 def text(value: str) -> str:
     """A string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

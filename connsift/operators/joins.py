@@ -6,12 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connsift.functions.expressions import quoted
+from connsift.functions.expressions import quoted, unused_name
 
 # The largest lookup table, by its stored size, that is sent to every executor.
 BROADCAST_BYTES = 8 << 20
-# The number of tasks that share the rows of one key when the lookup table is larger.
-SALTS = 64
+# With a larger one, a key gets a task for every so many of its rows, as estimated from a share of them.
+ROWS_PER_SALT = 500_000
+SAMPLED_SHARE = 0.001
+MAX_HOT_KEYS = 50_000
+STREAM_SALTS = 64
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -23,19 +26,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     """Add the columns of the ``lookup`` row with the same keys, or nulls. Null matches null.
 
     A small lookup table is broadcast, and ``rows`` stay where they are. A large one is joined by
-    a salted shuffle, because a single key may hold a large part of ``rows``.
+    a shuffle in which the keys that hold many of ``rows`` are salted, and only those.
     """
-    keys = list(on)
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
-        lookup = F.broadcast(lookup)
+        return _left_join(rows, F.broadcast(lookup), on)
+    salt = unused_name("salt", [*rows.columns, *lookup.columns])
+    if rows.isStreaming:
+        # A stream cannot be counted ahead, so any of its keys may be hot.
+        rows, lookup = (side.withColumn(salt, F.lit(STREAM_SALTS)) for side in (rows, lookup))
     else:
-        rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {SALTS}) AS _salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-        keys.append("_salt")
-    renamed = {key: f"_lookup_{key}" for key in keys}
+        hot = F.broadcast(_hot_keys(rows, on, salt))
+        rows, lookup = (_left_join(side, hot, on) for side in (rows, lookup))
+    rows = rows.withColumn(salt, F.expr(f"pmod(spark_partition_id(), coalesce({salt}, 1))"))
+    lookup = lookup.withColumn(salt, F.expr(f"explode(sequence(0, coalesce({salt}, 1) - 1))"))
+    return _left_join(rows, lookup, [*on, salt]).drop(salt)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], salts: str) -> DataFrame:
+    """The keys that need more than one task, and how many. An estimate will do: it changes no result."""
+    needed = F.expr(f"int(ceil(count(*) / {SAMPLED_SHARE * ROWS_PER_SALT}D)) AS {salts}")
+    columns = [quoted(key) for key in keys]
+    counted = rows.select(*columns).sample(SAMPLED_SHARE, seed=0).groupBy(*columns).agg(needed)
+    hottest = counted.where(f"{salts} > 1").orderBy(F.desc(salts)).limit(MAX_HOT_KEYS)
+    return rows.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema)
+
+
+def _left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = {key: unused_name(f"lookup_{key}", rows.columns) for key in keys}
     same_keys = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
-    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(same_keys), "left")
-    return joined.drop("_salt", *renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(same_keys), "left").drop(*renamed.values())
 
 
 def stack(tables: Mapping[object, DataFrame], name: str) -> DataFrame:

@@ -8,11 +8,14 @@ import json
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -46,9 +49,18 @@ def snapshot(table: DataFrame) -> DataFrame:
     stored = store(table, folder)
     file_system, location = _locate(table.sparkSession, folder)
     file_system.deleteOnExit(location)
+    _scratch_folders[stored] = folder
     return stored
 
 
+def release(*snapshots: DataFrame) -> None:
+    """Remove tables that :func:`snapshot` returned, as soon as nothing will read them again."""
+    for table in snapshots:
+        file_system, location = _locate(table.sparkSession, _scratch_folders.pop(table))
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 def write_report(report: DataFrame, path: str, *, header: bool = True) -> None:
     """Write a report of a few rows (one per class or feature) as a folder with one CSV file."""
     report.coalesce(1).write.csv(

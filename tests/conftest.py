@@ -25,13 +25,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(sample_tables):
+    return os.path.join(sample_tables, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(sample_tables):
+    return os.path.join(sample_tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,5 +57,7 @@ def attack_classes(spark):
 def as_if_large(monkeypatch):
     """Make small tables take the ways that are meant for large ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(ordering, "BYTES_PER_RANGE", 2)
     monkeypatch.setattr(ordering, "MAX_RANGES", 5)
