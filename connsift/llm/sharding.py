@@ -4,6 +4,10 @@ Every group of equal texts starts as a partial partition that has it in one subs
 others. The two partial partitions with the largest spread are combined, the fullest subset of one with
 the emptiest of the other, until one is left. Tasks do that for a bounded number of partitions each,
 and their results are combined in the same way, level by level.
+
+Tasks that each levelled their own share would leave no room for a large group. So the largest groups
+are placed first, and every other task adds the unevenness that they leave, scaled to its share of the
+bytes, as one more partial partition: its ballast.
 """
 
 import heapq
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connsift.functions.expressions import quoted, unused_name
+from connsift.llm.tiers import among_largest
 from connsift.operators.joins import join_lookup
 from connsift.sources.storage import snapshot
 
@@ -49,12 +54,10 @@ def assign_shards(
     ).drop("shard", "slot")
     totals = F.sum("size").alias("bytes"), F.count("*").alias("rows")
     slices = snapshot(rows.groupBy(F.col(group).alias("part"), F.col(piece).alias("slice")).agg(*totals))
-    groups = _summed(slices.withColumn("subset", F.lit(0)))
+    placed = _place_groups(snapshot(_summed(slices.withColumn("subset", F.lit(0)))), shards, fan_in)
 
-    before = F.sum("rows").over(Window.partitionBy("part").orderBy("slice")) - F.col("rows")
-    starts = slices.join(_place(groups, slices.count(), shards, fan_in), "part").select(
-        F.col("part").alias(group), F.col("slice").alias(piece), "shard", (before + F.col("slot")).alias(first)
-    )
+    start = F.col("slot") + F.sum("rows").over(Window.partitionBy("part").orderBy("slice")) - F.col("rows")
+    starts = slices.join(placed, "part").select("part", "slice", "shard", start).toDF(group, piece, "shard", first)
     within = F.row_number().over(Window.partitionBy(group, piece).orderBy(quoted(key))) - 1
     return rows.join(starts, [group, piece]).withColumn("slot", F.col(first) + within).drop(group, piece, first)
 
@@ -87,26 +90,45 @@ def _summed(subsets: DataFrame) -> DataFrame:
     return subsets.groupBy("part", "subset").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
 
 
-def _place(subsets: DataFrame, parts: int, shards: int, fan_in: int) -> DataFrame:
-    """The ``shard`` and first ``slot`` of each filled ``subset`` of at most ``parts`` partial partitions."""
+def _place_groups(groups: DataFrame, shards: int, fan_in: int) -> DataFrame:
+    """The ``shard`` and first ``slot`` of each group: first of the largest ones, then of all others."""
+    is_large = among_largest(groups, "bytes", fan_in)
+    large = _place(groups.where(is_large), 1, np.zeros(shards), fan_in)
+    loads, taken = np.zeros((2, shards), np.int64)
+    for shard, size, rows in large.groupBy("shard").agg(F.sum("bytes"), F.sum("rows")).collect():
+        loads[shard], taken[shard] = size, rows
+
+    count, size = groups.where(~is_large).selectExpr("count(*)", "coalesce(sum(bytes), 1)").first()
+    # The other groups fill the shards up to this level; a shard that is already above it gets none.
+    level = ((size + np.sort(loads).cumsum()) / np.arange(1, shards + 1)).min()
+    others = _place(groups.where(~is_large), count, (np.minimum(loads, level) - loads.min()) / size, fan_in)
+    shifted = others.select("part", "shard", F.col("slot") + F.get(F.lit(taken), F.col("shard")))
+    return large.select("part", "shard", "slot").union(shifted)
+
+
+def _place(subsets: DataFrame, parts: int, ballast: np.ndarray, fan_in: int) -> DataFrame:
+    """Add the ``shard`` and first ``slot`` of each filled ``subset`` of ``parts`` partial partitions."""
 
     def combine(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("part", "ascending"), ("subset", "ascending")]).combine_chunks()
         at = cell["part"].chunk(0).dictionary_encode().indices.to_numpy(), cell["subset"].to_numpy()
-        loads = np.zeros((at[0].max() + 1, shards), np.int64)
+        loads = np.zeros((at[0].max() + 2, len(ballast)), np.int64)
         loads[at] = cell["bytes"].to_numpy()
-        target, rows = difference(loads)[at], cell["rows"].to_numpy()
+        loads[-1] = np.rint(ballast * loads.sum())
+        targets = difference(loads)
+        # Numbered as in the ballast, the subsets of the last level are the shards.
+        target, rows = targets[-1].argsort().astype(np.int32)[targets[at]], cell["rows"].to_numpy()
         ahead = pd.Series(rows).groupby(target).cumsum().to_numpy() - rows
         return cell.append_column("target", pa.array(target)).append_column("ahead", pa.array(ahead))
 
-    cells = math.ceil(parts / fan_in)
-    dealt = subsets.withColumn("cell", F.expr(f"pmod(xxhash64(part), {max(cells, 1)})"))
+    cells = max(1, math.ceil(parts / fan_in))
+    dealt = subsets.withColumn("cell", F.expr(f"pmod(xxhash64(part), {cells})"))
     columns = ", ".join(f"`{name}` {kind}" for name, kind in dealt.dtypes)
     combined = snapshot(dealt.groupBy("cell").applyInArrow(combine, f"{columns}, target int, ahead long"))
-    if cells <= 1:
-        return combined.selectExpr("part", "subset", "target AS shard", "ahead AS slot")
+    if cells == 1:
+        return combined.selectExpr(*subsets.columns, "target AS shard", "ahead AS slot")
     results = _summed(combined.selectExpr("cell AS part", "target AS subset", "bytes", "rows"))
-    placed = _place(results, cells, shards, fan_in).toDF("cell", "target", "shard", "slot")
+    placed = _place(results, cells, ballast, fan_in).selectExpr("part AS cell", "subset AS target", "shard", "slot")
     return join_lookup(combined, placed, ["cell", "target"]).selectExpr(
-        "part", "subset", "shard", "slot + ahead AS slot"
+        *subsets.columns, "shard", "slot + ahead AS slot"
     )
