@@ -23,7 +23,7 @@ THRESHOLD = 0.5
 DECAY = 0.3
 # The factor for a path in an article element, and again for one near the page's title.
 BONUS = 3.0
-# A path with a larger share of its text in links is a menu.
+# A block with a larger share of its text in links is a menu entry; its path ends in "a".
 MAX_LINK_SHARE = 0.6
 
 # Elements that structure running text, those that lay out a page, and those that surround an article.
@@ -73,7 +73,6 @@ class Path:
     hidden: bool = False
     blocks: int = 0
     length: int = 0
-    linked: int = 0
     marks: int = 0
     tags_below: set[str] = field(default_factory=set)
     length_below: int = 0
@@ -103,7 +102,7 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     _fuse(paths)
     needed = threshold * max(path.score for path in paths)
     _smooth(paths)
-    return "\n".join(text for path, text in blocks if path.score >= needed > 0 and _may_be_content(path))
+    return "\n".join(text for path, text in blocks if path.score >= needed > 0 and not path.furniture)
 
 
 def _read(page: str) -> tuple[list[Path], list[tuple[Path, str]]]:
@@ -123,11 +122,12 @@ def _read(page: str) -> tuple[list[Path], list[tuple[Path, str]]]:
             parts.append(" ")
         elif parts and (is_block or tag == "hr" or not markup[0]):
             if text := " ".join("".join(parts).split()):
-                blocks.append((here, text))
-                here.blocks += 1
-                here.length += len(text)
-                here.linked += linked
-                here.marks += sum(map(text.count, _PUNCTUATION))
+                is_link = linked > MAX_LINK_SHARE * len(text) and here.tag != "h1"
+                leaf = _child(paths, here, "a") if is_link else here
+                blocks.append((leaf, text))
+                leaf.blocks += 1
+                leaf.length += len(text)
+                leaf.marks += sum(map(text.count, _PUNCTUATION))
                 in_link = False
             parts, linked = [], 0
         if is_block and markup["closing"]:
@@ -140,12 +140,15 @@ def _read(page: str) -> tuple[list[Path], list[tuple[Path, str]]]:
                 if here.tag == ended or here.tag in HEADINGS:
                     opened[here.tag] -= 1
                     here = here.parent
-            step = here, tag, *_describe(tag, markup["attributes"])
-            here = paths.get(step) or paths.setdefault(step, Path(*step))
+            here = _child(paths, here, tag, *_describe(tag, markup["attributes"]))
             opened[tag] += 1
     return list(paths.values()), blocks
 
 
+def _child(paths: dict, *step) -> Path:
+    return paths.get(step) or paths.setdefault(step, Path(*step))
+
+
 def _describe(tag: str, attributes: str) -> tuple[frozenset[str], bool]:
     """The words that tell an element from its siblings, and whether it is hidden."""
     if not attributes:
@@ -171,19 +174,15 @@ def _mark_furniture(paths: list[Path]) -> None:
         heads_article = signs == {"header"} and titled and path.parent.in_article
         declared = bool(signs) and not wraps_article and not heads_article
         is_byline = path.parent.tag == "header" and path.tag not in HEADINGS and not titled
-        path.furniture = path.parent.furniture or path.hidden or declared or is_byline
+        path.furniture = path.parent.furniture or path.hidden or declared or is_byline or path.tag == "a"
         path.in_article = path.parent.in_article or path.tag in ("article", "main")
 
 
-def _may_be_content(path: Path) -> bool:
-    return not path.furniture and (path.linked <= MAX_LINK_SHARE * path.length or path.tag == "h1")
-
-
 def _fuse(paths: list[Path]) -> None:
     """Score each path by its text and its punctuation, both in all and per block."""
     for path in paths:
-        if path.blocks and _may_be_content(path):
-            length, marks = max(0, path.length - path.linked), path.marks + 1
+        if path.blocks and not path.furniture:
+            length, marks = path.length, path.marks + 1
             text_ratio, mark_ratio = length / path.blocks, marks / path.blocks
             box = path.parent or path
             near_title = any(up and up.parent and "h1" in up.tags_below for up in (box, box.parent))
