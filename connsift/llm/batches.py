@@ -48,13 +48,19 @@ def with_computed(
 
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> list[slice]:
-    """Consecutive runs of whole texts or lists, each with about ``size`` bytes or elements."""
-    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    piece = np.cumsum(lengths.to_numpy() + 1) // size
+    """Consecutive runs of whole values, each with about ``size`` bytes of text or elements of lists."""
+    lengths = _lengths(values) + 1
+    piece = (np.cumsum(lengths) - lengths) // size
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(values)]
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
+def _lengths(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_lengths, values.flatten()))
+    return (pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length)(values).to_numpy()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries in a row, and the offsets at which they begin and end."""
     wide = values.cast(pa.large_binary())

@@ -24,6 +24,9 @@ from connsift.sources.storage import release, snapshot
 UNDETERMINED = "und"
 # A gram of up to seven bytes is one number: a 1, then its bytes. The empty gram is 1.
 MAX_ORDER = 6
+# Prose in a known language takes two to three bits per byte, and text in none of them far more.
+MAX_BITS_PER_BYTE = 5.0
+MIN_SCORE = 0.65
 
 _CODED_AT_ONCE = 1 << 20
 
@@ -114,6 +117,23 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return with_computed(docs, text_of(text), schema, judge, _CODED_AT_ONCE)
 
 
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    min_score: float = MIN_SCORE,
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
+) -> DataFrame:
+    """Keep, with their columns, the documents that one language fits both well and clearly best.
+
+    Texts that are null or have no letter go. A model without languages rejects no others.
+    """
+    if not model.trees:
+        return docs.where(text_of(text).rlike(r"\p{L}"))
+    judged = identify_language(docs.select(F.struct("*").alias("row"), text_of(text).alias("text")), model)
+    return judged.where(f"score >= {min_score}D AND bits_per_byte <= {max_bits_per_byte}D").select("row.*")
+
+
 def _most_frequent(counts: DataFrame, max_nodes: int) -> DataFrame:
     """Cut each language at a count, which keeps every kept gram's shorter endings too."""
     share = max_nodes // max(1, counts.select("lang").distinct().count())

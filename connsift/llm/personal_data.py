@@ -130,16 +130,22 @@ def redact(
     text: str = "text",
     recognizers: Sequence[Recognizer] = RECOGNIZERS,
     min_score: float = MIN_SCORE,
+    length: str | None = None,
 ) -> DataFrame:
     """Replace each span of :func:`find_personal_data` by its kind, such as ``[EMAIL]``.
 
     Spans that overlap go together, under the kind of the one that starts, then ends, first. The columns
-    stay those of ``docs``, and a text without spans, also a null one, stays as it is.
+    stay those of ``docs``, and a text without spans, also a null one, stays as it is. The column named
+    by ``length``, if ``docs`` has it, is set to the code points of each text that changed.
     """
     spans = unused_name("spans", docs.columns)
     found = docs.withColumn(spans, F.sort_array(F.expr(_all_spans(quoted(text), recognizers, min_score))))
     redacted = replaced(quoted(text), spans, lambda span: f"concat('[', upper({span}.kind), ']')")
-    return found.withColumn(text, F.expr(redacted)).drop(spans)
+    changed = found.withColumn(text, F.expr(redacted))
+    if length in docs.columns:
+        measured = f"IF(size({spans}) = 0, {quoted(length)}, length({quoted(text)}))"
+        changed = changed.withColumn(length, F.expr(measured))
+    return changed.drop(spans)
 
 
 def _all_spans(text: str, recognizers: Sequence[Recognizer], min_score: float) -> str:

@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connsift.llm.contamination import find_contamination
+from connsift.llm.edit_fingerprints import edit_classes
+from connsift.llm.jaccard_join import jaccard_classes
 from connsift.llm.language import fit_languages, identify_language
+from connsift.llm.lm_scoring import fit_attention, score_tokens, with_tokens
 from connsift.llm.main_text import extract_main_text
 from connsift.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from connsift.llm.sharding import assign_shards
 from connsift.llm.subwords import PieceModel, decode, encode
+from connsift.llm.word_counts import count_words, text_digest, unigram_scores
+from connsift.operators.joins import join_lookup
+from connsift.sources.storage import release, snapshot
 from connsift.sources.tables import read_table
 
 FOLDS = 5
@@ -22,10 +28,15 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "8m"
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a table of long texts, and bound the session's Arrow batches unless it already does."""
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the bytes of the session's Arrow batches, unless it has a setting of its own."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read a table of long texts, with batches that suit them."""
+    bound_batches(spark)
     return read_table(spark, data_dir, name)
 
 
@@ -47,6 +58,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document among those that are a few character edits apart."""
+    return edit_classes(read_texts(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under an attention model and under word counts.
+
+    Both learn from all documents but the fifth that is ``held_out``.
+    """
+    docs, vocabulary = read_texts(spark, data_dir).withColumn("held_out", in_fold(1)), PieceModel.load()
+    counts = count_words(docs.where("NOT held_out"))
+    baseline = unigram_scores(docs, counts)
+    release(counts.table)
+    tokenized = snapshot(with_tokens(docs, vocabulary).select("doc_id", "held_out", text_digest(), "tokens"))
+    model = fit_attention(tokenized.where("NOT held_out").select("doc_id", "tokens"), vocabulary)
+    return join_lookup(score_tokens(tokenized, model).drop("tokens"), baseline, ["digest"]).selectExpr(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        f"{counts.tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document among those that share 85% of their four-word shingles."""
+    return jaccard_classes(read_texts(spark, data_dir), words=4, threshold=0.85).drop("n_rows")
+
+
 def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to SentencePiece ids and decode those again."""
     model = PieceModel.load()
