@@ -7,11 +7,13 @@ and their results are combined in the same way, level by level.
 
 Tasks that each levelled their own share would leave no room for a large group. So the largest groups
 are placed first, and every other task adds the unevenness that they leave, scaled to its share of the
-bytes, as one more partial partition: its ballast.
+bytes, as one more partial partition: its ballast. The small groups come last, and level in the same
+way what the others leave uneven.
 """
 
 import heapq
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -91,19 +93,25 @@ def _summed(subsets: DataFrame) -> DataFrame:
 
 
 def _place_groups(groups: DataFrame, shards: int, fan_in: int) -> DataFrame:
-    """The ``shard`` and first ``slot`` of each group: first of the largest ones, then of all others."""
-    is_large = among_largest(groups, "bytes", fan_in)
-    large = _place(groups.where(is_large), 1, np.zeros(shards), fan_in)
-    loads, taken = np.zeros((2, shards), np.int64)
-    for shard, size, rows in large.groupBy("shard").agg(F.sum("bytes"), F.sum("rows")).collect():
-        loads[shard], taken[shard] = size, rows
-
-    count, size = groups.where(~is_large).selectExpr("count(*)", "coalesce(sum(bytes), 1)").first()
-    # The other groups fill the shards up to this level; a shard that is already above it gets none.
-    level = ((size + np.sort(loads).cumsum()) / np.arange(1, shards + 1)).min()
-    others = _place(groups.where(~is_large), count, (np.minimum(loads, level) - loads.min()) / size, fan_in)
-    shifted = others.select("part", "shard", F.col("slot") + F.get(F.lit(taken), F.col("shard")))
-    return large.select("part", "shard", "slot").union(shifted)
+    """The ``shard`` and first ``slot`` of each group. They take turns by size; the first and last fit a task."""
+    turn = (
+        F.when(among_largest(groups, F.col("bytes"), fan_in), 0)
+        .when(among_largest(groups, 1 / F.col("bytes"), fan_in), 3)
+        .when(2 * F.col("bytes") < (groups.agg(F.avg("bytes")).first()[0] or 0), 2)
+        .otherwise(1)
+    )
+    turns = sorted(groups.groupBy(turn).agg(F.count("*"), F.sum("bytes")).collect()) or [(0, 0, 1)]
+    (loads, taken), placed = np.zeros((2, shards), np.int64), []
+    for number, count, size in turns:
+        # These groups fill the shards up to a level; a shard that is already above it gets none.
+        level = ((size + np.sort(loads).cumsum()) / np.arange(1, shards + 1)).min()
+        ballast = (np.minimum(loads, level) - loads.min()) / size
+        added = _place(groups.where(turn == number), count, ballast, fan_in)
+        placed.append(added.withColumn("slot", F.col("slot") + F.get(F.lit(taken), F.col("shard"))))
+        for shard, load, rows in added.groupBy("shard").agg(F.sum("bytes"), F.sum("rows")).collect():
+            loads[shard] += load
+            taken[shard] += rows
+    return reduce(DataFrame.union, placed).select("part", "shard", "slot")
 
 
 def _place(subsets: DataFrame, parts: int, ballast: np.ndarray, fan_in: int) -> DataFrame:

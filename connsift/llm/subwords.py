@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from connsift.functions.expressions import quoted
-from connsift.llm.batches import flat_bytes, offsets_of, packed, ranges, run_sums, text_of, with_computed
+from connsift.llm.batches import flat_bytes, offsets_of, packed, run_sums, text_of, with_computed
 from connsift.llm.words import SPACE
 
 MODEL_FILE = "piece_bpe_32k.model"

@@ -1,17 +1,18 @@
 """Choosing a bounded number of the largest rows of a table without sorting it."""
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def among_largest(table: DataFrame, column: str, most: int) -> Column:
+def among_largest(table: DataFrame, value: Column, most: int) -> Column:
     """A test that holds for all rows from some positive value up, and for at most ``most`` of them.
 
     Values are counted in sixteen tiers per doubling, so about a thousand counts are collected at most.
     """
-    tier = F.floor(16 * F.log2(column))
+    tier = F.floor(16 * F.log2(value))
     sizes = sorted(table.groupBy(tier).count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
-    return tier > next((number for (number, _), total in zip(sizes, totals) if total > most), -1)
+    return tier > next((number for (number, _), total in zip(sizes, totals) if total > most), -math.inf)

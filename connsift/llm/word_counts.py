@@ -57,7 +57,7 @@ def unigram_scores(
     docs: DataFrame, counts: WordCounts, text: str = "text", broadcast_words: int = BROADCAST_WORDS
 ) -> DataFrame:
     """One row per distinct text: its ``digest``, ``n_tokens``, ``n_known`` and log10 ``base_score``."""
-    frequent = counts.table.where(among_largest(counts.table, "n", broadcast_words)).toArrow()
+    frequent = counts.table.where(among_largest(counts.table, F.col("n"), broadcast_words)).toArrow()
     logs = np.append(np.log10(frequent["n"].to_numpy() + SMOOTHING), 0)
     shared = docs.sparkSession.sparkContext.broadcast((pd.Index(frequent["word"].to_numpy()), logs))
 
