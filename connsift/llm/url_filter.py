@@ -5,21 +5,17 @@ those links are classes of aliases, and a block on any address of a class holds
 for the addresses that a rule explicitly allows.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connsift.functions.expressions import quoted, unused_name
+from connsift.functions.expressions import array_of, quoted, unused_name
 from connsift.functions.expressions import text as literal
 from connsift.llm.components import connected_components
-from connsift.llm.spans import let
 from connsift.operators.joins import join_lookup
-from connsift.sources.storage import snapshot
+from connsift.sources.storage import release, snapshot
 
-# Rules become one expression, which grows with them.
-MAX_RULES = 5_000
+# A rule allows or blocks the paths that start with ``path``, on ``host`` and all its subdomains.
+RULE_SCHEMA = "verdict string, host string, path string"
 
 _PARTS = literal(r"://([^/?#]*)([^?#]*)([^#]*)")
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -27,44 +23,37 @@ _CANONICAL = r"""(?i)<link\b(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*?\shref\
 _REFRESH = r"""(?i)<meta\b(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*?\burl\s*=\s*["']?([^"'\s<>]+)"""
 
 
-class Rule(NamedTuple):
-    """``allow`` or ``block`` for the paths that start with ``path``, on ``host`` and its subdomains."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], links: DataFrame, url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the ``verdict`` and ``blocked_by``.
 
-    ``links`` has two columns of URLs that are the same page; they need not be in ``pages``. Of the rules
-    that fit, the longest decides, and of equally long ones an allow. A URL that no rule fits is blocked
-    if a rule blocks one of its aliases, and ``blocked_by`` then names the least such rule. A URL that
-    is null or lacks ``://`` has an empty host and path, no rule and no aliases, and is allowed.
+    ``rules`` has the columns of ``RULE_SCHEMA`` and may be of any size. A rule with a null in it is
+    ignored, and a verdict other than ``allow`` or ``block`` is an error. Of the rules that fit, the
+    longest decides, and of equally long ones an allow.
+
+    ``links`` has two columns of URLs that are the same page; they need not be in ``pages``. A URL that no
+    rule fits is blocked if a rule blocks one of its aliases, and ``blocked_by`` then names the least such
+    rule. A URL that is null or lacks ``://`` has an empty host and path and no aliases, and is allowed.
     """
-    if len(rules) > MAX_RULES or any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError(f"there may be up to {MAX_RULES} rules, each either 'allow' or 'block'")
-    links = snapshot(links.toDF("source", "target"))
+    page, links = f"string({quoted(url)})", snapshot(links.toDF("source", "target"))
+    urls = pages.selectExpr(f"{page} AS url").union(links.selectExpr("explode(array(source, target))"))
+    ruled = snapshot(_deciding_rules(urls, rules))
     aliases = connected_components(links.selectExpr(_address("source"), _address("target")))
-    ends = links.selectExpr("explode(array(source, target)) AS url")
-    ruled = ends.selectExpr(f"{_address('url')} AS node", f"{_best_rule('url', rules)} AS best")
-    sources = join_lookup(ruled.where("best.verdict = 'block'"), aliases, ["node"]).dropna(subset="component")
-    blocked = snapshot(sources.groupBy("component").agg(F.min("best.rule").alias("cause")))
-
-    address, cause, best = (unused_name(name, pages.columns) for name in ("address", "cause", "best"))
-    reached = snapshot(join_lookup(aliases, blocked, ["component"]).dropna().select("node", "cause"))
-    page = f"string({quoted(url)})"
-    keyed = pages.withColumns({address: F.expr(_address(page)), best: F.expr(_best_rule(page, rules))})
+    blocked = ruled.where("best.verdict = 'block'").selectExpr(f"{_address('url')} AS node", "best.rule")
+    causes = join_lookup(blocked, aliases, ["node"]).dropna().groupBy("component").agg(F.min("rule").alias("cause"))
+    reached = snapshot(join_lookup(aliases, snapshot(causes), ["component"]).dropna().select("node", "cause"))
+    release(links)
+
+    key, best, address, cause = (unused_name(name, pages.columns) for name in ("url", "best", "address", "cause"))
+    keyed = pages.withColumns({key: F.expr(page), address: F.expr(_address(page))})
+    judged = join_lookup(join_lookup(keyed, ruled.toDF(key, best), [key]), reached.toDF(address, cause), [address])
     columns = {
-        "host": _host(page),
-        "path": _part(page, 2),
+        "host": _host(key),
+        "path": _part(key, 2),
         "rule": f"{best}.rule",
         "verdict": f"coalesce({best}.verdict, IF({cause} IS NULL, 'allow', 'block'))",
         "blocked_by": f"IF({best} IS NULL, {cause}, NULL)",
     }
-    judged = join_lookup(keyed, reached.toDF(address, cause), [address])
-    return judged.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(address, cause, best)
+    return judged.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop(key, best, address, cause)
 
 
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -104,13 +93,13 @@ def _address(url: str) -> str:
     return f"IF({_part(url, 1)} = '', NULL, {address})"
 
 
-def _best_rule(url: str, rules: Sequence[Rule]) -> str:
-    """A struct of the deciding ``rule`` and its ``verdict``, or null."""
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule))
-    branches = " ".join(
-        f"WHEN endswith(_host, {literal('.' + rule.host)}) AND startswith(_path, {literal(rule.path)}) "
-        f"THEN named_struct('rule', {literal(rule.host + rule.path)}, 'verdict', '{rule.verdict}')"
-        for rule in ranked
-    )
-    best = f"CASE {branches} END" if rules else "CAST(NULL AS struct<rule: string, verdict: string>)"
-    return let("_host", f"concat('.', {_host(url)})", let("_path", _part(url, 2), best))
+def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct ``url`` that a rule fits, with the ``best`` one. A host is looked up by all its endings."""
+    checked = "IF(verdict IN ('allow', 'block'), verdict, raise_error('unknown verdict: ' || verdict)) AS verdict"
+    rules = snapshot(rules.select("verdict", "host", "path").dropna().selectExpr(checked, "host", "path"))
+    labels = rules.selectExpr("coalesce(max(size(split(host, '[.]'))), 1)").first()[0]
+    endings = array_of(f"substring_index(whole_host, '.', -{count})" for count in range(1, labels + 1))
+    parts = urls.selectExpr("url", f"{_host('url')} AS whole_host", f"{_part('url', 2)} AS whole_path")
+    fitting = join_lookup(parts.withColumn("host", F.expr(f"explode(array_distinct({endings}))")), rules, ["host"])
+    best = F.expr("min(struct(-length(host || path) AS rank, verdict, host || path AS rule)) AS best")
+    return fitting.where("whole_host != '' AND startswith(whole_path, path)").groupBy("url").agg(best)

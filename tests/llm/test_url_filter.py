@@ -3,16 +3,18 @@ import random
 from pyspark.sql import functions as F
 
 from connsift.llm.components import connected_components
-from connsift.llm.url_filter import Rule, declared_links, judge_urls
+from connsift.llm.url_filter import RULE_SCHEMA, declared_links, judge_urls
 from connsift.sources.tables import small_table
 from tests.llm.texts import in_order, least_reachable, plan_of
 
 RULES = [
-    Rule("allow", "example"),
-    Rule("block", "bad.example"),
-    Rule("allow", "bad.example", "/ok/"),
-    Rule("block", "tie.test"),
-    Rule("allow", "tie.test"),
+    ("allow", "example", "/"),
+    ("block", "bad.example", "/"),
+    ("block", "bad.example", "/"),
+    ("allow", "bad.example", "/ok/"),
+    ("block", "tie.test", "/"),
+    ("allow", "tie.test", "/"),
+    ("block", None, "/"),
 ]
 LINKS = "source string, target string"
 
@@ -20,7 +22,7 @@ LINKS = "source string, target string"
 def judged(spark, urls, links=(), rules=RULES):
     pages = small_table(spark, enumerate(urls), "page_id long, url string")
     clashing = pages.withColumns({"verdict": F.lit(1), "_address": F.lit(2), "node": F.lit(3)})
-    return judge_urls(clashing, rules, small_table(spark, links, LINKS))
+    return judge_urls(clashing, small_table(spark, rules, RULE_SCHEMA), small_table(spark, links, LINKS))
 
 
 def test_parts_and_the_longest_rule(spark):
@@ -42,7 +44,7 @@ def test_parts_and_the_longest_rule(spark):
     assert "Python" not in plan_of(table)
 
 
-def test_a_block_reaches_all_aliases_but_the_allowed_ones(spark):
+def test_a_block_reaches_all_aliases_but_the_allowed_ones(spark, as_if_large):
     links = [
         ("http://a.test/1", "http://good.example/"),
         ("https://good.example/#top", "http://hop.test"),
