@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +22,10 @@ from connsift.llm.batches import text_of, with_computed
 THRESHOLD = 0.5
 # What is left of a score that is passed into or out of a layout box.
 DECAY = 0.3
-# The factor for a path in an article element, and again for one near the page's title.
+# The factor for a path in an article element, and again for one beside the title or with the lead: the
+# first block of this length after the title.
 BONUS = 3.0
+LEAD_LENGTH = 80
 # A block with a larger share of its text in links is a menu entry; its path ends in "a".
 MAX_LINK_SHARE = 0.6
 
@@ -47,6 +50,7 @@ FURNITURE_WORDS = frozenset({
 # For a start tag, the open elements that it ends, innermost first, though their end tags are left out.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS["tr"] = ("td", "th", "tr")
+_BLOCK_TAGS = TEXT_TAGS | BOX_TAGS | FURNITURE_TAGS
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _UNREAD = "script|style|title|noscript|template|textarea|select|button|iframe|svg"
@@ -63,12 +67,26 @@ _HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*
 _PUNCTUATION = ".,;:!?。，、،।"
 
 
+@dataclass(eq=False)
+class Element:
+    """A block-level element. It is ``titled`` if an ``h1`` lies in it."""
+
+    parent: "Element | None"
+    tag: str
+    attributes: str = ""
+    titled: bool = False
+
+
 @dataclass(eq=False)
 class Path:
-    """A path of tags, with the totals of the blocks that lie directly under it."""
+    """A path of tags, with the totals of the blocks that lie directly under it.
+
+    Elements of one tag are told apart by the words in their class, id and role, and by holding the title.
+    """
 
     parent: "Path | None"
     tag: str
+    titled: bool
     names: frozenset[str] = frozenset()
     hidden: bool = False
     blocks: int = 0
@@ -97,56 +115,79 @@ def extract_main_text(pages: DataFrame, source: str = "html", threshold: float =
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
-    paths, blocks = _read(page)
+    paths, blocks = _aggregate(*_read(page))
     _mark_furniture(paths)
-    _fuse(paths)
+    after_title = dropwhile(lambda block: block[0].tag != "h1" or block[0].furniture, blocks)
+    leads = (path for path, text in after_title if len(text) >= LEAD_LENGTH and path.tag != "h1")
+    _fuse(paths, next((path for path in leads if not path.furniture), None))
     needed = threshold * max(path.score for path in paths)
     _smooth(paths)
     return "\n".join(text for path, text in blocks if path.score >= needed > 0 and not path.furniture)
 
 
-def _read(page: str) -> tuple[list[Path], list[tuple[Path, str]]]:
-    """The paths of a page, parents first, and its blocks. Inline elements do not end a block."""
-    here = Path(None, "body")
-    paths, blocks, opened = {None: here}, [], Counter()
-    parts, linked, in_link, position = [], 0, False, 0
+def _read(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """The elements and the text blocks of a page, in page order. Inline elements do not end a block."""
+    here = Element(None, "body")
+    elements, blocks, opened = [here], [], Counter()
+    parts, linked, in_link, after_break, position = [], 0, False, False, 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             parts.append(html.unescape(page[position : markup.start()]))
             linked += len(parts[-1].strip()) if in_link else 0
+            after_break = after_break and parts[-1].isspace()
         position, tag = markup.end(), (markup["tag"] or "").lower()
-        is_block = tag in TEXT_TAGS or tag in BOX_TAGS or tag in FURNITURE_TAGS
         if tag == "a":
             in_link = "href" in markup["attributes"].lower()
-        elif tag == "br":
+        elif tag == "br" and not after_break:
             parts.append(" ")
-        elif parts and (is_block or tag == "hr" or not markup[0]):
+            after_break = True
+        elif parts and (tag in _BLOCK_TAGS or tag in ("br", "hr") or not markup[0]):
             if text := " ".join("".join(parts).split()):
                 is_link = linked > MAX_LINK_SHARE * len(text) and here.tag != "h1"
-                leaf = _child(paths, here, "a") if is_link else here
-                blocks.append((leaf, text))
-                leaf.blocks += 1
-                leaf.length += len(text)
-                leaf.marks += sum(map(text.count, _PUNCTUATION))
+                elements += [Element(here, "a")] if is_link else []
+                blocks.append((elements[-1] if is_link else here, text))
                 in_link = False
             parts, linked = [], 0
-        if is_block and markup["closing"]:
-            remaining = opened[tag] - 1
-            while opened[tag] > remaining >= 0:
-                opened[here.tag] -= 1
-                here = here.parent
-        elif is_block:
-            for ended in ("p", *_ENDS.get(tag, ())):
-                if here.tag == ended or here.tag in HEADINGS:
-                    opened[here.tag] -= 1
-                    here = here.parent
-            here = _child(paths, here, tag, *_describe(tag, markup["attributes"]))
-            opened[tag] += 1
-    return list(paths.values()), blocks
-
-
-def _child(paths: dict, *step) -> Path:
-    return paths.get(step) or paths.setdefault(step, Path(*step))
+        if tag in _BLOCK_TAGS:
+            here = _close(here, tag, opened) if markup["closing"] else _open(here, tag, markup["attributes"], opened)
+            elements += [] if markup["closing"] else [here]
+    return elements, blocks
+
+
+def _open(here: Element, tag: str, attributes: str, opened: Counter) -> Element:
+    for ended in ("p", *_ENDS.get(tag, ())):
+        if here.tag == ended or here.tag in HEADINGS:
+            here = _close(here, here.tag, opened)
+    around = here if tag == "h1" else None
+    while around and not around.titled:
+        around.titled, around = True, around.parent
+    opened[tag] += 1
+    return Element(here, tag, attributes)
+
+
+def _close(here: Element, tag: str, opened: Counter) -> Element:
+    """Leave the innermost element with this tag, if one is open, and all that are open inside it."""
+    remaining = opened[tag] - 1
+    while opened[tag] > remaining >= 0:
+        opened[here.tag] -= 1
+        here = here.parent
+    return here
+
+
+def _aggregate(
+    elements: list[Element], blocks: list[tuple[Element, str]]
+) -> tuple[list[Path], list[tuple[Path, str]]]:
+    """The distinct paths with their totals, parents first, and each block with its path."""
+    paths, path_of = {}, {None: None}
+    for element in elements:
+        step = path_of[element.parent], element.tag, element.titled, *_describe(element.tag, element.attributes)
+        path_of[element] = paths.get(step) or paths.setdefault(step, Path(*step))
+    placed = [(path_of[element], text) for element, text in blocks]
+    for path, text in placed:
+        path.blocks += 1
+        path.length += len(text)
+        path.marks += sum(map(text.count, _PUNCTUATION))
+    return list(paths.values()), placed
 
 
 def _describe(tag: str, attributes: str) -> tuple[frozenset[str], bool]:
@@ -168,24 +209,23 @@ def _mark_furniture(paths: list[Path]) -> None:
     for path in paths[1:]:
         signs = (path.names & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
         # A box around the whole article may be named after its neighbour, as in "has-sidebar".
-        titled = "h1" in path.tags_below
         holds_most = "p" in path.tags_below and 2 * path.length_below > paths[0].length_below
-        wraps_article = "main" in path.tags_below or (titled and holds_most and path.tag != "header")
-        heads_article = signs == {"header"} and titled and path.parent.in_article
+        wraps_article = "main" in path.tags_below or (path.titled and holds_most and path.tag != "header")
+        heads_article = signs == {"header"} and path.titled and path.parent.in_article
         declared = bool(signs) and not wraps_article and not heads_article
-        is_byline = path.parent.tag == "header" and path.tag not in HEADINGS and not titled
+        is_byline = path.parent.tag == "header" and path.tag not in HEADINGS and not path.titled
         path.furniture = path.parent.furniture or path.hidden or declared or is_byline or path.tag == "a"
         path.in_article = path.parent.in_article or path.tag in ("article", "main")
 
 
-def _fuse(paths: list[Path]) -> None:
+def _fuse(paths: list[Path], lead: Path | None) -> None:
     """Score each path by its text and its punctuation, both in all and per block."""
     for path in paths:
         if path.blocks and not path.furniture:
             length, marks = path.length, path.marks + 1
             text_ratio, mark_ratio = length / path.blocks, marks / path.blocks
             box = path.parent or path
-            near_title = any(up and up.parent and "h1" in up.tags_below for up in (box, box.parent))
+            near_title = path is lead or (box.titled and (box.parent is not None or path.tag in TEXT_TAGS))
             fused = math.sqrt(length * text_ratio) * (marks * mark_ratio) ** 0.125
             path.score = fused * BONUS ** (path.in_article + near_title)
 
@@ -199,9 +239,11 @@ def _smooth(paths: list[Path]) -> None:
         path.parent.score = max(path.parent.score, path.score * (1 if is_paragraph or is_open else DECAY))
     for path in paths[1:]:
         is_plain = not path.names and path.tag != "article" and path.parent.in_article
-        is_title = path.tag == "h1" or ("h1" in path.tags_below and path.parent.in_article)
-        if is_title and path.parent.parent:
-            passed = 1 / DECAY if path.tag == "h1" else 1
+        if path.tag == "h1":
+            # A title often stands outside the box that holds the paragraphs.
+            passed = 1 / DECAY
+        elif is_plain or (path.titled and path.parent.in_article) or (path.tag in TEXT_TAGS and not path.names):
+            passed = 1
         else:
-            passed = 1 if is_plain or (path.tag in TEXT_TAGS and not path.names) else DECAY
+            passed = DECAY
         path.score = max(path.score, path.parent.score * passed)

@@ -31,6 +31,9 @@ LAYOUTS = {
     "sections": f"""<article><h1>Flood</h1><section><p>{ONE}</p></section>
         <section><h2>Yes.</h2><p>{TWO}</p></section><p hidden>{ONE}</p></article><!-- <p>{TWO} -->""",
     "inside a form": f"<form action='a>b'><div><h1>Flood</h1>{BODY}</div><div class=footer>Bye, now.</div></form>",
+    "no names at all": f"""<div><div>{LINKS}</div><div><h1>Flood</h1>{BODY}</div><div>{CHATTER}</div>
+        <div><p>&copy; Somebody</p></div></div>""",
+    "line breaks": f"<div>{LINKS}</div><div><h1>Flood</h1><div>{ONE}<br><br>Yes.<br> <br/>{TWO}</div></div>",
     "bare": f"<H1>Flood</H1>{BODY}",
 }
 
