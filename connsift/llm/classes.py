@@ -6,6 +6,7 @@ tiles returns only the links that span the classes it finds, at most one per doc
 
 Neighbouring tiles meet first. That settles small blocks, and joins most of a huge group of near copies
 into one class at linear cost. Then only the documents outside a block's largest class meet every tile.
+Where those are many, the block is a long chain of different texts, and the same is done key by key.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,8 @@ from connsift.sources.storage import release, snapshot
 # A tile holds about this many documents, or fewer if their content passes this many bytes.
 TILE_ROWS = 512
 TILE_BYTES = 8 << 20
+# A block with more tiles than this outside its largest class is taken apart into the holders of each key.
+MAX_REST_TILES = 64
 # In a ring of up to this many tiles, all are neighbours.
 _FULL_RING = 3
 
@@ -38,12 +41,13 @@ def similarity_classes(
     ``candidate_keys`` turns such rows into ``doc_id`` and ``key``, so that similar ones share a key.
     ``label`` gives each of some contents the index of one content that stands for its class.
     """
-    kept = (F.first(name).alias(name) for name in ("content", "bytes"))
-    originals = snapshot(items.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), _count("copies"), *kept))
+    kept = "min(doc_id) AS doc_id", "count(*) AS copies", "first(content) AS content", "first(bytes) AS bytes"
+    originals = snapshot(items.groupBy("digest").agg(*map(F.expr, kept)))
     copied = snapshot(originals.where("copies > 1").selectExpr("digest", "doc_id AS original"))
     copies = join_lookup(items.select("doc_id", "digest"), copied, ["digest"]).drop("digest")
 
-    blocks = _blocks(candidate_keys(originals))
+    postings = snapshot(candidate_keys(originals))
+    blocks = _blocks(postings)
     load = F.greatest("bytes", F.lit(TILE_BYTES // tile_rows)).alias("load")
     members = join_lookup(originals.select("doc_id", "content", load), blocks, ["doc_id"]).dropna(subset="block")
     sizes = snapshot(members.groupBy("block").agg(F.expr(f"ceil(sum(load) / {TILE_BYTES}) AS tiles")))
@@ -52,10 +56,9 @@ def similarity_classes(
     classes = connected_components(copies.union(_links(tiled, neighbours, label)))
 
     if not sizes.where(f"tiles > {_FULL_RING}").isEmpty():
-        retiled = _around_largest_class(tiled.where(f"tiles > {_FULL_RING}"), classes)
-        unmet = "sequence(0L, IF(tile < rest_tiles, rest_tiles + core_tiles, rest_tiles) - 1)"
-        classes = connected_components(classes.union(_links(retiled, unmet, label)))
-    release(originals, copied, sizes)
+        large = tiled.where(f"tiles > {_FULL_RING}").drop("tiles", "tile")
+        classes = connected_components(classes.union(_remaining_links(large, classes, postings, label)))
+    release(originals, copied, postings, sizes)
     return classes.toDF("doc_id", "component_id")
 
 
@@ -65,33 +68,37 @@ def unite(labels: np.ndarray, first: int, second: int) -> None:
     labels[labels == high] = low
 
 
-def _count(name: str):
-    return F.count("*").alias(name)
-
-
 def _blocks(postings: DataFrame) -> DataFrame:
     """The ``block`` of each document that shares a key. A key links its documents to its first only."""
-    postings = snapshot(postings)
-    holders = postings.groupBy("key").agg(F.min("doc_id").alias("first"), _count("holders"))
+    holders = postings.groupBy("key").agg(F.min("doc_id").alias("first"), F.expr("count(*) AS holders"))
     firsts = snapshot(holders.where("holders > 1").drop("holders"))
     blocks = connected_components(join_lookup(postings, firsts, ["key"]).select("doc_id", "first"))
-    release(postings, firsts)
+    release(firsts)
     return blocks.toDF("doc_id", "block")
 
 
-def _around_largest_class(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Tile blocks anew: first ``rest_tiles``, then ``core_tiles`` that hold the largest class."""
+def _remaining_links(
+    members: DataFrame, classes: DataFrame, postings: DataFrame | None, label: Callable[[pa.Array], np.ndarray]
+) -> DataFrame:
+    """Tile blocks anew, the largest class apart from the rest, and let the rest meet every tile."""
     classed = join_lookup(members, classes.toDF("doc_id", "class"), ["doc_id"])
     classed = classed.withColumn("class", F.coalesce("class", "doc_id"))
     loads = classed.groupBy("block", "class").agg(F.sum("load").alias("load"))
-    cores = loads.groupBy("block").agg(
-        F.expr("max_by(class, load) AS core"),
-        F.expr(f"ceil(max(load) / {TILE_BYTES}) AS core_tiles"),
-        F.expr(f"ceil((sum(load) - max(load)) / {TILE_BYTES}) AS rest_tiles"),
+    cores = snapshot(
+        loads.groupBy("block").agg(
+            F.expr("max_by(class, load) AS core"),
+            F.expr(f"ceil(max(load) / {TILE_BYTES}) AS core_tiles"),
+            F.expr(f"ceil((sum(load) - max(load)) / {TILE_BYTES}) AS rest_tiles"),
+        )
     )
-    mark = "xxhash64(doc_id)"
-    tile = f"IF(class = core, rest_tiles + pmod({mark}, core_tiles), pmod({mark}, rest_tiles))"
-    return join_lookup(classed, snapshot(cores), ["block"]).where("rest_tiles > 0").withColumn("tile", F.expr(tile))
+    tile = "IF(class = core, rest_tiles + pmod(xxhash64(doc_id), core_tiles), pmod(xxhash64(doc_id), rest_tiles))"
+    tiled = join_lookup(classed, cores, ["block"]).where("rest_tiles > 0").withColumn("tile", F.expr(tile))
+    partners = "sequence(0L, IF(class = core, rest_tiles, rest_tiles + core_tiles) - 1)"
+    sprawls = F.col("rest_tiles") > MAX_REST_TILES
+    if postings is None or cores.where(sprawls).isEmpty():
+        return _links(tiled, partners, label)
+    by_key = tiled.where(sprawls).select("doc_id", "content", "load").join(postings.toDF("doc_id", "block"), "doc_id")
+    return _links(tiled.where(~sprawls), partners, label).union(_remaining_links(by_key, classes, None, label))
 
 
 def _links(tiled: DataFrame, partners: str, label: Callable[[pa.Array], np.ndarray]) -> DataFrame:

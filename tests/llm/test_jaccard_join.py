@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from connsift.llm import signature_tree
+from connsift.llm import classes, signature_tree
 from connsift.llm.batches import offsets_of
 from connsift.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from connsift.sources.tables import small_table
@@ -38,10 +38,10 @@ def drifting_family(seed, size, length):
 
 def assert_as_brute_force(spark, texts, **options):
     sets = [shingles_of(text, 4) for text in texts]
-    classes = slow_classes(sets, Fraction(85, 100))
+    expected = slow_classes(sets, Fraction(85, 100))
     rows = in_order(jaccard_classes(table_of(spark, texts), 4, 0.85, **options))
-    assert [row[:3] for row in rows] == [(number, len(own), classes[number]) for number, own in enumerate(sets)]
-    assert 1 < len(set(classes.values())) < len(set(texts))
+    assert [row[:3] for row in rows] == [(number, len(own), expected[number]) for number, own in enumerate(sets)]
+    assert 1 < len(set(expected.values())) < len(set(texts))
 
 
 def assert_tree_finds_all_links(sets, threshold):
@@ -82,6 +82,11 @@ def test_a_large_group_is_tiled_and_lookups_are_shuffled(spark, as_if_large):
     assert_as_brute_force(spark, drifting_family(1, 120, 60), tile_rows=8)
 
 
+def test_a_chain_of_different_texts_is_compared_key_by_key(spark, monkeypatch):
+    monkeypatch.setattr(classes, "MAX_REST_TILES", 6)
+    assert_as_brute_force(spark, drifting_family(2, 150, 50) + drifting_family(3, 20, 200), tile_rows=4)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second = prose(1, 50), prose(2, 50)
     rows = [(None, first), (None, first), (9, first), (5, first), (5, first), (7, second), (7, "z"), (8, "z"), (3, None)]
