@@ -25,11 +25,15 @@ def estimated_bytes(table: DataFrame) -> int:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the columns of the ``lookup`` row with the same keys, or nulls. Null matches null.
 
-    A small lookup table is broadcast, and ``rows`` stay where they are. A large one is joined by
-    a shuffle in which the keys that hold many of ``rows`` are salted, and only those.
+    A small lookup table is broadcast, and ``rows`` stay where they are; else see :func:`join_salted`.
     """
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return _left_join(rows, F.broadcast(lookup), on)
+    return join_salted(rows, lookup, on)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like :func:`join_lookup`, by a shuffle in which only the keys that hold many ``rows`` are salted."""
     salt = unused_name("salt", [*rows.columns, *lookup.columns])
     if rows.isStreaming:
         # A stream cannot be counted ahead, so any of its keys may be hot.
