@@ -1,9 +1,9 @@
-"""A class-weighted random forest whose training rows and trees both stay distributed.
+"""A class-weighted random forest that is grown the same way from any number of rows.
 
-It follows PLANET (Panda et al., VLDB 2009). Nodes with many rows are split level by level with
-Spark aggregations (``crown``). Once a node is small enough, its rows are shuffled to one task,
-which grows the rest of the tree there (``training``). The result is a table with one row per node,
-which is broadcast for scoring only if it is small (``model``).
+It learns from at most ``ForestSettings.max_rows`` labelled rows, drawn by class from all that are
+offered. Their bags are shuffled to tasks, each of which grows some whole trees (``training``). The
+result is a table with one row per node. It goes to the scored rows in blocks of trees, so those are
+never shuffled, however many there are (``model``).
 
 MLlib's forest does not fit these jobs: it hides its bags, so it has no out-of-bag estimate, it
 cannot score with its first n trees, and it keeps every node in one process.
@@ -11,7 +11,7 @@ cannot score with its first n trees, and it keeps every node in one process.
 
 from pyspark import cloudpickle
 
-from connsift.operators.forest import codes, subtrees, walking
+from connsift.operators.forest import codes, growing, walking
 from connsift.operators.forest.model import Forest
 from connsift.operators.forest.settings import ForestSettings
 from connsift.operators.forest.training import TrainingSet, fit_forest
@@ -19,5 +19,5 @@ from connsift.operators.forest.training import TrainingSet, fit_forest
 __all__ = ["Forest", "ForestSettings", "TrainingSet", "fit_forest"]
 
 # What runs inside tasks is sent along with them, so executors need not have this package installed.
-for _module in (codes, subtrees, walking):
+for _module in (codes, growing, walking):
     cloudpickle.register_pickle_by_value(_module)

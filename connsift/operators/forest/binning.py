@@ -1,6 +1,6 @@
 """What a forest knows about its input: the feature order, the medians and the edges of bins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,21 +8,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connsift.functions.expressions import array_of, quoted
+from connsift.functions.expressions import array_of, finite, quoted
 from connsift.operators.cleaning import require_columns
-from connsift.operators.counting import value_counts
 from connsift.operators.encoding import POSITIONS
 from connsift.operators.forest.codes import BINS, to_bins
-from connsift.operators.quantiles import MEDIAN, ranked_values
-from connsift.sources.storage import snapshot
+from connsift.operators.quantiles import median_of, ranked_values
+from connsift.sources.storage import release, snapshot
 
-# With more values than bins, half of the edges divide the rows evenly and half divide the distinct
-# values evenly. The latter keep the rare values of a mostly constant feature apart.
-_HALF = BINS // 2
-_EDGE_FOLLOWS = f"""
-    kinds_total <= {BINS}
-    OR {_HALF} * rows_through div rows_total > {_HALF} * (rows_through - row_count) div rows_total
-    OR {_HALF} * kinds_through div kinds_total > {_HALF} * (kinds_through - 1) div kinds_total"""
+
+def _edge_follows(bins: int) -> str:
+    """With more values than bins, half of the edges divide the rows evenly and half divide the distinct
+    values evenly. The latter keep the rare values of a mostly constant feature apart.
+    """
+    half = bins // 2
+    return f"""kinds_total <= {bins}
+        OR {half} * rows_through div rows_total > {half} * (rows_through - row_count) div rows_total
+        OR {half} * kinds_through div kinds_total > {half} * (kinds_through - 1) div kinds_total"""
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,41 @@ class Binning:
     edges: list[list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], indicators: int) -> "Binning":
-        """Take exact medians and edges, midway between neighbouring values, from one count table."""
-        edge = f"IF({_EDGE_FOLLOWS}, value / 2 + next_value / 2, NULL)"
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        indicators: int,
+        bins: int = BINS,
+        origins: Mapping[str, str] | None = None,
+    ) -> "Binning":
+        """Take exact medians and edges, midway between neighbouring values, from one count table.
+
+        ``origins`` names the column that a feature is an increasing function of. Features of the same
+        origin order the rows alike, so they are counted together.
+        """
+        families = {}
+        for name in features:
+            families.setdefault((origins or {}).get(name, name), []).append(name)
+        members = list(families.values())
+        places = range(max(map(len, members)))
+        cells = (array_of(f"double({quoted(own[place % len(own)])})" for place in places) for own in members)
+        counts = snapshot(
+            rows.selectExpr(f"posexplode({array_of(cells)}) AS (feature, cell)")
+            .groupBy("feature", *(F.expr(f"{finite(f'cell[{place}]')} AS v{place}") for place in places))
+            .count()
+            .dropna()
+            .selectExpr("feature", f"{array_of(f'v{place}' for place in places)} AS value", "count AS row_count")
+        )
         summaries = (
-            ranked_values(snapshot(value_counts(rows, features)))
-            .groupBy("feature")
-            .agg(F.expr(MEDIAN), F.expr(f"sort_array(collect_list({edge}))"))
+            f"""struct({median_of(f"value[{place}]")}, sort_array(collect_list(
+                IF({_edge_follows(bins)}, value[{place}] / 2 + next_value[{place}] / 2, NULL))))"""
+            for place in places
         )
-        found = {name: (median, edges) for name, median, edges in summaries.collect()}
+        found = {}
+        for family, own in ranked_values(counts).groupBy("feature").agg(F.expr(array_of(summaries))).collect():
+            found.update(zip(members[family], own))
+        release(counts)
         medians, edges = zip(*(found.get(name, (None, [])) for name in features))
         return cls(list(features), indicators, list(medians), list(edges))
 

@@ -43,15 +43,27 @@ def to_bins(values: pa.ListArray, medians: list[float], edges: list[np.ndarray])
 
 def to_codes(bins: pa.BinaryArray, positions: pa.ListArray, numbers: int, width: int) -> np.ndarray:
     """A matrix of the bins of ``numbers`` features, then indicators that are 1 at ``positions``."""
-    fixed = bins.cast(pa.binary(numbers))
-    data = np.frombuffer(fixed.buffers()[1], np.int8, len(fixed) * numbers, fixed.offset * numbers)
-    codes = np.zeros((len(fixed), width), np.int8)
-    codes[:, :numbers] = data.reshape(-1, numbers)
+    codes = padded_bins(bins, numbers, width)
     rows = np.repeat(np.arange(len(codes)), positions.value_lengths().to_numpy())
     codes[rows, numbers + positions.flatten().to_numpy()] = 1
     return codes
 
 
+def padded_bins(bins: pa.BinaryArray, numbers: int, width: int) -> np.ndarray:
+    """A matrix of the bins of ``numbers`` features, then zeros."""
+    fixed = bins.cast(pa.binary(numbers))
+    data = np.frombuffer(fixed.buffers()[1], np.int8, len(fixed) * numbers, fixed.offset * numbers)
+    return np.pad(data.reshape(-1, numbers), ((0, 0), (0, width - numbers)))
+
+
+def active_features(positions: pa.ListArray, numbers: int) -> np.ndarray:
+    """A column per row with the feature numbers of its indicators that are 1, filled up with -1."""
+    counts = positions.value_lengths().to_numpy()
+    active = np.full((len(counts), counts.max(initial=0)), -1, np.int32)
+    active[np.arange(active.shape[1]) < counts[:, None]] = numbers + positions.flatten().to_numpy()
+    return active.T.copy()
+
+
 def code_chunks(
     bins: pa.BinaryArray, positions: pa.ListArray, numbers: int, width: int
 ) -> Iterator[tuple[slice, np.ndarray]]:

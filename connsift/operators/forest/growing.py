@@ -1,4 +1,4 @@
-"""Growing the subtree of one node inside a task, from that node's bounded number of rows."""
+"""Growing one tree inside a task, from the bounded number of rows in its bag."""
 
 from typing import NamedTuple
 
@@ -11,13 +11,35 @@ LEAF_VOTES = 1 << 20
 
 
 class Sample(NamedTuple):
-    """Rows of a bag: their codes, their classes and how often the bag drew each."""
+    """Some rows: their codes, their classes and how often their bag drew each."""
 
     codes: np.ndarray
     class_no: np.ndarray
     draws: np.ndarray
 
 
+class Bag(NamedTuple):
+    """The rows of a bag. Indicators stay sparse, so its size does not depend on the vocabulary.
+
+    ``bins`` has a column per numeric feature, then one of zeros. ``active`` lists the indicators that are 1.
+    """
+
+    bins: np.ndarray
+    active: np.ndarray
+    class_no: np.ndarray
+    draws: np.ndarray
+
+    def codes(self, rows: np.ndarray, place: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Each row's codes for the features that ``features`` lists at the row's ``place``."""
+        width = self.bins.shape[1]
+        columns = np.minimum(features, width - 1).take(place, axis=0)
+        codes = self.bins.take(columns + (rows * width)[:, None], mode="wrap")
+        wanted = features.astype(np.int32).take(place, axis=0)
+        for active in self.active:
+            codes |= (wanted == active.take(rows)[:, None]).view(np.int8)
+        return codes
+
+
 class Rules(NamedTuple):
     """What one draw of each class weighs, how many features a node tries, and when growth ends."""
 
@@ -28,28 +50,28 @@ class Rules(NamedTuple):
     min_split_rows: int
 
 
-def splittable_features(sample: Sample, rules: Rules) -> np.ndarray:
+def splittable_features(bag: Bag, rules: Rules) -> np.ndarray:
     """The features on which enough rows differ from the lowest code to fill a leaf."""
-    varied = np.count_nonzero(sample.codes > sample.codes.min(axis=0), axis=0)
-    return np.flatnonzero(varied >= rules.min_leaf_rows)
+    numbers = np.count_nonzero(bag.bins > bag.bins.min(axis=0), axis=0)
+    indicators, ones = np.unique(bag.active[bag.active >= 0], return_counts=True)
+    varied = (ones >= rules.min_leaf_rows) & (ones < len(bag.bins))
+    return np.concatenate([np.flatnonzero(numbers >= rules.min_leaf_rows), indicators[varied]])
 
 
-def grow(
-    sample: Sample, root: int, features: np.ndarray, rules: Rules, rng: np.random.Generator
-) -> dict[str, np.ndarray]:
-    """The columns of all nodes from ``root`` down, which split on random ones of ``features``.
+def grow(bag: Bag, features: np.ndarray, rules: Rules, rng: np.random.Generator) -> dict[str, np.ndarray]:
+    """The columns of all nodes of a tree, which split on random ones of ``features``.
 
     All nodes of a level are handled at once: ``rows`` are the rows that have not reached a leaf,
     and ``place`` is the index of each one's node within the level.
     """
-    classes, width = len(rules.weights), sample.codes.shape[1]
-    rows = np.arange(len(sample.codes))
+    classes = len(rules.weights)
+    rows = np.arange(len(bag.bins))
     place = np.zeros_like(rows)
-    nodes = np.array([root])
+    nodes = np.array([1])
     levels = []
     while len(nodes):
-        slots = place * classes + sample.class_no[rows]
-        totals = np.bincount(slots, sample.draws[rows], len(nodes) * classes).reshape(-1, classes)
+        slots = place * classes + bag.class_no[rows]
+        totals = np.bincount(slots, bag.draws[rows], len(nodes) * classes).reshape(-1, classes)
         sizes = np.bincount(place, minlength=len(nodes))
         feature = np.full(len(nodes), LEAF, np.int32)
         cut, decrease = np.zeros(len(nodes), np.int8), np.zeros(len(nodes))
@@ -58,8 +80,7 @@ def grow(
         if mixed.any() and len(features) and nodes[0] < 2**rules.max_depth:
             rows, place = _rows_of(mixed, rows, place)
             tried = features[rng.random((len(nodes), len(features))).argsort()[:, : rules.tries]]
-            seen = sample.codes.take(tried.take(place, axis=0) + (rows * width)[:, None], mode="wrap")
-            trial = Sample(seen, sample.class_no[rows], sample.draws[rows])
+            trial = Sample(bag.codes(rows, place, tried), bag.class_no[rows], bag.draws[rows])
             split, best_try, best_cut, best_decrease = _best_splits(trial, place, totals, sizes, rules)
             feature[split], cut[split], decrease[split] = tried[split, best_try], best_cut, best_decrease
 
@@ -69,7 +90,7 @@ def grow(
         levels.append({"node": nodes, "feature": feature, "cut": cut, "decrease": decrease, "votes": votes})
 
         rows, place = _rows_of(inner, rows, place)
-        goes_right = sample.codes.take(rows * width + feature[place]) > cut[place]
+        goes_right = bag.codes(rows, place, feature[:, None])[:, 0] > cut[place]
         place = (2 * inner.cumsum() - 2)[place] + goes_right
         nodes = (2 * nodes[inner, None] + (0, 1)).ravel()
     return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}

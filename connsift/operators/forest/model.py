@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,26 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connsift.functions.decisions import top_class
-from connsift.functions.expressions import array_of, quoted
+from connsift.functions.expressions import quoted
 from connsift.operators.counting import class_columns
 from connsift.operators.forest.binning import Binning
 from connsift.operators.forest.codes import LEAF, as_lists, as_matrix, code_chunks
-from connsift.operators.forest.crown import Crown
 from connsift.operators.forest.settings import ForestSettings
 from connsift.operators.forest.walking import BROADCAST_NODES, pack, tally
-from connsift.operators.joins import join_lookup
-from connsift.sources.storage import read_json, snapshot, store, write_json
+from connsift.sources.storage import read_json, store, write_json
 
 
 def node_schema(classes: Sequence[str]) -> str:
     """The columns of a forest's node table.
 
-    ``node`` is 1 at the root, and ``2i`` and ``2i + 1`` below node ``i``. ``subtree`` is the node
-    from which one task grew this part, and null in the crown. ``decrease`` is what the split takes
-    off the weighted Gini impurity. The class columns hold the votes of a leaf.
+    ``node`` is 1 at the root, and ``2i`` and ``2i + 1`` below node ``i``. ``decrease`` is what the
+    split takes off the weighted Gini impurity. The class columns hold the votes of a leaf.
     """
     votes = ", ".join(f"{name} int" for name in class_columns(classes))
-    return f"tree int, subtree bigint, node bigint, feature int, cut tinyint, decrease double, {votes}"
+    return f"tree int, node bigint, feature int, cut tinyint, decrease double, {votes}"
 
 
 @dataclass(frozen=True)
@@ -42,20 +40,24 @@ class Forest:
     settings: ForestSettings
     binning: Binning
     row_weights: dict[str, float]
-    row_count: int
-    crown_depth: int
-    node_count: int
+    tree_sizes: list[int]
 
     @classmethod
-    def save(cls, folder: str, nodes: DataFrame, crown: Crown, row_weights: dict[str, float]) -> "Forest":
+    def save(
+        cls,
+        folder: str,
+        nodes: DataFrame,
+        settings: ForestSettings,
+        binning: Binning,
+        row_weights: dict[str, float],
+    ) -> "Forest":
         """Store the nodes, and last the description without which the forest cannot be loaded."""
+        sizes = dict(store(nodes, f"{folder}/nodes").groupBy("tree").count().collect())
         description = {
-            "settings": asdict(crown.settings),
+            "settings": asdict(settings),
             "row_weights": row_weights,
-            "row_count": crown.row_count,
-            "crown_depth": crown.depth,
-            "node_count": store(nodes, f"{folder}/nodes").count(),
-            "binning": asdict(crown.binning),
+            "tree_sizes": [sizes.get(tree, 0) for tree in range(settings.trees)],
+            "binning": asdict(binning),
         }
         write_json(nodes.sparkSession, f"{folder}/forest.json", description)
         return cls.load(nodes.sparkSession, folder)
@@ -75,9 +77,20 @@ class Forest:
         return self.spark.read.schema(node_schema(self.classes)).parquet(f"{self.folder}/nodes")
 
     @property
-    def crown(self) -> Crown:
-        folder = f"{self.folder}/crown"
-        return Crown(self.spark, folder, self.settings, self.binning, self.row_count, self.crown_depth)
+    def node_count(self) -> int:
+        return sum(self.tree_sizes)
+
+    def blocks(self) -> list[range]:
+        """Runs of whole trees, each with no more nodes than one broadcast may have."""
+        if max(self.tree_sizes) > BROADCAST_NODES:
+            raise ValueError(f"a tree has more than {BROADCAST_NODES} nodes; fit it on fewer rows")
+        firsts, nodes = [0], 0
+        for tree, size in enumerate(self.tree_sizes):
+            if nodes + size > BROADCAST_NODES:
+                firsts.append(tree)
+                nodes = 0
+            nodes += size
+        return [range(*ends) for ends in pairwise([*firsts, self.settings.trees])]
 
     def with_probabilities(self, rows: DataFrame, key: str = "conn_id") -> DataFrame:
         """Add ``p_<class>`` for each class: its mean share of the leaves that the row reaches."""
@@ -110,12 +123,23 @@ class Forest:
     ) -> DataFrame:
         """Add ``votes``: one count per class for the first n trees, for each ascending n in turn.
 
-        ``key`` identifies a row. A small forest goes to the rows; else the rows go to the forest.
+        The rows stay where they are, and each block of trees adds its votes to them in turn.
         """
         tree_counts = list(tree_counts or [self.settings.trees])
-        if self.node_count <= BROADCAST_NODES:
-            return self._vote_in_place(rows, key, tree_counts, out_of_bag)
-        return self._vote_at_subtrees(rows, key, tree_counts, out_of_bag)
+        blocks, binner = self._shared_blocks, self.binning.binner()
+        shape, bags = self.binning.shape, self.settings.bag_count
+
+        @F.arrow_udf("array<bigint>")
+        def votes(values: pa.Array, positions: pa.Array, voters: pa.Array) -> pa.Array:
+            counted = []
+            for part, codes in code_chunks(binner(values), positions, *shape):
+                voting = as_matrix(voters[part], bags) if out_of_bag else None
+                counted.append(sum(tally(block.value, codes, tree_counts, voting) for block in blocks))
+            return as_lists(np.vstack(counted))
+
+        omitting = f"transform({self.settings.all_bags}, bag -> {self._omits(quoted(key))})"
+        voters = F.expr(omitting if out_of_bag else "true")
+        return rows.select("*", votes(*self.binning.inputs(rows), voters).alias("votes"))
 
     def winner(self, stage: int = 0) -> str:
         """SQL for the class with the most ``votes`` at the given place of ``tree_counts``."""
@@ -144,65 +168,7 @@ class Forest:
         return f"{self.settings.draws(key, 'bag')} = 0"
 
     @cached_property
-    def _shared_trees(self) -> Broadcast:
-        nodes = self.nodes.drop("subtree", "decrease").toArrow()
-        return self.spark.sparkContext.broadcast(pack(nodes, class_columns(self.classes)))
-
-    def _vote_in_place(
-        self, rows: DataFrame, key: str, tree_counts: list[int], out_of_bag: bool
-    ) -> DataFrame:
-        trees, binner = self._shared_trees, self.binning.binner()
-        shape, bags = self.binning.shape, self.settings.bag_count
-
-        @F.arrow_udf("array<bigint>")
-        def votes(values: pa.Array, positions: pa.Array, voters: pa.Array) -> pa.Array:
-            counted = [
-                tally(trees.value, codes, tree_counts, as_matrix(voters[part], bags) if out_of_bag else None)
-                for part, codes in code_chunks(binner(values), positions, *shape)
-            ]
-            return as_lists(np.vstack(counted))
-
-        omitting = f"transform({self.settings.all_bags}, bag -> {self._omits(quoted(key))})"
-        voters = F.expr(omitting if out_of_bag else "true")
-        return rows.select("*", votes(*self.binning.inputs(rows), voters).alias("votes"))
-
-    def _vote_at_subtrees(
-        self, rows: DataFrame, key: str, tree_counts: list[int], out_of_bag: bool
-    ) -> DataFrame:
-        """Send each row, once per bag, to the subtrees under the crown node that it reaches.
-
-        A node that many rows reach is served by several tasks, each with a copy of its subtrees.
-        """
-        shape, vote_columns = self.binning.shape, class_columns(self.classes)
-        vote_count = len(vote_columns) * len(tree_counts)
-
-        def vote(visitors, nodes):
-            bins, positions = (visitors[name].combine_chunks() for name in ("bins", "positions"))
-            packed = pack(nodes, vote_columns)
-            counted = [tally(packed, codes, tree_counts) for _, codes in code_chunks(bins, positions, *shape)]
-            return pa.table({"key": visitors["key"], "votes": as_lists(np.vstack(counted))})
-
-        placed = (
-            self.crown.place(snapshot(self.binning.transform(rows, [F.col(key).alias("key")])))
-            .where(self._omits("key") if out_of_bag else "true")
-            .withColumnRenamed("node", "subtree")
-        )
-        place = ["bag", "subtree"]
-        needed = F.expr(f"ceil(count(*) / {self.settings.task_rows}) AS copies")
-        copies = snapshot(placed.groupBy(*place).agg(needed))
-        visitors = join_lookup(placed, copies, place).selectExpr(
-            *place, "pmod(xxhash64(key), copies) AS copy", "key", "bins", "positions"
-        )
-        subtrees = join_lookup(
-            self.nodes.selectExpr("*", f"tree % {self.settings.bag_count} AS bag"), copies, place
-        ).selectExpr("*", "explode(sequence(0L, copies - 1)) AS copy")
-        cast = (
-            visitors.groupBy(*place, "copy")
-            .cogroup(subtrees.groupBy(*place, "copy"))
-            .applyInArrow(vote, f"key {rows.schema[key].dataType.simpleString()}, votes array<bigint>")
-        )
-        sums = array_of(f"sum(votes[{index}])" for index in range(vote_count))
-        totals = cast.groupBy(F.col("key").alias(key)).agg(F.expr(f"{sums} AS votes"))
-        return rows.join(totals, key, "left").withColumn(
-            "votes", F.expr(f"coalesce(votes, array_repeat(0L, {vote_count}))")
-        )
+    def _shared_blocks(self) -> list[Broadcast]:
+        nodes, vote_columns = self.nodes.drop("decrease"), class_columns(self.classes)
+        parts = (nodes.where(F.col("tree").between(block[0], block[-1])) for block in self.blocks())
+        return [self.spark.sparkContext.broadcast(pack(part.toArrow(), vote_columns)) for part in parts]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from connsift.layout import SEED
+from connsift.operators.forest.codes import BINS
 
 # How often a bag draws a row is Poisson with mean 1: these are the chances of at most 0, 1, ...
 _DRAW_CHANCES = tuple(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(9)))
@@ -17,8 +18,11 @@ class ForestSettings:
     """How a forest is grown.
 
     Tree ``t`` learns from bootstrap bag ``t % bags``. Each bag is one shuffled copy of about 63% of
-    the rows, so fewer bags than trees save traffic; trees of a bag still draw their own features
-    below the crown. ``task_rows`` is the most rows that a node may have to be finished by one task.
+    the rows, so fewer bags than trees save traffic; every tree still draws its own features.
+
+    ``max_rows`` bounds the labelled rows that are fitted, and with them a task's memory and the size
+    of the model. Of more rows, that many are drawn, each class in proportion. A numeric feature is
+    split between any two of its values if it has up to ``bins`` of them, else at ``bins - 1`` edges.
     """
 
     trees: int = 500
@@ -27,11 +31,14 @@ class ForestSettings:
     min_leaf_rows: int = 5
     min_split_rows: int = 10
     seed: int = SEED
-    task_rows: int = 400_000
+    max_rows: int = 500_000
+    bins: int = BINS
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.bags, self.min_leaf_rows, self.task_rows) < 1:
-            raise ValueError("trees, bags, min_leaf_rows and task_rows must be at least 1")
+        if min(self.trees, self.bags, self.min_leaf_rows, self.max_rows) < 1:
+            raise ValueError("trees, bags, min_leaf_rows and max_rows must be at least 1")
+        if not 2 <= self.bins <= BINS:
+            raise ValueError(f"bins must lie between 2 and {BINS}")
         if not 0 <= self.max_depth <= _DEEPEST:
             raise ValueError(f"max_depth must lie between 0 and {_DEEPEST}")
 

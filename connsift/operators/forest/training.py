@@ -1,8 +1,9 @@
-"""Fitting a forest: bag the rows, grow the crowns, then finish each small node in one task."""
+"""Fitting a forest: draw and bin the rows, bag them, and grow whole trees in tasks."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +13,25 @@ from pyspark.sql import functions as F
 from connsift.layout import KNOWN_CLASSES
 from connsift.operators.counting import class_columns, with_class_no
 from connsift.operators.forest.binning import Binning
-from connsift.operators.forest.codes import to_codes
-from connsift.operators.forest.crown import Crown
+from connsift.operators.forest.codes import active_features, padded_bins
+from connsift.operators.forest.growing import Bag, Rules, grow, splittable_features
 from connsift.operators.forest.model import Forest, node_schema
 from connsift.operators.forest.settings import ForestSettings
-from connsift.operators.forest.subtrees import Rules, Sample, grow, splittable_features
 from connsift.operators.joins import spread
 from connsift.operators.labels import class_sizes
-from connsift.session import run_together
+from connsift.operators.sampling import sample_share, train_quotas
 from connsift.sources.storage import snapshot
 
-# The most feature codes, at one byte each, that a task holds. A very wide vocabulary lowers the
-# rows per task to stay within it.
-TASK_CODES = 1 << 28
-# Beyond this many tasks for a bag, each task finishes more nodes, one after the other.
-MAX_TASKS_PER_BAG = 4_096
-
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows, binned and stored once for any number of fits."""
+    """The rows to fit, binned and stored once for any number of fits, and how many were offered."""
 
     rows: DataFrame
     binning: Binning
     classes: Sequence[str]
     class_sizes: dict[str, int]
+    offered_sizes: dict[str, int]
 
     @classmethod
     def build(
@@ -44,19 +39,26 @@ class TrainingSet:
         rows: DataFrame,
         features: Sequence[str],
         indicators: int = 0,
+        settings: ForestSettings = ForestSettings(),
+        origins: Mapping[str, str] | None = None,
         classes: Sequence[str] = KNOWN_CLASSES,
         key: str = "conn_id",
     ) -> "TrainingSet":
-        """Take the rows whose ``attack`` is one of ``classes``; ``key`` identifies a row."""
+        """Take up to ``settings.max_rows`` of the rows whose ``attack`` is one of ``classes``.
+
+        ``key`` identifies a row. ``origins`` is as for :meth:`Binning.fit`.
+        """
         known = rows.where(F.col("attack").isin(*classes))
-        sizes, binning = run_together(
-            rows.sparkSession, lambda: class_sizes(known), lambda: Binning.fit(known, features, indicators)
-        )
-        if not sizes:
+        sizes = offered = class_sizes(known)
+        if not offered:
             raise ValueError(f"there are no rows of the classes {list(classes)} to fit on")
-        numbered = with_class_no(spread(known), classes)
-        binned = binning.transform(numbered, [F.col(key).alias("key"), "class_no"])
-        return cls(snapshot(binned), binning, classes, sizes)
+        share = Fraction(settings.max_rows, sum(offered.values()))
+        if share < 1:
+            known = snapshot(sample_share(known, share, key, settings.seed))
+            sizes = {name: quota for name, quota in train_quotas(offered, share).items() if quota}
+        binning = Binning.fit(known, features, indicators, settings.bins, origins)
+        binned = binning.transform(with_class_no(spread(known), classes), [F.col(key).alias("key"), "class_no"])
+        return cls(snapshot(binned), binning, classes, sizes, offered)
 
 
 def fit_forest(
@@ -68,83 +70,49 @@ def fit_forest(
     """Fit a forest in which a row weighs what ``row_weights`` gives its class; save it in ``folder``."""
     if not all(row_weights.get(name, 0) > 0 for name in training.class_sizes):
         raise ValueError(f"each of the classes {list(training.class_sizes)} needs a positive weight")
-    binning = training.binning
-    weights = [float(row_weights.get(name, 0)) for name in training.classes]
-    settings = replace(settings, task_rows=min(settings.task_rows, TASK_CODES // binning.width))
-    row_count = sum(training.class_sizes.values())
-
-    crown = Crown(training.rows.sparkSession, f"{folder}/crown", settings, binning, row_count)
-    crown = crown.grown(training.rows, weights)
-    rows = crown.bagged(training.rows)
-    if row_count > settings.task_rows:
-        rows = _shrink_large_leaves(rows, len(binning.features), settings.task_rows)
-
-    # Numbered tasks rather than hashed ones: with few nodes, collisions would leave cores idle.
-    tasks_per_bag = min(math.ceil(row_count / settings.task_rows), MAX_TASKS_PER_BAG)
-    task = f"bag * {tasks_per_bag} + pmod(hash(node), {tasks_per_bag}) AS task"
-    subtrees = (
-        rows.selectExpr(task, "bag", "node", "class_no", "draws", "bins", "positions")
-        .repartitionById(settings.bag_count * tasks_per_bag, "task")
-        .groupBy("task", "bag", "node")
-        .applyInArrow(_subtree_grower(training, weights, settings), node_schema(training.classes))
-    )
-    nodes = subtrees.unionByName(_crown_nodes(crown, training.classes))
-    return Forest.save(folder, nodes, crown, dict(zip(training.classes, weights)))
-
-
-def _shrink_large_leaves(rows: DataFrame, numeric_features: int, task_rows: int) -> DataFrame:
-    """Replace a node that stayed large, being pure or all copies, by one blank row per class."""
-    blank = f"unhex(repeat('00', {numeric_features})) AS bins", "array_repeat(0, 0) AS positions"
-    large = (
-        rows.where(f"node_rows > {task_rows}")
-        .groupBy("bag", "node", "class_no")
-        .agg(F.sum("draws").alias("draws"))
-        .selectExpr("*", *blank)
-    )
-    return rows.where(f"node_rows <= {task_rows}").select(*large.columns).union(large)
-
-
-def _crown_nodes(crown: Crown, classes: Sequence[str]) -> DataFrame:
-    """The splits of the crown as nodes of each tree of their bag."""
-    return crown.splits.selectExpr(
-        f"explode(sequence(bag, {crown.settings.trees - 1}, {crown.settings.bag_count})) AS tree",
-        "bigint(NULL) AS subtree",
-        "node",
-        "feature",
-        "tinyint(cut) AS cut",
-        "decrease",
-        *(f"0 AS {name}" for name in class_columns(classes)),
+    weights = {name: float(row_weights.get(name, 0)) for name in training.classes}
+
+    # Task t grows the trees t, t + tasks, ..., which share a bag. More tasks change no tree.
+    cores, bags = training.rows.sparkSession.sparkContext.defaultParallelism, settings.bag_count
+    tasks = min(bags * math.ceil(cores / bags), settings.trees)
+    nodes = (
+        training.rows.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS task")
+        .selectExpr("task", "class_no", "bins", "positions", f"{settings.draws('key', f'task % {bags}')} AS draws")
+        .where("draws > 0")
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(_grower(training, weights, settings, tasks), node_schema(training.classes))
     )
+    return Forest.save(folder, nodes, settings, training.binning, weights)
 
 
-def _subtree_grower(
-    training: TrainingSet, weights: Sequence[float], settings: ForestSettings
+def _grower(
+    training: TrainingSet, weights: Mapping[str, float], settings: ForestSettings, tasks: int
 ) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The task that grows, from the rows of one node of a bag, that node's subtree in each tree."""
-    shape, vote_columns = training.binning.shape, class_columns(training.classes)
-    seed, trees, bags = settings.seed, settings.trees, settings.bag_count
+    """The task that grows its trees from the rows of their bag."""
+    numbers, vote_columns = len(training.binning.features), class_columns(training.classes)
+    seed, trees = settings.seed, settings.trees
     rules = Rules(
-        np.array(weights),
+        np.array(list(weights.values())),
         math.isqrt(training.binning.width),
         settings.max_depth,
         settings.min_leaf_rows,
         settings.min_split_rows,
     )
 
-    def grow_subtrees(key, rows):
-        _, bag, root = (part.as_py() for part in key)
-        sample = Sample(
-            to_codes(rows["bins"].combine_chunks(), rows["positions"].combine_chunks(), *shape),
+    def grow_trees(key, rows):
+        bag = Bag(
+            padded_bins(rows["bins"].combine_chunks(), numbers, numbers + 1),
+            active_features(rows["positions"].combine_chunks(), numbers),
             rows["class_no"].to_numpy().astype(np.intp),
             rows["draws"].to_numpy().astype(float),
         )
-        features = splittable_features(sample, rules)
+        features = splittable_features(bag, rules)
         tables = []
-        for tree in range(bag, trees, bags):
-            nodes = grow(sample, root, features, rules, np.random.default_rng([seed, tree, root]))
-            votes = nodes.pop("votes")
-            ids = {"tree": np.full(len(votes), tree, np.int32), "subtree": np.full(len(votes), root)}
-            tables.append(pa.table({**ids, **nodes, **dict(zip(vote_columns, votes.T))}))
+        for tree in range(key[0].as_py(), trees, tasks):
+            nodes = grow(bag, features, rules, np.random.default_rng([seed, tree, 1]))
+            votes = dict(zip(vote_columns, nodes.pop("votes").T))
+            tables.append(pa.table({"tree": np.full(len(nodes["node"]), tree, np.int32), **nodes, **votes}))
         return pa.concat_tables(tables).combine_chunks()
 
-    return grow_subtrees
+    return grow_trees

@@ -15,7 +15,7 @@ _STEPS_PER_CHECK = 8
 
 
 def pack(nodes: pa.Table, payload: Sequence[str]) -> dict[str, np.ndarray]:
-    """Lay out the rows of whole trees, or of whole subtrees, with the columns that leaves carry.
+    """Lay out the rows of whole trees with the columns that leaves carry.
 
     Sorted by number, a tree's nodes are in level order: after the root come the two children of
     each inner node in turn. A node becomes one number, a ``step``: its low half is the feature, and

@@ -10,9 +10,11 @@ from connsift.operators.counting import aggregate_features, value_counts
 from connsift.operators.ordering import running_totals
 from connsift.sources.storage import snapshot
 
-# An aggregate over ranked values: the middle one, or the mean of the middle two.
-MEDIAN = """min(IF(2 * rows_through >= rows_total, value, NULL)) / 2
-          + min(IF(2 * rows_through > rows_total, value, NULL)) / 2"""
+
+def median_of(value: str) -> str:
+    """An aggregate over ranked values: the middle one, or the mean of the middle two."""
+    return f"""min(IF(2 * rows_through >= rows_total, {value}, NULL)) / 2
+             + min(IF(2 * rows_through > rows_total, {value}, NULL)) / 2"""
 
 
 def ranked_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,7 +25,8 @@ def ranked_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``median_value`` of each group and feature that has values in a stored count table."""
-    return ranked_values(counts, by).groupBy(*by, "feature").agg(F.expr(f"{MEDIAN} AS median_value"))
+    median = F.expr(median_of("value")).alias("median_value")
+    return ranked_values(counts, by).groupBy(*by, "feature").agg(median)
 
 
 def collect_medians(counts: DataFrame, features: Sequence[str]) -> dict[str, float | None]:

@@ -45,9 +45,17 @@ def with_split(
 
     The rows with the lowest lots train. ``key`` is a unique bigint, so no two lots are equal.
     """
+    return rows.selectExpr("*", f"IF({_within_quota(rows, key, train_share, seed)}, 'train', 'val') AS split")
+
+
+def sample_share(rows: DataFrame, share: Fraction, key: str = "conn_id", seed: int = SEED) -> DataFrame:
+    """Exactly the :func:`train_quotas` of each class for this share, drawn without replacement."""
+    return rows.where(_within_quota(rows, key, share, seed))
+
+
+def _within_quota(rows: DataFrame, key: str, share: Fraction, seed: int) -> str:
     lot = f"xxhash64({seed}, {quoted(key)})"
-    cuts = _highest_train_lots(rows.selectExpr("attack", f"{lot} AS lot"), train_share)
-    return rows.selectExpr("*", f"IF({lot} <= {_by_class(cuts)}, 'train', 'val') AS split")
+    return f"{lot} <= {_by_class(_highest_train_lots(rows.selectExpr('attack', f'{lot} AS lot'), share))}"
 
 
 def bootstrap(

@@ -21,10 +21,13 @@ from connsift.sources.tables import small_table
 REPORTED_FEATURES = 20
 
 
-def training_set(prepared: PreparedData, features: Sequence[str] | None = None) -> TrainingSet:
+def training_set(
+    prepared: PreparedData, features: Sequence[str] | None = None, settings: ForestSettings = ForestSettings()
+) -> TrainingSet:
     """The train rows except class ``other``, with all prepared features or the named scaled ones."""
     indicators = 0 if features else prepared.preprocessor.encoder.width
-    return TrainingSet.build(prepared.split("train"), list(features or SCALED_FEATURES), indicators)
+    names = list(features or SCALED_FEATURES)
+    return TrainingSet.build(prepared.split("train"), names, indicators, settings, SCALED_FEATURES)
 
 
 def fit_weighted(
@@ -69,7 +72,7 @@ def train_stage(
     """Write ``model``, the ``validation`` predictions and the reports; return the key figures."""
     spark = prepared.spark
     train, val = prepared.split("train"), prepared.split("val")
-    training = training_set(prepared, features)
+    training = training_set(prepared, features, settings)
 
     def describe_input() -> int:
         fitted = training.binning.features
@@ -98,6 +101,7 @@ def train_stage(
         "stored_rows": validation["row_count"],
         "validation_accuracy": validation["accuracy"],
         "out_of_bag_accuracy": oob_accuracy,
+        "offered_rows": training.offered_sizes,
         "fitted_rows": training.class_sizes,
         "rows_set_aside": rows_set_aside,
     }

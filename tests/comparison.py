@@ -1,5 +1,6 @@
 """Running DuckDB over a data folder, and comparing tables whatever their row order."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def shuffles_of(table) -> int:
+    """The number of shuffles in a DataFrame's plan."""
+    return len(re.findall(r"\bExchange\b", table._jdf.queryExecution().executedPlan().toString()))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names

@@ -5,14 +5,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from connsift.layout import CLASS_WEIGHTS, KNOWN_CLASSES, PROBABILITY_COLUMNS
 from connsift.operators.encoding import Encoder
-from connsift.operators.forest import Forest, ForestSettings, TrainingSet, codes, crown, fit_forest, model
+from connsift.operators.forest import Forest, ForestSettings, TrainingSet, codes, fit_forest, model
+from connsift.operators.forest.binning import Binning
 from connsift.operators.forest.codes import LEAF
-from connsift.operators.forest.subtrees import LEAF_VOTES
+from connsift.operators.forest.growing import LEAF_VOTES
 from connsift.operators.labels import with_attack
 from connsift.sources.storage import snapshot
+from tests.comparison import shuffles_of
 from tests.records import connection, frame, traffic
 
 FEATURES = ["src_bytes", "count", "same_srv_rate", "root_shell", "land"]
@@ -38,12 +41,9 @@ def training(rows):
     return TrainingSet.build(rows, FEATURES, indicators=4)
 
 
-@pytest.fixture(scope="module", params=[10_000, 150], ids=["in_tasks", "with_crown"])
-def forest(training, tmp_path_factory, request):
-    settings = replace(SETTINGS, task_rows=request.param)
-    fitted = fit_forest(training, CLASS_WEIGHTS, str(tmp_path_factory.mktemp("forest")), settings)
-    assert (fitted.crown_depth > 0) == (request.param == 150)
-    return fitted
+@pytest.fixture(scope="module")
+def forest(training, tmp_path_factory):
+    return fit_forest(training, CLASS_WEIGHTS, str(tmp_path_factory.mktemp("forest")), SETTINGS)
 
 
 @pytest.fixture(scope="module")
@@ -102,13 +102,15 @@ def test_every_node_describes_the_rows_of_its_bag(nodes, binned):
         assert node.decrease == pytest.approx(decreases[node.cut]) == max(decreases.values())
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_votes_equal_a_plain_walk(forest, nodes, rows, binned, monkeypatch, broadcast):
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_votes_equal_a_plain_walk(forest, nodes, rows, binned, monkeypatch, in_blocks):
     monkeypatch.setattr(codes, "CHUNK_CODES", 1_000)
-    if not broadcast:
-        monkeypatch.setattr(model, "BROADCAST_NODES", 0)
-        monkeypatch.setattr(crown, "BROADCAST_NODES", 50)
+    if in_blocks:
+        monkeypatch.setattr(model, "BROADCAST_NODES", 2 * max(forest.tree_sizes))
     reloaded = Forest.load(forest.spark, forest.folder)
+    block_sizes = [sum(tree in block for tree, _ in nodes) for block in reloaded.blocks()]
+    assert (len(block_sizes) > 1) == in_blocks and max(block_sizes) <= model.BROADCAST_NODES
+    assert shuffles_of(reloaded.out_of_bag(rows)) == 0
     found = dict(reloaded.with_votes(rows, tree_counts=[3, 13]).select("conn_id", "votes").collect())
     unseen = {row.conn_id: row for row in reloaded.out_of_bag(rows).collect()}
     assert len(found) == len(unseen) == 900
@@ -158,6 +160,35 @@ def test_the_same_rows_give_the_same_trees_in_any_order(training, tmp_path):
     assert set(first.nodes.collect()) == set(second.nodes.collect())
 
 
+def test_more_cores_give_the_same_trees(forest, training, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 10)
+    wider = fit_forest(training, CLASS_WEIGHTS, str(tmp_path), SETTINGS)
+    assert len(wider.nodes.inputFiles()) == 12
+    assert set(wider.nodes.collect()) == set(forest.nodes.collect())
+
+
+@pytest.mark.parametrize("max_rows", [1_000, 999, 100])
+def test_one_telling_feature_among_constants_is_always_split_on(spark, tmp_path, max_rows):
+    columns = ["double(id % 2) AS telling", *(f"1D AS constant_{number}" for number in range(39))]
+    rows = spark.range(1_000).selectExpr("id AS conn_id", "IF(id % 2 = 0, 'DoS', 'normal') AS attack", *columns)
+    settings = ForestSettings(max_rows=max_rows)
+    training = TrainingSet.build(rows, rows.columns[2:], settings=settings)
+    forest = fit_forest(training, CLASS_WEIGHTS, str(tmp_path), settings)
+    assert training.offered_sizes == {"DoS": 500, "normal": 500}
+    assert training.class_sizes == {"DoS": max_rows - max_rows // 2, "normal": max_rows // 2}
+    assert training.rows.count() == max_rows
+    assert forest.tree_sizes == [3] * 500
+    assert forest.with_prediction(rows).where("predicted = attack").count() == 1_000
+
+
+@pytest.mark.parametrize("bins", [8, codes.BINS])
+def test_features_of_one_origin_get_the_edges_they_would_get_alone(rows, bins):
+    scaled = rows.selectExpr("src_bytes", "(src_bytes - 7) / 3 AS scaled", "count", "double(NULL) AS absent")
+    together = Binning.fit(scaled, scaled.columns, 0, bins, {"scaled": "src_bytes"})
+    assert together == Binning.fit(scaled, scaled.columns, 0, bins)
+    assert bins // 2 <= len(together.edges[0]) < bins and together.medians[3] is None
+
+
 def test_a_single_row_gives_a_forest_of_leaves(encode, tmp_path):
     rows = encode([connection(label="satan.", count=None)])
     forest = fit_forest(TrainingSet.build(rows, FEATURES), CLASS_WEIGHTS, str(tmp_path), SETTINGS)
