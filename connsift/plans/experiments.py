@@ -1,8 +1,9 @@
 """Comparing forests: by their number of trees and by how they weight the classes."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import cycle, islice
+import logging
+from collections.abc import Callable, Sequence
+from fractions import Fraction
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,35 +14,44 @@ from connsift.layout import ALL_CLASSES, CLASS_WEIGHTS, FOCUS_CLASSES, NORMAL
 from connsift.operators.forest import Forest, ForestSettings, TrainingSet, fit_forest
 from connsift.operators.labels import balanced_weights
 from connsift.operators.metrics import DETECTION_COLUMNS, class_outcomes, confusion_cells
+from connsift.operators.sampling import with_split
 from connsift.operators.thresholds import with_decisions
 from connsift.plans.train import fit_weighted
 from connsift.session import run_together
+from connsift.sources.storage import release, snapshot
 from connsift.sources.tables import small_table
 
-_FIRST_STEP = 9.0
+log = logging.getLogger(__name__)
+
+# A hundred trees agree with all 500 on nearly every row, which is enough to compare weights.
+TRIAL_FOREST = ForestSettings(trees=100)
+
+# A step multiplies or divides one weight by these powers of the factor, the long ones first.
+_STEP_FACTOR = 3.0
+_STRIDES = (2, 1)
 _TRIAL_SCHEMA = (
     "trial_no int, dos_weight double, probe_weight double, dos_detection_rate double, "
     "probe_detection_rate double, dos_false_alarm_rate double, probe_false_alarm_rate double, "
-    "within_budget boolean, chosen boolean"
+    "within_budget boolean, held_out_dos_detection_rate double, held_out_probe_detection_rate double, "
+    "held_out_dos_false_alarm_rate double, held_out_probe_false_alarm_rate double, "
+    "held_out_within_budget boolean, chosen boolean"
 )
 
 
-class _Trial(NamedTuple):
-    """Class weights, the rates that they gave, and by how much these exceed the budget."""
+class _Rates(NamedTuple):
+    """The DoS and Probe rates on some rows, and by how much they exceed the budget."""
 
-    weights: Mapping[str, float]
-    detected: Mapping[str, float]
-    false_alarms: Mapping[str, float]
+    detected: Sequence[float]
+    false_alarms: Sequence[float]
     excess: float
 
     @property
     def cost(self) -> tuple[float, float, float]:
-        return self.excess, -sum(self.detected.values()), sum(self.false_alarms.values())
+        return self.excess, -sum(self.detected), sum(self.false_alarms)
 
     @property
     def figures(self) -> tuple:
-        measures = (self.weights, self.detected, self.false_alarms)
-        return *(values[name] for values in measures for name in FOCUS_CLASSES), self.excess == 0
+        return *self.detected, *self.false_alarms, self.excess == 0
 
 
 def size_curve(forest: Forest, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
@@ -85,41 +95,56 @@ def search_class_weights(
     training: TrainingSet,
     val: DataFrame,
     folder: str,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = TRIAL_FOREST,
     thresholds: Thresholds = Thresholds(),
     false_alarm_budget: float = 0.02,
-    trials: int = 5,
 ) -> DataFrame:
     """Look for the DoS and Probe weights that detect most within a false-alarm rate per class.
 
-    The search starts from the standard weights and changes one class at a time: its weight is
-    multiplied if the class keeps the budget on ``val``, else divided. A step that brings nothing is
-    followed by a shorter one the other way. Returns one row per trial. The ``chosen`` one exceeds
-    the budget least, then detects most, then has the fewest false alarms; its model is in
-    ``<folder>/trial_<trial_no>``.
+    The search starts from the standard weights and goes on until no step improves on one half of
+    ``val``; the ``held_out_`` rates are those of the other half. Returns one row per trial. The
+    ``chosen`` one exceeds the budget least, then detects most, then has the fewest false alarms; its
+    model is in ``<folder>/trial_<trial_no>``. If it is not ``within_budget``, a warning is logged too.
     """
-    tried = []
-
-    def attempt(weights: Mapping[str, float]) -> _Trial:
-        forest = fit_weighted(training, f"{folder}/trial_{len(tried) + 1}", settings, weights)
-        decisions = with_decisions(forest.with_probabilities(val), thresholds)
-        outcomes = class_outcomes(confusion_cells(decisions), classes=FOCUS_CLASSES).collect()
-        detected = {found.attack: found.detection_rate for found in outcomes}
-        false_alarms = {found.attack: found.false_alarm_rate for found in outcomes}
-        excess = sum(max(0.0, rate - false_alarm_budget) for rate in false_alarms.values())
-        tried.append(_Trial(weights, detected, false_alarms, excess))
-        return tried[-1]
-
-    best = attempt(CLASS_WEIGHTS)
-    factors = {
-        name: _FIRST_STEP if rate <= false_alarm_budget else 1 / _FIRST_STEP
-        for name, rate in best.false_alarms.items()
-    }
-    for name in islice(cycle(FOCUS_CLASSES), trials - 1):
-        trial = attempt({**best.weights, name: best.weights[name] * factors[name]})
-        if trial.cost < best.cost:
-            best = trial
-        else:
-            factors[name] **= -0.5
-    report = [(no, *trial.figures, trial is best) for no, trial in enumerate(tried, start=1)]
-    return small_table(val.sparkSession, report, _TRIAL_SCHEMA)
+    spark, halves, tried = val.sparkSession, snapshot(with_split(val, train_share=Fraction(1, 2))), {}
+
+    def rates(outcomes: list, half: str) -> _Rates:
+        found = {row.attack: (row.detection_rate, row.false_alarm_rate) for row in outcomes if row.split == half}
+        detected, false_alarms = zip(*(found.get(name, (0.0, 0.0)) for name in FOCUS_CLASSES))
+        return _Rates(detected, false_alarms, sum(max(0.0, rate - false_alarm_budget) for rate in false_alarms))
+
+    def attempt(powers: tuple[int, ...]) -> tuple:
+        changed = {name: CLASS_WEIGHTS[name] * _STEP_FACTOR**power for name, power in zip(FOCUS_CLASSES, powers)}
+        forest = fit_weighted(training, f"{folder}/trial_{len(tried) + 1}", settings, CLASS_WEIGHTS | changed)
+        cells = confusion_cells(with_decisions(forest.with_probabilities(halves), thresholds), ["split"])
+        outcomes = class_outcomes(cells, ["split"], FOCUS_CLASSES).collect()
+        choosing, held_out = rates(outcomes, "train"), rates(outcomes, "val")
+        tried[powers] = *changed.values(), *choosing.figures, *held_out.figures
+        return choosing.cost
+
+    best, (excess, *_) = compass_search(attempt, len(FOCUS_CLASSES))
+    release(halves)
+    if excess:
+        log.warning("found no class weights that keep false alarms within %s", false_alarm_budget)
+    report = [(no, *figures, powers == best) for no, (powers, figures) in enumerate(tried.items(), start=1)]
+    return small_table(spark, report, _TRIAL_SCHEMA)
+
+
+def compass_search(cost: Callable[[tuple[int, ...]], tuple], axes: int) -> tuple[tuple[int, ...], tuple]:
+    """From the origin of a grid, step along the axes until no step of any stride lowers the cost.
+
+    Returns that point and its cost. No point is tried twice, and a step that helped is tried first.
+    """
+    cost, best = cache(cost), (0,) * axes
+    lowest = cost(best)
+    for stride in _STRIDES:
+        steps = [(axis, sign * stride) for axis in range(axes) for sign in (-1, 1)]
+        failures = 0
+        while failures < len(steps):
+            axis, length = steps[0]
+            point = (*best[:axis], best[axis] + length, *best[axis + 1 :])
+            if cost(point) < lowest:
+                best, lowest, failures = point, cost(point), 0
+            else:
+                steps, failures = [*steps[1:], steps[0]], failures + 1
+    return best, lowest

@@ -3,14 +3,31 @@
 import pandas as pd
 import pytest
 
+from connsift.functions.decisions import Thresholds
 from connsift.layout import PROBABILITY_COLUMNS
-from connsift.queries import features, models, streams
+from connsift.operators.forest import ForestSettings, TrainingSet
+from connsift.plans import experiments
+from connsift.queries import features, inputs, models, streams
 from connsift.queries.inputs_sql import KEPT_LINES, USABLE, VERDICTS, clean, usable
 from tests.comparison import run_sql
 
 MAIN_CLASSES = ["DoS", "Probe", "normal"]
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, small_dir):
+    return inputs.fitted_workspace(spark, small_dir, "shared", with_test=True)
+
+
+@pytest.fixture
+def fitted_dir(fitted, small_dir, monkeypatch):
+    """A data folder of over 1,000 training rows, whose jobs share one preparation and one standard forest."""
+    for name in ("fitted_workspace", "prepared_workspace"):
+        monkeypatch.setattr(models, name, lambda *_, **__: fitted)
+    monkeypatch.setattr(streams, "fitted_workspace", lambda *_: fitted)
+    return small_dir
+
+
 def usable_classes(data_dir: str, table: str) -> dict:
     return dict(run_sql(data_dir, f"SELECT conn_id, attack FROM {usable(table)}").to_pandas().to_numpy())
 
@@ -38,21 +55,25 @@ def test_training_validates_on_a_fifth(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "folder", "recall"),
+    ("job", "table", "folder", "recall", "accuracy"),
     [
-        (models.evaluate_forest, "connections", "tiny_dir", 0.65),
-        (models.forest_on_selected_features, "connections", "tiny_dir", 0.65),
-        (models.forest_score_legacy, "legacy_connections", "small_dir", 0.75),
+        (models.evaluate_forest, "connections", "tiny_dir", 0.65, 0),
+        (models.evaluate_forest, "connections", "fitted_dir", 0.8, 0.87),
+        (models.forest_on_selected_features, "connections", "tiny_dir", 0.65, 0),
+        (models.forest_on_selected_features, "connections", "fitted_dir", 0.8, 0.88),
+        (models.forest_score_legacy, "legacy_connections", "fitted_dir", 0.75, 0),
     ],
 )
-def test_scoring_another_capture(spark, request, job, table, folder, recall):
+def test_scoring_another_capture(spark, request, job, table, folder, recall, accuracy):
     data_dir = request.getfixturevalue(folder)
     result = job(spark, data_dir).toPandas()
     assert dict(zip(result.conn_id, result.attack)) == usable_classes(data_dir, table)
     assert_follows_the_rule(result)
     assert lowest_recall(result) >= recall
+    assert (result.attack == result.predicted).mean() >= accuracy
 
 
+@pytest.mark.usefixtures("fitted_dir")
 def test_scoring_the_feed_matches_the_analysts(spark, small_dir):
     result = streams.stream_forest_scoring(spark, small_dir).toPandas()
     wanted = run_sql(small_dir, f"SELECT DISTINCT conn_id FROM {clean('connection_feed')} WHERE {USABLE}")
@@ -93,38 +114,42 @@ def test_prepared_sets_hold_every_usable_row(spark, awkward_dir):
     assert dict(zip(training.conn_id, training.attack)) == usable_classes(awkward_dir, "training_connections")
 
 
-def test_out_of_bag_estimate(spark, tiny_dir):
-    result = models.forest_out_of_bag(spark, tiny_dir).toPandas()
+def test_out_of_bag_estimate(spark, fitted_dir):
+    result = models.forest_out_of_bag(spark, fitted_dir).toPandas()
     assert 150 <= result.oob_trees.mean() <= 220
     (accuracy,) = result.oob_accuracy.unique()
     assert accuracy == pytest.approx((result.attack == result.predicted).mean())
-    assert 0.8 <= accuracy < 1
+    assert 0.93 <= accuracy <= 0.997
 
 
-def test_importances_cover_the_catalog(spark, tiny_dir):
-    result = models.forest_feature_importance(spark, tiny_dir).toPandas().sort_values("importance_rank")
-    catalog = features.feature_catalog(spark, tiny_dir).toPandas()
+def test_importances_cover_the_catalog(spark, fitted_dir):
+    result = models.forest_feature_importance(spark, fitted_dir).toPandas().sort_values("importance_rank")
+    catalog = features.feature_catalog(spark, fitted_dir).toPandas()
     assert dict(zip(result.ordinal, result.feature)) == dict(zip(catalog.ordinal, catalog.feature))
     assert result.importance.sum() == pytest.approx(1)
     assert result.importance.is_monotonic_decreasing
     assert result.top_20.sum() == 20
     assert result.importance[result.top_20].sum() >= 0.35
+    assert result.importance[result.feature.str.match("z_|mm_")].sum() >= 0.85
     assert result.set_index("feature").importance["z_num_outbound_cmds"] == 0
 
 
-def test_size_curve_ends_in_full_agreement(spark, tiny_dir):
-    curve = models.forest_size_curve(spark, tiny_dir).toPandas().set_index("tree_count")
+def test_size_curve_ends_in_full_agreement(spark, fitted_dir):
+    curve = models.forest_size_curve(spark, fitted_dir).toPandas().set_index("tree_count")
     assert curve.index.tolist() == [10, 50, 100, 250, 500]
-    assert set(curve.scored_rows) == {len(usable_classes(tiny_dir, "connections"))}
+    assert set(curve.scored_rows) == {len(usable_classes(fitted_dir, "connections"))}
     assert curve.agreement[10] < curve.agreement[250] <= curve.agreement[500] == 1
+    assert curve.accuracy.min() >= 0.85 and curve.agreement.min() >= 0.9
+    assert curve.accuracy.loc[100:].min() >= 0.9 and curve.agreement.loc[100:].min() >= 0.98
 
 
-def test_heavier_classes_are_reported_more_often(spark, tiny_dir):
-    result = models.forest_weighting_comparison(spark, tiny_dir).toPandas().set_index(["weighting", "attack"])
+def test_heavier_classes_are_reported_more_often(spark, fitted_dir):
+    result = models.forest_weighting_comparison(spark, fitted_dir).toPandas().set_index(["weighting", "attack"])
     reported = (result.true_positives + result.false_positives).unstack()
     assert reported.shape == (3, 6)
-    assert set(reported.sum(axis=1)) == {len(usable_classes(tiny_dir, "connections"))}
+    assert set(reported.sum(axis=1)) == {len(usable_classes(fitted_dir, "connections"))}
     assert reported.DoS["custom"] > reported.DoS["none"]
+    assert result.detection_rate.unstack()[MAIN_CLASSES].min(axis=None) >= 0.75
 
 
 def test_weight_search_chooses_its_best_trial(spark, tiny_dir):
@@ -132,6 +157,47 @@ def test_weight_search_chooses_its_best_trial(spark, tiny_dir):
     excess = (trials[["dos_false_alarm_rate", "probe_false_alarm_rate"]] - 0.02).clip(lower=0).sum(axis=1)
     assert (trials.dos_weight[0], trials.probe_weight[0]) == (25, 20)
     assert not trials.duplicated(["dos_weight", "probe_weight"]).any()
-    assert (trials.dos_weight[1] < 25) == (trials.dos_false_alarm_rate[0] > 0.02)
-    assert (trials.probe_weight[2] < 20) == (trials.probe_false_alarm_rate[0] > 0.02)
     assert excess[trials.chosen].tolist() == [excess.min()]
+    assert trials.within_budget.tolist() == (excess == 0).tolist()
+
+    dos, probe = trials[trials.chosen][["dos_weight", "probe_weight"]].iloc[0]
+    tried = {(round(row.dos_weight / dos, 3), round(row.probe_weight / probe, 3)) for row in trials.itertuples()}
+    assert {(3, 1), (0.333, 1), (1, 3), (1, 0.333)} <= tried
+
+
+@pytest.fixture(scope="module")
+def overlapping(spark):
+    """Level 1 is all DoS, and level 0 holds the normal rows and a quarter of the DoS rows."""
+    rows = spark.range(800).selectExpr(
+        "id AS conn_id", "IF(id < 400, 'DoS', 'normal') AS attack", "double(id < 300) AS level"
+    )
+    return TrainingSet.build(rows, ["level"]), rows
+
+
+def test_a_long_weight_search_ends_within_the_budget(overlapping, tmp_path):
+    trials = experiments.search_class_weights(
+        *overlapping, str(tmp_path), ForestSettings(trees=2), Thresholds(dos=0.5)
+    ).collect()
+    (chosen,) = (trial for trial in trials if trial.chosen)
+    assert len(trials) > 5 and not trials[0].within_budget
+    assert chosen.within_budget and chosen.held_out_within_budget
+    assert chosen.dos_detection_rate + chosen.held_out_dos_detection_rate == pytest.approx(1.5)
+
+
+def test_a_weight_search_that_cannot_meet_the_budget_says_so(overlapping, tmp_path, caplog):
+    trials = experiments.search_class_weights(
+        *overlapping, str(tmp_path), ForestSettings(trees=2), Thresholds(dos=0)
+    ).collect()
+    assert [trial.within_budget for trial in trials if trial.chosen] == [False]
+    assert "found no class weights" in caplog.text
+
+
+def test_the_search_goes_on_for_as_long_as_it_improves():
+    tried = []
+
+    def distance(point):
+        tried.append(point)
+        return (abs(point[0] - 13) + abs(point[1] + 7),)
+
+    assert experiments.compass_search(distance, 2) == ((13, -7), (0,))
+    assert len(tried) == len(set(tried))
