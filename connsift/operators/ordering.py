@@ -18,7 +18,12 @@ BYTES_PER_RANGE = 4 << 20
 # Beyond this many ranges, ranges grow instead.
 MAX_RANGES = 100_000
 
+# The most copies of one row that a task numbers in one go.
+COPIES_PER_RUN = 1 << 20
+
 _BLOCK_BITS = 16
+# A content id is 23 bits of a hash, then a number of this many bits among the rows with that hash.
+_SERIAL_BITS = 40
 
 
 def running_totals(
@@ -104,6 +109,25 @@ def number_blocks(rows: DataFrame, block: str, block_order: str) -> DataFrame:
     return shifted.selectExpr("_mark + _shift AS row_no", "*").drop("_block", "_mark", "_shift")
 
 
+def with_content_ids(rows: DataFrame, content: str, name: str) -> DataFrame:
+    """Add a unique bigint id. The ids of each ``content`` do not depend on how rows are ordered or split.
+
+    Equal rows are counted before any shuffle, and numbered within a bucket of their hash, so a collision
+    only makes neighbours. The copies of a very common row are made again by many tasks, a run each.
+    """
+    bucket = f"shiftleft(shiftrightunsigned(xxhash64({content}), {_SERIAL_BITS + 1}), {_SERIAL_BITS})"
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_bucket", F.expr(bucket))
+    in_bucket = Window.partitionBy("_bucket").orderBy(content, *rows.drop(content).columns)
+    numbered = counted.withColumn("_end", F.sum("_copies").over(in_bucket))
+
+    runs = f"explode(sequence(_end - _copies, _end - 1, {COPIES_PER_RUN}L))"
+    few = numbered.where(f"_end <= {COPIES_PER_RUN}").withColumn("_first", F.expr("_end - _copies"))
+    many = numbered.where(f"_end > {COPIES_PER_RUN}").withColumn("_first", F.expr(runs))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = f"explode(sequence(_bucket + _first, _bucket + least(_first + {COPIES_PER_RUN}, _end) - 1))"
+    return few.union(many.repartition(tasks, "_bucket", "_first")).select(*rows.columns, F.expr(ids).alias(name))
+
+
 def _running(window: WindowSpec, order: str, measures: Mapping[str, str]) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {f"{name}_through": F.sum(F.expr(sql)).over(so_far) for name, sql in measures.items()}

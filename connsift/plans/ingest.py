@@ -3,33 +3,44 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from connsift.operators.joins import spread
-from connsift.session import run_together
-from connsift.sources.raw_files import invalid_lines, usable_records
+from connsift.functions.rules import USABLE
+from connsift.layout import RECORD_FIELDS
+from connsift.operators.ordering import with_content_ids
+from connsift.sources.raw_files import FAULTS, examine_lines
+from connsift.sources.tables import small_table
+
+_COUNTS = {
+    "lines_read": "count(*)",
+    "invalid_lines": "count_if(NOT valid)",
+    "rows_kept": f"count_if(valid AND {USABLE})",
+}
 
 
 def ingest_stage(lines: DataFrame, folder: str) -> dict:
-    """Write ``records`` and ``quarantine`` into ``folder`` and return the counts of lines.
+    """Read lines once, write ``kind=record`` and ``kind=quarantine`` into ``<folder>/lines``, and count them.
 
-    Every record gets a ``conn_id``. It carries no meaning, but lets later stages tell repeated
-    records apart.
+    Every record gets a ``conn_id`` that follows from the lines alone. So later stages, which split and
+    bag by it, give the same results however the lines are ordered, packed or dealt into files.
     """
-    read, invalid, kept = Observation(), Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    quarantine = invalid_lines(lines.observe(read, rows)).observe(invalid, rows)
-    records = usable_records(spread(lines.withColumn("conn_id", F.monotonically_increasing_id())))
-    run_together(
-        lines.sparkSession,
-        lambda: quarantine.write.parquet(f"{folder}/quarantine"),
-        lambda: records.observe(kept, rows).write.parquet(f"{folder}/records"),
-    )
-    return {
-        "lines_read": read.get["rows"],
-        "invalid_lines": invalid.get["rows"],
-        "rows_kept": kept.get["rows"],
-    }
+    counts = Observation()
+    examined = examine_lines(with_content_ids(lines.select("file_name", "raw_line"), "raw_line", "conn_id"))
+    kept = examined.observe(counts, *(F.expr(f"{sql} AS {name}") for name, sql in _COUNTS.items()))
+    kinds = kept.where(f"NOT valid OR {USABLE}").withColumn("kind", F.expr("IF(valid, 'record', 'quarantine')"))
+    kinds.drop("valid").write.partitionBy("kind").parquet(f"{folder}/lines")
+    return dict.fromkeys(_COUNTS, 0) | counts.get
 
 
 def ingested_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records that :func:`ingest_stage` stored."""
-    return spark.read.parquet(f"{folder}/records")
+    return _stored(spark, folder, "record").select("file_name", "conn_id", *RECORD_FIELDS)
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that :func:`ingest_stage` set aside, with the reasons."""
+    return _stored(spark, folder, "quarantine").select("file_name", *FAULTS)
+
+
+def _stored(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The schema is given, since there may be no file to take it from."""
+    schema = examine_lines(small_table(spark, [], "file_name string, raw_line string, conn_id long")).schema
+    return spark.read.schema(schema.add("kind", "string")).parquet(f"{folder}/lines").where(f"kind = '{kind}'")

@@ -35,6 +35,16 @@ _VALID = (
     f"(raw_line RLIKE {text(_PLAINLY_VALID_LINE)} "
     f"OR ({_FIELD_COUNT} = {len(RECORD_FIELDS)} AND {_FIRST_BAD_FIELD} IS NULL))"
 )
+# What is kept of a line that breaks the format.
+FAULTS = {
+    "reason": f"""CASE WHEN raw_line = '' THEN 'blank'
+                       WHEN {_FIELD_COUNT} < {len(RECORD_FIELDS)} THEN 'too_few_fields'
+                       WHEN {_FIELD_COUNT} > {len(RECORD_FIELDS)} THEN 'too_many_fields'
+                       ELSE 'bad_number' END""",
+    "field_count": _FIELD_COUNT,
+    "bad_field": f"IF({_FIELD_COUNT} = {len(RECORD_FIELDS)}, {_FIRST_BAD_FIELD}, NULL)",
+    "raw_line": "raw_line",
+}
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -89,18 +99,14 @@ def usable_records(lines: DataFrame) -> DataFrame:
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The lines that break the format, with ``reason``, ``field_count`` and ``bad_field``."""
-    expected = len(RECORD_FIELDS)
-    counted = lines.where(f"NOT {_VALID}").selectExpr("*", f"{_FIELD_COUNT} AS field_count")
-    return counted.selectExpr(
-        *(quoted(name) for name in lines.columns if name != "raw_line"),
-        f"""CASE WHEN raw_line = '' THEN 'blank'
-                 WHEN field_count < {expected} THEN 'too_few_fields'
-                 WHEN field_count > {expected} THEN 'too_many_fields'
-                 ELSE 'bad_number' END AS reason""",
-        "field_count",
-        f"IF(field_count = {expected}, {_FIRST_BAD_FIELD}, NULL) AS bad_field",
-        "raw_line",
-    )
+    kept = (quoted(name) for name in lines.columns if name != "raw_line")
+    return lines.where(f"NOT {_VALID}").selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in FAULTS.items()))
+
+
+def examine_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_lines`, with the columns of :func:`invalid_lines`, which are null if it is valid."""
+    parsed = parse_lines(lines.withColumn("_line", F.col("raw_line"))).withColumnRenamed("_line", "raw_line")
+    return parsed.withColumns({name: F.expr(f"IF(valid, NULL, {sql})") for name, sql in FAULTS.items()})
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:

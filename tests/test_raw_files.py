@@ -3,7 +3,7 @@
 import gzip
 
 from connsift.layout import RECORD_FIELDS
-from connsift.plans.ingest import ingest_stage, ingested_records
+from connsift.plans.ingest import ingest_stage, ingested_records, quarantined_lines
 from connsift.sources.raw_files import invalid_lines, parse_lines, read_lines, write_lines
 from connsift.sources.versions import Versions
 from tests.records import frame, line
@@ -56,8 +56,8 @@ def test_ingest_of_plain_and_gzip_files_can_be_repeated(spark, tmp_path):
         ]
         assert len({row.conn_id for row in records}) == 3
 
-    quarantine = spark.read.parquet(f"{version.folder}/quarantine").select("file_name", "raw_line")
-    assert sorted(quarantine.collect()) == [("day 1+2", ""), ("day3.gz", "junk")]
+    quarantine = quarantined_lines(spark, version.folder).select("file_name", "raw_line", "reason")
+    assert sorted(quarantine.collect()) == [("day 1+2", "", "blank"), ("day3.gz", "junk", "too_few_fields")]
 
 
 def test_ingest_without_usable_lines_stores_an_empty_table(spark, tmp_path):
@@ -67,6 +67,12 @@ def test_ingest_without_usable_lines_stores_an_empty_table(spark, tmp_path):
     assert ingested_records(spark, str(tmp_path / "out")).select(*RECORD_FIELDS).isEmpty()
 
 
+def test_ingest_of_an_empty_file(spark, tmp_path):
+    (tmp_path / "empty").touch()
+    counts = ingest_stage(read_lines(spark, str(tmp_path / "empty")), str(tmp_path / "out"))
+    assert counts == {"lines_read": 0, "invalid_lines": 0, "rows_kept": 0}
+
+
 def test_restored_files_are_packed_by_their_name_and_read_back_whole(spark, tmp_path):
     rows = [{"file_name": name, "raw_line": text} for name in ("a.gz", "b=1") for text in ("", "x", "x")]
     write_lines(frame(spark, rows), str(tmp_path))
