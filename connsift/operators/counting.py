@@ -95,6 +95,13 @@ def class_value_counts(
     return name_features(counts, features)
 
 
+def class_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The columns of :func:`class_value_counts` for each single cell, not yet added up."""
+    ones = (f"bigint(class_no = {class_no}) AS {name}" for class_no, name in enumerate(class_columns()))
+    cells = unpivot(with_class_no(rows), features, ["class_no"])
+    return name_features(cells.selectExpr("feature_no", "value", "1L AS row_count", *ones), features)
+
+
 def estimate_distinct_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact ``value_count`` and a ``distinct_estimate`` with a standard error of 0.8%.
 

@@ -76,6 +76,28 @@ def feature_gains(
     )
 
 
+def gain_changes(cells: DataFrame) -> DataFrame:
+    """What new rows add to each feature's counts and to its ``mass``, the entropy left times its rows.
+
+    ``cells`` has the ``added`` cells of those rows, and the new total counts of each value among them.
+    """
+    counts = ["row_count", *class_columns()]
+    values = cells.groupBy("feature", "value").agg(
+        *(F.expr(f"sum(IF(added, {name}, 0)) AS {name}") for name in counts),
+        *(F.expr(f"sum(IF(added, 0, {name})) AS all_{name}") for name in counts),
+    )
+    now, before = [f"all_{name}" for name in counts], [f"all_{name} - {name}" for name in counts]
+    change = f"sum({entropy_mass(now[1:], now[0])} - {entropy_mass(before[1:], before[0])}) AS mass"
+    return values.groupBy("feature").agg(*count_sums(), F.expr(change))
+
+
+def gains_from_sums(sums: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add up results of :func:`gain_changes`, and give each feature's ``information_gain`` beside them."""
+    totals = with_every_feature(sums, features).groupBy("feature").agg(*count_sums(), F.expr("sum(mass) AS mass"))
+    score = gain(entropy(class_columns(), "row_count"), ratio("mass", "row_count"))
+    return totals.fillna(0).selectExpr("*", f"{score} AS information_gain")
+
+
 def imputed_counts(
     counts: DataFrame, fill_values: Mapping[str, float | None], by: Sequence[str] = ()
 ) -> DataFrame:

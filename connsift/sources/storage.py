@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,23 +40,32 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def store_own(table: DataFrame, prefix: str) -> tuple[DataFrame, str]:
+    """Store a table under a new name that begins with ``prefix``, for :func:`release` to remove later.
+
+    Returns the stored table and its path.
+    """
+    path = f"{prefix}{uuid.uuid4().hex}"
+    stored = store(table, path)
+    _own_folders[stored] = path
+    return stored, path
+
+
 def snapshot(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into a scratch table, which is removed when the application ends.
 
     This cuts the lineage in a way that outlives lost executors, and gives the planner a true size.
     """
-    folder = new_folder(table.sparkSession, "scratch")
-    stored = store(table, folder)
+    stored, folder = store_own(table, f"{shared_folder(table.sparkSession)}/connsift/scratch-")
     file_system, location = _locate(table.sparkSession, folder)
     file_system.deleteOnExit(location)
-    _scratch_folders[stored] = folder
     return stored
 
 
-def release(*snapshots: DataFrame) -> None:
-    """Remove tables that :func:`snapshot` returned, as soon as nothing will read them again."""
-    for table in snapshots:
-        file_system, location = _locate(table.sparkSession, _scratch_folders.pop(table))
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`snapshot` or :func:`store_own` returned, once nothing will read them."""
+    for table in tables:
+        file_system, location = _locate(table.sparkSession, _own_folders.pop(table))
         file_system.cancelDeleteOnExit(location)
         file_system.delete(location, True)
 

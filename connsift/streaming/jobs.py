@@ -17,8 +17,9 @@ from connsift.functions.expressions import array_of, text
 from connsift.functions.rules import RULE_NAMES
 from connsift.layout import FOCUS_CLASSES, NUMERIC_FEATURES
 from connsift.operators.cleaning import keep_usable, with_rule_flags
-from connsift.operators.counting import class_value_counts
-from connsift.operators.gain import feature_gains
+from connsift.operators.counting import class_cells, class_value_counts
+from connsift.operators.gain import gain_changes, gains_from_sums
+from connsift.operators.joins import stack
 from connsift.operators.labels import VERDICT, with_attack
 from connsift.operators.metrics import DETECTION_RATE, FALSE_ALARM_RATE, confusion_cells
 from connsift.operators.thresholds import with_decisions
@@ -97,8 +98,7 @@ def classify_connections(feed: DataFrame, detector: Detector, folder: str) -> St
     table = KeyedTable(spark, f"{folder}/decisions", ["conn_id"])
 
     def classify(batch: DataFrame) -> None:
-        connections = batch.distinct().repartition(spark.sparkContext.defaultParallelism, "conn_id")
-        table.upsert(detector.classify(connections, ["seen_at"]))
+        table.upsert(detector.classify(batch.dropDuplicates(["conn_id"]), ["seen_at"]))
 
     return StreamingJob(spark, [_for_each_batch(keep_usable(feed), "append", classify, folder)], table.read)
 
@@ -164,19 +164,37 @@ def merge_verdicts(
 def track_gains(
     records: DataFrame, attack_classes: DataFrame, folder: str, features: Sequence[str] = NUMERIC_FEATURES
 ) -> StreamingJob:
-    """Publish each feature's gain after every batch, from value counts that are kept as state."""
+    """Publish each feature's gain after every batch, at a cost that follows the batch and not the past.
+
+    The state holds the class counts of every value, and a batch emits only those that it changed, beside
+    its own cells. Their difference is the earlier counts, which is all that the stored sums need.
+    """
     spark = records.sparkSession
     versions = Versions(spark, f"{folder}/gains")
 
-    def refresh(counts: DataFrame) -> None:
-        gains = feature_gains(counts, features).select("feature", "row_count", "information_gain")
-        versions.publish(gains.coalesce(1).write.parquet)
-
-    counts = class_value_counts(with_attack(keep_usable(records), attack_classes), features)
+    def refresh(cells: DataFrame, batch_id: int) -> None:
+        stored = versions.latest()
+        sums = gain_changes(cells)
+        if stored and stored.manifest["batch_id"] >= batch_id:
+            # A replayed batch is in the sums already, but has to run for its state to be saved.
+            sums.write.format("noop").mode("append").save()
+            return
+        if stored:
+            sums = sums.union(spark.read.schema(sums.schema).parquet(stored.folder))
+
+        def write(target: str) -> dict:
+            gains_from_sums(sums, features).coalesce(1).write.parquet(target)
+            return {"batch_id": batch_id}
+
+        versions.publish(write)
+
+    labelled = with_attack(keep_usable(records), attack_classes)
+    cells = stack({False: class_value_counts(labelled, features), True: class_cells(labelled, features)}, "added")
+    writer = cells.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     return StreamingJob(
         spark,
-        [_for_each_batch(counts, "complete", refresh, folder)],
-        lambda: spark.read.parquet(versions.current().folder),
+        [writer.foreachBatch(refresh)],
+        lambda: spark.read.parquet(versions.current().folder).select("feature", "row_count", "information_gain"),
         large_state=True,
     )
 

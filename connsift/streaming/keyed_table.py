@@ -1,55 +1,86 @@
 """A Parquet table that micro-batches update by key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connsift.sources.storage import stored_bytes
-from connsift.sources.versions import Version, Versions
+from connsift.operators.joins import BROADCAST_BYTES
+from connsift.sources.storage import children, release, store_own, stored_bytes
+from connsift.sources.versions import Versions
 
-# Changes are merged into one part when there are this many parts and the changes outweigh the
-# first part, which keeps the rewriting proportional to what arrived, or at the latest at MAX_PARTS.
-MIN_PARTS = 8
-MAX_PARTS = 256
+# Parts are merged once the newer ones together are this many times the size of the oldest among them.
+# So a row is rewritten only about once for every time that the table grows fourfold.
+MERGE_RATIO = 3
+
+_PREFIX = "part-"
+
+
+class Part(NamedTuple):
+    """A folder with at most one row per key, and its bytes."""
+
+    name: str
+    size: int
 
 
 class KeyedTable:
-    """An upsert stores only its own rows; reading takes the newest row of each key.
+    """An upsert stores only its own rows, as a new part; a key's row in a newer part hides older ones.
 
-    Rows hold whole values, never increments, so a batch that is replayed changes nothing. The
-    table consists of the newest version and those that its manifest lists; others may be expired.
+    Rows hold whole values, never increments, so a batch that is replayed changes nothing. Small parts
+    are merged with each other and leave large ones alone. A part that this object wrote is removed at
+    the merge after the one that replaced it, so a reader has until then; see also :meth:`obsolete_parts`.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]) -> None:
         self.spark = spark
+        self.root = root
         self.keys = keys
-        self._versions = Versions(spark, root)
+        self._versions = Versions(spark, f"{root}/manifests")
+        self._written: dict[str, DataFrame] = {}
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows; ``changes`` has at most one row per key."""
-        parts = _parts(self._publish(changes, _parts(self._versions.latest())))
-        first_bytes, *later_bytes = (size for _, size in parts)
-        if len(parts) >= (MIN_PARTS if sum(later_bytes) >= first_bytes else MAX_PARTS):
-            self._publish(self.read(), [])
+        parts = [*self.parts(), self._write(changes)]
+        outgrown = [
+            place
+            for place, part in enumerate(parts)
+            if sum(newer.size for newer in parts[place + 1 :]) >= MERGE_RATIO * part.size
+        ]
+        if outgrown:
+            replaced_earlier = self._written.keys() - {part.name for part in parts}
+            release(*map(self._written.pop, replaced_earlier))
+            parts[outgrown[0] :] = [self._write(self._merged(parts[outgrown[0] :]).hint("rebalance"))]
+        self._versions.publish(lambda _: {"parts": parts})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = [self._versions.folder(number) for number, _ in _parts(self._versions.current())]
-        rows = self.spark.read.option("basePath", self._versions.root).parquet(*folders)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("version", "_age")
+        return self._merged([Part(*part) for part in self._versions.current().manifest["parts"]])
 
-    def _publish(self, rows: DataFrame, earlier: list) -> Version:
-        def write(folder: str) -> dict:
-            rows.write.parquet(folder)
-            return {"earlier_parts": earlier, "bytes": stored_bytes(self.spark, folder)}
+    def parts(self) -> list[Part]:
+        """What the table consists of, oldest first."""
+        version = self._versions.latest()
+        return [Part(*part) for part in version.manifest["parts"]] if version else []
 
-        return self._versions.publish(write)
+    def obsolete_parts(self) -> list[str]:
+        """The folders that the table no longer needs, which its owner may remove while no job writes."""
+        needed = {part.name for part in self.parts()}
+        return [f"{self.root}/{name}" for name in children(self.spark, self.root, _PREFIX) if name not in needed]
 
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        """Each part without the keys of newer ones. While those are few, the part is not shuffled."""
+        folders = [f"{self.root}/{part.name}" for part in parts]
+        rows = self.spark.read.parquet(folders[-1])
+        reader = self.spark.read.schema(rows.schema)
+        for place, folder in enumerate(folders[:-1], start=1):
+            older, newer = reader.parquet(folder), reader.parquet(*folders[place:]).select(*self.keys)
+            if sum(part.size for part in parts[place:]) <= BROADCAST_BYTES:
+                newer = F.broadcast(newer)
+            rows = rows.union(older.join(newer, [older[key].eqNullSafe(newer[key]) for key in self.keys], "anti"))
+        return rows
 
-def _parts(version: Version | None) -> list:
-    """The number and size of each version that the table consists of, oldest first."""
-    if version is None:
-        return []
-    return [*version.manifest["earlier_parts"], [version.number, version.manifest["bytes"]]]
+    def _write(self, rows: DataFrame) -> Part:
+        stored, folder = store_own(rows, f"{self.root}/{_PREFIX}")
+        part = Part(folder.rpartition("/")[2], stored_bytes(self.spark, folder))
+        self._written[part.name] = stored
+        return part

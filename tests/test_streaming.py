@@ -6,16 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from connsift.layout import CLASS_WEIGHTS, PROBABILITY_COLUMNS
-from connsift.operators.forest import ForestSettings, TrainingSet, fit_forest
+from connsift.operators.cleaning import keep_usable
+from connsift.operators.counting import class_value_counts
+from connsift.operators.forest import ForestSettings, TrainingSet, fit_forest, model
+from connsift.operators.gain import feature_gains, gain_changes
 from connsift.operators.labels import with_attack
 from connsift.operators.preparation import Preprocessor
 from connsift.plans.evaluate import Detector
 from connsift.session import session_settings
 from connsift.sources.raw_files import stream_lines
+from connsift.sources.storage import children, shared_folder
 from connsift.sources.tables import SCHEMAS, small_table
-from connsift.streaming import jobs, keyed_table
+from connsift.streaming import jobs
 from connsift.streaming.keyed_table import KeyedTable
 from connsift.streaming.replay import replay, table_recording
+from tests.comparison import assert_same_table, shuffles_of
 from tests.records import arrow_table, at, connection, frame, line, traffic
 
 
@@ -48,13 +53,56 @@ def verdict(conn_id: int, minutes: float | None, label: str | None) -> dict:
     return {"conn_id": conn_id, "labelled_at": at(minutes), "label": label}
 
 
-def test_upserts_survive_the_merging_of_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MIN_PARTS", 3)
+def test_upserts_survive_the_merging_of_parts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
-    for changes in ([(1, "a"), (2, "a")], [], [(2, "b"), (3, "b")], [(1, "c")]):
+    for changes in ([(1, "a"), (2, "a")], [], [(2, "b"), (3, "b")], [(1, "c")], [(None, "d")], [(None, "e")]):
         table.upsert(small_table(spark, changes, "key int, value string").coalesce(1))
-    assert sorted(map(tuple, table.read().collect())) == [(1, "c"), (2, "b"), (3, "b")]
-    assert len(table.read().inputFiles()) == 2
+    assert sorted(table.read().collect(), key=str) == [(1, "c"), (2, "b"), (3, "b"), (None, "e")]
+    assert table.obsolete_parts() and len(table.read().inputFiles()) == len(table.parts()) <= 4
+
+
+def test_small_batches_leave_a_large_part_alone_and_replaced_parts_expire(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    (large,) = table.parts()
+    for key in range(10):
+        table.upsert(small_table(spark, [(key, 0)], "key long, value long").coalesce(1))
+    first, *others = table.parts()
+    assert first == large and len(others) <= 4 and sum(part.size for part in others) < large.size / 100
+    assert len(table.obsolete_parts()) <= 5
+    assert shuffles_of(table.read()) == 0
+    assert table.read().selectExpr("count(*)", "count_if(value = 0)").first() == (100_000, 10)
+
+
+def test_gains_follow_from_the_changed_cells_and_a_replay_counts_nothing_twice(
+    spark, attack_classes, tmp_path, monkeypatch
+):
+    emitted = []
+    monkeypatch.setattr(jobs, "gain_changes", lambda cells: emitted.append(cells.count()) or gain_changes(cells))
+    records, features = traffic(400, 1, dirt=0.02), ["count", "src_bytes"]
+    source = Source(spark, tmp_path, "training_connections")
+    job = jobs.track_gains(source.stream, attack_classes, str(tmp_path), features)
+    source.deliver(*records)
+    job.catch_up()
+    forget_last_commit(tmp_path)
+    records.append(connection(count=records[0]["count"], label="perl."))
+    source.deliver(records[-1])
+    job.catch_up()
+
+    labelled = with_attack(keep_usable(frame(spark, records)), attack_classes)
+    expected = feature_gains(class_value_counts(labelled, features), features).select(*job.result().columns)
+    assert_same_table(job.result().toArrow(), expected.toArrow())
+    assert emitted[0] == emitted[1] > 1_000 and emitted[2:] == [2 * len(features)]
+
+
+def test_a_replayed_batch_leaves_the_confusion_counts_as_they_were(spark, attack_classes, tmp_path):
+    scores = Source(spark, tmp_path, "score_log")
+    job = jobs.count_confusion(scores.stream, attack_classes, str(tmp_path))
+    for p_dos in (0.9, 0.1):
+        scores.deliver(score("smurf.", 0, 1), score("smurf.", 0, p_dos))
+        job.catch_up()
+        forget_last_commit(tmp_path)
+    assert sorted(job.result().collect()) == [("DoS", "DoS", 3, 0.75), ("DoS", "normal", 1, 0.25)]
 
 
 def test_a_connection_is_flagged_once_across_restarts(spark, tmp_path):
@@ -126,19 +174,24 @@ def test_a_table_is_replayed_whole(spark, attack_classes, tmp_path, files, rows_
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == batches
 
 
-def test_a_stream_scores_like_a_batch(spark, attack_classes, tmp_path):
+def test_a_replayed_stream_scores_like_a_batch(spark, attack_classes, tmp_path, monkeypatch):
     records = with_attack(frame(spark, traffic(200, 1)), attack_classes)
     preprocessor = Preprocessor.fit(records, f"{tmp_path}/preprocessor")
     prepared = preprocessor.transform(records, ["conn_id", "attack"])
     training = TrainingSet.build(prepared, ["z_count", "mm_same_srv_rate"], preprocessor.encoder.width)
     forest = fit_forest(training, CLASS_WEIGHTS, f"{tmp_path}/model", ForestSettings(trees=4))
     detector = Detector(preprocessor, forest)
+    monkeypatch.setattr(model, "BROADCAST_NODES", max(forest.tree_sizes))
 
     live = traffic(40, 2)
     feed = Source(spark, tmp_path, "connection_feed")
     job = jobs.classify_connections(feed.stream, detector, str(tmp_path))
+    scratch_tables = children(spark, f"{shared_folder(spark)}/connsift", "scratch")
     for delivery in (live[:25], live[20:] + live[30:]):
         feed.deliver(*delivery)
         job.catch_up()
+        forget_last_commit(tmp_path)
+    assert len(forest.blocks()) > 1
+    assert children(spark, f"{shared_folder(spark)}/connsift", "scratch") == scratch_tables
     in_one_batch = detector.classify(frame(spark, live))
     assert sorted(job.result().drop("seen_at").collect()) == sorted(in_one_batch.collect())
