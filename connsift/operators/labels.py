@@ -90,4 +90,4 @@ def attach_verdicts(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     Both sides shrink to one row per connection before they are shuffled, so a connection that is
     delivered or judged very often does not weigh on the join.
     """
-    return feed.distinct().join(current_verdicts(verdicts), "conn_id")
+    return feed.dropDuplicates(["conn_id"]).join(current_verdicts(verdicts), "conn_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connsift.functions.expressions import finite, number, quoted, wide_projection
-from connsift.operators.counting import aggregate_features
+from connsift.operators.counting import aggregate_features, with_every_feature
 from connsift.sources.storage import read_json, write_json
 
 ZSCORE_PREFIX = "z_"
@@ -43,6 +43,22 @@ def summarize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return aggregate_features(rows, features, *SUMMARY_AGGREGATES)
 
 
+def summarize_counts(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Like :func:`summarize`, from a stored count table instead of the rows."""
+    present = counts.where("value IS NOT NULL")
+    mean = "IF(min(value) = max(value), min(value), sum(value * row_count) / sum(row_count))"
+    means = present.groupBy("feature").agg(F.expr(f"{mean} AS mean"))
+    # One row per feature is broadcast.
+    centred = with_every_feature(present.join(F.broadcast(means), "feature"), features)
+    return centred.groupBy("feature").agg(
+        F.expr("coalesce(sum(row_count), 0L) AS value_count"),
+        F.expr("min(mean) AS mean_value"),
+        F.expr("sqrt(sum(row_count * (value - mean) * (value - mean)) / sum(row_count)) AS std_value"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+    )
+
+
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine a few summaries per feature into that of all their values together.
 

@@ -10,7 +10,7 @@ from connsift.operators.encoding import POSITIONS, Encoder
 from connsift.operators.joins import stack
 from connsift.operators.preparation import feature_order
 from connsift.operators.quantiles import estimate_medians, fit_medians, impute, medians
-from connsift.operators.scaling import Scaler, summarize
+from connsift.operators.scaling import Scaler, summarize_counts
 from connsift.plans.prepare import SPLITS
 from connsift.plans.statistics import RunningStatistics
 from connsift.queries.inputs import FULL, LEGACY, TRAINING, prepared_workspace
@@ -46,9 +46,8 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save each numeric feature's count, mean, deviation, range and exact median."""
-    training = read_table(spark, data_dir, TRAINING)
-    middles = medians(snapshot(value_counts(training, NUMERIC_FEATURES)))
-    statistics = summarize(training, NUMERIC_FEATURES).join(middles, "feature", "left")
+    counts = snapshot(value_counts(read_table(spark, data_dir, TRAINING), NUMERIC_FEATURES))
+    statistics = summarize_counts(counts, NUMERIC_FEATURES).join(medians(counts), "feature", "left")
     return store(statistics, f"{new_folder(spark, 'scaler_statistics')}/statistics")
 
 

@@ -1,14 +1,19 @@
 """The plans that large inputs depend on, and the ways that only large inputs take."""
 
+import re
 from itertools import accumulate
 
 import pytest
 
+from connsift.operators import joins
 from connsift.operators.joins import join_lookup
+from connsift.operators.labels import attach_verdicts
 from connsift.operators.ordering import number_rows, running_totals
+from connsift.plans.ingest import ingest_stage
 from connsift.queries import audits, classes, features
 from connsift.session import session_settings
-from connsift.sources.tables import small_table
+from connsift.sources.tables import read_table, small_table
+from tests.comparison import shuffles_of
 
 
 def plan_of(table, capsys) -> str:
@@ -16,6 +21,37 @@ def plan_of(table, capsys) -> str:
     return capsys.readouterr().out
 
 
+def metered(table):
+    """The same rows, and a counter of how many of them Spark has read."""
+    counter = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), counter
+
+
+def test_ingest_reads_each_line_once(spark, tiny_dir, tmp_path):
+    lines, counter = metered(read_table(spark, tiny_dir, "connection_lines"))
+    assert ingest_stage(lines, str(tmp_path))["lines_read"] == counter.value > 0
+
+
+def test_statistics_and_medians_share_one_scan(spark, tiny_dir, monkeypatch):
+    training = read_table(spark, tiny_dir, "training_connections")
+    rows, counter = metered(training)
+    monkeypatch.setattr(features, "read_table", lambda *_: rows)
+    features.scaler_statistics(spark, tiny_dir).collect()
+    assert counter.value == training.count()
+
+
+def test_the_feed_and_the_verdicts_are_shuffled_once_each(spark, tiny_dir):
+    tables = (read_table(spark, tiny_dir, name) for name in ("connection_feed", "feed_labels"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles_of(attach_verdicts(*tables)) == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, capsys):
     plan = plan_of(audits.flag_rates_by_class(spark, tiny_dir), capsys)
     assert "In(protocol_type, [tcp,udp])" in plan
@@ -38,7 +74,9 @@ def test_a_large_lookup_is_salted_and_matches_each_row_once(spark, capsys):
     lookup = small_table(spark, [(1, "hot"), (None, "null"), (500, "unused")], "key bigint, name string")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join_lookup(rows, lookup, ["key"])
-        assert "Broadcast" not in plan_of(joined, capsys)
+        plan = plan_of(joined, capsys)
+        assert shuffles_of(joined) == 2 and len(re.findall(r"hashpartitioning\(.*salt", plan)) == 2
+        assert joins._hot_keys(rows, ["key"], "salts").collect() == [(1, 18)]
         assert [row.name for row in sorted(joined.collect())] == ["hot"] * 90 + [None] * 9 + ["null"]
 
 
