@@ -3,11 +3,13 @@
 import argparse
 import json
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from connsift.functions.decisions import Thresholds
+from connsift.layout import CLASS_WEIGHTS
 from connsift.operators.forest import ForestSettings
 from connsift.operators.selection import SELECTED_FEATURES
 from connsift.plans.prepare import SPLITS, PrepareSettings
@@ -32,10 +34,16 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     select = argparse.ArgumentParser(add_help=False)
     select.add_argument("--count", type=int, default=SELECTED_FEATURES, help="the features to keep")
     select.add_argument("--sample-rows", type=int, help="score a stratified sample of this size")
+    select.add_argument("--train-only", action="store_true", help="keep val rows out of the scores")
 
     train = argparse.ArgumentParser(add_help=False)
     train.add_argument("--trees", type=int, default=ForestSettings.trees)
     train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    train.add_argument("--min-leaf-rows", type=int, default=ForestSettings.min_leaf_rows)
+    train.add_argument("--min-split-rows", type=int, default=ForestSettings.min_split_rows)
+    train.add_argument("--max-rows", type=int, default=ForestSettings.max_rows, help="the most rows to fit on")
+    train.add_argument("--bins", type=int, default=ForestSettings.bins, help="the most bins of a feature")
+    train.add_argument("--class-weights", type=_class_weight, nargs="+", default=[], metavar="CLASS=WEIGHT")
     train.add_argument("--selected-only", action="store_true", help="use only the features that select chose")
 
     evaluate = argparse.ArgumentParser(add_help=False)
@@ -44,6 +52,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
     export = argparse.ArgumentParser(add_help=False)
     export.add_argument("target", help="a new folder for the CSV files")
+    export.add_argument("--selected-only", action="store_true", help="only the features that select chose")
 
     parser = argparse.ArgumentParser(prog="connsift", description="Train and evaluate an attack detector.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -59,13 +68,21 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     return parser.parse_args(arguments)
 
 
+def _class_weight(argument: str) -> tuple[str, float]:
+    name, _, weight = argument.partition("=")
+    if name not in CLASS_WEIGHTS or not 0 < float(weight) < math.inf:
+        raise argparse.ArgumentTypeError(f"expected one of {list(CLASS_WEIGHTS)}, '=' and a positive number")
+    return name, float(weight)
+
+
 def execute(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Carry out a command and return its summary."""
     workspace = Workspace(spark, options.workspace)
     if options.command == "export":
         folders = {name: f"{options.target}/{name}" for name in SPLITS}
+        features = workspace.selected_features() if options.selected_only else None
         for name, folder in folders.items():
-            workspace.prepared().export_csv(name, folder)
+            workspace.prepared().export_csv(name, folder, features)
         return folders
     builders = {"prepare": _prepare, "select": _select, "train": _train, "evaluate": _evaluate}
     names = ["prepare", "train", "evaluate"] if options.command == "run" else [options.command]
@@ -78,17 +95,22 @@ def _prepare(workspace: Workspace, options: argparse.Namespace) -> Stage:
     settings = PrepareSettings(options.fit_on_train_only, options.freeze_ranges)
     captures = (options.training, options.test)
     if options.parquet:
-        return prepare_from_tables(*(spark.read.parquet(*paths) for paths in captures), classes, settings)
-    return prepare_from_lines(*(read_lines(spark, paths) for paths in captures), classes, settings)
+        stage = prepare_from_tables(*(spark.read.parquet(*paths) for paths in captures), classes, settings)
+    else:
+        stage = prepare_from_lines(*(read_lines(spark, paths) for paths in captures), classes, settings)
+    return stage.noting(training=options.training, test=options.test, classes=options.classes)
 
 
 def _select(workspace: Workspace, options: argparse.Namespace) -> Stage:
-    return workspace.selection(count=options.count, sample_rows=options.sample_rows)
+    return workspace.selection(count=options.count, sample_rows=options.sample_rows, train_only=options.train_only)
 
 
 def _train(workspace: Workspace, options: argparse.Namespace) -> Stage:
     features = workspace.selected_features() if options.selected_only else None
-    return workspace.training(ForestSettings(options.trees, max_depth=options.max_depth), features=features)
+    names = ("trees", "max_depth", "min_leaf_rows", "min_split_rows", "max_rows", "bins")
+    settings = ForestSettings(**{name: getattr(options, name) for name in names})
+    weights = CLASS_WEIGHTS | dict(options.class_weights)
+    return workspace.training(settings, class_weights=weights, features=features)
 
 
 def _evaluate(workspace: Workspace, options: argparse.Namespace) -> Stage:

@@ -1,5 +1,6 @@
 """The preparation stage: fit scaling and encoding, split, and store the train, val and test sets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -59,9 +60,10 @@ class PreparedData:
             return self.spark.read.parquet(f"{self.folder}/test")
         return self.training.where(f"split = '{name}'").drop("split")
 
-    def export_csv(self, name: str, folder: str) -> None:
-        """Write a set for other tools: features, with one column per category, and classes apart."""
-        wide = self.preprocessor.encoder.expand(self.split(name))
+    def export_csv(self, name: str, folder: str, features: Sequence[str] | None = None) -> None:
+        """Write a set for other tools: the named features, or all with a column per category; classes apart."""
+        rows = self.split(name)
+        wide = rows.select("conn_id", "attack", *features) if features else self.preprocessor.encoder.expand(rows)
         write_pair(wide, "conn_id", wide.drop("conn_id", "attack").columns, "attack", folder)
 
 

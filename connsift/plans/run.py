@@ -1,15 +1,17 @@
 """A whole run: prepare, train and evaluate in one workspace, reusing what is already finished."""
 
+import json
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from connsift.functions.decisions import Thresholds
 from connsift.operators.forest import Forest, ForestSettings
+from connsift.operators.joins import estimated_bytes
 from connsift.plans.evaluate import Detector, evaluate_stage
 from connsift.plans.ingest import ingest_stage, ingested_records
 from connsift.plans.prepare import PreparedData, PrepareSettings, prepare_stage
@@ -25,6 +27,20 @@ log = logging.getLogger(__name__)
 Stage = Callable[[str], dict]
 
 
+@dataclass(frozen=True)
+class DescribedStage:
+    """A stage with the inputs and settings that its output follows from, which are recorded with it."""
+
+    run: Stage
+    recipe: dict
+
+    def __call__(self, folder: str) -> dict:
+        return self.run(folder)
+
+    def noting(self, **more) -> "DescribedStage":
+        return DescribedStage(self.run, self.recipe | more)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The folder that holds each stage's output, and the log of runs.
@@ -43,7 +59,11 @@ class Workspace:
         return PreparedData(self.spark, self.output("prepare").current().folder)
 
     def selected_features(self) -> list[str]:
-        return self.output("select").current().manifest["selected_features"]
+        """The names that the selection stage chose from the current prepared data."""
+        selected = self.output("select").current()
+        if selected.manifest["prepared_version"] != self.output("prepare").current().number:
+            raise RuntimeError("the data was prepared again after the features were selected; select again")
+        return selected.manifest["selected_features"]
 
     def model_folder(self) -> str:
         """Where the model lies. It only fits the scaling and the categories that it learned from."""
@@ -77,10 +97,11 @@ class Workspace:
         }
 
     def selection(self, **options) -> Stage:
-        return lambda folder: select_stage(self.prepared(), folder, **options)
+        return DescribedStage(lambda folder: select_stage(self.prepared(), folder, **options), options)
 
     def training(self, settings: ForestSettings = ForestSettings(), **options) -> Stage:
-        return lambda folder: train_stage(self.prepared(), folder, settings, **options)
+        recipe = asdict(settings) | options
+        return DescribedStage(lambda folder: train_stage(self.prepared(), folder, settings, **options), recipe)
 
     def evaluation(self, thresholds: Thresholds = Thresholds()) -> Stage:
         return lambda folder: evaluate_stage(self.prepared(), self.model_folder(), folder, thresholds)
@@ -89,7 +110,8 @@ class Workspace:
         """Run stages in order and log the run, also when a stage fails and stops it.
 
         The last stage always runs. An earlier one is skipped if it has a finished output that was
-        made from the current prepared data, unless ``force`` is set.
+        made from the current prepared data, unless ``force`` is set. If that output came from other
+        inputs or settings, a warning names them, and so does ``ignored_changes`` in the run's log.
         """
         started, clock = _now(), time.monotonic()
         reached = []
@@ -108,9 +130,14 @@ class Workspace:
         basis = None if name == "prepare" else self.output("prepare").current().number
         version = self.output(name).latest()
         reusable = not force and version is not None and version.manifest["prepared_version"] == basis
+        recipe = json.loads(json.dumps(stage.recipe)) if isinstance(stage, DescribedStage) else {}
         if not reusable:
-            version = self.output(name).publish(lambda folder: {**stage(folder), "prepared_version": basis})
-        return {"outcome": "skipped" if reusable else "ran", **version.manifest}
+            origin = {"prepared_version": basis, "recipe": recipe}
+            return {"outcome": "ran", **self.output(name).publish(lambda folder: stage(folder) | origin).manifest}
+        changed = sorted(key for key in recipe if recipe[key] != version.manifest.get("recipe", {}).get(key))
+        if changed:
+            log.warning("stage %s is skipped although %s changed; run it by name to redo it", name, changed)
+        return {"outcome": "skipped", **version.manifest, "ignored_changes": changed}
 
 
 def prepare_from_tables(
@@ -118,9 +145,10 @@ def prepare_from_tables(
     test: DataFrame | None,
     attack_classes: DataFrame,
     settings: PrepareSettings = PrepareSettings(),
-) -> Stage:
+) -> DescribedStage:
     """The preparation stage for captures that are tables."""
-    return lambda folder: prepare_stage(training, test, attack_classes, folder, settings)
+    recipe = _recipe(training, test, settings)
+    return DescribedStage(lambda folder: prepare_stage(training, test, attack_classes, folder, settings), recipe)
 
 
 def prepare_from_lines(
@@ -128,7 +156,7 @@ def prepare_from_lines(
     test: DataFrame,
     attack_classes: DataFrame,
     settings: PrepareSettings = PrepareSettings(),
-) -> Stage:
+) -> DescribedStage:
     """The preparation stage for the lines of raw record files, which it ingests first."""
     spark = training.sparkSession
 
@@ -144,7 +172,13 @@ def prepare_from_lines(
         )
         return prepare_stage(*captures, attack_classes, folder, settings)
 
-    return prepare
+    return DescribedStage(prepare, _recipe(training, test, settings))
+
+
+def _recipe(training: DataFrame, test: DataFrame | None, settings: PrepareSettings) -> dict:
+    """The settings, and the sizes of the captures, by which a change shows without reading them."""
+    test_bytes = None if test is None else estimated_bytes(test)
+    return asdict(settings) | {"training_bytes": estimated_bytes(training), "test_bytes": test_bytes}
 
 
 def _now() -> str:

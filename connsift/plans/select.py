@@ -20,14 +20,19 @@ from connsift.sources.tables import small_table
 
 
 def rank_scaled_features(
-    prepared: PreparedData, count: int = SELECTED_FEATURES, sample_rows: int | None = None
+    prepared: PreparedData,
+    count: int = SELECTED_FEATURES,
+    sample_rows: int | None = None,
+    train_only: bool = False,
 ) -> tuple[Selector, DataFrame]:
     """The selector of the best ``count`` scaled features, and the report on all 84, best first.
 
     Scaling does not change which rows share a value, so each feature is scored once, unscaled, for
-    both of its columns. All training records count unless ``sample_rows`` asks for a sample.
+    both of its columns. All training records count unless ``sample_rows`` asks for a sample, or
+    ``train_only`` keeps the val rows out, so that they can judge a model on the chosen features fairly.
     """
-    records = prepared.records if sample_rows is None else bootstrap(prepared.records, sample_rows)
+    records = prepared.records.where("split = 'train'") if train_only else prepared.records
+    records = records if sample_rows is None else bootstrap(records, sample_rows)
     gains, medians = focus_gains(with_base_features(records), BASE_FEATURES)
     scaled = gains.selectExpr(
         f"explode(array({text(ZSCORE_PREFIX)} || feature, {text(MINMAX_PREFIX)} || feature)) AS feature",
@@ -41,11 +46,12 @@ def rank_scaled_features(
     return selector, small_table(prepared.spark, ranked, ranking.schema)
 
 
-def select_stage(
-    prepared: PreparedData, folder: str, count: int = SELECTED_FEATURES, sample_rows: int | None = None
-) -> dict:
-    """Write the ranking, the chosen names, the selector and the reduced train and val sets."""
-    selector, report = rank_scaled_features(prepared, count, sample_rows)
+def select_stage(prepared: PreparedData, folder: str, **options) -> dict:
+    """Write the ranking, the chosen names, the selector and the reduced train and val sets.
+
+    ``options`` are those of :func:`rank_scaled_features`.
+    """
+    selector, report = rank_scaled_features(prepared, **options)
     selector.save(prepared.spark, f"{folder}/selector.json")
 
     def store_reduced(name: str) -> None:

@@ -9,7 +9,9 @@ import pytest
 
 from connsift.layout import CLASS_WEIGHTS, FEATURES, KNOWN_CLASSES, NUMERIC_FEATURES, PROBABILITY_COLUMNS
 from connsift.operators import greedy_selection
+from connsift.operators.selection import focus_gains
 from connsift.queries import audits, decisions, features, gains, models
+from connsift.queries.inputs import labelled
 
 
 @pytest.fixture(params=["tiny_dir", "awkward_dir"])
@@ -145,6 +147,18 @@ def test_gains_of_a_table_too_small_to_sample_are_exact(spark, awkward_dir):
     assert_rows(gains.sampled_feature_gains(spark, awkward_dir), expected)
 
 
+def test_sampled_gains_lie_near_those_of_the_whole_table(spark, sample_tables):
+    data_dir = f"{sample_tables}/sf0.1"
+    sampled = gains.sampled_feature_gains(spark, data_dir).toPandas().set_index("feature")
+    rows = labelled(spark, data_dir, "connections")
+    exact = focus_gains(rows, NUMERIC_FEATURES)[0].toPandas().set_index("feature")
+    errors = sampled[exact.columns] - exact
+    many_valued = pd.read_parquet(f"{data_dir}/connections.parquet", columns=list(errors.index)).nunique() > 1_000
+    assert rows.count() > 100_000 and set(sampled.sample_rows) == {100_000}
+    assert errors.min(axis=None) >= -0.02 and 0 < errors[~many_valued].max(axis=None) <= 0.04
+    assert errors.max(axis=None) <= 0.25
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_estimates_keep_their_error_bounds(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

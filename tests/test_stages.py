@@ -2,17 +2,23 @@
 
 import gzip
 import json
+import random
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from connsift.__main__ import execute, parse_arguments
-from connsift.layout import CLASS_WEIGHTS
+from connsift.layout import ATTACK_NAMES, CLASS_WEIGHTS
+from connsift.operators import ordering
+from connsift.operators.forest import Forest
 from connsift.operators.preparation import SCALED_FEATURES
+from connsift.plans.ingest import quarantined_lines
 from connsift.plans.prepare import PreparedData, PrepareSettings, prepare_stage
 from connsift.plans.run import Workspace
+from connsift.session import session_settings
 from tests.records import connection, frame, line, traffic
+from tests.test_brute_force import gain
 
 
 def report(folder: Path, **options) -> pd.DataFrame:
@@ -62,7 +68,7 @@ def test_a_run_records_its_stages(first_run):
 
 
 @pytest.mark.usefixtures("first_run")
-def test_prepared_sets_and_their_descriptions(root):
+def test_prepared_sets_and_their_descriptions(spark, root):
     folder = output(root, "prepare")
     training, test = pd.read_parquet(folder / "training"), pd.read_parquet(folder / "test")
     assert list(test.columns) == ["conn_id", "attack", *SCALED_FEATURES, "active_positions"]
@@ -71,7 +77,10 @@ def test_prepared_sets_and_their_descriptions(root):
     assert test.active_positions.map(len).value_counts().to_dict() == {3: 299, 2: 1}
     assert len(pd.read_parquet(folder / "feature_order")) == 84 + 6
     assert len(json.loads((folder / "rule_flags.json").read_text())) == 4
-    assert pd.read_parquet(folder / "ingested_training/quarantine").raw_line.tolist() == ["junk"]
+    assert [row.raw_line for row in quarantined_lines(spark, f"{folder}/ingested_training").collect()] == ["junk"]
+    mapping = {row.label: row.attack for row in spark.read.json(f"{folder}/attack_classes").collect()}
+    assert mapping == {label: attack for attack, labels in ATTACK_NAMES.items() for label in labels}
+    assert (len(mapping), mapping["smurf."]) == (39, "DoS")
 
 
 def test_reports_of_training_and_evaluation(root, first_run):
@@ -97,10 +106,18 @@ def test_a_second_run_only_evaluates_and_touches_nothing_else(spark, root, comma
     before = stamps()
     second = command("run", *run_options, "--dos-threshold", "0")
     assert [stage["outcome"] for stage in second["stages"]] == ["skipped", "skipped", "ran"]
+    assert [stage["ignored_changes"] for stage in second["stages"][:2]] == [[], []]
     assert stamps() == before
     assert {row.predicted for row in Workspace(spark, f"{root}/workspace").decisions().collect()} == {"DoS"}
 
 
+@pytest.mark.usefixtures("first_run")
+def test_a_run_warns_of_the_changes_that_it_ignores(root, command, run_options, caplog):
+    run = command("run", *run_options, "--test", f"{root}/fit", "--trees", "30")
+    assert [stage["ignored_changes"] for stage in run["stages"][:2]] == [["test", "test_bytes"], ["trees"]]
+    assert "stage train is skipped although ['trees'] changed" in caplog.text
+
+
 @pytest.mark.usefixtures("first_run")
 def test_selection_stores_its_choice_and_the_reduced_sets(root, command):
     chosen = command("select", "--count", "5", "--sample-rows", "400")["stages"][0]["selected_features"]
@@ -111,6 +128,8 @@ def test_selection_stores_its_choice_and_the_reduced_sets(root, command):
     for name, size in (("train", 400), ("val", 100)):
         reduced = pd.read_parquet(folder / name)
         assert (list(reduced.columns), len(reduced)) == (["conn_id", *chosen, "attack"], size)
+    command("export", f"{root}/reduced", "--selected-only")
+    assert report(root / "reduced/val/features").columns.tolist() == chosen
 
 
 @pytest.mark.usefixtures("first_run")
@@ -122,6 +141,67 @@ def test_export_spells_out_the_indicators(root, command):
     assert report(root / "csv/val/classes").columns.tolist() == ["attack"]
 
 
+def test_tuning_options_reach_the_stages_and_a_stale_selection_is_refused(spark, root, tmp_path):
+    def command(name, *options):
+        return execute(spark, parse_arguments([name, str(tmp_path), *options]))["stages"][0]
+
+    workspace = Workspace(spark, str(tmp_path))
+    command("prepare", "--training", f"{root}/fit", "--test", f"{root}/full.gz")
+    command("select", "--train-only", "--count", "6")
+    train = workspace.prepared().records.where("split = 'train'").toPandas()
+    gains = pd.read_parquet(tmp_path / "select/version=00000001/ranking").set_index("feature").information_gain
+    assert gains["z_count"] == pytest.approx(gain(train["count"], train.attack.tolist()))
+
+    options = "--trees 3 --min-leaf-rows 7 --min-split-rows 30 --max-rows 200 --bins 16 --class-weights DoS=2.5"
+    trained = command("train", "--selected-only", *options.split())
+    forest = Forest.load(spark, workspace.model_folder())
+    assert [sum(trained[name].values()) for name in ("offered_rows", "fitted_rows")] == [396, 200]
+    assert (forest.settings.min_leaf_rows, forest.settings.min_split_rows, trained["stored_rows"]) == (7, 30, 100)
+    assert len(forest.binning.edges) == 6 and max(map(len, forest.binning.edges)) < 16
+    assert forest.row_weights["DoS"] == pytest.approx(2.5 * 200 / (5 * trained["fitted_rows"]["DoS"]))
+
+    workspace.run({"prepare": lambda _: {}})
+    with pytest.raises(RuntimeError, match="select again"):
+        command("train", "--selected-only")
+    with pytest.raises(SystemExit):
+        command("train", "--class-weights", "Dos=2")
+
+
+def test_results_do_not_depend_on_how_lines_are_ordered_packed_or_split(spark, tmp_path, monkeypatch):
+    lines = [line(**record) for record in traffic(200, 3)] + [line()] * 100
+    (tmp_path / "packed.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    random.Random(0).shuffle(lines)
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain/a").write_text("\n".join(lines[:120]))
+    (tmp_path / "plain/b").write_text("\n".join(lines[120:]))
+
+    def results(capture: Path) -> tuple:
+        arguments = ["run", f"{capture}-run", "--training", str(capture), "--test", str(capture), "--trees", "4"]
+        execute(spark, parse_arguments(arguments))
+        workspace = Workspace(spark, f"{capture}-run")
+        return set(workspace.prepared().records.drop("file_name").collect()), set(workspace.decisions().collect())
+
+    records, decisions = results(tmp_path / "packed.gz")
+    assert len({row.conn_id for row in records}) == len(decisions) == 300
+    monkeypatch.setattr(ordering, "COPIES_PER_RUN", 7)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert results(tmp_path / "plain") == (records, decisions)
+
+
+def test_prepared_values_by_hand(spark, attack_classes, tmp_path):
+    training = [connection(place, count=value) for place, value in enumerate([1.0, 1.0, 5.0, 5.0])]
+    test = [connection(1, count=9.0, service="ftp"), connection(2, count=7.0, dst_bytes=2e6)]
+    prepare_stage(frame(spark, training), frame(spark, test), attack_classes, str(tmp_path))
+    prepared = PreparedData(spark, str(tmp_path))
+
+    def values(rows):
+        return [(r.z_count, r.mm_count, r.z_high_traffic, r.active_positions) for r in sorted(rows.collect())]
+
+    # The training counts have mean 3 and deviation 2; the test set brings its own range.
+    assert values(prepared.training) == [(-1, 0, 0, [0, 1, 2])] * 2 + [(1, 1, 0, [0, 1, 2])] * 2
+    assert values(prepared.split("test")) == [(3, 1, 0, [0, 2]), (2, 0, 1, [0, 1, 2])]
+
+
 def test_statistics_can_be_limited_to_train_rows_and_frozen(spark, attack_classes, tmp_path):
     training, test = frame(spark, traffic(50, 1)), frame(spark, [connection(src_bytes=1e5)]).drop("hot")
     settings = PrepareSettings(fit_on_train_only=True, freeze_ranges=True)
