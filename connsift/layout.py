@@ -3,17 +3,15 @@
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # The 41 features of a connection, in the order of a record's fields.
-FEATURES = tuple(
-    """
-    duration protocol_type service flag src_bytes dst_bytes land wrong_fragment urgent
-    hot num_failed_logins logged_in num_compromised root_shell su_attempted num_root
-    num_file_creations num_shells num_access_files num_outbound_cmds is_host_login is_guest_login
-    count srv_count serror_rate srv_serror_rate rerror_rate srv_rerror_rate
-    same_srv_rate diff_srv_rate srv_diff_host_rate
-    dst_host_count dst_host_srv_count dst_host_same_srv_rate dst_host_diff_srv_rate
-    dst_host_same_src_port_rate dst_host_srv_diff_host_rate dst_host_serror_rate
-    dst_host_srv_serror_rate dst_host_rerror_rate dst_host_srv_rerror_rate
-    """.split()
+FEATURES = (
+    "duration", "protocol_type", "service", "flag", "src_bytes", "dst_bytes", "land", "wrong_fragment",
+    "urgent", "hot", "num_failed_logins", "logged_in", "num_compromised", "root_shell", "su_attempted",
+    "num_root", "num_file_creations", "num_shells", "num_access_files", "num_outbound_cmds",
+    "is_host_login", "is_guest_login", "count", "srv_count", "serror_rate", "srv_serror_rate",
+    "rerror_rate", "srv_rerror_rate", "same_srv_rate", "diff_srv_rate", "srv_diff_host_rate",
+    "dst_host_count", "dst_host_srv_count", "dst_host_same_srv_rate", "dst_host_diff_srv_rate",
+    "dst_host_same_src_port_rate", "dst_host_srv_diff_host_rate", "dst_host_serror_rate",
+    "dst_host_srv_serror_rate", "dst_host_rerror_rate", "dst_host_srv_rerror_rate",
 )
 CATEGORICAL_FEATURES = ("protocol_type", "service", "flag")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in CATEGORICAL_FEATURES)
@@ -35,16 +33,19 @@ ALL_CLASSES = (*KNOWN_CLASSES, OTHER)
 FOCUS_CLASSES = ("DoS", "Probe")
 PROBABILITY_COLUMNS = {name: f"p_{name.lower()}" for name in KNOWN_CLASSES}
 
-# The raw names that belong to each class. In a record each is followed by a dot.
+# The raw labels that belong to each class, as records spell them.
 ATTACK_NAMES = {
-    "normal": "normal",
-    "DoS": "back land neptune pod smurf teardrop apache2 udpstorm processtable worm mailbomb",
-    "Probe": "satan ipsweep nmap portsweep mscan saint",
+    "normal": ("normal.",),
+    "DoS": (
+        "back.", "land.", "neptune.", "pod.", "smurf.", "teardrop.", "apache2.", "udpstorm.",
+        "processtable.", "worm.", "mailbomb.",
+    ),
+    "Probe": ("satan.", "ipsweep.", "nmap.", "portsweep.", "mscan.", "saint."),
     "R2L": (
-        "ftp_write guess_passwd imap multihop phf spy warezclient warezmaster "
-        "xlock xsnoop snmpguess snmpgetattack httptunnel sendmail"
+        "ftp_write.", "guess_passwd.", "imap.", "multihop.", "phf.", "spy.", "warezclient.", "warezmaster.",
+        "xlock.", "xsnoop.", "snmpguess.", "snmpgetattack.", "httptunnel.", "sendmail.",
     ),
-    "U2R": "buffer_overflow loadmodule rootkit perl sqlattack xterm ps",
+    "U2R": ("buffer_overflow.", "loadmodule.", "rootkit.", "perl.", "sqlattack.", "xterm.", "ps."),
 }
 
 # How much each class counts in fitting, on top of the weight that balances class sizes.

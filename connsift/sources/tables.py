@@ -44,5 +44,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def default_attack_classes(spark: SparkSession) -> DataFrame:
     """The built-in lookup from raw ``label`` to ``attack`` class."""
-    rows = [(f"{name}.", attack) for attack, names in ATTACK_NAMES.items() for name in names.split()]
+    rows = [(label, attack) for attack, labels in ATTACK_NAMES.items() for label in labels]
     return small_table(spark, rows, SCHEMAS["attack_classes"])
