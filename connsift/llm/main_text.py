@@ -6,10 +6,8 @@ into a score, scores are smoothed over the tree of paths, which lifts the headin
 article's paragraphs, and the blocks of all paths above a threshold are kept.
 """
 
-import html
 import math
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from itertools import dropwhile
 
@@ -17,66 +15,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from connsift.llm.batches import text_of, with_computed
+from connsift.llm.html_blocks import BOX_TAGS, FURNITURE_TAGS, HEADINGS, TEXT_TAGS, Element, read_blocks
 
 # The share of a page's best score that a path needs.
 THRESHOLD = 0.5
 # What is left of a score that is passed into or out of a layout box.
 DECAY = 0.3
-# The factor for a path in an article element, and again for one beside the title or with the lead: the
-# first block of this length after the title.
-BONUS = 3.0
+# The factors for a path in an article element, and for one beside the title or with the lead: the first
+# block of this length after the title.
+ARTICLE_BONUS = 3.0
+TITLE_BONUS = 5.0
 LEAD_LENGTH = 80
-# A block with a larger share of its text in links is a menu entry; its path ends in "a".
-MAX_LINK_SHARE = 0.6
-
-# Elements that structure running text, those that lay out a page, and those that surround an article.
-HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-TEXT_TAGS = HEADINGS | {
-    "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "hgroup", "figure", "figcaption",
-    "table", "caption", "thead", "tbody", "tfoot", "tr", "th", "td", "details", "summary",
-}
-BOX_TAGS = frozenset({"div", "section", "article", "main", "center", "address", "fieldset"})
-FURNITURE_TAGS = frozenset({"nav", "menu", "header", "footer", "aside", "form", "dialog"})
-# Words in a class, id or role that mark the same.
+
+# Words in a class, id or role that mark an article, and those that mark what surrounds it.
+ARTICLE_WORDS = frozenset({"article", "post", "entry", "story"})
 FURNITURE_WORDS = frozenset({
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar",
     "header", "masthead", "banner", "footer", "contentinfo", "copyright",
-    "sidebar", "aside", "complementary", "widget", "related", "share", "social",
+    "sidebar", "aside", "complementary", "widget", "related", "share", "social", "byline", "tags",
     "notice", "cookie", "cookies", "consent", "alert", "popup", "modal", "dialog",
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
     "newsletter", "subscribe", "signup", "login", "search",
     "comment", "comments", "reply", "replies", "discussion",
 })
-# For a start tag, the open elements that it ends, innermost first, though their end tags are left out.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-_ENDS["tr"] = ("td", "th", "tr")
-_BLOCK_TAGS = TEXT_TAGS | BOX_TAGS | FURNITURE_TAGS
-
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_UNREAD = "script|style|title|noscript|template|textarea|select|button|iframe|svg"
-_MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-        | (?P<unread>{_UNREAD})(?=[\s/>]){_ATTRIBUTES} (?: (?<=/)> | .*?(?:</(?P=unread)\s*>|\Z) )
-        | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
-        | [!?][^>]*+(?:>|\Z) ) | \Z""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
+
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、،।"
 
 
-@dataclass(eq=False)
-class Element:
-    """A block-level element. It is ``titled`` if an ``h1`` lies in it."""
-
-    parent: "Element | None"
-    tag: str
-    attributes: str = ""
-    titled: bool = False
-
-
 @dataclass(eq=False)
 class Path:
     """A path of tags, with the totals of the blocks that lie directly under it.
@@ -89,6 +57,7 @@ class Path:
     titled: bool
     names: frozenset[str] = frozenset()
     hidden: bool = False
+    elements: int = 0
     blocks: int = 0
     length: int = 0
     marks: int = 0
@@ -115,63 +84,21 @@ def extract_main_text(pages: DataFrame, source: str = "html", threshold: float =
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
-    paths, blocks = _aggregate(*_read(page))
+    paths, blocks = _aggregate(*read_blocks(page))
     _mark_furniture(paths)
     after_title = dropwhile(lambda block: block[0].tag != "h1" or block[0].furniture, blocks)
     leads = (path for path, text in after_title if len(text) >= LEAD_LENGTH and path.tag != "h1")
     _fuse(paths, next((path for path in leads if not path.furniture), None))
     needed = threshold * max(path.score for path in paths)
     _smooth(paths)
-    return "\n".join(text for path, text in blocks if path.score >= needed > 0 and not path.furniture)
-
-
-def _read(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
-    """The elements and the text blocks of a page, in page order. Inline elements do not end a block."""
-    here = Element(None, "body")
-    elements, blocks, opened = [here], [], Counter()
-    parts, linked, in_link, after_break, position = [], 0, False, False, 0
-    for markup in _MARKUP.finditer(page):
-        if markup.start() > position:
-            parts.append(html.unescape(page[position : markup.start()]))
-            linked += len(parts[-1].strip()) if in_link else 0
-            after_break = after_break and parts[-1].isspace()
-        position, tag = markup.end(), (markup["tag"] or "").lower()
-        if tag == "a":
-            in_link = "href" in markup["attributes"].lower()
-        elif tag == "br" and not after_break:
-            parts.append(" ")
-            after_break = True
-        elif parts and (tag in _BLOCK_TAGS or tag in ("br", "hr") or not markup[0]):
-            if text := " ".join("".join(parts).split()):
-                is_link = linked > MAX_LINK_SHARE * len(text) and here.tag != "h1"
-                elements += [Element(here, "a")] if is_link else []
-                blocks.append((elements[-1] if is_link else here, text))
-                in_link = False
-            parts, linked = [], 0
-        if tag in _BLOCK_TAGS:
-            here = _close(here, tag, opened) if markup["closing"] else _open(here, tag, markup["attributes"], opened)
-            elements += [] if markup["closing"] else [here]
-    return elements, blocks
-
-
-def _open(here: Element, tag: str, attributes: str, opened: Counter) -> Element:
-    for ended in ("p", *_ENDS.get(tag, ())):
-        if here.tag == ended or here.tag in HEADINGS:
-            here = _close(here, here.tag, opened)
-    around = here if tag == "h1" else None
-    while around and not around.titled:
-        around.titled, around = True, around.parent
-    opened[tag] += 1
-    return Element(here, tag, attributes)
-
-
-def _close(here: Element, tag: str, opened: Counter) -> Element:
-    """Leave the innermost element with this tag, if one is open, and all that are open inside it."""
-    remaining = opened[tag] - 1
-    while opened[tag] > remaining >= 0:
-        opened[here.tag] -= 1
-        here = here.parent
-    return here
+    blocks = [block for block in blocks if not block[0].furniture]
+    scores = [0, *(path.score for path, _ in blocks), 0]
+    # Along the page, a heading is worth as much as the lesser of the blocks before and after it.
+    return "\n".join(
+        text
+        for (path, text), before, after in zip(blocks, scores, scores[2:])
+        if max(path.score, min(before, after) * (path.tag in HEADINGS)) >= needed
+    )
 
 
 def _aggregate(
@@ -182,6 +109,7 @@ def _aggregate(
     for element in elements:
         step = path_of[element.parent], element.tag, element.titled, *_describe(element.tag, element.attributes)
         path_of[element] = paths.get(step) or paths.setdefault(step, Path(*step))
+        path_of[element].elements += 1
     placed = [(path_of[element], text) for element, text in blocks]
     for path, text in placed:
         path.blocks += 1
@@ -214,20 +142,25 @@ def _mark_furniture(paths: list[Path]) -> None:
         heads_article = signs == {"header"} and path.titled and path.parent.in_article
         declared = bool(signs) and not wraps_article and not heads_article
         is_byline = path.parent.tag == "header" and path.tag not in HEADINGS and not path.titled
-        path.furniture = path.parent.furniture or path.hidden or declared or is_byline or path.tag == "a"
-        path.in_article = path.parent.in_article or path.tag in ("article", "main")
+        is_menu = path.tag == "a" and not (path.parent.tag in ("p", *HEADINGS) and path.parent.length > path.length)
+        path.furniture = path.parent.furniture or path.hidden or declared or is_byline or is_menu
+        is_article = path.tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(path.names)
+        path.in_article = path.parent.in_article or is_article
 
 
 def _fuse(paths: list[Path], lead: Path | None) -> None:
-    """Score each path by its text and its punctuation, both in all and per block."""
+    """Score each path by its text and its punctuation, both per block and per enclosing element.
+
+    An article has many paragraphs in one element, whereas comments and teasers have an element each.
+    """
     for path in paths:
         if path.blocks and not path.furniture:
-            length, marks = path.length, path.marks + 1
-            text_ratio, mark_ratio = length / path.blocks, marks / path.blocks
             box = path.parent or path
-            near_title = path is lead or (box.titled and (box.parent is not None or path.tag in TEXT_TAGS))
-            fused = math.sqrt(length * text_ratio) * (marks * mark_ratio) ** 0.125
-            path.score = fused * BONUS ** (path.in_article + near_title)
+            shared_by = math.sqrt(path.blocks * box.elements)
+            text_ratio, mark_ratio = path.length / shared_by, (path.marks + 1) / shared_by
+            beside_title = box.titled and path.tag != "h1" and (box.parent is not None or path.tag in TEXT_TAGS)
+            near_title = beside_title or path is lead
+            path.score = text_ratio * mark_ratio**0.25 * ARTICLE_BONUS**path.in_article * TITLE_BONUS**near_title
 
 
 def _smooth(paths: list[Path]) -> None:
@@ -238,11 +171,11 @@ def _smooth(paths: list[Path]) -> None:
         is_open = (path.tag in TEXT_TAGS and path.tag != "td") or (path.tag == "section" and path.in_article)
         path.parent.score = max(path.parent.score, path.score * (1 if is_paragraph or is_open else DECAY))
     for path in paths[1:]:
-        is_plain = not path.names and path.tag != "article" and path.parent.in_article
+        is_part = path.tag != "article" and (path.tag == "section" or path.titled or not path.names)
         if path.tag == "h1":
             # A title often stands outside the box that holds the paragraphs.
             passed = 1 / DECAY
-        elif is_plain or (path.titled and path.parent.in_article) or (path.tag in TEXT_TAGS and not path.names):
+        elif (is_part and path.parent.in_article) or path.tag == "a" or (path.tag in TEXT_TAGS and not path.names):
             passed = 1
         else:
             passed = DECAY

@@ -89,7 +89,8 @@ def test_a_chain_of_different_texts_is_compared_key_by_key(spark, monkeypatch):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second = prose(1, 50), prose(2, 50)
-    rows = [(None, first), (None, first), (9, first), (5, first), (5, first), (7, second), (7, "z"), (8, "z"), (3, None)]
+    rows = [(None, first), (None, first), (9, first), (5, first), (5, first), (3, None)]
+    rows += [(7, second), (7, "z"), (8, "z")]
     docs = small_table(spark, rows, DOCS).withColumns({"component_id": F.lit("x"), "_times": F.lit(1)})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

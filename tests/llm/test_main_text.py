@@ -34,6 +34,11 @@ LAYOUTS = {
     "no names at all": f"""<div><div>{LINKS}</div><div><h1>Flood</h1>{BODY}</div><div>{CHATTER}</div>
         <div><p>&copy; Somebody</p></div></div>""",
     "line breaks": f"<div>{LINKS}</div><div><h1>Flood</h1><div>{ONE}<br><br>Yes.<br> <br/>{TWO}</div></div>",
+    "many comments": f"""<div class="qa"><h1>Flood</h1>{BODY}</div>
+        <div class="qb">{f"<div><div>Somebody</div>{CHATTER}</div>" * 40}</div>""",
+    "boxed heading": f"""<div class="story"><div class="story-header"><h1>Flood</h1></div><p>{ONE}</p>
+        <div class="qa"><h2>Yes.</h2></div><p>{TWO}</p></div><div class="qb"><h2>More</h2>{LINKS}</div>""",
+    "linked paragraph": f"<div><h1>Flood</h1><p>{ONE}<p><a href=x>Yes.</a><p>{TWO}</div><p><a href=y>Top</a>",
     "bare": f"<H1>Flood</H1>{BODY}",
 }
 

@@ -15,7 +15,8 @@ def write_tables(spark, folder, rows):
 
 def test_every_stage_takes_effect(spark, vocabulary, tmp_path):
     clean = {number: prose(number, 200) for number in range(10)} | {10: prose(10, 50_000)}
-    dropped = {20: None, 21: "", 22: "12 34", 23: clean[0], 24: f"{clean[1]} more", 25: f"{prose(25, 99)} {prose(900, 12)}"}
+    dropped = {20: None, 21: "", 22: "12 34", 23: clean[0], 24: f"{clean[1]} more"}
+    dropped[25] = f"{prose(25, 99)} {prose(900, 12)}"
     # The address is made up for the test.
     private = {30: f"{prose(30, 80)} someone@mail.example"}
     rows = [(key, text, "xx", None, None, "kept", "x") for key, text in (clean | dropped | private).items()]
