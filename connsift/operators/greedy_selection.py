@@ -18,7 +18,7 @@ from connsift.operators.counting import class_columns, class_counters, count_sum
 from connsift.operators.joins import join_lookup
 from connsift.operators.quantiles import equal_frequency_bins
 from connsift.operators.selection import SELECTED_FEATURES
-from connsift.sources.storage import snapshot
+from connsift.sources.storage import release, snapshot
 from connsift.sources.tables import small_table
 
 _BINS = 4
@@ -56,7 +56,9 @@ def select_greedily(
         joint_gain = gains[best]
         # A group of one class stays so however it is divided, and its rows need no more counting.
         if trials[best].pure_groups > trials[best].groups / 2 and trials[best].groups > FEW_GROUPS:
-            patterns = _in_mixed_groups(patterns, _masks(features, chosen))
+            earlier, patterns = patterns, _in_mixed_groups(patterns, _masks(features, chosen))
+            release(earlier)
+    release(patterns)
     schema = "round_no int, feature string, joint_gain double, added_gain double"
     return small_table(rows.sparkSession, steps, schema)
 
@@ -116,4 +118,7 @@ def _in_mixed_groups(patterns: DataFrame, masks: Sequence[int]) -> DataFrame:
     keys = {f"key_{no}": F.expr(f"word_{no} & {mask}L") for no, mask in enumerate(masks)}
     keyed = patterns.withColumns(keys)
     mixed = keyed.groupBy(*keys).agg(*count_sums()).where(f"NOT {_PURE}").selectExpr(*keys, "true AS mixed")
-    return snapshot(join_lookup(keyed, snapshot(mixed), list(keys)).where("mixed").select(*patterns.columns))
+    mixed = snapshot(mixed)
+    remaining = snapshot(join_lookup(keyed, mixed, list(keys)).where("mixed").select(*patterns.columns))
+    release(mixed)
+    return remaining

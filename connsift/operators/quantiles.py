@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from connsift.functions.expressions import finite, number, quoted, wide_projection
 from connsift.operators.counting import aggregate_features, value_counts
 from connsift.operators.ordering import running_totals
-from connsift.sources.storage import snapshot
+from connsift.sources.storage import release, snapshot
 
 
 def median_of(value: str) -> str:
@@ -37,7 +37,10 @@ def collect_medians(counts: DataFrame, features: Sequence[str]) -> dict[str, flo
 
 def fit_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each feature's finite values."""
-    return collect_medians(snapshot(value_counts(rows, features)), features)
+    counts = snapshot(value_counts(rows, features))
+    found = collect_medians(counts, features)
+    release(counts)
+    return found
 
 
 def estimate_medians(rows: DataFrame, features: Sequence[str], rank_error: float = 0.001) -> DataFrame:

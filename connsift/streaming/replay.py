@@ -38,7 +38,7 @@ def table_recording(spark: SparkSession, path: str, schema: str, inbox: str) ->
     table = spark.read.schema(schema).parquet(path)
     size = estimated_bytes(table)
     reader = spark.readStream.schema(schema)
-    if len(table.inputFiles()) >= DELIVERIES:
+    if len(table._jdf.inputFiles()) >= DELIVERIES:
         batch_bytes = min(_batch_bytes(spark), math.ceil(size / DELIVERIES))
         return Recording(reader.option("maxBytesPerTrigger", batch_bytes).parquet(path), size, inbox)
 
