@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from connsift.functions.expressions import quoted, unused_name
@@ -35,7 +35,8 @@ THRESHOLD = 0.8
 BUCKET_BYTES = 16 << 20
 
 _LOW_HALF = (1 << 32) - 1
-_SIZES = "doc_id long, n_shingles long, n_rows long"
+_SIZES = {"n_shingles": "max", "n_rows": "sum", "n_shared": "sum"}
+_SIZE_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", *_SIZES))
 
 
 def jaccard_classes(
@@ -58,8 +59,8 @@ def jaccard_classes(
         raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.expr(f"bigint({quoted(key)}) AS doc_id"), text_of(text).alias("text"))
-    sizes = snapshot(_count_own_shingles(texts, words))
-    shares_enough = f"(n_shingles - n_own) * {share.denominator} >= n_shingles * {share.numerator}"
+    sizes = snapshot(_count_shared_shingles(texts, words))
+    shares_enough = f"n_shared * {share.denominator} >= n_shingles * {share.numerator}"
     hopeful = sizes.where(f"doc_id IS NOT NULL AND n_shingles > 0 AND (n_rows > 1 OR {shares_enough})")
 
     def describe(batch: pa.Array) -> list:
@@ -120,11 +121,11 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[fresh], offsets_of(run_sums(fresh, offsets))
 
 
-def _count_own_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """Per document: ``n_shingles``, ``n_rows``, and ``n_own``, the shingles that surely no other has.
+def _count_shared_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """Per document: ``n_shingles``, ``n_rows``, and ``n_shared``, the shingles that another may have too.
 
-    All shingles are shuffled for this, so they travel packed, as a bucket and 32 more bits of their hash.
-    Two that agree in those only make ``n_own`` too low, which is safe.
+    All shingles are shuffled for this, so they travel packed, as a bucket and 32 more bits of their hash,
+    and so do the counts on their way back. Equal bits only make ``n_shared`` too high, which is safe.
     """
     size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,60 +133,68 @@ def _count_own_shingles(texts: DataFrame, words: int) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_sets(batch["text"][part], words) for part in pieces(batch["text"])]
-            shingles = np.concatenate([hashes for hashes, _ in sets])
-            counts = np.concatenate([np.diff(offsets) for _, offsets in sets])
-            owners = batch["doc_id"].fill_null(0).to_numpy()
-            named = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False).repeat(counts)
-            postings = _postings(shingles[named], owners.repeat(counts)[named], buckets)
-            sizes = _sizes(batch["doc_id"], counts, buckets)
-            yield from pa.concat_tables([postings, sizes], promote_options="default").to_batches()
-
-    def count_own(bucket: pa.Table) -> pa.Table:
-        marks, owners = unpacked(bucket["marks"], np.uint32)[0], unpacked(bucket["owners"], np.int64)[0]
-        marks, order = _sorted(marks)
-        changes = np.diff(marks, prepend=-1, append=-1) != 0
-        ids, counts = np.unique(owners[order[changes[1:] & changes[:-1]]], return_counts=True)
-        sizes = bucket.select(["doc_id", "n_shingles", "n_rows"]).filter(bucket["n_rows"].is_valid())
-        return pa.concat_tables([sizes, pa.table({"doc_id": ids, "n_own": counts})], promote_options="default")
-
-    return (
-        texts.mapInArrow(post, f"bucket int, marks binary, owners binary, {_SIZES}")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count_own, f"{_SIZES}, n_own long")
-        .groupBy("doc_id")
-        .agg(
-            F.expr("max(n_shingles) AS n_shingles"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("coalesce(sum(n_own), 0) AS n_own"),
-        )
+            yield from _postings(batch, words, buckets).to_batches()
+
+    def count_shared(bucket: pa.Table) -> pa.Table:
+        marks, order = _sorted(unpacked(bucket["marks"], np.uint32)[0])
+        repeats = np.diff(marks, prepend=-1, append=-1) == 0
+        shared = repeats[1:] | repeats[:-1] | pd.Index(marks).isin(unpacked(bucket["common"], np.uint32)[0])
+        ids, counts = np.unique(unpacked(bucket["owners"], np.int64)[0][order[shared]], return_counts=True)
+        sizes = bucket.filter(bucket["n_rows"].is_valid()).select(["bucket", "doc_id", *_SIZES])
+        return _stacked(sizes, _packed_by(_bucket_of(ids, buckets), owners=ids, counts=counts))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        ids, counts = (unpacked(bucket[name], np.int64)[0] for name in ("owners", "counts"))
+        sizes = bucket.filter(bucket["n_rows"].is_valid()).select(["doc_id", *_SIZES])
+        return _per_document(_stacked(sizes, pa.table({"doc_id": ids, "n_shared": counts})))
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    posted = texts.mapInArrow(post, f"{_SIZE_SCHEMA}, bucket int, marks binary, owners binary, common binary")
+    counted = by_bucket(posted).applyInArrow(count_shared, f"bucket int, {_SIZE_SCHEMA}, owners binary, counts binary")
+    return by_bucket(counted).applyInArrow(add_up, _SIZE_SCHEMA)
+
+
+def _postings(batch: pa.RecordBatch, words: int, buckets: int) -> pa.Table:
+    """The sizes and the shingles of a batch. One that several of its texts have is sent once, as ``common``."""
+    sets = [shingle_sets(batch["text"][part], words) for part in pieces(batch["text"])]
+    shingles = np.concatenate([hashes for hashes, _ in sets])
+    counts = np.concatenate([np.diff(offsets) for _, offsets in sets])
+    ordered = np.sort(shingles)
+    common = pd.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    alone = pd.Index(common).get_indexer(shingles) < 0
+
+    figures = counts, np.ones_like(counts), run_sums(~alone, offsets_of(counts))
+    sizes = _per_document(pa.table([batch["doc_id"], *figures], names=["doc_id", *_SIZES]))
+    alone &= batch["doc_id"].is_valid().to_numpy(zero_copy_only=False).repeat(counts)
+    shingles, owners = shingles[alone], batch["doc_id"].fill_null(0).to_numpy().repeat(counts)[alone]
+    return _stacked(
+        sizes.append_column("bucket", [_bucket_of(sizes["doc_id"].fill_null(0).to_numpy(), buckets)]),
+        _packed_by(_bucket_of(shingles, buckets), marks=shingles.astype(np.uint32), owners=owners),
+        _packed_by(_bucket_of(common, buckets), common=common.astype(np.uint32)),
     )
 
 
-def _postings(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket. However many texts of the batch share a shingle, it is sent just twice."""
-    ordered = np.sort(shingles)
-    repeated = pd.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    alone = pd.Index(repeated).get_indexer(shingles) < 0
-    shingles = np.concatenate([shingles[alone], repeated, repeated])
-    owners = np.pad(owners[alone], (0, 2 * len(repeated)))
-    bucket, order = _sorted((shingles >> 32) % buckets)
+def _bucket_of(numbers: np.ndarray, buckets: int) -> np.ndarray:
+    return ((mixed(numbers.view(np.uint64)) >> 32) * buckets >> 32).astype(np.int32)
+
+
+def _packed_by(bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per bucket that occurs, with its part of each column."""
+    bucket, order = _sorted(bucket)
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    return pa.table(
-        {
-            "bucket": bucket[cuts[:-1]].astype(np.int32),
-            "marks": packed(shingles.astype(np.uint32)[order], cuts),
-            "owners": packed(owners[order], cuts),
-        }
-    )
+    parts = {name: packed(column[order], cuts) for name, column in columns.items()}
+    return pa.table({"bucket": bucket[cuts[:-1]].astype(np.int32), **parts})
+
+
+def _per_document(sizes: pa.Table) -> pa.Table:
+    totals = sizes.group_by("doc_id", use_threads=False).aggregate(list(_SIZES.items()))
+    return totals.rename_columns({f"{name}_{total}": name for name, total in _SIZES.items()})
 
 
-def _sizes(ids: pa.Array, counts: np.ndarray, buckets: int) -> pa.Table:
-    grouped = pa.table({"doc_id": ids, "n": counts}).group_by("doc_id", use_threads=False)
-    sizes = grouped.aggregate([("n", "max"), ("n", "count")])
-    bucket = (sizes["doc_id"].fill_null(0).to_numpy() % buckets).astype(np.int32)
-    return sizes.rename_columns({"n_max": "n_shingles", "n_count": "n_rows"}).append_column("bucket", [bucket])
+def _stacked(*tables: pa.Table) -> pa.Table:
+    return pa.concat_tables(tables, promote_options="default")
 
 
 def _sorted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
