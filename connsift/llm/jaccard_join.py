@@ -26,7 +26,7 @@ from connsift.llm.batches import offsets_of, packed, pieces, ranges, run_sums, t
 from connsift.llm.classes import TILE_ROWS, similarity_classes
 from connsift.llm.signature_tree import jaccard_labels
 from connsift.llm.words import gram_hashes, mixed, split_words, word_hashes
-from connsift.operators.joins import join_lookup
+from connsift.operators.joins import join_lookup, join_salted
 from connsift.sources.storage import release, snapshot
 
 SHINGLE_WORDS = 5
@@ -209,6 +209,6 @@ def _rarest_shingles(sets: DataFrame, share: Fraction) -> DataFrame:
     postings = sets.selectExpr("doc_id", f"{needed} AS needed", "explode(content) AS key")
     counts = snapshot(postings.groupBy("key").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id", "needed").orderBy(F.desc("count"), "key")
-    shared = join_lookup(postings, counts, ["key"]).dropna(subset="count")
+    shared = join_salted(postings, counts, ["key"]).dropna(subset="count")
     ranked = shared.withColumn("place", F.row_number().over(commonest_first))
     return ranked.where("place >= needed").select("doc_id", "key")
