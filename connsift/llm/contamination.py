@@ -42,6 +42,9 @@ def find_contamination(
     of those items as sorted strings; an item without an id hits words but is not listed. Spans count
     code points and words from 0, with exclusive ends. Null and empty texts, on either side, have no
     words. A benchmark larger than ``part_bytes`` is broadcast in parts, with one pass for each.
+
+    Texts of any length are scanned whole. Repeated documents stay, repeated items count once, and either
+    table may be empty. Input columns with the names of added ones are replaced.
     """
     found = unused_name("found", docs.columns)
     columns = {

@@ -50,6 +50,9 @@ def compare_texts(rows: DataFrame, text: str, others: list[str], max_edits: int
     ``x_fingerprint`` is its own. ``x_likeness`` is the share of samples that agree in the best walk: 1
     for equal texts, and near 0 for unrelated ones. ``x_bands`` counts the equal bands. ``x_edits`` is
     the edit distance, if a band is equal and it is at most ``max_edits``, else null. Null counts as empty.
+
+    Texts of any length are walked to their end. Repeated rows stay, an empty table gives an empty one, and
+    input columns with the names of added ones are replaced.
     """
 
     def compare(sides: pa.StructArray) -> list:
@@ -85,6 +88,9 @@ def edit_classes(
     Two texts link if their fingerprints have an equal band and they are at most ``max_edits`` apart.
     Equal texts always link and no link is false, but the more edits a pair has, the likelier it is missed.
     A null or empty text links with nothing, and a null key has a null component.
+
+    Rows that repeat a key stay, and share a component. An empty table gives an empty one, and other columns
+    are ignored.
     """
 
     def band_keys(items: DataFrame) -> DataFrame:

@@ -54,6 +54,9 @@ def jaccard_classes(
     ``component_id`` is the smallest key reachable by links. A null or wordless text links with nothing.
     The ``n_rows`` rows that repeat a key are one document, with the links of all their texts and the
     size of the largest. A null key links with nothing and has a null component. Other columns are ignored.
+
+    Texts of any length count whole, a pair exactly at the threshold links, and an empty table gives an
+    empty one.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be at least 1, and threshold above 0 and at most 1")

@@ -98,6 +98,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     A tie goes to the language that is first in the alphabet. A text that is null or has no letter, and
     any text under a model without languages, is ``und`` with score 0 and null bits.
+
+    Texts of any length are coded whole. Repeated rows stay, an empty table gives an empty one, and input
+    columns with the names of added ones are replaced.
     """
     names = np.array([*model.trees, UNDETERMINED])
 

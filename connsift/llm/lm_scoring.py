@@ -52,7 +52,10 @@ def with_tokens(docs: DataFrame, vocabulary: PieceModel, text: str = "text") ->
 
 
 def fit_attention(tokenized: DataFrame, vocabulary: PieceModel, epochs: int = 1, seed: int = SEED) -> AttentionModel:
-    """Train on all rows of a stored result of :func:`with_tokens`; without rows, all ids are equally likely."""
+    """Train on all rows of a stored result of :func:`with_tokens`; without rows, all ids are equally likely.
+
+    Repeated rows are learned from each time. Other columns, such as an id, only help to deal rows out.
+    """
     size = len(vocabulary.surfaces)
     texts = tokenized.select("tokens")
     counts = _summed(texts, size, lambda parts: sum(np.bincount(ids, minlength=size) for ids, _ in parts))
@@ -69,7 +72,12 @@ def fit_attention(tokenized: DataFrame, vocabulary: PieceModel, epochs: int = 1,
 
 
 def score_tokens(tokenized: DataFrame, model: AttentionModel) -> DataFrame:
-    """Add ``n_subwords`` and ``score``, the log10 probability of all ``tokens``, each scored once."""
+    """Add ``n_subwords`` and ``score``, the log10 probability of all ``tokens``, each scored once.
+
+    A text of any length is covered by windows, and one that was null or empty scores as its end id.
+    Repeated rows stay, an empty table gives an empty one, and input columns with the names of added ones
+    are replaced.
+    """
 
     def score(texts: pa.Array) -> list:
         tokens, offsets = unpacked(texts, np.uint16)

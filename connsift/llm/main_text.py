@@ -74,6 +74,9 @@ def extract_main_text(pages: DataFrame, source: str = "html", threshold: float =
     Character references are decoded, and white space inside a block becomes one space. A page that is
     null, empty or all furniture gives an empty text. Broken markup is read as far as it goes, and
     paths that tie are all kept.
+
+    Pages of any length are read whole. Repeated rows stay, an empty table gives an empty one, and an input
+    column named ``text`` is replaced.
     """
 
     def extract(documents: pa.Array) -> list:

@@ -121,6 +121,9 @@ def find_personal_data(
 
     Places count code points from 0 and ends are exclusive. Spans are ordered by recognizer, then by
     start; those of different kinds may overlap. A null or empty text has none.
+
+    Texts of any length are searched whole, and a span that scores exactly ``min_score`` counts. Repeated
+    rows stay, an empty table gives an empty one, and an input column named ``pii_spans`` is replaced.
     """
     return docs.withColumn("pii_spans", F.expr(_all_spans(quoted(text), recognizers, min_score)))
 

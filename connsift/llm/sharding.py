@@ -28,8 +28,9 @@ from connsift.sources.storage import snapshot
 
 # What a row takes besides its text: its id.
 ROW_BYTES = 8
-# About this many partial partitions are combined by one task.
+# About this many partial partitions are combined by one task, or fewer to stay within so many subsets.
 FAN_IN = 20_000
+TASK_SUBSETS = 8_000_000
 # The rows of a group are numbered in this many slices, so that a huge group is not sorted by one task.
 SLICES = 256
 
@@ -42,9 +43,13 @@ def assign_shards(
     A null text counts as empty. Equal texts get consecutive slots of one shard, so a group larger than
     a fair share makes its shard larger, and fewer groups than shards leave some empty. Ties are settled
     by a hash of the text and by ``key``, which may be null or repeated, and never by row order.
+
+    A text of any length stays in one piece, and repeated rows each get a slot. An empty table gives an
+    empty one, and input columns with the names of added ones are replaced.
     """
     if shards < 1 or fan_in < 2:
         raise ValueError("shards must be at least 1 and fan_in at least 2")
+    fan_in = max(2, min(fan_in, TASK_SUBSETS // shards))
     group, piece, first = (unused_name(name, docs.columns) for name in ("group", "slice", "first"))
     content = f"coalesce(string({quoted(text)}), '')"
     rows = docs.withColumns(

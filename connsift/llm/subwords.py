@@ -218,6 +218,9 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add ``ids``, without begin or end ids. A null or empty text has none.
 
     Of pairs that rank the same, the leftmost merges first.
+
+    Texts of any length are encoded whole. Repeated rows stay, an empty table gives an empty one, and an
+    input column named ``ids`` is replaced.
     """
     return with_computed(
         docs, text_of(text), "ids array<int>", lambda texts: [model.encode(texts)], ENCODED_AT_ONCE

@@ -33,6 +33,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     ``links`` has two columns of URLs that are the same page; they need not be in ``pages``. A URL that no
     rule fits is blocked if a rule blocks one of its aliases, and ``blocked_by`` then names the least such
     rule. A URL that is null or lacks ``://`` has an empty host and path and no aliases, and is allowed.
+
+    URLs of any length are read whole. Repeated pages each get their row, repeated links and rules count
+    once, and any of the tables may be empty. Input columns with the names of added ones are replaced.
     """
     page, links = f"string({quoted(url)})", snapshot(links.toDF("source", "target"))
     urls = pages.selectExpr(f"{page} AS url").union(links.selectExpr("explode(array(source, target))"))
