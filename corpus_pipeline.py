@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is
 the folder with the ``documents`` and ``benchmark`` tables. All stages but the last return the columns
-they were given, extra ones included, and an empty table passes through all of them.
+they were given, extra ones included, and an empty table passes through all of them. Texts of any
+length are processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
