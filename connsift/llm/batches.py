@@ -39,7 +39,9 @@ def with_computed(
 
     @F.arrow_udf(struct)
     def computed(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(compute(values[part])) for part in pieces(values, piece_size)])
+        results = pa.concat_arrays([as_struct(compute(values[part])) for part in pieces(values, piece_size)])
+        give_back_memory()
+        return results
 
     # The mark keeps the optimiser from repeating the call in every filter that uses its result.
     result = unused_name("computed", [*rows.columns, *struct.names])
@@ -47,6 +49,12 @@ def with_computed(
     return added.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would else keep the peak of every job."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> list[slice]:
     """Consecutive runs of whole values, each with about ``size`` bytes of text or elements of lists."""
     lengths = _lengths(values) + 1

@@ -22,7 +22,17 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from connsift.functions.expressions import quoted, unused_name
-from connsift.llm.batches import offsets_of, packed, pieces, ranges, run_sums, text_of, unpacked, with_computed
+from connsift.llm.batches import (
+    give_back_memory,
+    offsets_of,
+    packed,
+    pieces,
+    ranges,
+    run_sums,
+    text_of,
+    unpacked,
+    with_computed,
+)
 from connsift.llm.classes import TILE_ROWS, similarity_classes
 from connsift.llm.signature_tree import jaccard_labels
 from connsift.llm.words import gram_hashes, mixed, split_words, word_hashes
@@ -137,12 +147,11 @@ def _count_shared_shingles(texts: DataFrame, words: int) -> DataFrame:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _postings(batch, words, buckets).to_batches()
+        give_back_memory()
 
     def count_shared(bucket: pa.Table) -> pa.Table:
-        marks, order = _sorted(unpacked(bucket["marks"], np.uint32)[0])
-        repeats = np.diff(marks, prepend=-1, append=-1) == 0
-        shared = repeats[1:] | repeats[:-1] | pd.Index(marks).isin(unpacked(bucket["common"], np.uint32)[0])
-        ids, counts = np.unique(unpacked(bucket["owners"], np.int64)[0][order[shared]], return_counts=True)
+        ids, counts = _owners_of_shared(bucket)
+        give_back_memory()
         sizes = bucket.filter(bucket["n_rows"].is_valid()).select(["bucket", "doc_id", *_SIZES])
         return _stacked(sizes, _packed_by(_bucket_of(ids, buckets), owners=ids, counts=counts))
 
@@ -164,8 +173,7 @@ def _postings(batch: pa.RecordBatch, words: int, buckets: int) -> pa.Table:
     sets = [shingle_sets(batch["text"][part], words) for part in pieces(batch["text"])]
     shingles = np.concatenate([hashes for hashes, _ in sets])
     counts = np.concatenate([np.diff(offsets) for _, offsets in sets])
-    ordered = np.sort(shingles)
-    common = pd.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    common = _repeated(shingles)
     alone = pd.Index(common).get_indexer(shingles) < 0
 
     figures = counts, np.ones_like(counts), run_sums(~alone, offsets_of(counts))
@@ -179,6 +187,18 @@ def _postings(batch: pa.RecordBatch, words: int, buckets: int) -> pa.Table:
     )
 
 
+def _owners_of_shared(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The documents with shingles that came to this bucket more than once, and how many each has."""
+    marks, common = (unpacked(bucket[name], np.uint32)[0] for name in ("marks", "common"))
+    shared = pd.Index(np.union1d(_repeated(marks), common)).get_indexer(marks) >= 0
+    return np.unique(unpacked(bucket["owners"], np.int64)[0][shared], return_counts=True)
+
+
+def _repeated(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return pd.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+
+
 def _bucket_of(numbers: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed(numbers.view(np.uint64)) >> 32) * buckets >> 32).astype(np.int32)
 

@@ -13,12 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connsift.functions.expressions import quoted
-from connsift.llm.batches import flat_bytes, pieces, run_sums, text_of, with_computed
-from connsift.operators.joins import join_lookup
+from connsift.llm.batches import flat_bytes, give_back_memory, pieces, run_sums, text_of, with_computed
+from connsift.llm.tiers import among_largest
 from connsift.sources.storage import release, snapshot
 
 UNDETERMINED = "und"
@@ -34,12 +34,12 @@ _CODED_AT_ONCE = 1 << 20
 class Level(NamedTuple):
     """The contexts of one length: the bits for each byte seen after one, and for escaping from one.
 
-    Both lists of bits end with a 0, which the -1 of an unseen gram or context selects.
+    Grams and contexts are sorted. Both lists of bits end with a 0, which the -1 of an unseen one selects.
     """
 
-    grams: pd.Index
+    grams: np.ndarray
     gram_bits: np.ndarray
-    contexts: pd.Index
+    contexts: np.ndarray
     escape_bits: np.ndarray
 
 
@@ -73,8 +73,9 @@ def fit_languages(
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 for part in pieces(texts, 4 * _CODED_AT_ONCE):
-                    grams, counts = np.unique(_longest_grams(texts[part], order)[0], return_counts=True)
+                    grams, counts = _gram_counts(texts[part], order)
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
+        give_back_memory()
 
     def totals(grams: DataFrame) -> DataFrame:
         return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -84,13 +85,15 @@ def fit_languages(
     marks = f"filter(array({', '.join(f'{256 << 8 * depth}L' for depth in range(order + 1))}), m -> m <= gram)"
     endings = f"explode(transform({marks}, m -> m + gram % m)) AS gram"
     counts = snapshot(totals(longest.selectExpr("lang", endings, "n")))
-    nodes = _most_frequent(counts, max_nodes).toArrow().sort_by("gram").to_pandas(strings_to_categorical=True)
+    languages, trees = sorted(name for (name,) in counts.select("lang").distinct().collect()), {}
+    for language in languages:
+        own = counts.where(F.col("lang") == language).drop("lang")
+        # No gram is more frequent than its shorter endings, so a cut at a count leaves a whole tree.
+        nodes = own.where(among_largest(own, F.col("n"), max_nodes // len(languages))).toArrow().sort_by("gram")
+        trees[language] = _tree(nodes["gram"].to_numpy(), nodes["n"].to_numpy(), order)
+        give_back_memory()
     release(counts)
-    trees = {
-        language: _tree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-        for language, own in nodes.groupby("lang", observed=True)
-    }
-    return LanguageModel(order, dict(sorted(trees.items())))
+    return LanguageModel(order, trees)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -102,13 +105,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     Texts of any length are coded whole. Repeated rows stay, an empty table gives an empty one, and input
     columns with the names of added ones are replaced.
     """
-    names = np.array([*model.trees, UNDETERMINED])
+    names, order = np.array([*model.trees, UNDETERMINED]), model.order
+    # A broadcast may hold only classes that executors can import.
+    shared = docs.sparkSession.sparkContext.broadcast({name: [*map(tuple, tree)] for name, tree in model.trees.items()})
 
     def judge(texts: pa.Array) -> list:
-        if not model.trees:
+        trees = {name: [Level(*level) for level in tree] for name, tree in shared.value.items()}
+        if not trees:
             return [names.repeat(len(texts)), np.zeros(len(texts)), [None] * len(texts)]
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        bits = model.code_lengths(texts)
+        bits = LanguageModel(order, trees).code_lengths(texts)
         fewest = bits.min(axis=0)
         return [
             names[np.where(lettered, bits.argmin(axis=0), -1)],
@@ -137,20 +143,18 @@ def keep_identified(
     return judged.where(f"score >= {min_score}D AND bits_per_byte <= {max_bits_per_byte}D").select("row.*")
 
 
-def _most_frequent(counts: DataFrame, max_nodes: int) -> DataFrame:
-    """Cut each language at a count, which keeps every kept gram's shorter endings too."""
-    share = max_nodes // max(1, counts.select("lang").distinct().count())
-    tiered = counts.withColumn("tier", F.expr("floor(4 * log2(n))"))
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    tiers = snapshot(tiered.groupBy("lang", "tier").count().withColumn("nodes", so_far))
-    return join_lookup(tiered, tiers, ["lang", "tier"]).where(f"nodes <= {share}").select("lang", "gram", "n")
+def _gram_counts(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    grams = _longest_grams(texts, order)[0]
+    grams.sort()
+    firsts = np.flatnonzero(np.append(len(grams) > 0, grams[1:] != grams[:-1]))
+    return grams[firsts], np.diff(firsts, append=len(grams))
 
 
 def _longest_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with the ``order`` bytes before it, or as many as its text has; and the texts' offsets."""
     data, offsets = flat_bytes(texts)
     last_eight = np.ndarray(len(data), ">i8", bytes(7) + data.tobytes() + bytes(1), strides=1)
-    grams = _ending(last_eight.astype(np.int64), order + 1)
+    grams = _ending(last_eight, order + 1)
     for depth in range(order):
         early = offsets[:-1][np.diff(offsets) > depth] + depth
         grams[early] = _ending(grams[early], depth + 1)
@@ -159,7 +163,15 @@ def _longest_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]
 
 def _ending(grams: np.ndarray, length: int) -> np.ndarray:
     mark = 1 << 8 * length
-    return grams & (mark - 1) | mark
+    endings = grams & (mark - 1)
+    endings |= mark
+    return endings
+
+
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each of ``wanted`` is in a sorted array, or -1."""
+    places = ordered.searchsorted(wanted, "right") - 1
+    return np.where(ordered[places] == wanted, places, -1) if len(ordered) else places
 
 
 def _tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
@@ -169,7 +181,7 @@ def _tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
     With frozen counts that scales all its other chances alike, so it is folded into the escape.
     """
     # Below the root, each of the 256 bytes has the count 1.
-    shorter, shorter_counts, shorter_totals = pd.Index(np.arange(256, 512)), np.ones(256), np.full(256, 256.0)
+    shorter, shorter_counts, shorter_totals = np.arange(256, 512), np.ones(256), np.full(256, 256.0)
     levels = []
     for depth in range(order + 1):
         here = grams >> 8 * (depth + 1) == 1
@@ -178,12 +190,12 @@ def _tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
         # A context that has seen all 256 bytes never escapes.
         escapes = np.bincount(context) % 256
         totals = np.bincount(context, seen) + escapes
-        below = shorter.get_indexer(_ending(own, depth) if depth else own)
+        below = shorter.searchsorted(_ending(own, depth) if depth else own)
         remaining = 1 - np.bincount(context, shorter_counts[below]) / shorter_totals[below[first]]
         escape = np.divide(escapes / totals, remaining, out=np.ones(len(totals)), where=escapes > 0)
         gram_bits, escape_bits = (np.append(-np.log2(p), 0) for p in (seen / totals[context], escape))
-        levels.append(Level(pd.Index(own), gram_bits, pd.Index(contexts), escape_bits))
-        shorter, shorter_counts, shorter_totals = levels[-1].grams, seen, totals[context]
+        levels.append(Level(own, gram_bits, contexts, escape_bits))
+        shorter, shorter_counts, shorter_totals = own, seen, totals[context]
     return levels
 
 
@@ -193,9 +205,9 @@ def _bits(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     for depth, level in reversed(list(enumerate(tree))):
         waiting = np.flatnonzero(~coded & (grams >= 256 << 8 * depth))
         endings = _ending(grams[waiting], depth + 1)
-        found = level.grams.get_indexer(endings)
+        found = _places(level.grams, endings)
         unseen = found < 0
         bits[waiting] += level.gram_bits[found]
-        bits[waiting[unseen]] += level.escape_bits[level.contexts.get_indexer(endings[unseen] >> 8)]
+        bits[waiting[unseen]] += level.escape_bits[_places(level.contexts, endings[unseen] >> 8)]
         coded[waiting] = ~unseen
     return bits + 8 * ~coded

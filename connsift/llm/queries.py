@@ -28,10 +28,10 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "8m"
 
 
-def bound_batches(spark: SparkSession) -> None:
+def bound_batches(spark: SparkSession, size: str = BATCH_BYTES) -> None:
     """Bound the bytes of the session's Arrow batches, unless it has a setting of its own."""
     if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        spark.conf.set(BATCH_SETTING, size)
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
