@@ -18,13 +18,16 @@ from connsift.llm.subwords import PieceModel, encode
 from connsift.sources.storage import new_folder, store
 from connsift.sources.tables import read_table
 
+# Executors keep the heap that deduplication needed, so Python gets smaller batches than in a single job.
+BATCH_BYTES = "4m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and drop texts that are in none.
 
     Null, empty and letterless texts go. A document without a ``lang`` is judged like any other.
     """
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -33,13 +36,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Rows without an id and texts without words are like no other, and stay.
     """
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have ten consecutive words of a benchmark item; null and empty texts stay."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -50,7 +53,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_subwords(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add, or replace, ``ids`` and their number ``n_tokens``; a null or empty text has none."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     encoded = encode(docs, PieceModel.load())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
