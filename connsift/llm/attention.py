@@ -5,7 +5,10 @@ the next subword. Within its class, a subword is as likely as its count in the c
 over the whole vocabulary would cost hundreds of times as much.
 """
 
+import math
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,12 +30,25 @@ _SHAPES = {
     "distance": (WINDOW,),
     "output": (WIDTH, -1),
 }
+_STARTS = list(accumulate(map(math.prod, _SHAPES.values()), initial=0))[:-1]
 _DISTANCES = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
 _SCORE_LIMIT = 20
 # Unscaled, attention hardens on the first cue that it finds, and stops learning.
 _QUERY_SCALE = 1 / WIDTH
 
 
+class _Activations(NamedTuple):
+    """What the layer computes for a batch of windows. ``attention`` times ``inverse`` has rows that sum to 1."""
+
+    embedded: np.ndarray
+    queries: np.ndarray
+    values: np.ndarray
+    attention: np.ndarray
+    inverse: np.ndarray
+    attended: np.ndarray
+    hidden: np.ndarray
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """All weights as one vector, and per subword id its embedding row, class and log share of that class."""
@@ -68,7 +84,7 @@ class AttentionModel:
         for first in range(0, len(places), BATCH_WINDOWS):
             batch = places[first : first + BATCH_WINDOWS]
             scored = np.flatnonzero(fresh[first : first + BATCH_WINDOWS])
-            hidden = _attend(parts, self._inputs(tokens, batch))[-1].take(scored, axis=0)
+            hidden = _attend(parts, self._inputs(tokens, batch)).hidden.take(scored, axis=0)
             targets = batch.take(scored)
             odds, totals, chosen = _predict(parts, hidden, self.classes[tokens[targets]])
             logs[targets] += np.log(odds.take(chosen) / totals)
@@ -78,18 +94,21 @@ class AttentionModel:
         """The gradient of the mean negative log probability of the ``fresh`` tokens of some windows."""
         parts, gradient = _parts(self.weights), np.zeros_like(self.weights)
         slopes, inputs = _parts(gradient), self._inputs(tokens, places)
-        embedded, queries, values, attention, hidden = _attend(parts, inputs)
+        embedded, queries, values, attention, inverse, attended, hidden = _attend(parts, inputs)
         odds, totals, chosen = _predict(parts, hidden, self.classes[tokens.take(places.ravel(), mode="clip")])
         odds.ravel()[chosen] -= totals
         scale = (fresh.ravel() / (totals * int(fresh.sum()))).repeat(WIDTH).reshape(hidden.shape)
         slopes["output"][:] = (hidden * scale).T @ odds
         mixed = (odds @ parts["output"].T) * scale * (1 - hidden * hidden)
 
-        pulls = mixed.reshape(values.shape) @ values.mT
+        drawn = mixed.reshape(values.shape) * inverse
+        # Through the constant unit, the product below also subtracts the mean that a softmax asks for.
+        drawn[..., 0] = -np.einsum("wtd,wtd->wt", drawn, attended)
+        pulls = drawn @ values.mT
         pulls *= attention
-        pulls -= attention * _row_sums(pulls)
         slopes["distance"][:] = np.bincount(_DISTANCES.clip(0).ravel(), pulls.sum(axis=0).ravel())
-        by_query, by_value = _flat(pulls @ embedded), _flat(attention.mT @ mixed.reshape(values.shape))
+        by_query, by_value = _flat(pulls @ embedded), _flat(attention.mT @ drawn)
+        by_value[:, 0] = 0
         mixed += _flat(pulls.mT @ queries)
         for name, slope, factor in (("query", by_query, _QUERY_SCALE), ("value", by_value, 1)):
             slopes[name][:] = _flat(embedded).T @ slope * factor
@@ -136,20 +155,15 @@ def windows(offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _parts(vector: np.ndarray) -> dict[str, np.ndarray]:
     """Views of the weight matrices."""
-    ends = np.cumsum([np.prod(shape) for shape in _SHAPES.values()])[:-1]
-    return {name: part.reshape(_SHAPES[name]) for name, part in zip(_SHAPES, np.split(vector, ends))}
+    places = map(slice, _STARTS, [*_STARTS[1:], None])
+    return {name: vector[place].reshape(shape) for (name, shape), place in zip(_SHAPES.items(), places)}
 
 
 def _flat(stacked: np.ndarray) -> np.ndarray:
     return stacked.reshape(-1, stacked.shape[-1])
 
 
-def _row_sums(stacked: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places. For short rows a product is much faster than ``sum``."""
-    return (_flat(stacked) @ np.ones((WINDOW, WINDOW), stacked.dtype)).reshape(stacked.shape)
-
-
-def _attend(parts: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+def _attend(parts: dict[str, np.ndarray], inputs: np.ndarray) -> _Activations:
     """Masked attention over a batch of windows. With one head, the embeddings can serve as the keys."""
     embedded = parts["embedding"].take(inputs, axis=0)
     queries = (_flat(embedded) @ (parts["query"] * _QUERY_SCALE)).reshape(embedded.shape)
@@ -157,11 +171,14 @@ def _attend(parts: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarra
     attention = queries @ embedded.mT
     np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
     attention *= np.exp(parts["distance"])[_DISTANCES] * (_DISTANCES >= 0)
-    attention /= _row_sums(attention)
-    hidden = _flat(np.tanh(embedded + attention @ values))
-    # A constant unit makes the first row of the output matrix its bias.
+    # The first unit is constant. Among the values it sums the attention, and for the output it is the bias.
+    values[..., 0] = 1
+    attended = attention @ values
+    inverse = (1 / attended[..., 0]).repeat(WIDTH).reshape(attended.shape)
+    attended *= inverse
+    hidden = _flat(np.tanh(embedded + attended))
     hidden[:, 0] = 1
-    return embedded, queries, values, attention, hidden
+    return _Activations(embedded, queries, values, attention, inverse, attended, hidden)
 
 
 def _predict(parts: dict[str, np.ndarray], hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
