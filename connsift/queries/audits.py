@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from connsift.layout import FEATURES, NUMERIC_FEATURES
 from connsift.operators import profiles
 from connsift.operators.cleaning import filter_outcomes, keep_usable, missing_cells
+from connsift.operators.correlation import pairwise_correlations
 from connsift.operators.counting import estimate_distinct_values
 from connsift.operators.encoding import unseen_categories
 from connsift.operators.joins import stack
@@ -77,3 +78,8 @@ def service_attack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many standard deviations each class lies from all usable traffic in each feature."""
     return profiles.class_profile(usable(spark, data_dir, FULL), NUMERIC_FEATURES)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of numeric features in the usable traffic, to find those that repeat others."""
+    return pairwise_correlations(keep_usable(read_table(spark, data_dir, FULL)), NUMERIC_FEATURES)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the jobs of :mod:`connsift.queries.audits`."""
 
-from connsift.layout import FEATURES
+from connsift.layout import FEATURES, NUMERIC_FEATURES
 from connsift.queries.inputs_sql import (
     FLAGS,
     THREE_CAPTURES,
@@ -94,3 +94,19 @@ overall AS (SELECT feature, avg(value) AS centre, {_UNIT} AS unit FROM cells GRO
 SELECT attack, feature, count(value) AS value_count, avg(value) AS mean_value,
        CASE WHEN abs(mean_value - centre) / unit < 1e-9 THEN 0 ELSE (mean_value - centre) / unit END AS mean_z
 FROM cells JOIN overall USING (feature) GROUP BY attack, feature, centre, unit"""
+
+FEATURE_CORRELATIONS = f"""
+    WITH placed AS (
+        SELECT *, list_position({list(NUMERIC_FEATURES)}, feature) AS place
+        FROM {cells(usable("connections"), "conn_id")}
+    ), paired AS (
+        SELECT a.feature AS feature_a, b.feature AS feature_b,
+               CASE WHEN b.value IS NOT NULL THEN a.value END AS x,
+               CASE WHEN a.value IS NOT NULL THEN b.value END AS y
+        FROM placed a JOIN placed b ON a.conn_id = b.conn_id AND a.place < b.place
+    ), measured AS (
+        SELECT feature_a, feature_b, count(x) AS pair_rows,
+               CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+        FROM paired GROUP BY feature_a, feature_b
+    )
+    SELECT * EXCLUDE (r), CASE WHEN abs(r) < 1e-9 THEN 0 ELSE r END AS correlation FROM measured"""
