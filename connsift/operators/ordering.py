@@ -6,6 +6,7 @@ range, meet in one place to tell every range what lies before it.
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ _BLOCK_BITS = 16
 _SERIAL_BITS = 40
 
 
+def range_count(table: DataFrame) -> int:
+    """The number of ordered ranges that a stored table is cut into."""
+    return min(math.ceil(estimated_bytes(table) / BYTES_PER_RANGE), MAX_RANGES)
+
+
 def running_totals(
     table: DataFrame,
     by: Sequence[str],
@@ -41,7 +47,7 @@ def running_totals(
     table should be a stored one, since its size decides how many tasks share the work.
     """
     direction = F.desc_nulls_last(order) if descending else F.asc_nulls_last(order)
-    ranges = min(math.ceil(estimated_bytes(table) / BYTES_PER_RANGE), MAX_RANGES)
+    ranges = range_count(table)
     if ranges <= 1:
         group = Window.partitionBy(*by)
         totals = {f"{name}_total": F.sum(F.expr(sql)).over(group) for name, sql in measures.items()}
@@ -79,6 +85,14 @@ def overall_running_totals(table: DataFrame, order: str, measures: Mapping[str,
     return running_totals(snapshot(table.withColumn("_all", F.lit(0))), ["_all"], order, measures)
 
 
+def value_at_share(rows: DataFrame, expression: str, share: Fraction) -> object:
+    """Of the n non-null values in ascending order, that at position ``share * n``, rounded up; else None."""
+    counts = rows.selectExpr(f"{expression} AS value").dropna().groupBy("value").agg(F.count("*").alias("size"))
+    summed = overall_running_totals(counts, "value", {"rows": "size"})
+    reached = summed.where(f"rows_through * {share.denominator} >= rows_total * {share.numerator}")
+    return reached.agg(F.min("value")).first()[0]
+
+
 def number_rows(rows: DataFrame, key: str) -> DataFrame:
     """Add ``row_no``, from 1 and without gaps, in the order of a unique bigint ``key``.
 

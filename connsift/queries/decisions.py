@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from connsift.layout import KNOWN_CLASSES, NORMAL
 from connsift.operators import metrics, profiles, thresholds
+from connsift.operators.calibration import CALIBRATED_COLUMNS, Calibration
 from connsift.plans.evaluate import report_decisions
 from connsift.queries.inputs import TRAINING, labelled, logged_decisions
 from connsift.sources.storage import new_folder
@@ -59,6 +60,14 @@ def threshold_for_false_alarm_budget(spark: SparkSession, data_dir: str) -> Data
     return thresholds.thresholds_within_budgets(labelled(spark, data_dir, "score_log"), attacks)
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each logged score to how often its class really occurs, and save the mappings for new scores."""
+    folder = new_folder(spark, "calibrate_probabilities")
+    calibration = Calibration.fit(labelled(spark, data_dir, "score_log"), f"{folder}/mappings")
+    calibrated = calibration.transform(read_table(spark, data_dir, "score_log"))
+    return calibrated.select("score_id", *CALIBRATED_COLUMNS.values())
+
+
 def detection_by_attack_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection per raw attack name, marking the names that training never showed."""
     training = read_table(spark, data_dir, TRAINING)
