@@ -1,5 +1,8 @@
 """The selection stage: rank the scaled features and store the sets reduced to the best of them."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from connsift.functions.expressions import quoted, text
@@ -70,6 +73,16 @@ def select_stage(prepared: PreparedData, folder: str, **options) -> dict:
     return {"selected_features": selector.features}
 
 
+def export_reduced(prepared: PreparedData, features: Sequence[str], splits: Sequence[str], folder: str) -> None:
+    """Write CSV for other tools: each set's chosen features and its classes apart, and the names in order."""
+    names = small_table(prepared.spark, [(name,) for name in features], "feature string")
+    run_together(
+        prepared.spark,
+        lambda: write_report(names, f"{folder}/selected_features", header=False),
+        *(partial(prepared.export_csv, name, f"{folder}/{name}", features) for name in splits),
+    )
+
+
 def _scaled(prepared: PreparedData, values: dict[str, float | None]) -> dict[str, float | None]:
     """One value of each feature as it appears in the feature's two scaled columns."""
     scaler = prepared.preprocessor.scaler

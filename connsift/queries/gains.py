@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from connsift.functions.expressions import array_of, quoted
+from connsift.functions.expressions import array_of, quoted, text
 from connsift.layout import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from connsift.operators import gain
 from connsift.operators.counting import class_value_counts
@@ -11,6 +11,7 @@ from connsift.operators.joins import stack
 from connsift.operators.labels import class_sizes
 from connsift.operators.sampling import bootstrap
 from connsift.operators.selection import SAMPLE_ROWS, Selector, fit_selector, focus_gains
+from connsift.plans.select import export_reduced, rank_scaled_features
 from connsift.queries.inputs import FULL, TRAINING, labelled, prepared_workspace, usable
 from connsift.sources.storage import new_folder, store
 
@@ -91,6 +92,20 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{workspace.output('select').current().folder}/ranking")
 
 
+def export_selected_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the train and val sets as CSV, reduced to the 25 features that rank best on train rows alone."""
+    workspace, prepared = prepared_workspace(spark, data_dir, "export_selected_sets")
+    selector, _ = rank_scaled_features(prepared, train_only=True)
+    export_reduced(prepared, selector.features, ["train", "val"], f"{workspace.root}/export")
+    return prepared.training.selectExpr(
+        "conn_id",
+        "split",
+        "attack",
+        f"{array_of(map(text, selector.features))} AS selected_features",
+        f"{array_of(map(quoted, selector.features))} AS selected_values",
+    )
+
+
 def greedy_gain_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up to 25 features by the gain that each adds, so that redundant ones take no place."""
     return select_greedily(labelled(spark, data_dir, TRAINING), NUMERIC_FEATURES)
