@@ -5,6 +5,7 @@ import json
 import logging
 import math
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +13,10 @@ from connsift.functions.decisions import Thresholds
 from connsift.layout import CLASS_WEIGHTS
 from connsift.operators.forest import ForestSettings
 from connsift.operators.selection import SELECTED_FEATURES
+from connsift.plans.cross_validate import FOLDS, LEAF_SIZES
 from connsift.plans.prepare import SPLITS, PrepareSettings
 from connsift.plans.run import Stage, Workspace, prepare_from_lines, prepare_from_tables
+from connsift.plans.select import export_reduced
 from connsift.session import build_session
 from connsift.sources.raw_files import read_lines
 from connsift.sources.tables import default_attack_classes
@@ -36,16 +39,26 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     select.add_argument("--sample-rows", type=int, help="score a stratified sample of this size")
     select.add_argument("--train-only", action="store_true", help="keep val rows out of the scores")
 
-    train = argparse.ArgumentParser(add_help=False)
-    train.add_argument("--trees", type=int, default=ForestSettings.trees)
-    train.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    forest = argparse.ArgumentParser(add_help=False)
+    forest.add_argument("--trees", type=int, default=ForestSettings.trees)
+    forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    forest.add_argument("--max-rows", type=int, default=ForestSettings.max_rows, help="the most rows to fit on")
+    forest.add_argument("--bins", type=int, default=ForestSettings.bins, help="the most bins of a feature")
+    forest.add_argument("--class-weights", type=_class_weight, nargs="+", default=[], metavar="CLASS=WEIGHT")
+
+    train = argparse.ArgumentParser(add_help=False, parents=[forest])
     train.add_argument("--min-leaf-rows", type=int, default=ForestSettings.min_leaf_rows)
     train.add_argument("--min-split-rows", type=int, default=ForestSettings.min_split_rows)
-    train.add_argument("--max-rows", type=int, default=ForestSettings.max_rows, help="the most rows to fit on")
-    train.add_argument("--bins", type=int, default=ForestSettings.bins, help="the most bins of a feature")
-    train.add_argument("--class-weights", type=_class_weight, nargs="+", default=[], metavar="CLASS=WEIGHT")
     train.add_argument("--selected-only", action="store_true", help="use only the features that select chose")
 
+    cross_validate = argparse.ArgumentParser(add_help=False, parents=[forest])
+    cross_validate.add_argument("--leaf-sizes", type=int, nargs="+", default=LEAF_SIZES, help="the sizes to try")
+    cross_validate.add_argument("--folds", type=int, default=FOLDS)
+
+    retrain = argparse.ArgumentParser(add_help=False)
+    retrain.add_argument("--feed", required=True, nargs="+", help="Parquet connections with conn_id and seen_at")
+    retrain.add_argument("--verdicts", required=True, nargs="+", help="Parquet conn_id, labelled_at and label")
+
     evaluate = argparse.ArgumentParser(add_help=False)
     evaluate.add_argument("--dos-threshold", type=float, default=Thresholds.dos)
     evaluate.add_argument("--probe-threshold", type=float, default=Thresholds.probe)
@@ -62,6 +75,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         ("select", [select], "rank the prepared features by information gain"),
         ("train", [train], "fit and validate the forest"),
         ("evaluate", [evaluate], "score the test set and write the reports"),
+        ("cross-validate", [cross_validate], "choose the leaf size by stratified cross-validation"),
+        ("retrain", [retrain], "refit with judged traffic, and put the result to use if it is better"),
         ("export", [export], "write the prepared sets as CSV, features and classes apart"),
     ):
         commands.add_parser(name, parents=[common, *options], help=summary)
@@ -80,11 +95,20 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> dict:
     workspace = Workspace(spark, options.workspace)
     if options.command == "export":
         folders = {name: f"{options.target}/{name}" for name in SPLITS}
-        features = workspace.selected_features() if options.selected_only else None
-        for name, folder in folders.items():
-            workspace.prepared().export_csv(name, folder, features)
+        if options.selected_only:
+            export_reduced(workspace.prepared(), workspace.selected_features(), SPLITS, options.target)
+        else:
+            for name, folder in folders.items():
+                workspace.prepared().export_csv(name, folder)
         return folders
-    builders = {"prepare": _prepare, "select": _select, "train": _train, "evaluate": _evaluate}
+    builders = {
+        "prepare": _prepare,
+        "select": _select,
+        "train": _train,
+        "evaluate": _evaluate,
+        "cross-validate": _cross_validate,
+        "retrain": _retrain,
+    }
     names = ["prepare", "train", "evaluate"] if options.command == "run" else [options.command]
     return workspace.run({name: builders[name](workspace, options) for name in names})
 
@@ -107,10 +131,20 @@ def _select(workspace: Workspace, options: argparse.Namespace) -> Stage:
 
 def _train(workspace: Workspace, options: argparse.Namespace) -> Stage:
     features = workspace.selected_features() if options.selected_only else None
-    names = ("trees", "max_depth", "min_leaf_rows", "min_split_rows", "max_rows", "bins")
-    settings = ForestSettings(**{name: getattr(options, name) for name in names})
-    weights = CLASS_WEIGHTS | dict(options.class_weights)
-    return workspace.training(settings, class_weights=weights, features=features)
+    return workspace.training(**_forest_options(options), features=features)
+
+
+def _cross_validate(workspace: Workspace, options: argparse.Namespace) -> Stage:
+    return workspace.cross_validation(**_forest_options(options), leaf_sizes=options.leaf_sizes, folds=options.folds)
+
+
+def _forest_options(options: argparse.Namespace) -> dict:
+    given = {field.name: getattr(options, field.name) for field in fields(ForestSettings) if field.name in options}
+    return {"settings": ForestSettings(**given), "class_weights": CLASS_WEIGHTS | dict(options.class_weights)}
+
+
+def _retrain(workspace: Workspace, options: argparse.Namespace) -> Stage:
+    return workspace.retraining(*(workspace.spark.read.parquet(*paths) for paths in (options.feed, options.verdicts)))
 
 
 def _evaluate(workspace: Workspace, options: argparse.Namespace) -> Stage:

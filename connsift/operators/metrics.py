@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connsift.functions.expressions import array_of, ratio, text
+from connsift.layout import KNOWN_CLASSES
 
 DETECTION_RATE = f"{ratio('true_positives', 'support')} AS detection_rate"
 FALSE_ALARM_RATE = f"{ratio('false_positives', 'row_count - support')} AS false_alarm_rate"
@@ -73,6 +74,11 @@ def class_outcomes(
     )
 
 
+def macro_f1(cells: DataFrame, by: str) -> dict:
+    """The mean F1 over all five known classes, for each of the few models that ``by`` tells apart."""
+    return dict(sorted(class_outcomes(cells, [by], KNOWN_CLASSES).groupBy(by).avg("f1").collect()))
+
+
 def detection_rates(cells: DataFrame) -> DataFrame:
     """Detection and false-alarm rate of each class that occurs, with the counts behind them."""
     return class_outcomes(cells).select(

@@ -1,12 +1,14 @@
-"""Stratified splits and samples with exact class quotas.
+"""Stratified splits, folds and samples with exact class quotas.
 
 A row's lot is a seeded hash of its id, so results do not depend on how a table is stored, and a
 task that is run again draws the same rows. The table itself is neither sorted nor shuffled.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
+from functools import partial
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,9 +55,34 @@ def sample_share(rows: DataFrame, share: Fraction, key: str = "conn_id", seed: i
     return rows.where(_within_quota(rows, key, share, seed))
 
 
+def with_folds(rows: DataFrame, folds: int, key: str = "conn_id", seed: int = SEED) -> DataFrame:
+    """Add, or replace, ``fold``, from 1. Fold sizes differ by at most one, in each class and overall."""
+    if folds < 2:
+        raise ValueError("there must be at least two folds")
+    quotas = (partial(_fold_quotas, folds=folds, first=first) for first in range(1, folds))
+    within = _within_quotas(rows, f"xxhash64({seed}, 'fold', {quoted(key)})", *quotas)
+    branches = " ".join(f"WHEN {condition} THEN {fold}" for fold, condition in enumerate(within, start=1))
+    return rows.withColumn("fold", F.expr(f"CASE {branches} ELSE {folds} END"))
+
+
+def _fold_quotas(sizes: Mapping[str, int], folds: int, first: int) -> dict[str, int]:
+    """Each class's rows in the ``first`` folds, if places are dealt in turn to one class after the other."""
+    names = sorted(sizes)
+    ends = accumulate((sizes[name] for name in names), initial=0)
+    dealt = (end // folds * first + min(end % folds, first) for end in ends)
+    return {name: after - before for name, (before, after) in zip(names, pairwise(dealt))}
+
+
 def _within_quota(rows: DataFrame, key: str, share: Fraction, seed: int) -> str:
-    lot = f"xxhash64({seed}, {quoted(key)})"
-    return f"{lot} <= {_by_class(_highest_train_lots(rows.selectExpr('attack', f'{lot} AS lot'), share))}"
+    return _within_quotas(rows, f"xxhash64({seed}, {quoted(key)})", partial(train_quotas, train_share=share))[0]
+
+
+def _within_quotas(rows: DataFrame, lot: str, *quotas: Callable[[Mapping[str, int]], dict[str, int]]) -> list[str]:
+    """For each way to turn class sizes into quotas, SQL that holds for just that many rows of a class."""
+    lots = rows.selectExpr("attack", f"{lot} AS lot")
+    buckets = _bucket_sizes(lots, _LOT_BITS - _STEP_BITS)
+    sizes = {name: sum(counts.values()) for name, counts in buckets.items()}
+    return [f"{lot} <= {_by_class(_highest_lots(lots, buckets, quota(sizes)))}" for quota in quotas]
 
 
 def bootstrap(
@@ -99,17 +126,15 @@ def _lot_covering(wanted: int, class_rows: int) -> int:
     return math.floor(share * 2**_LOT_BITS) - 2 ** (_LOT_BITS - 1) - 1
 
 
-def _highest_train_lots(lots: DataFrame, train_share: Fraction) -> dict[str, int]:
-    """For each class with train places, the lot up to which exactly its quota of rows lies.
+def _highest_lots(lots: DataFrame, buckets: Mapping[str, dict[int, int]], quotas: Mapping[str, int]) -> dict[str, int]:
+    """For each class with places, the lot up to which exactly its quota of rows lies.
 
     Each scan counts rows by the next bits of their lot, inside the bucket that held the cut in the
     scan before, until the cut falls between two buckets: two scans for a million rows, four for a
-    trillion.
+    trillion. ``buckets`` are the counts of the first scan.
     """
     shift = _LOT_BITS - _STEP_BITS
-    buckets = _bucket_sizes(lots, shift)
-    sizes = {name: sum(counts.values()) for name, counts in buckets.items()}
-    wanted = {name: quota for name, quota in train_quotas(sizes, train_share).items() if quota}
+    wanted = {name: quota for name, quota in quotas.items() if quota}
     cuts = {}
     while True:
         undecided = {}

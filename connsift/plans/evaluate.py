@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from connsift.functions.decisions import Thresholds
 from connsift.layout import PROBABILITY_COLUMNS
@@ -28,6 +28,12 @@ class Detector:
     forest: Forest
     thresholds: Thresholds = Thresholds()
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()) -> "Detector":
+        """The detector of a stage that saved its own ``preprocessor`` beside its ``model``."""
+        preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor")
+        return cls(preprocessor, Forest.load(spark, f"{folder}/model"), thresholds)
+
     def classify(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``conn_id``, which is unique, the columns in ``keep``, the probabilities and the decision."""
         scores = self.forest.with_probabilities(self.preprocessor.transform(records, ["conn_id", *keep]))

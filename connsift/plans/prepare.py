@@ -14,6 +14,7 @@ from connsift.operators.sampling import with_split
 from connsift.session import run_together
 from connsift.sources.csv_pairs import write_pair
 from connsift.sources.storage import store, write_json
+from connsift.sources.tables import SCHEMAS
 
 SPLITS = ("train", "val", "test")
 
@@ -42,6 +43,11 @@ class PreparedData:
     def preprocessor(self) -> Preprocessor:
         return Preprocessor.load(self.spark, f"{self.folder}/preprocessor")
 
+    @cached_property
+    def attack_classes(self) -> DataFrame:
+        """The lookup from ``label`` to ``attack`` that the sets were labelled with."""
+        return self.spark.read.json(f"{self.folder}/attack_classes", SCHEMAS["attack_classes"])
+
     @cached_property
     def records(self) -> DataFrame:
         """The usable training records before scaling, with ``attack`` and ``split``."""

@@ -10,16 +10,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from connsift.functions.decisions import Thresholds
+from connsift.layout import CLASS_WEIGHTS
 from connsift.operators.forest import Forest, ForestSettings
 from connsift.operators.joins import estimated_bytes
+from connsift.plans.cross_validate import cross_validate_stage
 from connsift.plans.evaluate import Detector, evaluate_stage
 from connsift.plans.ingest import ingest_stage, ingested_records
 from connsift.plans.prepare import PreparedData, PrepareSettings, prepare_stage
+from connsift.plans.retrain import judged_traffic, retrain_stage, retrained_records, trained_records
 from connsift.plans.select import select_stage
 from connsift.plans.train import train_stage
 from connsift.session import run_together
 from connsift.sources.storage import write_json
-from connsift.sources.versions import Versions
+from connsift.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +76,9 @@ class Workspace:
         return f"{trained.folder}/model"
 
     def detector(self, thresholds: Thresholds = Thresholds()) -> Detector:
+        """The model in use: the candidate that was promoted last since training, else the trained model."""
+        if promoted := self._promoted():
+            return Detector.load(self.spark, promoted.folder, thresholds)
         forest = Forest.load(self.spark, self.model_folder())
         return Detector(self.prepared().preprocessor, forest, thresholds)
 
@@ -106,6 +112,25 @@ class Workspace:
     def evaluation(self, thresholds: Thresholds = Thresholds()) -> Stage:
         return lambda folder: evaluate_stage(self.prepared(), self.model_folder(), folder, thresholds)
 
+    def cross_validation(self, settings: ForestSettings = ForestSettings(), **options) -> Stage:
+        def cross_validate(folder: str) -> dict:
+            return cross_validate_stage(self.prepared().records, folder, settings, **options)
+
+        return DescribedStage(cross_validate, asdict(settings) | options)
+
+    def retraining(self, feed: DataFrame, verdicts: DataFrame) -> Stage:
+        """The ``retrain`` stage. Its manifest is what promotes a candidate, so a stopped run promotes none."""
+
+        def retrain(folder: str) -> dict:
+            prepared, trained, promoted = self.prepared(), self.output("train").current(), self._promoted()
+            learned = retrained_records(self.spark, promoted.folder) if promoted else trained_records(prepared)
+            traffic = judged_traffic(feed, verdicts, prepared.attack_classes)
+            weights = trained.manifest["recipe"].get("class_weights", CLASS_WEIGHTS)
+            figures = retrain_stage(self.detector(), learned, traffic, folder, weights)
+            return figures | {"trained_version": trained.number}
+
+        return retrain
+
     def run(self, stages: dict[str, Stage], force: bool = False) -> dict:
         """Run stages in order and log the run, also when a stage fails and stops it.
 
@@ -126,6 +151,15 @@ class Workspace:
             logged = self.output("runs").publish(lambda _: {**times, "stages": reached})
         return logged.manifest
 
+    def _promoted(self) -> Version | None:
+        basis = self.output("prepare").current().number, self.output("train").current().number
+        for version in self.output("retrain").finished():
+            if (version.manifest["prepared_version"], version.manifest["trained_version"]) != basis:
+                break
+            if version.manifest["promoted"]:
+                return version
+        return None
+
     def _run_stage(self, name: str, stage: Stage, force: bool) -> dict:
         basis = None if name == "prepare" else self.output("prepare").current().number
         version = self.output(name).latest()

@@ -11,11 +11,11 @@ from connsift.operators.forest import Forest, ForestSettings, TrainingSet, fit_f
 from connsift.operators.joins import spread, stack
 from connsift.operators.labels import balanced_weights
 from connsift.operators.ordering import overall_running_totals
-from connsift.operators.preparation import SCALED_FEATURES
+from connsift.operators.preparation import SCALED_FEATURES, Preprocessor
 from connsift.plans.prepare import PreparedData
 from connsift.plans.reports import write_class_weights, write_quality_reports
 from connsift.session import run_together
-from connsift.sources.storage import store, write_report
+from connsift.sources.storage import release, snapshot, store, write_report
 from connsift.sources.tables import small_table
 
 REPORTED_FEATURES = 20
@@ -25,9 +25,25 @@ def training_set(
     prepared: PreparedData, features: Sequence[str] | None = None, settings: ForestSettings = ForestSettings()
 ) -> TrainingSet:
     """The train rows except class ``other``, with all prepared features or the named scaled ones."""
-    indicators = 0 if features else prepared.preprocessor.encoder.width
-    names = list(features or SCALED_FEATURES)
-    return TrainingSet.build(prepared.split("train"), names, indicators, settings, SCALED_FEATURES)
+    return _training_set(prepared.split("train"), prepared.preprocessor, features, settings)
+
+
+def prepare_anew(
+    records: DataFrame, folder: str, settings: ForestSettings, features: Sequence[str] | None = None
+) -> tuple[Preprocessor, TrainingSet]:
+    """Fit ``<folder>/preprocessor`` on these unscaled records alone, and make them ready to learn from."""
+    preprocessor = Preprocessor.fit(records, f"{folder}/preprocessor")
+    rows = snapshot(preprocessor.transform(records, ["conn_id", "attack"]))
+    training = _training_set(rows, preprocessor, features, settings)
+    release(rows)
+    return preprocessor, training
+
+
+def _training_set(
+    rows: DataFrame, preprocessor: Preprocessor, features: Sequence[str] | None, settings: ForestSettings
+) -> TrainingSet:
+    indicators = 0 if features else preprocessor.encoder.width
+    return TrainingSet.build(rows, list(features or SCALED_FEATURES), indicators, settings, SCALED_FEATURES)
 
 
 def fit_weighted(

@@ -5,7 +5,7 @@ newest folder that has one. An attempt that stops half-way is thus never mistake
 previous result stays readable while it runs, and nothing has to be deleted to try again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -35,13 +35,16 @@ class Versions:
         numbers = (int(name.removeprefix(_PREFIX)) for name in children(spark, root, _PREFIX))
         self._highest_seen = max(numbers, default=0)
 
-    def latest(self) -> Version | None:
-        """The newest finished version, if there is any."""
+    def finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
         for number in range(self._last_attempt(), 0, -1):
             manifest = f"{self.folder(number)}/{_MANIFEST}"
             if exists(self.spark, manifest):
-                return Version(number, self.folder(number), read_json(self.spark, manifest))
-        return None
+                yield Version(number, self.folder(number), read_json(self.spark, manifest))
+
+    def latest(self) -> Version | None:
+        """The newest finished version, if there is any."""
+        return next(self.finished(), None)
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""

@@ -10,6 +10,7 @@ from connsift.plans import experiments
 from connsift.queries import features, inputs, models, streams
 from connsift.queries.inputs_sql import KEPT_LINES, USABLE, VERDICTS, clean, usable
 from tests.comparison import run_sql
+from tests.test_refitting import macro_f1
 
 MAIN_CLASSES = ["DoS", "Probe", "normal"]
 
@@ -201,3 +202,25 @@ def test_the_search_goes_on_for_as_long_as_it_improves():
 
     assert experiments.compass_search(distance, 2) == ((13, -7), (0,))
     assert len(tried) == len(set(tried))
+
+
+def test_both_models_are_judged_on_the_latest_fifth_of_the_judged_traffic(spark, small_dir):
+    result = models.retrain_and_promote(spark, small_dir).toPandas()
+    sql = f"""SELECT DISTINCT conn_id, attack, seen_at FROM {clean("connection_feed")} JOIN {VERDICTS} USING (conn_id)
+              WHERE {USABLE} AND attack != 'other' AND seen_at IS NOT NULL ORDER BY seen_at"""
+    timed = run_sql(small_dir, sql).to_pandas()
+    later = timed[timed.seen_at > timed.seen_at[(4 * len(timed) - 1) // 5]]
+    assert sorted(zip(result.conn_id, result.attack)) == sorted(zip(later.conn_id, later.attack))
+    current, candidate = result.current_predicted, result.candidate_predicted
+    assert min((current == result.attack).mean(), (candidate == result.attack).mean()) >= 0.87
+    assert set(result.promoted) == {macro_f1(result.attack, candidate) > macro_f1(result.attack, current)}
+
+
+def test_the_cross_validated_leaf_size_is_accurate_but_not_by_having_seen_its_folds(spark, small_dir):
+    result = models.cross_validate_forest(spark, small_dir).toPandas()
+    known = {key: name for key, name in usable_classes(small_dir, "training_connections").items() if name != "other"}
+    assert result.groupby("leaf_rows").size().to_dict() == dict.fromkeys([2, 5, 20], len(known))
+    chosen = result[result.chosen]
+    assert dict(zip(chosen.conn_id, chosen.attack)) == known
+    assert set(chosen.macro_f1) == {result.macro_f1.max()}
+    assert 0.93 <= (chosen.attack == chosen.predicted).mean() <= 0.997
