@@ -31,8 +31,13 @@ _SHAPES = {
     "output": (WIDTH, -1),
 }
 _STARTS = list(accumulate(map(math.prod, _SHAPES.values()), initial=0))[:-1]
+_EMBEDDING_CELLS = np.arange(EMBEDDINGS * WIDTH).reshape(-1, WIDTH)
 _DISTANCES = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
-_SCORE_LIMIT = 20
+# Powers of two are cheaper than those of e, so scores and log odds are turned into bits on their way.
+_BITS_PER_NAT = math.log2(math.e)
+_SCORE_LIMIT = 20 * _BITS_PER_NAT
+# A product over this many tokens is small enough for BLAS to take without repacking it.
+_PREDICTED_AT_ONCE = 768
 # Unscaled, attention hardens on the first cue that it finds, and stops learning.
 _QUERY_SCALE = 1 / WIDTH
 
@@ -86,7 +91,7 @@ class AttentionModel:
             scored = np.flatnonzero(fresh[first : first + BATCH_WINDOWS])
             hidden = _attend(parts, self._inputs(tokens, batch)).hidden.take(scored, axis=0)
             targets = batch.take(scored)
-            odds, totals, chosen = _predict(parts, hidden, self.classes[tokens[targets]])
+            odds, totals, chosen = _predict(parts, hidden, self.classes.take(tokens.take(targets)))
             logs[targets] += np.log(odds.take(chosen) / totals)
         return run_sums(logs, offsets)
 
@@ -95,16 +100,18 @@ class AttentionModel:
         parts, gradient = _parts(self.weights), np.zeros_like(self.weights)
         slopes, inputs = _parts(gradient), self._inputs(tokens, places)
         embedded, queries, values, attention, inverse, attended, hidden = _attend(parts, inputs)
-        odds, totals, chosen = _predict(parts, hidden, self.classes[tokens.take(places.ravel(), mode="clip")])
+        odds, totals, chosen = _predict(parts, hidden, self.classes.take(tokens.take(places.ravel(), mode="clip")))
         odds.ravel()[chosen] -= totals
         scale = (fresh.ravel() / (totals * int(fresh.sum()))).repeat(WIDTH).reshape(hidden.shape)
         slopes["output"][:] = (hidden * scale).T @ odds
-        mixed = (odds @ parts["output"].T) * scale * (1 - hidden * hidden)
+        mixed = _flat(odds.reshape(*inputs.shape, -1) @ _transposed(parts["output"]))
+        mixed *= scale
+        mixed *= 1 - hidden * hidden
 
         drawn = mixed.reshape(values.shape) * inverse
         # Through the constant unit, the product below also subtracts the mean that a softmax asks for.
         drawn[..., 0] = -np.einsum("wtd,wtd->wt", drawn, attended)
-        pulls = drawn @ values.mT
+        pulls = drawn @ _transposed(values)
         pulls *= attention
         slopes["distance"][:] = np.bincount(_DISTANCES.clip(0).ravel(), pulls.sum(axis=0).ravel())
         by_query, by_value = _flat(pulls @ embedded), _flat(attention.mT @ drawn)
@@ -112,14 +119,13 @@ class AttentionModel:
         mixed += _flat(pulls.mT @ queries)
         for name, slope, factor in (("query", by_query, _QUERY_SCALE), ("value", by_value, 1)):
             slopes[name][:] = _flat(embedded).T @ slope * factor
-            mixed += slope @ (parts[name].T * factor)
-        cells = np.arange(EMBEDDINGS * WIDTH).reshape(-1, WIDTH).take(inputs.ravel(), axis=0)
-        np.add.at(slopes["embedding"].ravel(), cells.ravel(), mixed.ravel())
+            mixed += slope @ _transposed(parts[name] * factor)
+        np.add.at(slopes["embedding"].ravel(), _EMBEDDING_CELLS.take(inputs, axis=0).ravel(), mixed.ravel())
         return gradient
 
     def _inputs(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The token before each place. That before a text is the end id of another, or of the last."""
-        return self.rows[tokens.take(places - 1, mode="wrap")]
+        return self.rows.take(tokens.take(places - 1, mode="wrap"))
 
 
 class Learner:
@@ -163,13 +169,18 @@ def _flat(stacked: np.ndarray) -> np.ndarray:
     return stacked.reshape(-1, stacked.shape[-1])
 
 
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, since small products are over twice as fast when their right side lies row by row."""
+    return np.ascontiguousarray(matrices.mT)
+
+
 def _attend(parts: dict[str, np.ndarray], inputs: np.ndarray) -> _Activations:
     """Masked attention over a batch of windows. With one head, the embeddings can serve as the keys."""
     embedded = parts["embedding"].take(inputs, axis=0)
     queries = (_flat(embedded) @ (parts["query"] * _QUERY_SCALE)).reshape(embedded.shape)
     values = (_flat(embedded) @ parts["value"]).reshape(embedded.shape)
-    attention = queries @ embedded.mT
-    np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+    attention = queries @ _transposed(embedded * _BITS_PER_NAT)
+    np.exp2(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
     attention *= np.exp(parts["distance"])[_DISTANCES] * (_DISTANCES >= 0)
     # The first unit is constant. Among the values it sums the attention, and for the output it is the bias.
     values[..., 0] = 1
@@ -183,6 +194,9 @@ def _attend(parts: dict[str, np.ndarray], inputs: np.ndarray) -> _Activations:
 
 def _predict(parts: dict[str, np.ndarray], hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The odds of every class, their sum by row, and where the target classes are in the flat odds."""
-    odds = hidden @ parts["output"]
-    np.exp(odds, out=odds)
+    output = parts["output"] * _BITS_PER_NAT
+    odds = np.empty((len(hidden), output.shape[1]), hidden.dtype)
+    for first in range(0, len(hidden), _PREDICTED_AT_ONCE):
+        some = slice(first, first + _PREDICTED_AT_ONCE)
+        np.exp2(np.matmul(hidden[some], output, out=odds[some]), out=odds[some])
     return odds, odds @ np.ones(odds.shape[1], odds.dtype), np.arange(0, odds.size, odds.shape[1]) + targets
