@@ -7,6 +7,9 @@ becomes a small Hamming distance between what they write.
 
 A fingerprint samples the output of a few walks at shared random steps that cover the whole text. Equal
 bands of samples propose pairs, and an exact edit distance verifies them (Zhang and Zhang, KDD 2017).
+
+Many edits, or one long insertion, keep walks out of step for most of a text. So the search also proposes
+pairs by bands of short passages, which are chosen by their hashes and not by their place (Broder, 1997).
 """
 
 from collections import defaultdict
@@ -29,13 +32,21 @@ WALKS = 4
 # The bytes sampled from each walk, and how many of them make a band.
 SAMPLES = 60
 BAND = 12
-MAX_EDITS = 16
+# The characters in a passage, the passages in a band, and the bands of a text.
+PASSAGE = 8
+PASSAGE_BAND = 5
+PASSAGE_BANDS = 96
+# Near copies are at most this share of the longer text apart; texts of any length may be FEW_EDITS apart.
+EDIT_SHARE = 0.1
+FEW_EDITS = 16
 
 # Many texts walk side by side, so that a step is a few array operations for all of them.
 _WALKED_AT_ONCE = 8 << 20
 _END = 255
 _LAST_STEP = 1 << 34
 _BAND_STARTS = range(0, 2 * WALKS * SAMPLES, 2 * BAND)
+_PASSAGE_WEIGHTS = np.random.PCG64(SEED + 2).random_raw(PASSAGE) | np.uint64(1)
+_RING_POINTS = np.arange(PASSAGE_BANDS, dtype=np.uint64) * np.uint64((1 << 64) // PASSAGE_BANDS)
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -44,12 +55,12 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return with_computed(docs, text_of(text), schema, lambda texts: [fingerprints(texts)], _WALKED_AT_ONCE)
 
 
-def compare_texts(rows: DataFrame, text: str, others: list[str], max_edits: int = MAX_EDITS) -> DataFrame:
+def compare_texts(rows: DataFrame, text: str, others: list[str], max_edits: int | None = None) -> DataFrame:
     """Add the ``fingerprint`` of ``text``, and for each column ``x`` of ``others`` how its text compares.
 
     ``x_fingerprint`` is its own. ``x_likeness`` is the share of samples that agree in the best walk: 1
     for equal texts, and near 0 for unrelated ones. ``x_bands`` counts the equal bands. ``x_edits`` is
-    the edit distance, if a band is equal and it is at most ``max_edits``, else null. Null counts as empty.
+    the edit distance if it is within :func:`edit_limit`, whatever the bands say, else null. Null counts as empty.
 
     Texts of any length are walked to their end. Repeated rows stay, an empty table gives an empty one, and
     input columns with the names of added ones are replaced.
@@ -62,12 +73,11 @@ def compare_texts(rows: DataFrame, text: str, others: list[str], max_edits: int
         columns = [own]
         for other, prints in zip(texts[1:], theirs):
             equal = _samples(own) == _samples(prints)
-            bands = _equal_bands(equal)
             edits = [
-                edit_distance(texts[0][row].as_py(), other[row].as_py(), max_edits) if shared else None
-                for row, shared in enumerate(bands)
+                edit_distance(first, second, int(edit_limit(max(len(first), len(second)), max_edits)))
+                for first, second in zip(texts[0].to_pylist(), other.to_pylist())
             ]
-            columns += [prints, equal.mean(axis=2).max(axis=1), bands, edits]
+            columns += [prints, equal.mean(axis=2).max(axis=1), _equal_bands(equal), edits]
         return columns
 
     added = {"fingerprint": "string", "likeness": "double", "bands": "long", "edits": "long"}
@@ -78,15 +88,15 @@ def compare_texts(rows: DataFrame, text: str, others: list[str], max_edits: int
 
 def edit_classes(
     docs: DataFrame,
-    max_edits: int = MAX_EDITS,
+    max_edits: int | None = None,
     text: str = "text",
     key: str = "doc_id",
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """The integer ``key`` of each row, and as ``component_id`` the smallest key reachable by links.
 
-    Two texts link if their fingerprints have an equal band and they are at most ``max_edits`` apart.
-    Equal texts always link and no link is false, but the more edits a pair has, the likelier it is missed.
+    Two texts link if they have an equal band, of fingerprints or of passages, and are within :func:`edit_limit`.
+    Equal texts always link and no link is false, but the denser a pair's edits, the likelier it is missed.
     A null or empty text links with nothing, and a null key has a null component.
 
     Rows that repeat a key stay, and share a component. An empty table gives an empty one, and other columns
@@ -95,7 +105,10 @@ def edit_classes(
 
     def band_keys(items: DataFrame) -> DataFrame:
         keys = (f"xxhash64({start}, substr(content.fingerprint, {start + 1}, {2 * BAND}))" for start in _BAND_STARTS)
-        return items.selectExpr("doc_id", f"explode(array({', '.join(keys)})) AS key")
+        banded = with_computed(
+            items, F.col("content.text"), "passages array<long>", lambda texts: [[*passage_bands(texts.to_pylist())]]
+        )
+        return banded.selectExpr("doc_id", f"explode(array_union(array({', '.join(keys)}), passages)) AS key")
 
     texts = docs.select(F.expr(f"bigint({quoted(key)}) AS doc_id"), text_of(text).alias("text"))
     items = with_fingerprint(texts.where("doc_id IS NOT NULL AND text != ''")).selectExpr(
@@ -136,29 +149,81 @@ def fingerprints(texts: pa.Array) -> list[str]:
     return [own.tobytes().hex() for own in by_text]
 
 
+def passage_bands(texts: list[str]) -> np.ndarray:
+    """A row of bands for each text: the sums of the passage hashes that follow fixed points on a ring."""
+    bands = np.zeros((len(texts), PASSAGE_BANDS), np.uint64)
+    for row, text in enumerate(texts):
+        if text:
+            hashes = np.sort(np.convolve(_code_points(text) + np.uint64(1), _PASSAGE_WEIGHTS))
+            ring = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+            following = ring.searchsorted(_RING_POINTS)[:, None] + np.arange(PASSAGE_BAND)
+            bands[row] = ring.take(following, mode="wrap").sum(axis=1)
+    return bands.view(np.int64)
+
+
+def edit_limit(length: int | np.ndarray, max_edits: int | None = None) -> np.ndarray:
+    """The edits allowed where the longer text has this length: ``max_edits`` if given, else a tenth, or 16 if more."""
+    if max_edits is not None:
+        return np.full_like(length, max_edits)
+    return np.maximum(np.int64(length * EDIT_SHARE), FEW_EDITS)
+
+
 def edit_distance(first: str, second: str, limit: int) -> int | None:
     """The Levenshtein distance in code points, or None if it is above ``limit``.
 
-    For each number of edits, it keeps how far that many reach along every diagonal (Ukkonen, 1985).
+    Equal beginnings and endings are left out. Lower limits are tried first, since they cost less.
     """
-    goal = len(second) - len(first)
-    reach = {0: _common_run(first, 0, second, 0)}
-    for edits in range(limit + 1):
-        if reach.get(goal) == len(first):
-            return edits
-        earlier, reach, spare = reach, {}, limit - edits - 1
-        lowest, highest = max(-edits - 1, goal - spare, -len(first)), min(edits + 1, goal + spare, len(second))
-        for diagonal in range(lowest, highest + 1):
-            replacing, deleting = (earlier.get(diagonal + shift, -1) + 1 for shift in (0, 1))
-            row = min(max(replacing, deleting, earlier.get(diagonal - 1, 0)), len(first), len(second) - diagonal)
-            reach[diagonal] = row + _common_run(first, row, second, row + diagonal)
-    return None
-
-
-def _common_run(first: str, start: int, second: str, other_start: int) -> int:
-    run, stride, most = 0, 1, min(len(first) - start, len(second) - other_start)
+    for _ in range(2):
+        same = _common_run(first, second)
+        first, second = first[same:][::-1], second[same:][::-1]
+    shorter, longer = sorted((first, second), key=len)
+    trial = 512
+    while 4 * trial < limit:
+        if (distance := _banded_distance(longer, shorter, trial)) is not None:
+            return distance
+        trial *= 4
+    return _banded_distance(longer, shorter, limit)
+
+
+def _banded_distance(longer: str, shorter: str, limit: int) -> int | None:
+    """Fill the table of distances by columns, each as two sets of bits: where it rises and falls (Myers, 1999).
+
+    A run of columns keeps only the rows that ``limit`` edits can reach; ``above`` is the distance over them.
+    """
+
+    def change(rows: int) -> int:
+        upper = (1 << rows) - 1
+        return (rises & upper).bit_count() - (falls & upper).bit_count()
+
+    distance = surplus = len(longer) - len(shorter)
+    if surplus > limit:
+        return None
+    margin, stride = (limit - surplus) // 2, max(128, limit // 2)
+    top = bottom = above = rises = falls = 0
+    for start in range(0, len(shorter), stride):
+        run = shorter[start : start + stride]
+        goal = start + len(run) + surplus
+        gone, added = max(start - margin, 0) - top, min(goal + margin, len(longer)) - bottom
+        rises |= ((1 << added) - 1) << (bottom - top)
+        above += change(gone) + len(run)
+        top, bottom, rises, falls = top + gone, bottom + added, rises >> gone, falls >> gone
+        codes, full = _code_points(longer[top:bottom]), (1 << (bottom - top)) - 1
+        places = {c: int.from_bytes(np.packbits(codes == ord(c), bitorder="little"), "little") for c in set(run)}
+        for equal in map(places.get, run):
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            grown = (falls | (full ^ (level | rises))) << 1 | 1
+            rises, falls = ((rises & level) << 1 | (full ^ (level | grown))) & full, grown & level
+        falls &= full
+        # Distances never fall along the diagonal that ends in the last cell.
+        if (distance := above + change(goal - top)) > limit:
+            return None
+    return distance
+
+
+def _common_run(first: str, second: str) -> int:
+    run, stride, most = 0, 1, min(len(first), len(second))
     while stride := min(stride, most - run):
-        if second.startswith(first[start + run : start + run + stride], other_start + run):
+        if second.startswith(first[run : run + stride], run):
             run, stride = run + stride, 2 * stride
         else:
             stride //= 2
@@ -202,17 +267,21 @@ def _equal_bands(equal: np.ndarray) -> np.ndarray:
     return equal.reshape(len(equal), len(_BAND_STARTS), BAND).all(axis=2).sum(axis=1)
 
 
-def _edit_labels(contents: pa.StructArray, max_edits: int) -> np.ndarray:
+def _edit_labels(contents: pa.StructArray, max_edits: int | None) -> np.ndarray:
     """Verify the pairs that have an equal band, unless they are joined already or plainly too far apart."""
     texts, prints = (column.to_pylist() for column in contents.flatten())
     samples, labels = _samples(prints), np.arange(len(texts))
     tallies = np.array([np.bincount(_code_points(text) % 128, minlength=128) for text in texts])
+    passages, limits = passage_bands(texts), edit_limit(tallies.sum(axis=1), max_edits)
     for row, text in enumerate(texts):
-        proposed = np.flatnonzero(_equal_bands(samples[:row] == samples[row]))
+        shared = _equal_bands(samples[:row] == samples[row]) + (passages[:row] == passages[row]).sum(axis=1)
+        proposed = np.flatnonzero(shared)
         # An edit removes at most one character and adds at most one.
         surplus = tallies[proposed] - tallies[row]
         least_edits = np.maximum(surplus.clip(min=0).sum(axis=1), -surplus.clip(max=0).sum(axis=1))
-        for other in proposed[least_edits <= max_edits]:
-            if labels[other] != labels[row] and edit_distance(texts[other], text, max_edits) is not None:
+        allowed = np.maximum(limits[proposed], limits[row])
+        possible = least_edits <= allowed
+        for other, limit in zip(proposed[possible], allowed[possible].tolist()):
+            if labels[other] != labels[row] and edit_distance(texts[other], text, limit) is not None:
                 unite(labels, other, row)
     return labels

@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_distance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of every document among those that are a few character edits apart."""
+    """The class of every document among those that differ in up to a tenth of their characters, or in 16."""
     return edit_classes(read_texts(spark, data_dir))
 
 

@@ -35,6 +35,17 @@ def test_the_bounded_distance_is_exact(first, second, limit):
     assert edit_distance(first, second, limit) == (distance if distance <= limit else None)
 
 
+def test_the_distance_is_exact_for_many_edits():
+    for seed in range(12):
+        text = prose(seed, 60, "abé")
+        other = with_typos(text[3 * seed :] + text[: 2 * seed], 5 + 6 * seed, seed)
+        distance = slow_distance(text, other)
+        assert [edit_distance(text, other, distance + more) for more in (-1, 0, 1, 9_000)] == [None] + [distance] * 3
+    long = prose(1, 5_000)
+    marked, distance = long.replace("a", "#"), long.count("a")
+    assert [edit_distance(long, marked, limit) for limit in (distance - 1, distance, 9_000)] == [None] + [distance] * 2
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_texts():
     texts = ["", "a", "\x00", "ÿ😀", prose(1, 30), prose(2, 900)]
     together = fingerprints(pa.array(texts * 30))
@@ -57,14 +68,28 @@ def test_likeness_follows_the_edits_anywhere_in_the_text(spark):
 def test_classes_have_high_recall_and_no_false_link(spark):
     originals = [prose(seed, 150) for seed in range(60)]
     near = [with_typos(text, 1 + seed % 6, seed) for seed, text in enumerate(originals)]
-    far = [text[:-40] + "#" * 40 for text in originals]
+    # Just over a tenth away from the original, and from its copies with up to six typos.
+    far = ["#" * (len(text) // 10 + 8) + text[len(text) // 10 + 8 :] for text in originals]
+    new_endings = [text[:-40] + "#" * 40 for text in originals]
     crowd = [with_typos(originals[0], 1, seed) for seed in range(60)]
-    rows = in_order(edit_classes(table_of(spark, originals + near + far + crowd), tile_rows=8))
+    rows = in_order(edit_classes(table_of(spark, originals + near + far + crowd + new_endings), tile_rows=8))
     found = [row.component_id for row in rows]
-    assert found[:60] + found[120:] == [*range(60), *range(120, 180)] + [0] * 60
+    assert found[:60] + found[120:] == [*range(60), *range(120, 180)] + [0] * 60 + [*range(60)]
     assert sum(found[60 + number] == number for number in range(60)) >= 57
 
 
+def test_the_edit_limit_grows_with_the_text(spark):
+    originals = [prose(seed, words) for seed, words in enumerate([300, 1_000, 8_000])] * 2
+    # Copies corrupted for the test: scattered replacements, and a heading that shifts the whole text.
+    copies = [text.replace("a ", "# ").replace(" e", " #") for text in originals[:3]]
+    copies += ["#" * (len(text) // 14) + text for text in originals[3:]]
+    docs = table_of(spark, originals[:3] + copies)
+    assert [row.component_id for row in in_order(edit_classes(docs))] == [0, 1, 2] * 3
+    assert [row.component_id for row in in_order(edit_classes(docs, max_edits=16))] == [*range(9)]
+    pairs = small_table(spark, zip(range(6), originals, copies), "n long, text string, new string")
+    assert [row.new_edits for row in in_order(compare_texts(pairs, "text", ["new"]))] == [c.count("#") for c in copies]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = small_table(spark, [(1, None), (2, ""), (3, "x"), (3, "x"), (4, "x"), (None, "x")], DOCS)
     assert [row.component_id for row in in_order(edit_classes(docs))] == [1, 2, 3, 3, 3, None]
