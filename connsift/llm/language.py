@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connsift.functions.expressions import quoted
@@ -58,12 +58,15 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, text: str = "text", label: str = "lang", order: int = 4, max_nodes: int = 2_000_000
+    docs: DataFrame, text: str = "text", label: str = "lang", order: int = 4, max_nodes: int | None = None
 ) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in all texts that have a label.
 
-    The trees go to every task, so together they keep at most ``max_nodes`` nodes: a language with more
-    than its share loses its rarest. Null and empty texts teach nothing; repeated rows count each time.
+    The trees keep every gram, and go to every task. Null and empty texts teach nothing; repeated rows
+    count each time.
+
+    ``max_nodes`` asks for a smaller model: a language with more than its share loses its rarest grams.
+    The others keep the chances that the full counts give them, and those of the lost ones go to the escape.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -86,11 +89,17 @@ def fit_languages(
     endings = f"explode(transform({marks}, m -> m + gram % m)) AS gram"
     counts = snapshot(totals(longest.selectExpr("lang", endings, "n")))
     languages, trees = sorted(name for (name,) in counts.select("lang").distinct().collect()), {}
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    # A context escapes as often as it has distinct bytes, but never once it has seen all 256.
+    context_total = F.sum("n").over(context) + F.count("n").over(context) % 256
     for language in languages:
         own = counts.where(F.col("lang") == language).drop("lang")
-        # No gram is more frequent than its shorter endings, so a cut at a count leaves a whole tree.
-        nodes = own.where(among_largest(own, F.col("n"), max_nodes // len(languages))).toArrow().sort_by("gram")
-        trees[language] = _tree(nodes["gram"].to_numpy(), nodes["n"].to_numpy(), order)
+        nodes = own.withColumn("total", context_total)
+        if max_nodes is not None:
+            # No gram is more frequent than its shorter endings, so a cut at a count leaves a whole tree.
+            nodes = nodes.where(among_largest(own, F.col("n"), max_nodes // len(languages)))
+        nodes = nodes.toArrow().sort_by("gram")
+        trees[language] = _tree(*(nodes[name].to_numpy() for name in ("gram", "n", "total")), order)
         give_back_memory()
     release(counts)
     return LanguageModel(order, trees)
@@ -174,8 +183,8 @@ def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1) if len(ordered) else places
 
 
-def _tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
-    """Turn counts into bits. A context escapes as often as it has distinct bytes.
+def _tree(grams: np.ndarray, counts: np.ndarray, context_totals: np.ndarray, order: int) -> list[Level]:
+    """Turn counts into bits. What the given grams leave of their context's total is its count of escapes.
 
     After an escape, the bytes of the longer context cannot come, and the shorter one leaves them out.
     With frozen counts that scales all its other chances alike, so it is folded into the escape.
@@ -187,9 +196,8 @@ def _tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
         here = grams >> 8 * (depth + 1) == 1
         own, seen = grams[here], counts[here]
         contexts, first, context = np.unique(own >> 8, return_index=True, return_inverse=True)
-        # A context that has seen all 256 bytes never escapes.
-        escapes = np.bincount(context) % 256
-        totals = np.bincount(context, seen) + escapes
+        totals = context_totals[here][first]
+        escapes = totals - np.bincount(context, seen)
         below = shorter.searchsorted(_ending(own, depth) if depth else own)
         remaining = 1 - np.bincount(context, shorter_counts[below]) / shorter_totals[below[first]]
         escape = np.divide(escapes / totals, remaining, out=np.ones(len(totals)), where=escapes > 0)

@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -81,6 +83,24 @@ def test_a_bounded_model_keeps_its_frequent_nodes(spark):
     assert small.code_lengths(texts).argmin(axis=0).tolist() == [0, 1]
 
 
+def test_a_bounded_model_keeps_the_chances_of_the_full_counts(spark, model):
+    small = fit_languages(small_table(spark, TRAINING, LABELLED), order=3, max_nodes=600)
+    for name, tree in small.trees.items():
+        for kept, full in zip(tree, model.trees[name]):
+            assert kept.gram_bits[:-1] == pytest.approx(full.gram_bits[full.grams.searchsorted(kept.grams)])
+    for context in (b"", b"a", b"st a", b"zzz"):
+        lengths = small.code_lengths(pa.array([context, *(context + bytes([byte]) for byte in range(256))]))
+        assert (2 ** (lengths[:, :1] - lengths[:, 1:])).sum(axis=1) == pytest.approx([1, 1])
+
+
+def test_a_large_model_keeps_every_gram(spark):
+    # Random letters, made up for the test: nearly all of their long grams come once.
+    text = "".join(random.Random(1).choices(string.ascii_letters, k=1_100_000))
+    tree = fit_languages(small_table(spark, [(text, "noise")], LABELLED)).trees["noise"]
+    expected = [len({text[at : at + size] for at in range(len(text) - size + 1)}) for size in range(1, 6)]
+    assert sum(expected) > 2_000_000 and [len(level.grams) for level in tree] == expected
+
+
 def test_empty_tables(spark, model):
     nothing = fit_languages(small_table(spark, [], LABELLED))
     assert identify_language(table_of(spark, ["words"]), nothing).first().lang_pred == "und"
