@@ -3,9 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from connsift.operators.forest import growing
+from connsift.operators.forest import codes, growing, walking
+from connsift.operators.forest.codes import LEAF
 from connsift.operators.forest.growing import Bag, Columns, Rules, grow, splittable_features
 
 NUMBERS, INDICATORS = 20, 30
@@ -29,6 +31,36 @@ def grown(bag: Bag, seed: int = 0, rules: Rules = RULES) -> dict[str, np.ndarray
     return grow(Columns(bag, 5), splittable_features(bag, rules), rules, np.random.default_rng(seed))
 
 
+def packed(trees: list[dict[str, np.ndarray]], **changes) -> list[walking.Tree]:
+    names = [f"class_{number}" for number in range(5)]
+    tables = []
+    for number, nodes in enumerate(trees):
+        plain = {name: column for name, column in nodes.items() if name != "votes"}
+        constants = {name: pa.repeat(value, len(nodes["node"])) for name, value in {"tree": number, **changes}.items()}
+        tables.append(pa.table(plain | constants | dict(zip(names, nodes["votes"].T))))
+    return walking.pack(pa.concat_tables(tables), names)
+
+
+def codes_of(bag: Bag) -> np.ndarray:
+    indicators = (bag.active == NUMBERS + np.arange(INDICATORS)[:, None, None]).any(axis=1)
+    return np.ascontiguousarray(np.vstack([bag.bins.T[:NUMBERS], indicators]))
+
+
+def plain_votes(nodes: dict[str, np.ndarray], scored: np.ndarray) -> np.ndarray:
+    place = np.zeros(scored.shape[1], int)
+    while (inner := nodes["feature"][place] != LEAF).any():
+        right = scored[nodes["feature"][place], np.arange(len(place))] > nodes["cut"][place]
+        place = np.where(inner, nodes["node"].searchsorted(2 * nodes["node"][place] + right), place)
+    return nodes["votes"][place]
+
+
+@pytest.fixture(scope="module")
+def trees():
+    """Deep trees, and one that is a single leaf."""
+    bag = random_bag(3_000)
+    return [grown(bag, rules=RULES._replace(max_depth=0)), *(grown(bag, seed) for seed in range(19))]
+
+
 def peak_bytes(action) -> int:
     tracemalloc.start()
     try:
@@ -61,3 +93,29 @@ def test_growing_needs_less_than_a_number_per_row_and_try():
     bag = random_bag(200_000)
     columns, features, rules = Columns(bag, 5), splittable_features(bag, RULES), RULES._replace(max_depth=5)
     assert peak_bytes(lambda: grow(columns, features, rules, np.random.default_rng(0))) < 8 * rules.tries * 200_000
+
+
+@pytest.mark.parametrize("changes", [{}, {"row_count": pa.scalar(None, pa.int32())}])
+@pytest.mark.parametrize("top_splits", [0, 1, 64, 10_000])
+def test_bitmaps_give_the_votes_of_a_plain_walk(trees, monkeypatch, top_splits, changes):
+    monkeypatch.setattr(walking, "TOP_SPLITS", top_splits)
+    scored = codes_of(random_bag(walking.BITMAP_ROWS + 13))
+    voting = np.random.default_rng(0).random((scored.shape[1], 3)) < 0.4
+    cast = [plain_votes(nodes, scored) * voting[:, number % 3, None] for number, nodes in enumerate(trees)]
+    found = walking.tally(packed(trees, **changes), scored, 5, [3, 18], voting)
+    np.testing.assert_array_equal(found, np.hstack([sum(cast[:3]), sum(cast[:18])]))
+
+
+def test_the_votes_of_thousands_of_trees_do_not_overflow():
+    bag = random_bag(20)._replace(class_no=np.zeros(20, np.uint8))
+    found = walking.tally(packed([grown(bag)]) * 2_100, codes_of(bag), 5, [1])
+    assert found.tolist() == [[2_100 * growing.LEAF_VOTES, 0, 0, 0, 0]] * 20
+
+
+@pytest.mark.parametrize(("sizes", "expected"), [([3, 0, 4, 25, 1], [10, 10, 10, 3]), ([5, 5], [10]), ([0], [])])
+def test_batches_are_joined_and_divided_into_bounded_chunks(monkeypatch, sizes, expected):
+    monkeypatch.setattr(codes, "CHUNK_CODES", 70)
+    parts = np.split(np.arange(sum(sizes)), np.cumsum(sizes)[:-1])
+    found = list(codes.chunks((pa.record_batch({"row": part}) for part in parts), width=7))
+    assert [len(chunk) for chunk in found] == expected
+    assert [row for chunk in found for row in chunk["row"].to_pylist()] == list(range(sum(sizes)))
