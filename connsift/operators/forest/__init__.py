@@ -12,11 +12,11 @@ cannot score with its first n trees, and it keeps every node in one process.
 from pyspark import cloudpickle
 
 from connsift.operators.forest import codes, growing, walking
-from connsift.operators.forest.model import Forest
+from connsift.operators.forest.model import Forest, with_predictions
 from connsift.operators.forest.settings import ForestSettings
 from connsift.operators.forest.training import TrainingSet, fit_forest
 
-__all__ = ["Forest", "ForestSettings", "TrainingSet", "fit_forest"]
+__all__ = ["Forest", "ForestSettings", "TrainingSet", "fit_forest", "with_predictions"]
 
 # What runs inside tasks is sent along with them, so executors need not have this package installed.
 for _module in (codes, growing, walking):

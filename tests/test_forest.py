@@ -9,7 +9,7 @@ from pyspark import SparkContext
 
 from connsift.layout import CLASS_WEIGHTS, KNOWN_CLASSES, PROBABILITY_COLUMNS
 from connsift.operators.encoding import Encoder
-from connsift.operators.forest import Forest, ForestSettings, TrainingSet, codes, fit_forest, model
+from connsift.operators.forest import Forest, ForestSettings, TrainingSet, codes, fit_forest, model, with_predictions
 from connsift.operators.forest.binning import Binning
 from connsift.operators.forest.codes import LEAF
 from connsift.operators.forest.growing import LEAF_VOTES
@@ -122,6 +122,20 @@ def test_votes_equal_a_plain_walk(forest, nodes, rows, binned, monkeypatch, in_b
         assert (unseen[row.key].oob_trees, unseen[row.key].predicted) == (len(trees), winner)
 
 
+def test_several_forests_predict_in_one_pass_as_their_votes_say(forest, training, rows, tmp_path, capsys):
+    plain = fit_forest(training, dict.fromkeys(KNOWN_CLASSES, 1), str(tmp_path), SETTINGS)
+    forests = {"custom": forest, "plain": plain}
+    together = with_predictions(rows, forests)
+    together.explain()
+    assert capsys.readouterr().out.count("votes(") == 1
+    assert not together.where("custom != plain").isEmpty()
+    for name, own in forests.items():
+        alone = own.with_votes(rows).selectExpr("conn_id", own.winner())
+        assert dict(together.select("conn_id", name).collect()) == dict(alone.collect())
+    with pytest.raises(ValueError, match="same training set"):
+        with_predictions(rows, forests | {"other": replace(forest, binning=replace(forest.binning, indicators=9))})
+
+
 def test_held_out_rows_are_classified_well(forest, encode):
     scored = forest.with_prediction(forest.with_probabilities(encode(traffic(300, 2)))).collect()
     assert all(sum(row[name] for name in PROBABILITY_COLUMNS.values()) == pytest.approx(1) for row in scored)

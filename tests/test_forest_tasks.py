@@ -119,3 +119,18 @@ def test_batches_are_joined_and_divided_into_bounded_chunks(monkeypatch, sizes,
     found = list(codes.chunks((pa.record_batch({"row": part}) for part in parts), width=7))
     assert [len(chunk) for chunk in found] == expected
     assert [row for chunk in found for row in chunk["row"].to_pylist()] == list(range(sum(sizes)))
+
+
+def test_counting_ends_early_only_where_the_winner_is_sure(trees):
+    scored = codes_of(random_bag(2_000))
+    everything = sum(plain_votes(nodes, scored) for nodes in trees)
+    found = walking.deciding_votes(packed(trees), scored, 5)
+    np.testing.assert_array_equal(found.argmax(axis=1), everything.argmax(axis=1))
+    assert 0 < (found != everything).any(axis=1).mean() < 1
+
+
+def test_the_last_trees_can_still_tie_a_row():
+    bag = random_bag(20)
+    early, late = (grown(bag._replace(class_no=np.full(20, number, np.uint8))) for number in (4, 0))
+    found = walking.deciding_votes(packed([early] * 10 + [late] * 10), codes_of(bag), 5)
+    assert (found / growing.LEAF_VOTES).tolist() == [[10, 0, 0, 0, 10]] * 20
