@@ -8,7 +8,7 @@ import pytest
 
 from connsift.operators.forest import codes, growing, walking
 from connsift.operators.forest.codes import LEAF
-from connsift.operators.forest.growing import Bag, Columns, Rules, grow, splittable_features
+from connsift.operators.forest.growing import Bag, Columns, Rules, grow, read_bag, splittable_features
 
 NUMBERS, INDICATORS = 20, 30
 RULES = Rules(np.array([25.0, 20, 3, 5, 1]), tries=12, max_depth=30, min_leaf_rows=5, min_split_rows=10)
@@ -134,3 +134,20 @@ def test_the_last_trees_can_still_tie_a_row():
     early, late = (grown(bag._replace(class_no=np.full(20, number, np.uint8))) for number in (4, 0))
     found = walking.deciding_votes(packed([early] * 10 + [late] * 10), codes_of(bag), 5)
     assert (found / growing.LEAF_VOTES).tolist() == [[10, 0, 0, 0, 10]] * 20
+
+
+def test_a_bag_is_read_without_keeping_its_batches():
+    types = {"bins": pa.binary(), "positions": pa.list_(pa.int32()), "class_no": pa.int32(), "draws": pa.int64()}
+    held = []
+
+    def batches():
+        for number in range(20):
+            held.append(pa.total_allocated_bytes())
+            row = {"bins": bytes([number] * NUMBERS), "positions": [0, 5][: number % 3], "class_no": 4, "draws": 9}
+            yield pa.RecordBatch.from_pylist([row] * 1_000, pa.schema(types))
+
+    bag = read_bag(batches(), NUMBERS, 5)
+    assert max(held) - held[0] < 3 * (held[1] - held[0])
+    assert bag.bins[::1_000].tolist() == [[number] * NUMBERS + [0] for number in range(20)]
+    assert bag.active.T[:3_000:1_000].tolist() == [[-1, -1], [NUMBERS, -1], [NUMBERS, NUMBERS + 5]]
+    assert (bag.class_no.tolist(), bag.draws.tolist()) == ([4] * 20_000, [9] * 20_000)
