@@ -151,3 +151,9 @@ def test_a_bag_is_read_without_keeping_its_batches():
     assert bag.bins[::1_000].tolist() == [[number] * NUMBERS + [0] for number in range(20)]
     assert bag.active.T[:3_000:1_000].tolist() == [[-1, -1], [NUMBERS, -1], [NUMBERS, NUMBERS + 5]]
     assert (bag.class_no.tolist(), bag.draws.tolist()) == ([4] * 20_000, [9] * 20_000)
+
+
+def test_workers_hold_a_large_tree_in_under_16_bytes_a_node():
+    (tree,) = packed([grown(random_bag(30_000, noise=1))])
+    assert len(tree.feature) > 5_000
+    assert sum(part.nbytes for part in tree[1:]) < 16 * len(tree.feature)
