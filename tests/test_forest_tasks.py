@@ -157,3 +157,9 @@ def test_workers_hold_a_large_tree_in_under_16_bytes_a_node():
     (tree,) = packed([grown(random_bag(30_000, noise=1))])
     assert len(tree.feature) > 5_000
     assert sum(part.nbytes for part in tree[1:]) < 16 * len(tree.feature)
+
+
+def test_no_more_than_one_chunk_is_read_ahead_of_scoring():
+    batches = iter([pa.record_batch({"row": np.zeros(codes.CHUNK_ROWS // 10, np.int8)})] * 100)
+    assert len(next(codes.chunks(batches, width=1))) == codes.CHUNK_ROWS
+    assert len(list(batches)) == 90
