@@ -4,6 +4,7 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
@@ -13,6 +14,7 @@ from connsift.operators.forest import Forest, ForestSettings, TrainingSet, codes
 from connsift.operators.forest.binning import Binning
 from connsift.operators.forest.codes import LEAF
 from connsift.operators.forest.growing import LEAF_VOTES
+from connsift.operators.forest.training import _grower
 from connsift.operators.labels import with_attack
 from connsift.sources.storage import snapshot
 from tests.comparison import shuffles_of
@@ -174,6 +176,13 @@ def test_the_same_rows_give_the_same_trees_in_any_order(training, tmp_path):
     assert set(first.nodes.collect()) == set(second.nodes.collect())
 
 
+def test_a_task_hands_on_each_tree_by_itself(training):
+    bag = training.rows.selectExpr("*", "1L AS draws").toArrow().to_batches(100)
+    weights = {name: CLASS_WEIGHTS[name] for name in KNOWN_CLASSES}
+    batches = _grower(training, weights, SETTINGS, tasks=4)((pa.scalar(1),), iter(bag))
+    assert [set(batch["tree"].to_pylist()) for batch in batches] == [{1}, {5}, {9}, {13}]
+
+
 def test_more_cores_give_the_same_trees(forest, training, tmp_path, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 10)
     wider = fit_forest(training, CLASS_WEIGHTS, str(tmp_path), SETTINGS)
