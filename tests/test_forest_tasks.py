@@ -106,6 +106,23 @@ def test_bitmaps_give_the_votes_of_a_plain_walk(trees, monkeypatch, top_splits,
     np.testing.assert_array_equal(found, np.hstack([sum(cast[:3]), sum(cast[:18])]))
 
 
+def test_bitmaps_begin_at_cache_lines_and_tests_that_nobody_passes_share_one():
+    scored = codes_of(random_bag(1_001))
+    passing = walking._tester(scored, walking._first_twins(scored))
+    for feature, cut in [(0, 0), (0, 126), (12, 40), (NUMBERS, 0), (NUMBERS, 1)]:
+        bitmap = passing(feature * codes.BINS + cut)
+        assert bitmap.ctypes.data % 64 == 0
+        np.testing.assert_array_equal(np.unpackbits(bitmap.view(np.uint8), count=1_001), scored[feature] > cut)
+    assert passing(127) is passing(NUMBERS * codes.BINS + 1)
+
+
+def test_a_row_that_ends_in_the_top_takes_under_20_bytes_a_tree():
+    shallow = packed([grown(random_bag(3_000), rules=RULES._replace(max_depth=6))])
+    leaves = walking.walk(shallow * 2, codes_of(random_bag(100_000)))
+    next(leaves)
+    assert peak_bytes(lambda: next(leaves)) < 20 * 100_000
+
+
 def test_the_votes_of_thousands_of_trees_do_not_overflow():
     bag = random_bag(20)._replace(class_no=np.zeros(20, np.uint8))
     found = walking.tally(packed([grown(bag)]) * 2_100, codes_of(bag), 5, [1])
