@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from connsift.layout import CLASS_WEIGHTS, KNOWN_CLASSES, PROBABILITY_COLUMNS
 from connsift.operators.encoding import Encoder
@@ -138,6 +139,29 @@ def test_several_forests_predict_in_one_pass_as_their_votes_say(forest, training
         with_predictions(rows, forests | {"other": replace(forest, binning=replace(forest.binning, indicators=9))})
 
 
+def test_indicators_that_no_tree_splits_on_take_no_part_in_scoring(forest, nodes, rows):
+    wide = replace(forest, binning=replace(forest.binning, indicators=1_000_000))
+    rare = rows.coalesce(1).withColumn("active_positions", F.array_append("active_positions", 999_999))
+    used = {node.feature for node in nodes.values()} - {LEAF} | set(range(len(FEATURES)))
+    shapes = model._with_counted_votes(rare, [wide], lambda _, own, __: np.tile(own.shape, (own.shape[1], 1)))
+    assert shapes.select("votes").distinct().collect() == [([len(used), 900],)]
+    found, expected = (own.select("conn_id", "votes") for own in (wide.with_votes(rare), forest.with_votes(rows)))
+    assert dict(found.collect()) == dict(expected.collect())
+
+
+def test_only_the_rows_that_are_fitted_get_prepared(rows):
+    settings, prepared = ForestSettings(max_rows=100), []
+
+    def doubled(records):
+        prepared.append(records.count())
+        return records.selectExpr("conn_id", "attack", "2 * src_bytes AS doubled")
+
+    late = TrainingSet.build(rows, ["doubled"], settings=settings, prepare=doubled)
+    early = TrainingSet.build(doubled(rows), ["doubled"], settings=settings)
+    assert prepared == [100, 900]
+    assert replace(late, rows=sorted(late.rows.collect())) == replace(early, rows=sorted(early.rows.collect()))
+
+
 def test_held_out_rows_are_classified_well(forest, encode):
     scored = forest.with_prediction(forest.with_probabilities(encode(traffic(300, 2)))).collect()
     assert all(sum(row[name] for name in PROBABILITY_COLUMNS.values()) == pytest.approx(1) for row in scored)

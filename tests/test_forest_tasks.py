@@ -89,6 +89,22 @@ def test_only_the_smaller_child_of_a_large_node_is_counted(monkeypatch):
     assert counted == [np.count_nonzero(bag.bins[:, 12] > nodes["cut"][0])] and counted[0] < 200
 
 
+def test_leaving_out_rare_indicators_changes_no_tree():
+    bag = random_bag(3_000)
+    bag.active[1, ::3] = NUMBERS + INDICATORS + np.arange(1_000) // 4
+    bag.active[1, (bag.class_no == 2) & (bag.draws > 4)] = 5_000
+    narrow, former = growing.without_rare_indicators(bag, RULES.min_leaf_rows)
+    nodes = grown(narrow)
+    assert narrow.active.max() == NUMBERS + INDICATORS and 5_000 in former[nodes["feature"]]
+    np.testing.assert_equal(nodes | {"feature": former[nodes["feature"]]}, grown(bag))
+
+
+def test_trying_many_indicators_takes_little_memory():
+    bag = random_bag(5_000)
+    bag.active[1] = NUMBERS + 3 + np.arange(5_000) % 500
+    assert peak_bytes(lambda: grown(bag, rules=RULES._replace(tries=170))) < 8 << 20
+
+
 def test_growing_needs_less_than_a_number_per_row_and_try():
     bag = random_bag(200_000)
     columns, features, rules = Columns(bag, 5), splittable_features(bag, RULES), RULES._replace(max_depth=5)
