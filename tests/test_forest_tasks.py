@@ -162,6 +162,15 @@ def test_counting_ends_early_only_where_the_winner_is_sure(trees):
     assert 0 < (found != everything).any(axis=1).mean() < 1
 
 
+def test_a_tree_leads_only_the_rows_that_it_may_vote_on(trees, monkeypatch):
+    led, walk = [], walking.walk
+    monkeypatch.setattr(walking, "walk", lambda own, rows: led.append(len(own) * rows.shape[1]) or walk(own, rows))
+    scored, voting = codes_of(random_bag(500)), np.random.default_rng(0).random((500, 4)) < [0, 0.3, 0.4, 1]
+    expected = sum(plain_votes(nodes, scored) * voting[:, number % 4, None] for number, nodes in enumerate(trees))
+    np.testing.assert_array_equal(walking.tally(packed(trees), scored, 5, [20], voting), expected)
+    assert sum(led) == 5 * voting.sum()
+
+
 def test_the_last_trees_can_still_tie_a_row():
     bag = random_bag(20)
     early, late = (grown(bag._replace(class_no=np.full(20, number, np.uint8))) for number in (4, 0))
