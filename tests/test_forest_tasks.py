@@ -201,6 +201,19 @@ def test_workers_hold_a_large_tree_in_under_16_bytes_a_node():
     assert sum(part.nbytes for part in tree[1:]) < 16 * len(tree.feature)
 
 
+def test_splits_that_few_rows_reach_get_no_bitmap():
+    nodes = grown(random_bag(10_000))
+    (tree,) = packed([nodes])
+    busy = np.flatnonzero((nodes["feature"] != LEAF) & (nodes["row_count"] >= 40))
+    assert sorted(tree.top["node"]) == busy.tolist() and len(busy) < np.count_nonzero(nodes["feature"] != LEAF)
+
+
+def test_a_forest_of_few_features_scores_more_rows_at_a_time():
+    batch = pa.record_batch({"row": np.zeros(1_000_000, np.int8)})
+    narrow, wide = (len(next(codes.chunks([batch], width))) for width in (25, 150))
+    assert narrow > 1.9 * wide and 25 * narrow < 150 * wide <= codes.CHUNK_CODES
+
+
 def test_no_more_than_one_chunk_is_read_ahead_of_scoring():
     batches = iter([pa.record_batch({"row": np.zeros(codes.CHUNK_ROWS // 10, np.int8)})] * 100)
     assert len(next(codes.chunks(batches, width=1))) == codes.CHUNK_ROWS
